@@ -89,7 +89,9 @@ def sales_cube(model: SalesModel) -> DataFrame:
     """Orders, exact distinct customers and revenue for every mix of year, category and country.
 
     ``rolled_up`` adds 4 if the year is summed over, 2 if the category is and 1 if the store
-    country is. Sales are reduced to one row per customer and cell before the eightfold expansion.
+    country is. Sales are reduced to one row per customer and cell, so even the busiest customer
+    has no more rows than the cube. With each customer's rows in one task, the eightfold expansion
+    is counted where it arises and never crosses a shuffle.
     """
     categories, countries = Dimension.each_of(
         model.describe(PRODUCT, "product_category"), model.describe(STORE, "store_country")
@@ -104,7 +106,8 @@ def sales_cube(model: SalesModel) -> DataFrame:
         summed_over = F.col("rolled_up").bitwiseAND(bit) != 0
         return F.when(summed_over, F.lit(whole)).otherwise(F.col(name)).alias(name)
 
-    expanded = finest.withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(7))))
+    subsets = F.explode(F.sequence(F.lit(0), F.lit(7)))
+    expanded = finest.repartition("customer_id").withColumn("rolled_up", subsets)
     per_customer = expanded.groupBy(
         "rolled_up",
         axis("year", 4, WHOLE_PERIOD),

@@ -60,5 +60,6 @@ def approx_heavy_products(model: SalesModel, share: float = HEAVY_SHARE) -> Data
     commonest = F.expr(f"approx_top_k(product_id, {round(2 / share)}, {round(20 / share)})")
     known = model.sales.where(is_known("product_id"))
     years = known.groupBy(sale_year()).agg(F.count("*").alias("year_sales"), commonest.alias("top"))
-    products = years.select("year", F.inline("top").alias("product_id", "sales_estimate"), "year_sales")
+    leaders = F.inline("top").alias("product_id", "sales_estimate")
+    products = years.select("year", leaders, "year_sales")
     return products.where(F.col("sales_estimate") >= F.col("year_sales") * share * 0.75)

@@ -11,7 +11,7 @@ from tillhouse.functions.dates import sale_year
 from tillhouse.functions.text import category_label
 from tillhouse.plans import marts
 from tillhouse.plans.entities import CUSTOMER, PRODUCT, STORE, Entity, is_known
-from tillhouse.plans.model import SalesModel
+from tillhouse.plans.model import SalesModel, sale_measures
 from tillhouse.storage.scratch import checkpoint
 
 
@@ -74,7 +74,7 @@ def top_products_per_category(model: SalesModel, count: int = 10) -> DataFrame:
 
     The rank limit is applied in every task before the shuffle, so a large category stays cheap.
     """
-    yearly = model.sales.groupBy(sale_year(), "product_id").agg(F.sum("total_price").alias("revenue"))
+    yearly = model.sales.groupBy(sale_year(), "product_id").agg(*sale_measures())
     products = model.describe(PRODUCT, "product_name", "product_category")
     lines = yearly.where("revenue IS NOT NULL").join(products, "product_id")
     lines = lines.select("year", category_label(), "product_id", "product_name", "revenue")
@@ -90,8 +90,9 @@ def _best_sellers(
     (key,) = model.key(entity)
     known = model.totals(entity).where(is_known(key))
     best = checkpoint(_first(known, F.desc_nulls_last(measure), key, count))
-    wanted = F.broadcast(best.select(key))
-    return model.describe(entity, *details).join(wanted, key, "left_semi").join(F.broadcast(best), key)
+    # Unlike an inner join, a semi join is moved ahead of the search for first rows.
+    winners = model.describe(entity, *details).join(F.broadcast(best.select(key)), key, "left_semi")
+    return winners.join(F.broadcast(best), key)
 
 
 def _quality_lines(model: SalesModel) -> DataFrame:

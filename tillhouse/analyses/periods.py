@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import WHOLE_PERIOD, sale_month
 from tillhouse.functions.money import ratio
 from tillhouse.functions.text import category_label
-from tillhouse.plans.entities import PRODUCT
+from tillhouse.plans.entities import PRODUCT, STORE
 from tillhouse.plans.marts import period_totals
 from tillhouse.plans.model import SalesModel, sale_measures, summed
 
@@ -21,10 +21,15 @@ def revenue_mom(model: SalesModel) -> DataFrame:
     """Each month's revenue beside that of the calendar month before."""
     months = model.sales.groupBy(F.trunc("sale_date", "month").alias("start"))
     months = months.agg(F.sum("total_price").alias("revenue"))
-    earlier = months.select(
-        F.add_months("start", 1).alias("start"), F.col("revenue").alias("previous_revenue")
+    # Each month's figure is filed under the month itself and under the one after it.
+    filed = months.withColumn("is_earlier", F.explode(F.lit([False, True])))
+    is_earlier = F.col("is_earlier")
+    pairs = filed.groupBy(F.add_months("start", is_earlier.cast("int")).alias("start")).agg(
+        F.max(F.when(~is_earlier, F.col("revenue"))).alias("revenue"),
+        F.max(F.when(is_earlier, F.col("revenue"))).alias("previous_revenue"),
+        F.bool_or(~is_earlier).alias("has_sales"),
     )
-    return months.join(earlier, "start", "left").select(
+    return pairs.where("has_sales").select(
         F.year("start").alias("year"),
         F.month("start").alias("month"),
         "revenue",
@@ -35,7 +40,7 @@ def revenue_mom(model: SalesModel) -> DataFrame:
 
 
 def revenue_yoy(model: SalesModel) -> DataFrame:
-    """Each month's and year's revenue beside the same period a year before, and the year to date."""
+    """Each month's and year's revenue beside that of a year before, and the year to date."""
     year_before = Window.partitionBy("month").orderBy("year").rangeBetween(-1, -1)
     is_whole_year = F.col("month") == WHOLE_PERIOD
     year_so_far = Window.partitionBy("year", is_whole_year).orderBy("month")
@@ -70,8 +75,8 @@ def category_seasonality(model: SalesModel) -> DataFrame:
 def store_rolling_revenue(model: SalesModel) -> DataFrame:
     """Each store's revenue on each trading day, over 7 and 28 days, and since 1 January."""
     days = model.store_totals("sale_date")
-    in_time = Window.partitionBy("store_name", "store_city").orderBy(F.unix_date("sale_date"))
-    in_year = Window.partitionBy("store_name", "store_city", F.year("sale_date")).orderBy("sale_date")
+    in_time = Window.partitionBy(*STORE.key).orderBy(F.unix_date("sale_date"))
+    in_year = Window.partitionBy(*STORE.key, F.year("sale_date")).orderBy("sale_date")
     return days.select(
         "store_name",
         F.col("store_city").alias("city"),

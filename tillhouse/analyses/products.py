@@ -110,7 +110,9 @@ def products_bought_together(model: SalesModel, min_baskets: int = 3) -> DataFra
     for side in ("a", "b"):
         counts = baskets_with.renamed(f"product_{side}", f"baskets_{side}")
         rated = counts.attach_to(rated, [f"product_{side}"], keys_from=pairs)
-    shared, with_a, with_b = (F.col(c).cast("double") for c in ("pair_baskets", "baskets_a", "baskets_b"))
+    shared, with_a, with_b = (
+        F.col(name).cast("double") for name in ("pair_baskets", "baskets_a", "baskets_b")
+    )
     return rated.select(
         *pairs.columns,
         (shared / with_a).alias("confidence_a"),
@@ -123,8 +125,8 @@ def sales_outside_shelf_life(model: SalesModel) -> DataFrame:
     """The products sold before their release date or after their expiry date, and how often."""
     shelf_lives = model.describe(PRODUCT, "product_release_date", "product_expiry_date").select(
         "product_id",
-        to_date(F.col("product_release_date")).alias("release_date"),
-        to_date(F.col("product_expiry_date")).alias("expiry_date"),
+        to_date("product_release_date").alias("release_date"),
+        to_date("product_expiry_date").alias("expiry_date"),
     )
     days = model.sales.groupBy("product_id", "sale_date").agg(*sale_measures())
     early = F.col("sale_date") < F.col("release_date")
@@ -139,6 +141,12 @@ def sales_outside_shelf_life(model: SalesModel) -> DataFrame:
 
 
 def _correlation(x: str, y: str) -> Column:
-    """Null, rather than an error, when either side is constant over the rows that have both."""
+    """Null when either side is constant over the rows that have both.
+
+    That is judged on the values: the variance of a constant can come out a hair above 0.
+    """
+    complete = F.col(x).isNotNull() & F.col(y).isNotNull()
+    xs, ys = F.when(complete, F.col(x)), F.when(complete, F.col(y))
+    both_vary = (F.min(xs) < F.max(xs)) & (F.min(ys) < F.max(ys))
     spread = F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))
-    return F.try_divide(F.regr_sxy(y, x), spread)
+    return F.when(both_vary, F.try_divide(F.regr_sxy(y, x), spread))

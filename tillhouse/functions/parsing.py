@@ -6,10 +6,9 @@ take tabs as padding, for one), and a failed cast costs an exception where a fai
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 # Six exact decimal places, and sizes below 10^12.
-NUMBER = DecimalType(18, 6)
+NUMBER = "DECIMAL(18, 6)"
 
 _INTEGER_TEXT = r"^ *+[+-]?+[0-9]++ *+\z"
 _MANTISSA = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
@@ -22,33 +21,34 @@ _DATE_SHAPE = r"^ *+[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} *+\z"
 _DATE_TEXT = r"^ *+[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4} *+\z"
 
 
-def to_integer(text: Column) -> Column:
+def to_integer(name: str) -> Column:
     """An optional sign and ASCII digits that fit 32 bits."""
-    return F.when(text.rlike(_INTEGER_TEXT), text.try_cast("int"))
+    return F.expr(f"CASE WHEN {name} RLIKE r'{_INTEGER_TEXT}' THEN try_cast({name} AS INT) END")
 
 
-def to_number(text: Column) -> Column:
+def to_number(name: str) -> Column:
     """A decimal with optional sign, point and exponent; halves round away from zero."""
-    return F.coalesce(
-        F.when(text.rlike(_NUMBER_TEXT), text.try_cast(NUMBER)),
-        F.when(text.rlike(_VANISHING_TEXT), F.lit(0).cast(NUMBER)),
+    return F.expr(
+        f"CASE WHEN {name} RLIKE r'{_NUMBER_TEXT}' THEN try_cast({name} AS {NUMBER})"
+        f" WHEN {name} RLIKE r'{_VANISHING_TEXT}' THEN CAST(0 AS {NUMBER}) END"
     )
 
 
-def has_date_shape(text: Column) -> Column:
+def has_date_shape(name: str) -> Column:
     """Whether the text is written month/day/year, whether or not that day exists."""
-    return text.rlike(_DATE_SHAPE)
+    return F.col(name).rlike(_DATE_SHAPE)
 
 
-def to_date(text: Column) -> Column:
+def to_date(name: str) -> Column:
     """A Gregorian day written month/day/four-digit year, in year 1 or later.
 
-    Reordering the text for a plain cast is about three times as fast as a date pattern, and does
-    not depend on the session's time parser policy.
+    The text is reordered for a plain cast, which is faster than a date pattern and does not
+    depend on the session's time parser policy.
     """
-    year = F.rtrim(F.substring_index(text, "/", -1))
-    month_and_day = F.replace(F.ltrim(F.substring_index(text, "/", 2)), F.lit("/"), F.lit("-"))
-    return F.when(text.rlike(_DATE_TEXT), F.concat_ws("-", year, month_and_day).try_cast("date"))
+    year = f"rtrim(substring_index({name}, '/', -1))"
+    month_and_day = f"replace(ltrim(substring_index({name}, '/', 2)), '/', '-')"
+    day = f"try_cast(concat_ws('-', {year}, {month_and_day}) AS DATE)"
+    return F.expr(f"CASE WHEN {name} RLIKE r'{_DATE_TEXT}' THEN {day} END")
 
 
 # The raw columns that hold typed values, and how each is read.
@@ -72,7 +72,7 @@ _NEVER_NULL = ("pet_category", "store_city", "supplier_city")
 def typed(name: str) -> Column:
     """The raw column ``name`` as the warehouse holds it, under the same name."""
     if name in PARSERS:
-        return PARSERS[name](F.col(name)).alias(name)
+        return PARSERS[name](name).alias(name)
     if name in _NEVER_NULL:
         return F.coalesce(name, F.lit("")).alias(name)
     return F.col(name)

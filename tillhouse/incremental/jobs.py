@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import as_doubles
 from tillhouse.incremental import customers, periods, prices, products, star
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import join_calendar
+from tillhouse.plans.rebuild import rebuild_tables
 from tillhouse.plans.star import stores
-from tillhouse.plans.tables import DIM_DATE, DIM_STORE, FACT_SALES
+from tillhouse.plans.tables import DIM_DATE, DIM_STORE, FACT_SALES, STAR
+from tillhouse.quality.integrity import key_report
 from tillhouse.sources.tables import read_feed, read_staged
 from tillhouse.storage.warehouse import Warehouse
 
@@ -51,15 +53,25 @@ def append_fact_sales(
 ) -> DataFrame:
     """Append the feed's sales to the stored fact exactly once, and return the appended rows."""
     warehouse = Warehouse(spark, warehouse_dir)
-    star.store_fact(warehouse, read_staged(spark, data_dir))
+    rebuild_tables(warehouse, read_staged(spark, data_dir), FACT_SALES)
     star.append_sales(warehouse, read_feed(spark, data_dir))
     days = warehouse.read(DIM_DATE).select("date_id", "full_date")
-    appended = lookup(warehouse.read_added(FACT_SALES), days, ["date_id"])
+    appended = join_calendar(warehouse.read_added(FACT_SALES), days, "date_id")
     keys = ("customer_id", "seller_id", "product_id", "store_id")
     shown = ("sale_id", "message_id", "date_id", "full_date", *keys, "quantity", "total_price")
     return as_doubles(appended.select(*shown))
 
 
+def extend_star_from_feed(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Grow all nine tables of the stored star from the feed, and check that its keys still hold."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    rebuild_tables(warehouse, read_staged(spark, data_dir), *STAR)
+    star.extend_star(warehouse, read_feed(spark, data_dir))
+    return key_report(warehouse)
+
+
 def refresh_time_mart_late_rows(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

@@ -27,7 +27,8 @@ def store_time_report(warehouse: Warehouse, staged: DataFrame) -> None:
 def add_late_sales(warehouse: Warehouse, feed: DataFrame) -> None:
     """Add each new message to the month and year of its sale, rewriting only those periods."""
     applied = warehouse.read(TIME_REPORT_MESSAGES) if warehouse.has(TIME_REPORT_MESSAGES) else None
-    sales = sales_in(feed, "message_id").select("message_id", "sale_date", "total_price", "quantity")
+    sales = sales_in(feed, "message_id")
+    sales = sales.select("message_id", "sale_date", "total_price", "quantity")
     messages = warehouse.write(TIME_REPORT_MESSAGES, unseen(sales, applied))
 
     period = list(TIME_REPORT.key)

@@ -47,7 +47,8 @@ def upsert_products(warehouse: Warehouse, feed: DataFrame) -> None:
         kept = F.when(stands(f"{name}_stamp"), F.col(f"stored.{name}"))
         return kept.otherwise(F.col(f"sent.{name}")).alias(name)
 
-    both = sent.alias("sent").join(warehouse.read(PRODUCT_FIGURES).alias("stored"), "product_id", "left")
+    stored = warehouse.read(PRODUCT_FIGURES)
+    both = sent.alias("sent").join(stored.alias("stored"), "product_id", "left")
     changed = both.where(~F.least(*map(stands, _STAMPS))).select(
         "product_id",
         *map(figure, FIGURES),

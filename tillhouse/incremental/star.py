@@ -1,10 +1,12 @@
-"""Growing the stored star. Stored rows and their keys never change; new ones continue the count."""
+"""Growing the stored star. Stored rows and keys never change; new ones continue the count."""
+
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.incremental.messages import unseen
-from tillhouse.plans import star
+from tillhouse.plans import star, tables
 from tillhouse.plans.entities import sales_in
 from tillhouse.plans.tables import DIM_DATE, DIM_STORE, FACT_SALES
 from tillhouse.session import concurrently
@@ -12,17 +14,6 @@ from tillhouse.storage.scratch import checkpoint
 from tillhouse.storage.warehouse import Part, Table, Warehouse
 
 
-def store_fact(warehouse: Warehouse, staged: DataFrame) -> None:
-    """Store the fact with the two dimensions that number its keys: all that appending needs."""
-    dates, stores = concurrently(
-        warehouse.spark,
-        lambda: warehouse.write(DIM_DATE, star.dates(staged)),
-        lambda: warehouse.write(DIM_STORE, star.stores(staged)),
-    )
-    fact = star.fact_from_staged(staged, warehouse.scan(dates), warehouse.scan(stores))
-    warehouse.publish(replace=[dates, stores, warehouse.write(FACT_SALES, fact)])
-
-
 def add_stores(warehouse: Warehouse, feed: DataFrame) -> None:
     """Append the stores that the feed names for the first time."""
     part, _ = _extended(warehouse, DIM_STORE, star.store_members(feed))
@@ -34,6 +25,37 @@ def append_sales(warehouse: Warehouse, feed: DataFrame) -> None:
 
     Appended sales carry their ``message_id``, which is how a later batch knows them.
     """
+    warehouse.add(*_new_sales(warehouse, feed))
+
+
+def extend_star(warehouse: Warehouse, feed: DataFrame) -> None:
+    """Append the feed's sales, and its new members to all eight dimensions, in one release.
+
+    After ``append_sales`` alone, reports would leave out the sales of a new customer or product.
+    """
+
+    def sellers() -> list[Part]:
+        return [_newcomers(warehouse, tables.DIM_SELLER, star.sellers(feed))]
+
+    def customers() -> list[Part]:
+        new_pets, pets = _extended(warehouse, tables.DIM_PET_TYPE, star.pet_type_members(feed))
+        return [new_pets, _newcomers(warehouse, tables.DIM_CUSTOMER, star.customers(feed, pets))]
+
+    def products() -> list[Part]:
+        (new_categories, categories), (new_suppliers, suppliers) = concurrently(
+            warehouse.spark,
+            lambda: _extended(warehouse, tables.DIM_CATEGORY, star.category_members(feed)),
+            lambda: _extended(warehouse, tables.DIM_SUPPLIER, star.supplier_members(feed)),
+        )
+        sent = star.products(feed, categories, suppliers)
+        return [new_categories, new_suppliers, _newcomers(warehouse, tables.DIM_PRODUCT, sent)]
+
+    steps = (lambda: _new_sales(warehouse, feed), products, customers, sellers)
+    warehouse.add(*chain.from_iterable(concurrently(warehouse.spark, *steps)))
+
+
+def _new_sales(warehouse: Warehouse, feed: DataFrame) -> list[Part]:
+    """Unpublished parts with the feed's new dates, new stores and sales not yet in the fact."""
     messages = unseen(sales_in(feed, "message_id", "id"), warehouse.read_added(FACT_SALES))
     (new_dates, dates), (new_stores, stores), sales, last_sale = concurrently(
         warehouse.spark,
@@ -45,7 +67,14 @@ def append_sales(warehouse: Warehouse, feed: DataFrame) -> None:
     fact = star.keyed_sales(sales, dates, stores, ["message_id"])
     fact = fact.withColumn("sale_id", F.col("sale_id") + last_sale)
     new_sales = warehouse.write(FACT_SALES, fact.select(*star.FACT_COLUMNS, "message_id"))
-    warehouse.add(new_dates, new_stores, new_sales)
+    return [new_dates, new_stores, new_sales]
+
+
+def _newcomers(warehouse: Warehouse, table: Table, members: DataFrame) -> Part:
+    """An unpublished part with the members whose natural key a dimension lacks."""
+    key = members.columns[0]
+    absent = members.join(warehouse.read(table), key, "left_anti")
+    return warehouse.write(table, absent.sortWithinPartitions(key))
 
 
 def _extended(warehouse: Warehouse, table: Table, members: DataFrame) -> tuple[Part, DataFrame]:

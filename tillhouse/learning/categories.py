@@ -29,19 +29,19 @@ def predict_missing_category(model: SalesModel) -> DataFrame:
     The prediction places the products without a category and points at misfiled ones.
     """
     described = model.describe(PRODUCT, "product_name", "product_category", "product_description")
-    words = F.concat(_distinct_words("product_name"), _distinct_words("product_description"))
-    label = F.nullif("product_category", F.lit(NO_CATEGORY))
-    products = checkpoint(described.select("product_id", label.alias("label"), words.alias("words")))
-    products = products.withColumn("length", F.size("words"))
-
-    counted_words = F.transform(
-        F.array_distinct("words"),
-        lambda word: F.struct(
-            word.alias("word"), (F.col("length") - F.size(F.array_remove("words", word))).alias("uses")
-        ),
+    products = described.select(
+        "product_id",
+        F.nullif("product_category", F.lit(NO_CATEGORY)).alias("label"),
+        _distinct_words("product_name").alias("in_name"),
+        _distinct_words("product_description").alias("in_text"),
     )
-    any_product = F.struct(F.lit(_ANY_PRODUCT).alias("word"), F.lit(0).alias("uses"))
-    uses = products.select("product_id", "label", "length", F.inline(F.array_append(counted_words, any_product)))
+    products = checkpoint(products).withColumn("length", F.size("in_name") + F.size("in_text"))
+
+    in_both = F.array_intersect("in_name", "in_text")
+    in_one = F.array_except(F.concat("in_name", "in_text"), in_both)
+    by_uses = F.posexplode(F.array(F.lit([_ANY_PRODUCT]), in_one, in_both)).alias("uses", "words")
+    uses = products.select("product_id", "label", "length", by_uses)
+    uses = uses.withColumn("word", F.explode("words")).drop("words")
     vocabulary = uses.select("word").distinct().count()
 
     by_category = F.col("label").alias("category")

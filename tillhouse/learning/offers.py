@@ -79,7 +79,8 @@ def _neighbours(related: DataFrame, products: Dimension) -> DataFrame:
     """Each product's nearest neighbours. Weights are decimal, so they add up alike in any order."""
     neighbours = products.renamed("neighbour", "neighbour_buyers", "popularity_rank")
     ranked = neighbours.attach_to(related, ["neighbour"]).withColumn("distance", -F.col("count"))
-    nearest = first_rows_per_key(ranked, ["product_id"], ["distance", "popularity_rank"], NEIGHBOURS)
+    order = ["distance", "popularity_rank"]
+    nearest = first_rows_per_key(ranked, ["product_id"], order, NEIGHBOURS)
     weighted = nearest.join(products.members.select("product_id", "buyers"), "product_id")
     weight = (F.col("count") / (F.col("buyers") + SHRINKAGE)).cast("decimal(8, 7)").alias("weight")
     return weighted.select("product_id", "neighbour", "popularity_rank", weight)
@@ -97,7 +98,8 @@ def _popular_unbought(
         learned.select(*_PURCHASE, F.lit(True))
     )
     short = taken.groupBy("customer_id").agg(
-        F.count_if("offered").alias("offered"), (F.count_if(~F.col("offered")) + offers).alias("depth")
+        F.count_if("offered").alias("offered"),
+        (F.count_if(~F.col("offered")) + offers).alias("depth"),
     )
     short = checkpoint(short.where(F.col("offered") < offers))
     starts = F.explode(F.sequence(F.lit(1).cast("long"), "depth", F.lit(_RANKS_PER_ROW)))

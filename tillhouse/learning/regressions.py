@@ -1,7 +1,7 @@
 """Least-squares fits. Both need only sums, so each is one aggregation with no iterations."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analyses.periods import MONTHS
@@ -17,7 +17,9 @@ NEGLIGIBLE = 1e-8
 _DEPENDENCE = 1e-11
 
 
-def forecast_store_revenue(model: SalesModel, year: int = 2024, history_years: int = 3) -> DataFrame:
+def forecast_store_revenue(
+    model: SalesModel, year: int = 2024, history_years: int = 3
+) -> DataFrame:
     """Forecast each store's monthly revenue in ``year`` from the whole years before it.
 
     The fit is one level for each calendar month plus a common trend, with months without sales as
@@ -28,7 +30,8 @@ def forecast_store_revenue(model: SalesModel, year: int = 2024, history_years: i
     if history_years < 2:
         raise ValueError("a trend needs at least two years of history")
     first, n = year - history_years, history_years
-    history = model.store_totals(sale_year(), sale_month()).where(F.col("year").between(first, year - 1))
+    monthly = model.store_totals(sale_year(), sale_month())
+    history = monthly.where(F.col("year").between(first, year - 1))
     revenue, weight = F.coalesce("revenue", F.lit(0)), 2 * (F.col("year") - first) - (n - 1)
     in_month = (F.when(F.col("month") == m + 1, revenue).otherwise(0) for m in range(MONTHS))
     stores = history.groupBy(*STORE.key).agg(
@@ -36,15 +39,14 @@ def forecast_store_revenue(model: SalesModel, year: int = 2024, history_years: i
     )
     months = stores.select("*", F.posexplode("month_sums").alias("index", "month_sum"))
     tilt = F.col("tilt")
-    figures = {
-        "monthly_trend": ratio(tilt, F.lit(2 * MONTHS * n * (n * n - 1))),
-        "forecast_revenue": ratio(F.col("month_sum") * 4 * (n - 1) + tilt, F.lit(4 * n * (n - 1))),
-    }
+    trend = ratio(tilt, F.lit(2 * MONTHS * n * (n * n - 1)))
+    forecast = ratio(F.col("month_sum") * 4 * (n - 1) + tilt, F.lit(4 * n * (n - 1)))
     return months.select(
         "store_name",
         F.col("store_city").alias("city"),
         (F.col("index") + 1).alias("month"),
-        *(F.when(F.abs(x) < NEGLIGIBLE, 0.0).otherwise(x).alias(name) for name, x in figures.items()),
+        _zero_if_negligible(trend).alias("monthly_trend"),
+        _zero_if_negligible(forecast).alias("forecast_revenue"),
     )
 
 
@@ -63,12 +65,16 @@ def sales_volume_regression(model: SalesModel) -> DataFrame:
         F.log("orders").alias("log_sales"),
     )
     names = observed.columns
-    count, means, covariances = observed.agg(
+    count, varies, means, covariances = observed.agg(
         F.count("*"),
+        F.array(*(F.min(name) < F.max(name) for name in names)),
         F.array(*map(F.avg, names)),
         F.array(*(F.array(*(F.covar_pop(*sorted((x, y))) for y in names)) for x in names)),
     ).first()
-    coefficients, r_squared = _solve(np.array(means, float), np.array(covariances, float))
+    # Floating-point error can leave a constant with covariances a hair away from 0.
+    varies = np.array(varies, bool)
+    covariances = np.where(np.outer(varies, varies), np.array(covariances, float), 0)
+    coefficients, r_squared = _solve(np.array(means, float), covariances)
 
     terms = ("intercept", *names[:-1])
     lines = (
@@ -82,6 +88,10 @@ def sales_volume_regression(model: SalesModel) -> DataFrame:
     )
 
 
+def _zero_if_negligible(figure: Column) -> Column:
+    return F.when(F.abs(figure) < NEGLIGIBLE, 0.0).otherwise(figure)
+
+
 def _solve(means: np.ndarray, covariances: np.ndarray) -> tuple[list[float | None], float | None]:
     """The intercept and slopes that fit the last variable on the others, and the R squared."""
     inputs, with_target, target = covariances[:-1, :-1], covariances[:-1, -1], covariances[-1, -1]

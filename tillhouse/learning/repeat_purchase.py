@@ -38,7 +38,9 @@ def predict_repeat_purchase(
         return customers.select("customer_id", f"{view}.*").where("past_orders > 0")
 
     probability = _learn(seen("earlier")).alias("probability")
-    return seen("now").select("customer_id", "past_orders", "recency_days", probability, "bought_again")
+    return seen("now").select(
+        "customer_id", "past_orders", "recency_days", probability, "bought_again"
+    )
 
 
 def _as_seen_on(day: Column, horizon_months: int) -> Column:

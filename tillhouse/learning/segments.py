@@ -44,7 +44,8 @@ def customer_segments(model: SalesModel, segments: int = 5) -> DataFrame:
     centres = sorted(centre.round(_DECIMALS).tolist() for centre in fitted.clusterCenters())
     distances = F.array(*(sum((x - c) ** 2 for x, c in zip(point, centre)) for centre in centres))
     nearest = F.array_position("distances", F.array_min("distances")).cast("int")
-    return activity.withColumn("distances", distances).withColumn("segment", nearest).drop("distances")
+    measured = activity.withColumn("distances", distances)
+    return measured.select(*activity.columns, nearest.alias("segment"))
 
 
 def _standardised(value: Column, mean: float, deviation: float) -> Column:

@@ -51,9 +51,9 @@ def _as_stars(links: DataFrame) -> DataFrame:
         to_parent = F.col("low") == F.col("high_parent")
         one = F.when(to_parent, F.col("high")).otherwise(F.col("high_parent"))
         other = F.coalesce("low_parent", "low")
-        rewired = ends.groupBy(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
+        link = (F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
         moved = F.bool_or(~to_parent | F.col("low_parent").isNotNull()).alias("moved")
-        rewired = checkpoint(rewired.agg(moved))
+        rewired = checkpoint(ends.groupBy(*link).agg(moved))
 
         links = rewired.where("high > low").drop("moved")
         if rewired.where("moved").isEmpty():

@@ -1,0 +1,11 @@
+"""Short fixed lists as DataFrames, for giving a report a row even where there is no data."""
+
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], *columns: str) -> DataFrame:
+    """The rows as part of the plan. A plain list would start Python workers to deliver them."""
+    return spark.createDataFrame(pa.table(dict(zip(columns, zip(*rows)))))

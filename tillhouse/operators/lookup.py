@@ -11,7 +11,8 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 from tillhouse.session import broadcast_limit, concurrently, shuffle_partitions
 from tillhouse.storage.scratch import checkpoint
 
-MAX_HOT_KEYS = 1_000
+# The share of the rows that is looked at to find the hot keys. It affects balance only.
+HOT_KEY_SAMPLE = 0.02
 
 _BYTES_PER_FIELD = 16
 
@@ -35,9 +36,17 @@ def lookup(
     return Dimension.of(dimension).attach_to(rows, key, how, keys_from)
 
 
+def join_calendar(rows: DataFrame, days: DataFrame, key: str) -> DataFrame:
+    """Left-join ``rows`` to a date and a number for each day, without measuring them first.
+
+    Years have four digits, so there are under 3.7 million days however many rows there are.
+    """
+    return rows.join(F.broadcast(days), key, "left")
+
+
 @dataclass(frozen=True)
 class Dimension:
-    """The small side of a ``lookup``, checkpointed and measured, for use in several of them."""
+    """The small side of a ``lookup``, computed and measured, for use in several of them."""
 
     members: DataFrame
     size_in_bytes: int
@@ -45,7 +54,11 @@ class Dimension:
     @classmethod
     def of(cls, members: DataFrame) -> "Dimension":
         """Compute and measure ``members``."""
-        members = checkpoint(members)
+        return cls.stored(checkpoint(members))
+
+    @classmethod
+    def stored(cls, members: DataFrame) -> "Dimension":
+        """Measure ``members`` that are already stored or checkpointed."""
         return cls(members, _size_in_bytes(members))
 
     @classmethod
@@ -92,8 +105,8 @@ def _size_in_bytes(rows: DataFrame) -> int:
 
 
 def _hot_key_hashes(rows: DataFrame, key: list[str], tasks: int) -> list[int]:
-    """Hashes of the keys that would overfill a task, from a sketch that needs no shuffle."""
-    hashes = rows.select(F.xxhash64(*key).alias("hash"))
-    sketch = F.expr(f"approx_top_k(hash, {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS})")
-    total, commonest = hashes.agg(F.count("*"), sketch).first()
-    return [item for item, count in commonest if count * tasks > total]
+    """Hashes of the keys with more than a task's share of the rows: fewer than ``tasks`` do."""
+    hashes = rows.sample(HOT_KEY_SAMPLE, seed=0).select(F.xxhash64(*key).alias("hash"))
+    counts = dict(hashes.rollup("hash").count().orderBy(F.desc("count")).take(tasks + 1))
+    total = counts.pop(None, 0)
+    return [value for value, count in counts.items() if count * tasks > total]

@@ -24,7 +24,7 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, LongType
+from pyspark.sql.types import ArrayType, DataType, LongType, StructType
 
 from tillhouse.functions.rows import sort_key
 from tillhouse.session import shuffle_partitions
@@ -82,7 +82,9 @@ def with_rank(
     return in_order.withColumn(name, before + F.rank().over(ranges.window(*order))).drop(_RANGE)
 
 
-def with_descending_rank(rows: DataFrame, name: str, measure: str, ties: Sequence[str]) -> DataFrame:
+def with_descending_rank(
+    rows: DataFrame, name: str, measure: str, ties: Sequence[str]
+) -> DataFrame:
     """Rank the rows by a number, highest first and nulls last."""
     negated = rows.withColumn("_negated", -F.col(measure))
     return with_rank(negated, name, ["_negated"], ties).drop("_negated")
@@ -116,28 +118,24 @@ class _Ranges:
     """Range ``i`` holds the keys from ``cuts[i - 1]`` up to, but not including, ``cuts[i]``."""
 
     key: Column
+    key_type: StructType
     cuts: list[Row]
-    cuts_literal: Column
 
     @classmethod
     def sampled(cls, rows: DataFrame, order: Sequence[str], ties: Sequence[str]) -> "_Ranges":
-        """Cut by ``order`` alone if that is even enough, since ``ties`` may be costly to read."""
+        """Cut by as few of the ``ties`` as make the ranges even; they may be costly to read."""
         total = rows.count()
         count = _range_count(total, shuffle_partitions(rows.sparkSession))
         share = min(1.0, min(count * SAMPLES_PER_RANGE, MAX_SAMPLES) / max(total, 1))
-
-        def sample_of(key: Column) -> list[Row]:
-            return sorted(row[0] for row in rows.sample(share, seed=0).select(key).collect())
-
-        key = F.struct(sort_key(order).alias("value"))
-        sample = sample_of(key)
-        if ties and max(Counter(sample).values(), default=0) * count > len(sample):
-            key = F.struct(sort_key(order).alias("value"), sort_key(ties).alias("tie"))
-            sample = sample_of(key)
-
+        for depth in range(len(ties) + 1):
+            breakers = (sort_key([name]).alias(f"tie{i}") for i, name in enumerate(ties[:depth]))
+            key = F.struct(sort_key(order).alias("value"), *breakers)
+            keys = rows.sample(share, seed=0).select(key)
+            sample = sorted(row[0] for row in keys.collect())
+            if max(Counter(sample).values(), default=0) <= math.ceil(len(sample) / count):
+                break
         cuts = [sample[len(sample) * i // count] for i in range(1, count)] if sample else []
-        key_type = rows.select(key).schema[0].dataType
-        return cls(key, cuts, _array([cut.asDict(recursive=True) for cut in cuts], key_type))
+        return cls(key, keys.schema[0].dataType, cuts)
 
     def measure(self, rows: DataFrame, *aggregates: Column) -> list[tuple]:
         """The aggregates of each range in order, with zeros for an empty range."""
@@ -151,7 +149,7 @@ class _Ranges:
 
     def cut_value(self, shift: int) -> Column:
         """The ``order`` value at the end (0) or the start (-1) of a row's range."""
-        return F.get(self.cuts_literal, F.col(_RANGE) + shift)["value"]
+        return F.get(self._literal(self.cuts), F.col(_RANGE) + shift)["value"]
 
     @staticmethod
     def window(*order: str) -> WindowSpec:
@@ -162,11 +160,14 @@ class _Ranges:
         """Find each row's range by a binary search, unrolled so that it compiles with the scan."""
         rows = rows.withColumns({"_key": self.key, _RANGE: F.lit(0)})
         for bit in reversed(range(len(self.cuts).bit_length())):
-            further = F.col(_RANGE) + 2**bit
-            reached = F.col("_key") >= F.get(self.cuts_literal, further - 1)
-            rows = rows.withColumn(_RANGE, F.when(reached, further).otherwise(F.col(_RANGE)))
+            middles = self._literal(self.cuts[2**bit - 1 :: 2 ** (bit + 1)])
+            half = F.when(F.col("_key") >= F.get(middles, _RANGE), 1).otherwise(0)
+            rows = rows.withColumn(_RANGE, F.col(_RANGE) * 2 + half)
         return rows.drop("_key")
 
+    def _literal(self, cuts: list[Row]) -> Column:
+        return _array([cut.asDict(recursive=True) for cut in cuts], self.key_type)
+
 
 def _rereadable(rows: DataFrame, keys_from: DataFrame | None) -> tuple[DataFrame, DataFrame]:
     if keys_from is None:

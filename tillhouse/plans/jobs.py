@@ -4,17 +4,17 @@ Each takes a session and the folder of input tables, stores what it builds under
 (by default a new folder in the shared scratch space), and returns rows read back from storage.
 """
 
-import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import as_doubles
-from tillhouse.plans import delivery, marts, staging, star, tables
+from tillhouse.plans import delivery, marts, staging, tables
 from tillhouse.plans.model import StagedModel
-from tillhouse.plans.rebuild import Rebuild, build_from_exports, rebuild_reports, rebuild_star
+from tillhouse.plans.rebuild import Rebuild, build_from_exports, rebuild_reports, rebuild_tables
+from tillhouse.plans.star import RECIPES_WITH_TYPED_SOURCE
 from tillhouse.plans.verification import published_summary, rejoined_sales, table_summary
 from tillhouse.schema import SOURCE_B
 from tillhouse.session import concurrently
@@ -31,14 +31,12 @@ REVENUE_BY_LAYER_SQL = """
            report.total_revenue AS report_revenue, report.total_orders
     FROM reports.mart_sales_by_time AS report
     JOIN (SELECT year, sum(total_price) AS revenue
-          FROM star.fact_sales JOIN star.dim_date USING (date_id) GROUP BY year) AS fact USING (year)
+          FROM star.fact_sales JOIN star.dim_date USING (date_id) GROUP BY 1) AS fact USING (year)
     JOIN (SELECT year(sale_date) AS year, sum(sale_total_price) AS revenue
           FROM staging.typed_source GROUP BY 1) AS typed USING (year)
     WHERE report.period_type = 'yearly'
 """
 
-log = logging.getLogger(__name__)
-
 
 def validate_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of every expected export whether its loader would take it, and if not, why."""
@@ -82,58 +80,54 @@ def union_relational_sources(
 
 def typed_source(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store both sources as one numbered table, with keys, numbers and dates typed."""
-    return _store(spark, data_dir, warehouse_dir, tables.TYPED_SOURCE, star.typed_source)
+    return _store(spark, data_dir, warehouse_dir, tables.TYPED_SOURCE)
 
 
 def dim_pet_type(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the pet type dimension."""
-    return _store(spark, data_dir, warehouse_dir, tables.DIM_PET_TYPE, star.pet_types)
+    return _store(spark, data_dir, warehouse_dir, tables.DIM_PET_TYPE)
 
 
 def dim_seller(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the seller dimension."""
-    return _store(spark, data_dir, warehouse_dir, tables.DIM_SELLER, star.sellers)
+    return _store(spark, data_dir, warehouse_dir, tables.DIM_SELLER)
 
 
 def dim_customer(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the customer dimension."""
-    return _store(
-        spark, data_dir, warehouse_dir, tables.DIM_CUSTOMER, star.customers, star.pet_types
-    )
+    return _store(spark, data_dir, warehouse_dir, tables.DIM_CUSTOMER)
 
 
 def dim_product_category(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store the product category dimension."""
-    return _store(spark, data_dir, warehouse_dir, tables.DIM_CATEGORY, star.categories)
+    return _store(spark, data_dir, warehouse_dir, tables.DIM_CATEGORY)
 
 
 def dim_supplier(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the supplier dimension."""
-    return _store(spark, data_dir, warehouse_dir, tables.DIM_SUPPLIER, star.suppliers)
+    return _store(spark, data_dir, warehouse_dir, tables.DIM_SUPPLIER)
 
 
 def dim_store(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the store dimension."""
-    return _store(spark, data_dir, warehouse_dir, tables.DIM_STORE, star.stores)
+    return _store(spark, data_dir, warehouse_dir, tables.DIM_STORE)
 
 
 def dim_date(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the date dimension."""
-    return _store(spark, data_dir, warehouse_dir, tables.DIM_DATE, star.dates)
+    return _store(spark, data_dir, warehouse_dir, tables.DIM_DATE)
 
 
 def dim_product(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the product dimension."""
-    needs = (star.categories, star.suppliers)
-    return _store(spark, data_dir, warehouse_dir, tables.DIM_PRODUCT, star.products, *needs)
+    return _store(spark, data_dir, warehouse_dir, tables.DIM_PRODUCT)
 
 
 def fact_sales(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the sales fact: one row for each staged row with a valid date."""
-    needs = (star.dates, star.stores)
-    return _store(spark, data_dir, warehouse_dir, tables.FACT_SALES, star.fact_from_staged, *needs)
+    return _store(spark, data_dir, warehouse_dir, tables.FACT_SALES)
 
 
 def mart_sales_by_product(
@@ -195,7 +189,7 @@ def mart_product_quality(
 def build_star(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the typed source and the whole star; return its sales with their dimensions."""
     warehouse = Warehouse(spark, warehouse_dir)
-    rebuild_star(warehouse, read_staged(spark, data_dir))
+    rebuild_tables(warehouse, read_staged(spark, data_dir), tables.TYPED_SOURCE, *tables.STAR)
     return as_doubles(rejoined_sales(warehouse))
 
 
@@ -205,8 +199,8 @@ def build_marts(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     A warehouse that has no star yet gets one from the staged rows first.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    if not set(tables.STAR) <= set(warehouse.tables()):
-        rebuild_star(warehouse, read_staged(spark, data_dir))
+    if not warehouse.has(*tables.STAR):
+        rebuild_tables(warehouse, read_staged(spark, data_dir), *tables.STAR)
     rebuild_reports(warehouse)
     summary = published_summary(warehouse, *tables.REPORTS)
     return as_doubles(summary.select("table_name", "row_count", "revenue_sum", "rank_sum"))
@@ -230,7 +224,7 @@ def refresh_idempotent(
     warehouse = Warehouse(spark, warehouse_dir)
 
     def refresh(number: int, staged: DataFrame) -> DataFrame:
-        Rebuild(warehouse).run(staged)
+        Rebuild(warehouse).run(staged, keep_typed=False)
         summary = published_summary(warehouse, *tables.STAR, *tables.REPORTS)
         run_number = F.lit(number).alias("run_number")
         return checkpoint(summary.select(run_number, "table_name", "row_count", "revenue_sum"))
@@ -248,10 +242,11 @@ def restart_stopped_run(
     """
     staged = read_staged(spark, data_dir)
     stopped = Rebuild(Warehouse(spark, warehouse_dir))
-    stopped.build_dimensions(staged)
-    stopped.warehouse.write(tables.FACT_SALES, stopped.fact_rows())
+    stopped.build(staged, tables.TYPED_SOURCE, *tables.DIMENSIONS)
+    build_fact, needs = RECIPES_WITH_TYPED_SOURCE[tables.FACT_SALES]
+    stopped.warehouse.write(tables.FACT_SALES, build_fact(staged, *map(stopped.read, needs)))
 
-    restarted = Rebuild(Warehouse(spark, stopped.warehouse.root.path), stopped.name)
+    restarted = Rebuild(Warehouse(spark, stopped.warehouse.root.path), resume=True)
     restarted.run(staged)
 
     built = (tables.TYPED_SOURCE, *tables.STAR, *tables.REPORTS)
@@ -261,8 +256,8 @@ def restart_stopped_run(
     )
     attempt = attempts[F.col("table_name")].alias("attempt")
     revenue = F.when(F.col("layer") != tables.TYPED_SOURCE.layer, F.col("revenue_sum"))
-    summary = published_summary(restarted.warehouse, *built)
-    return as_doubles(summary.select("table_name", attempt, "row_count", revenue.alias("revenue_sum")))
+    summary = published_summary(restarted.warehouse, *built).withColumn("revenue_sum", revenue)
+    return as_doubles(summary.select("table_name", attempt, "row_count", "revenue_sum"))
 
 
 def publish_marts_to_database(
@@ -308,17 +303,11 @@ def adhoc_sql_over_layers(
 
 
 def _store(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse_dir: str | None,
-    table: Table,
-    builder: Callable[..., DataFrame],
-    *needs: Callable[[DataFrame], DataFrame],
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None, table: Table
 ) -> DataFrame:
-    """Store one table of the star, deriving but not storing the dimensions that it ``needs``."""
-    staged = read_staged(spark, data_dir)
-    rows = builder(staged, *concurrently(spark, *(partial(need, staged) for need in needs)))
-    return as_doubles(Warehouse(spark, warehouse_dir).replace(table, rows))
+    warehouse = Warehouse(spark, warehouse_dir)
+    rebuild_tables(warehouse, read_staged(spark, data_dir), table)
+    return as_doubles(warehouse.read(table))
 
 
 def _store_report(

@@ -15,9 +15,8 @@ from tillhouse.functions.money import mean_to_cents, to_cents
 from tillhouse.functions.text import category_label, country_label, full_name
 from tillhouse.operators.ordering import with_descending_rank
 from tillhouse.plans import tables
-from tillhouse.plans.entities import CUSTOMER, PRODUCT, STORE, SUPPLIER
+from tillhouse.plans.entities import CUSTOMER, PRODUCT, STORE, SUPPLIER, Entity
 from tillhouse.plans.model import MEASURES, SalesModel, sale_measures, summed
-from tillhouse.session import concurrently
 from tillhouse.storage.warehouse import Table
 
 # The details that a line about each entity is made from.
@@ -177,14 +176,10 @@ def product_quality(model: SalesModel) -> DataFrame:
     return with_descending_rank(lines, "rating_rank", "rating", ["product_id"])
 
 
-def share_totals(model: SalesModel) -> None:
-    """Before building all reports: four start from products sold, and two from buying customers."""
+def share_totals(model: SalesModel, entity: Entity) -> None:
+    """Compute once the products sold, or the buying customers, for all reports of their family."""
     product_details = (*PRODUCT_DETAILS, "product_price", *model.key(SUPPLIER))
-    concurrently(
-        model.sales.sparkSession,
-        lambda: model.keep_sold(PRODUCT, *product_details),
-        lambda: model.keep_sold(CUSTOMER, *CUSTOMER_DETAILS),
-    )
+    model.keep_sold(entity, *(product_details if entity == PRODUCT else CUSTOMER_DETAILS))
 
 
 BUILDERS: dict[Table, Callable[[SalesModel], DataFrame]] = {
@@ -198,6 +193,18 @@ BUILDERS: dict[Table, Callable[[SalesModel], DataFrame]] = {
     tables.PRODUCT_QUALITY: product_quality,
 }
 
+# The reports by the entity whose totals they start from. The last two share nothing.
+FAMILIES: dict[Entity | None, tuple[Table, ...]] = {
+    PRODUCT: (
+        tables.SALES_BY_PRODUCT,
+        tables.PRODUCT_QUALITY,
+        tables.SALES_BY_SUPPLIER,
+        tables.SUPPLIERS_BY_COUNTRY,
+    ),
+    CUSTOMER: (tables.SALES_BY_CUSTOMER, tables.CUSTOMERS_BY_COUNTRY),
+    None: (tables.SALES_BY_TIME, tables.SALES_BY_STORE),
+}
+
 _ORDER_MEASURES = ("orders", "priced_orders", "revenue")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import blank_as_null
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import Dimension, join_calendar
 from tillhouse.operators.ordering import with_row_number
 from tillhouse.plans import tables
 from tillhouse.plans.entities import CUSTOMER, PRODUCT, SELLER, STORE, SUPPLIER, Entity, sales_in
@@ -91,7 +91,8 @@ class SalesModel(ABC):
 
     def store_totals(self, *period: Column | str) -> DataFrame:
         """The ``MEASURES`` of each store, by name and city, in each period of the calendar."""
-        return self.named(STORE, self.sales.groupBy(*self.key(STORE), *period).agg(*sale_measures()))
+        totals = self.sales.groupBy(*self.key(STORE), *period).agg(*sale_measures())
+        return self.named(STORE, totals)
 
     def keep_sold(self, entity: Entity, *columns: str) -> None:
         """Compute ``sold`` now, for all later questions that need no other columns."""
@@ -157,8 +158,7 @@ class StoredModel(SalesModel):
         # that does not ask for the date.
         days = self._star[tables.DIM_DATE].groupBy("date_id")
         days = days.agg(F.max("full_date").alias("sale_date"))
-        # Four-digit years bound this side at 3.7 million pairs of integers.
-        dated = self._star[tables.FACT_SALES].join(F.broadcast(days), "date_id", "left")
+        dated = join_calendar(self._star[tables.FACT_SALES], days, "date_id")
         keys = ("customer_id", "seller_id", "product_id", "store_id")
         return dated.select("sale_date", *keys, "quantity", "total_price")
 
@@ -173,5 +173,5 @@ class StoredModel(SalesModel):
         for name in self._LINKS.keys() & columns:
             table, link, stored_name = self._LINKS[name]
             linked = self._star[table].select(link, F.col(stored_name).alias(name))
-            members = lookup(members, linked, [link])
+            members = Dimension.stored(linked).attach_to(members, [link])
         return members.select(*dict.fromkeys((*self.key(entity), *columns)))

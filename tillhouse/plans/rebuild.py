@@ -2,13 +2,13 @@
 
 import hashlib
 import logging
-import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tillhouse.plans import marts, staging, star, tables
+from tillhouse.plans.entities import Entity
 from tillhouse.plans.model import SalesModel, StoredModel
 from tillhouse.plans.verification import published_summary
 from tillhouse.session import concurrently
@@ -17,75 +17,73 @@ from tillhouse.storage.warehouse import Part, Table, Warehouse
 
 PRODUCTS_IN_RUN_LOG = 5
 
+_LAST_PUBLISHED_RUN = "rebuild"
+
 log = logging.getLogger(__name__)
 
 
 class Rebuild:
-    """One run. Starting it again under the same ``name`` carries on where it stopped.
+    """One run. With ``resume`` it carries on with the latest run, if that was left unfinished.
 
-    Each table is recorded under ``_runs/<name>`` once its files are complete. A later attempt
+    Each table is recorded under ``_runs/<number>`` once its files are complete. A later attempt
     reuses recorded tables and ignores all other output. Readers keep seeing the previous run
     until ``publish``.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str | None = None):
+    def __init__(self, warehouse: Warehouse, resume: bool = False):
         self.warehouse = warehouse
-        self.name = name or uuid.uuid4().hex
-        self._journal = warehouse.root / f"_runs/{self.name}"
+        runs = warehouse.root / "_runs"
+        latest = max(map(int, runs.names()), default=0)
+        carry_on = resume and latest > (warehouse.mark(_LAST_PUBLISHED_RUN) or 0)
+        self.number = latest if carry_on else latest + 1
+        self._journal = runs / str(self.number)
         self._finished: dict[Table, Part] = {}
-        attempts = self._journal / "attempts"
-        self.attempt = len(attempts.names()) + 1
-        attempts.create_json(f"{self.attempt}.json", warehouse.spark.sparkContext.applicationId)
-
-    def run(self, staged: DataFrame) -> None:
-        """Build everything from the staged rows, and publish it."""
-        self.build_dimensions(staged)
-        self.build_fact()
+        self.attempt = 1 + sum(name.startswith("attempt-") for name in self._journal.names())
+        application = warehouse.spark.sparkContext.applicationId
+        self._journal.create_json(f"attempt-{self.attempt}.json", application)
+
+    def run(self, staged: DataFrame, keep_typed: bool = True) -> None:
+        """Build the star and the reports from the staged rows, and publish them.
+
+        The typed source is the only table that needs all fifty columns sorted, and no report reads
+        it. Without ``keep_typed`` it is left out, and an earlier run's copy is withdrawn.
+        """
+        typed = (tables.TYPED_SOURCE,)
+        self.build(staged, *tables.STAR, *(typed if keep_typed else ()))
         self.build_reports()
-        self.publish()
+        self.publish(withdraw=() if keep_typed else typed)
 
-    def build_dimensions(self, staged: DataFrame) -> None:
-        """Build the typed source and the eight dimensions, side by side where they can be."""
+    def build(self, staged: DataFrame, *wanted: Table) -> None:
+        """Build tables of the star or the typed source, and those they need, side by side."""
         self._check_input(staged)
-        spark = self.warehouse.spark
-
-        def step(table: Table, builder: Callable[..., DataFrame], *needs: Callable) -> Callable:
-            return lambda: self._build(table, partial(builder, staged, *concurrently(spark, *needs)))
-
-        categories = step(tables.DIM_CATEGORY, star.categories)
-        suppliers = step(tables.DIM_SUPPLIER, star.suppliers)
-        concurrently(
-            spark,
-            step(tables.TYPED_SOURCE, star.typed_source),
-            step(tables.DIM_PRODUCT, star.products, categories, suppliers),
-            step(tables.DIM_CUSTOMER, star.customers, step(tables.DIM_PET_TYPE, star.pet_types)),
-            step(tables.DIM_SELLER, star.sellers),
-            step(tables.DIM_STORE, star.stores),
-            step(tables.DIM_DATE, star.dates),
-        )
-
-    def build_fact(self) -> None:
-        """Build the fact from this run's typed source, dates and stores."""
-        self._build(tables.FACT_SALES, self.fact_rows)
-
-    def fact_rows(self) -> DataFrame:
-        """The rows that ``build_fact`` stores."""
-        inputs = (tables.TYPED_SOURCE, tables.DIM_DATE, tables.DIM_STORE)
-        return star.fact_from_typed(*map(self.read, inputs))
+        recipes = star.RECIPES_WITH_TYPED_SOURCE if tables.TYPED_SOURCE in wanted else star.RECIPES
+
+        def build_each(several: Iterable[Table]) -> list[DataFrame]:
+            return concurrently(self.warehouse.spark, *(partial(build_one, t) for t in several))
+
+        def build_one(table: Table) -> DataFrame:
+            build, needs = recipes[table]
+            return self._store(table, partial(build, staged, *build_each(needs)))
+
+        needed = {need for table in wanted for need in recipes[table].needs}
+        build_each(table for table in wanted if table not in needed)
 
     def build_reports(self, model: SalesModel | None = None) -> None:
         """Build the eight reports, by default from the stored star in four scans of the fact."""
-        model = model or StoredModel(self.read)
-        marts.share_totals(model)
-        builds = (
-            partial(self._build, table, partial(builder, model))
-            for table, builder in marts.BUILDERS.items()
-        )
-        concurrently(self.warehouse.spark, *builds)
-
-    def publish(self) -> None:
+        spark, model = self.warehouse.spark, model or StoredModel(self.read)
+
+        def build_family(entity: Entity | None, family: Iterable[Table]) -> None:
+            if entity and not all(self._journal.has(_record_name(table)) for table in family):
+                marts.share_totals(model, entity)
+            builds = (partial(self._store, t, partial(marts.BUILDERS[t], model)) for t in family)
+            concurrently(spark, *builds)
+
+        concurrently(spark, *(partial(build_family, *item) for item in marts.FAMILIES.items()))
+
+    def publish(self, withdraw: Iterable[Table] = ()) -> None:
         """Replace, all at once, every table that this run has built."""
-        self.warehouse.publish(replace=self._finished.values())
+        marks = {_LAST_PUBLISHED_RUN: self.number}
+        self.warehouse.publish(replace=self._finished.values(), withdraw=withdraw, marks=marks)
 
     def read(self, table: Table) -> DataFrame:
         """A table as this run has built it, or else as it is published."""
@@ -94,10 +92,10 @@ class Rebuild:
 
     def attempt_that_built(self, table: Table) -> int:
         """Which attempt, counted from 1, wrote a finished table."""
-        return self._journal.read_json(f"{table.name}.json")["attempt"]
+        return self._journal.read_json(_record_name(table))["attempt"]
 
-    def _build(self, table: Table, rows: Callable[[], DataFrame]) -> DataFrame:
-        record_name = f"{table.name}.json"
+    def _store(self, table: Table, rows: Callable[[], DataFrame]) -> DataFrame:
+        record_name = _record_name(table)
         if self._journal.has(record_name):
             record = self._journal.read_json(record_name)
             part = Part(table, record["folder"], record["schema"])
@@ -116,14 +114,13 @@ class Rebuild:
         if not self._journal.has("input.json"):
             self._journal.create_json("input.json", digest)
         elif self._journal.read_json("input.json") != digest:
-            raise ValueError(f"run {self.name} began on other input files; start a new run")
+            raise ValueError(f"run {self.number} began on other input files; start a new run")
 
 
-def rebuild_star(warehouse: Warehouse, staged: DataFrame) -> None:
-    """Replace the typed source and the star, leaving the reports as they are."""
+def rebuild_tables(warehouse: Warehouse, staged: DataFrame, *wanted: Table) -> None:
+    """Replace some tables, along with the dimensions whose surrogate keys they hold."""
     run = Rebuild(warehouse)
-    run.build_dimensions(staged)
-    run.build_fact()
+    run.build(staged, *wanted)
     run.publish()
 
 
@@ -156,3 +153,7 @@ def build_from_exports(warehouse: Warehouse, files: DataFrame, strict: bool = Fa
     for line in leaders.take(PRODUCTS_IN_RUN_LOG):
         log.info("product no. %d: %s, %s", line.revenue_rank, line.product_name, line.total_revenue)
     return summary
+
+
+def _record_name(table: Table) -> str:
+    return f"{table.name}.json"

@@ -2,10 +2,12 @@
 
 Every function returns its table in key order, ready to be written. Each dimension reads only its
 own columns of the staged rows, so all eight together cost about one scan. They read the raw rows
-rather than the typed copy because ties between first rows are settled on raw text.
+rather than the typed copy because ties between first rows are settled on raw text. Dimensions that
+are passed in are read more than once, and should be stored.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +15,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.parsing import typed
 from tillhouse.functions.rows import fingerprint, once
 from tillhouse.functions.text import is_present
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import Dimension, join_calendar
 from tillhouse.operators.ordering import with_row_number
+from tillhouse.plans import tables
 from tillhouse.plans.entities import (
     CUSTOMER,
     PRODUCT,
@@ -27,6 +30,7 @@ from tillhouse.plans.entities import (
 )
 from tillhouse.schema import SALE_COLUMNS, TEXT_COLUMNS
 from tillhouse.storage.scratch import checkpoint
+from tillhouse.storage.warehouse import Table
 
 # What identifies a member of each dimension that has a surrogate key. Keys follow this order.
 MEMBER_COLUMNS = {
@@ -56,9 +60,8 @@ def typed_source(staged: DataFrame) -> DataFrame:
     Rows that share an id are ordered by their content, so a rebuild gives the same numbers.
     """
     rows = staged.select("*", _sale_print(), fingerprint(TEXT_COLUMNS).alias("row_print"))
-    numbered = with_row_number(
-        rows, "row_id", ["id", "sale_print"], ["row_print", "position"], keys_from=rows
-    )
+    ties = ["sale_print", "row_print", "position"]
+    numbered = with_row_number(rows, "row_id", ["id"], ties, keys_from=rows)
     return numbered.select(
         "row_id",
         "id",
@@ -149,7 +152,7 @@ def sellers(raw: DataFrame) -> DataFrame:
 def customers(raw: DataFrame, dim_pet_type: DataFrame) -> DataFrame:
     """The customer dimension: the first row of each known customer, linked to its pet type."""
     first = checkpoint(_unprefixed(CUSTOMER, CUSTOMER.first_rows(raw, *CUSTOMER.details)))
-    linked = lookup(first, dim_pet_type, MEMBER_COLUMNS["pet_type_id"])
+    linked = Dimension.stored(dim_pet_type).attach_to(first, MEMBER_COLUMNS["pet_type_id"])
     person = ("first_name", "last_name", "age", "email", "country", "postal_code")
     pet = ("pet_type_id", "pet_name", "pet_breed")
     return linked.select("customer_id", *person, *pet).orderBy("customer_id")
@@ -158,9 +161,9 @@ def customers(raw: DataFrame, dim_pet_type: DataFrame) -> DataFrame:
 def products(raw: DataFrame, dim_category: DataFrame, dim_supplier: DataFrame) -> DataFrame:
     """The product dimension: each known product with the category and supplier of its first row."""
     first = checkpoint(_unprefixed(PRODUCT, PRODUCT.first_rows(raw, *PRODUCT.details)))
-    category_keys = dim_category.withColumnRenamed("category_name", "category")
-    linked = lookup(first, surrogate_keys(SUPPLIER, dim_supplier), SUPPLIER.key)
-    linked = lookup(linked, category_keys, ["category"], keys_from=first)
+    category_keys = Dimension.stored(dim_category.withColumnRenamed("category_name", "category"))
+    linked = _surrogate_keys(SUPPLIER, dim_supplier).attach_to(first, SUPPLIER.key)
+    linked = category_keys.attach_to(linked, ["category"], keys_from=first)
     leading = ("product_id", "name", "category_id", "supplier_id")
     rest = (name for name in first.columns if name not in (*leading, "category", *SUPPLIER.key))
     return linked.select(*leading, *rest).orderBy("product_id")
@@ -176,7 +179,7 @@ def fact_from_typed(typed_rows: DataFrame, dim_date: DataFrame, dim_store: DataF
 def fact_from_staged(staged: DataFrame, dim_date: DataFrame, dim_store: DataFrame) -> DataFrame:
     """The same fact straight from the staged rows, reading nine of their fifty columns."""
     sales = sales_in(staged, "id", "position", _sale_print())
-    fact = keyed_sales(sales, dim_date, dim_store, ["id", "sale_print"], ["position"])
+    fact = keyed_sales(sales, dim_date, dim_store, ["id"], ["sale_print", "position"])
     return fact.select(*FACT_COLUMNS)
 
 
@@ -189,15 +192,44 @@ def keyed_sales(
 ) -> DataFrame:
     """Give stored sales their ``date_id``, ``store_id`` and a ``sale_id`` counted from 1."""
     date_keys = dim_date.select("date_id", F.col("full_date").alias("sale_date"))
-    linked = lookup(sales, surrogate_keys(STORE, dim_store), STORE.key)
-    linked = lookup(linked, date_keys, ["sale_date"], keys_from=sales)
+    linked = _surrogate_keys(STORE, dim_store).attach_to(sales, STORE.key)
+    linked = join_calendar(linked, date_keys, "sale_date")
     return with_row_number(linked, "sale_id", order, ties, keys_from=sales)
 
 
-def surrogate_keys(entity: Entity, dimension: DataFrame) -> DataFrame:
+class Recipe(NamedTuple):
+    """How a table is made: ``build`` is given the staged rows, then each table that it ``needs``."""
+
+    build: Callable[..., DataFrame]
+    needs: tuple[Table, ...] = ()
+
+
+RECIPES = {
+    tables.DIM_PET_TYPE: Recipe(pet_types),
+    tables.DIM_SELLER: Recipe(sellers),
+    tables.DIM_CUSTOMER: Recipe(customers, (tables.DIM_PET_TYPE,)),
+    tables.DIM_CATEGORY: Recipe(categories),
+    tables.DIM_SUPPLIER: Recipe(suppliers),
+    tables.DIM_STORE: Recipe(stores),
+    tables.DIM_DATE: Recipe(dates),
+    tables.DIM_PRODUCT: Recipe(products, (tables.DIM_CATEGORY, tables.DIM_SUPPLIER)),
+    tables.FACT_SALES: Recipe(fact_from_staged, (tables.DIM_DATE, tables.DIM_STORE)),
+}
+RECIPES_WITH_TYPED_SOURCE = {
+    **RECIPES,
+    tables.TYPED_SOURCE: Recipe(typed_source),
+    tables.FACT_SALES: Recipe(
+        lambda _, *stored: fact_from_typed(*stored),
+        (tables.TYPED_SOURCE, tables.DIM_DATE, tables.DIM_STORE),
+    ),
+}
+
+
+def _surrogate_keys(entity: Entity, dimension: DataFrame) -> Dimension:
     """The id of each store or supplier, beside its name and city as raw rows call them."""
     surrogate = f"{entity.name}_id"
-    return dimension.select(surrogate, *MEMBER_COLUMNS[surrogate]).toDF(surrogate, *entity.key)
+    keys = dimension.select(surrogate, *MEMBER_COLUMNS[surrogate])
+    return Dimension.stored(keys.toDF(surrogate, *entity.key))
 
 
 def _sale_print() -> Column:

@@ -67,7 +67,7 @@ def undated_reason() -> Column:
     """Why a raw ``sale_date`` that is not a valid date was refused."""
     return (
         F.when(~is_present("sale_date"), "blank")
-        .when(has_date_shape(F.col("sale_date")), "no_such_day")
+        .when(has_date_shape("sale_date"), "no_such_day")
         .otherwise("bad_format")
         .alias("reason")
     )
@@ -75,7 +75,8 @@ def undated_reason() -> Column:
 
 def undated_rows(staged: DataFrame) -> DataFrame:
     """The rows that the fact leaves out for their date, whole and with the reason, for repair."""
-    return staged.where(typed("sale_date").isNull()).select("source", undated_reason(), *SALE_COLUMNS)
+    undated = staged.where(typed("sale_date").isNull())
+    return undated.select("source", undated_reason(), *SALE_COLUMNS)
 
 
 def repeated_rows(staged: DataFrame) -> DataFrame:

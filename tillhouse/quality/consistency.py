@@ -37,8 +37,8 @@ def supplier_attribution(staged: DataFrame) -> DataFrame:
     sales = sales_in(staged, *map(typed, SUPPLIER.key))
     flows = sales.groupBy("product_id", *SUPPLIER.key).agg(*sale_measures())
     flows = checkpoint(flows.select("product_id", *SUPPLIER.key, "orders", "revenue"))
-    credit = PRODUCT.first_rows(staged, *SUPPLIER.key).toDF("product_id", "credit_name", "credit_city")
-    flows = lookup(flows, credit, ["product_id"])
+    credit = PRODUCT.first_rows(staged, *SUPPLIER.key)
+    flows = lookup(flows, credit.toDF("product_id", "credit_name", "credit_city"), ["product_id"])
 
     def role(credited: bool, name: str, city: str) -> Column:
         supplier = (F.col(name).alias("supplier_name"), F.col(city).alias("city"))

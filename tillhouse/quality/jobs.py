@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.money import as_doubles
 from tillhouse.functions.parsing import typed
-from tillhouse.plans.tables import STAGING
-from tillhouse.quality import accounting, consistency, duplicates, profiles
+from tillhouse.plans.rebuild import rebuild_tables
+from tillhouse.plans.tables import STAGING, STAR
+from tillhouse.quality import accounting, consistency, duplicates, integrity, profiles
 from tillhouse.sources.tables import read_staged, read_staging
 from tillhouse.storage.warehouse import Warehouse
 
 
 def source_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of each source."""
-    return accounting.row_counts({source: read_staging(spark, data_dir, source) for source in STAGING})
+    staging = {source: read_staging(spark, data_dir, source) for source in STAGING}
+    return accounting.row_counts(staging)
 
 
 def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +22,16 @@ def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(accounting.reconciliation(read_staged(spark, data_dir)))
 
 
+def star_integrity(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Count orphans, repeated keys and gaps in the stored star, building it first if absent."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    if not warehouse.has(*STAR):
+        rebuild_tables(warehouse, read_staged(spark, data_dir), *STAR)
+    return integrity.key_report(warehouse)
+
+
 def quarantine_undated_rows(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

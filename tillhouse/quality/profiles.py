@@ -7,22 +7,33 @@ from pyspark.sql import functions as F
 
 from tillhouse.analyses.estimates import DISTINCT_PRECISION
 from tillhouse.functions.parsing import PARSERS, typed
-from tillhouse.functions.text import blank_as_null, is_present
+from tillhouse.functions.text import is_present
+from tillhouse.operators.literals import literal_table
 from tillhouse.plans.entities import ENTITIES, Entity
 from tillhouse.schema import TEXT_COLUMNS
 
+_DETAILS = [(entity.name, name) for entity in ENTITIES for name in entity.details]
+
 
 def column_profile(staged: DataFrame) -> DataFrame:
     """Blanks, lengths and an estimate of the distinct values of each text column, in one scan."""
-    cells = staged.unpivot([], list(TEXT_COLUMNS), "column_name", "text")
-    filled = blank_as_null("text")
-    return cells.groupBy("column_name").agg(
-        F.count_if(F.col("text").isNull()).alias("null_rows"),
-        F.count_if(F.col("text") == "").alias("empty_rows"),
-        F.min(F.length(filled)).alias("min_length"),
-        F.max(F.length(filled)).alias("max_length"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(filled, DISTINCT_PRECISION)).alias("distinct_estimate"),
+    cells = staged.select(F.posexplode(F.array(*TEXT_COLUMNS)).alias("place", "text")).select(
+        "place",
+        F.length("text").alias("length"),
+        F.when(is_present("text"), F.xxhash64("text")).alias("hash"),
+    )
+    length = F.col("length")
+    sketch = F.hll_sketch_agg("hash", DISTINCT_PRECISION)
+    profiles = cells.groupBy("place").agg(
+        F.count_if(length.isNull()).alias("null_rows"),
+        F.count_if(length == 0).alias("empty_rows"),
+        F.min(F.when(length > 0, length)).alias("min_length"),
+        F.max(F.when(length > 0, length)).alias("max_length"),
+        F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
     )
+    names = literal_table(staged.sparkSession, enumerate(TEXT_COLUMNS), "place", "column_name")
+    profiles = names.join(profiles, "place", "left").drop("place")
+    return profiles.fillna(0, ["null_rows", "empty_rows", "distinct_estimate"])
 
 
 def cast_failures(staged: DataFrame) -> DataFrame:
@@ -32,10 +43,9 @@ def cast_failures(staged: DataFrame) -> DataFrame:
     """
 
     def outcome(name: str) -> Column:
-        invalid = F.when(is_present(name) & typed(name).isNull(), F.col(name))
-        return F.struct(
-            F.lit(name).alias("column_name"), is_present(name).alias("present"), invalid.alias("invalid")
-        )
+        present = is_present(name).alias("present")
+        invalid = F.when(present & typed(name).isNull(), F.col(name)).alias("invalid")
+        return F.struct(F.lit(name).alias("column_name"), present, invalid)
 
     cells = staged.select("source", F.inline(F.array(*map(outcome, PARSERS))))
     counts = cells.groupBy(cells.columns).count()
@@ -55,29 +65,25 @@ def key_dependencies(staged: DataFrame) -> DataFrame:
     ``minority_rows`` is the fewest rows that would have to change for every key to have one value.
     """
     values = reduce(DataFrame.union, (_detail_values(staged, entity) for entity in ENTITIES))
-    column, key = ["entity", "column_name"], ["key", "city"]
-    counted = values.groupBy(*column, *key, "value").agg(F.sum("count").alias("rows"))
-    keys = counted.groupBy(*column, *key).agg(
-        F.count("*").alias("values"), (F.sum("rows") - F.max("rows")).alias("minority")
-    )
-    roll_call = ", ".join(f"('{e.name}', '{name}', 0, 0)" for e in ENTITIES for name in e.details)
-    return keys.drop(*key).union(staged.sparkSession.sql(f"VALUES {roll_call}")).groupBy(column).agg(
-        F.count_if(F.col("values") > 0).alias("key_count"),
-        F.count_if(F.col("values") > 1).alias("conflicting_keys"),
+    key = ["detail", "number", "name", "city"]
+    counted = values.groupBy(*key, "value").agg(F.sum("count").alias("rows"))
+    keys = counted.groupBy(key).agg((F.sum("rows") - F.max("rows")).alias("minority"))
+    findings = keys.groupBy("detail").agg(
+        F.count("*").alias("key_count"),
+        F.count_if(F.col("minority") > 0).alias("conflicting_keys"),
         F.sum("minority").alias("minority_rows"),
     )
+    numbered = ((place, *detail) for place, detail in enumerate(_DETAILS))
+    names = literal_table(staged.sparkSession, numbered, "detail", "entity", "column_name")
+    return names.join(findings, "detail", "left").drop("detail").fillna(0)
 
 
 def _detail_values(staged: DataFrame, entity: Entity) -> DataFrame:
     """Most rows of an entity are alike, so they are merged before being split into columns."""
-    versions = entity.mentions(staged, *entity.details).groupBy(*entity.key, *entity.details).count()
-    cells = versions.unpivot([*entity.key, "count"], list(entity.details), "column_name", "value")
-    name, *city = entity.key
-    return cells.where(is_present("value")).select(
-        F.lit(entity.name).alias("entity"),
-        "column_name",
-        F.col(name).cast("string").alias("key"),
-        (F.col(*city) if city else F.lit("")).alias("city"),
-        "value",
-        "count",
-    )
+    mentions = entity.mentions(staged, *entity.details)
+    versions = mentions.groupBy(mentions.columns).count()
+    key = (*entity.key, "NULL", "NULL") if len(entity.key) == 1 else ("NULL", *entity.key)
+    cells = versions.selectExpr(*key, "count", f"posexplode(array({', '.join(entity.details)}))")
+    cells = cells.toDF("number", "name", "city", "count", "detail", "value")
+    first_detail = _DETAILS.index((entity.name, entity.details[0]))
+    return cells.where(is_present("value")).withColumn("detail", F.col("detail") + first_detail)

@@ -15,6 +15,10 @@ _DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A full build compiles more classes than the default of 100, many of them several times.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python line behind every column costs several calls to the JVM for each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _SIZE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
@@ -24,7 +28,7 @@ def start_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session for the warehouse. Results do not depend on any of its defaults."""
-    builder = SparkSession.builder.appName("tillhouse").config(map={**_DEFAULTS, **(settings or {})})
+    builder = SparkSession.builder.appName("tillhouse").config(map=_DEFAULTS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.rows import once
-from tillhouse.schema import EXPORT_FILE_SCHEMA, SALE_COLUMNS, SALE_SCHEMA, SOURCE_A, SOURCE_B
+from tillhouse.schema import EXPORT_FILE_SCHEMA, SALE_COLUMNS, SOURCE_A, SOURCE_B, TEXT_COLUMNS
 from tillhouse.storage.files import matches_any_file
 
 # What can be said of a file. It gets the first that applies, and only an ``OK`` file is loaded.
@@ -31,10 +31,11 @@ OK = "ok"
 FILE_COLUMNS = ("file_id", "source", "file_name")
 VERDICT_COLUMNS = ("status", "record_count", "bad_records", "first_bad_record")
 
-# Every quantifier is possessive, so matching takes linear time and constant stack on any text.
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n])"{_INSIDE_QUOTES}"?+|"|\r(?!\n))++'
-_FIELD_AFTER_COMMA = rf',((?:"{_INSIDE_QUOTES})?+[^,]*+)'
+# Every repeated group is possessive, so matching takes linear time and constant stack on any text.
+_INSIDE_QUOTES = r'(?:[^"]+|"")*+'
+_RECORD = rf'(?:[^"\r\n]+|(?<![^,\n])"{_INSIDE_QUOTES}"?+|"|\r(?!\n))++'
+_FIELD = rf'(?>(?:"{_INSIDE_QUOTES})?+[^,]*)'
+_FULL_WIDTH = rf"\A{_FIELD}(?:,{_FIELD}){{{len(TEXT_COLUMNS)}}}+\z"
 _QUOTED_START = rf'^"({_INSIDE_QUOTES})"?+'
 _ID_TEXT = r"^[+-]?+[0-9]++\z"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -83,60 +84,49 @@ def parse_exports(files: DataFrame) -> DataFrame:
     and writes an empty field as null. Source B fills them by header name, keeps an empty field as
     '' and reads an empty id as 0.
     """
-    header_places = F.transform(_column_names(), lambda name: F.array_position("header", name))
-    records = _inspected(files).withColumn("places", header_places.cast("array<int>")).select(
-        *FILE_COLUMNS,
-        *VERDICT_COLUMNS,
-        "places",
-        F.explode_outer(F.when(F.col("status") == OK, F.col("records"))).alias("fields"),
+    about_file = (*FILE_COLUMNS, *VERDICT_COLUMNS)
+    places = F.transform(_column_names(), lambda name: F.array_position("header", name) - 1)
+    placed = _inspected(files).withColumn("places", places.cast("array<int>"))
+    accepted = F.when(F.col("status") == OK, F.col("records"))
+    records = placed.select(*about_file, "places", F.explode_outer(accepted).alias("record"))
+    split = records.select(*about_file, "places", once(_fields(F.col("record")), "fields"))
+
+    by_position = F.transform("fields", lambda field: F.when(field != "", field))
+    by_name = F.transform("places", lambda place: F.get("fields", place))
+    values = F.when(F.col("source") == SOURCE_A, by_position).otherwise(by_name)
+    return split.select(*about_file, values.alias("texts")).selectExpr(
+        *about_file,
+        "CAST(if(texts[0] = '', '0', texts[0]) AS BIGINT) AS id",
+        *(f"get(texts, {index}) AS {name}" for index, name in enumerate(TEXT_COLUMNS, 1)),
     )
-    return records.selectExpr(*FILE_COLUMNS, *VERDICT_COLUMNS, *_sale_column_expressions())
-
-
-def _sale_column_expressions() -> list[str]:
-    expressions = []
-    for index, field in enumerate(SALE_SCHEMA):
-        by_position, by_name = f"nullif(fields[{index}], '')", f"fields[places[{index}] - 1]"
-        if field.name == "id":
-            by_name = f"if({by_name} = '', '0', {by_name})"
-        text = f"if(source = '{SOURCE_A}', {by_position}, {by_name})"
-        expressions.append(f"CAST({text} AS {field.dataType.simpleString()}) AS {field.name}")
-    return expressions
 
 
 def _inspected(files: DataFrame) -> DataFrame:
-    """Each file with its ``header``, the fields of its data ``records`` and its verdict."""
-    content, source, width = F.col("content"), F.col("source"), len(SALE_COLUMNS)
+    """Each file with the fields of its ``header``, its data ``records`` and its verdict."""
+    content, source = F.col("content"), F.col("source")
     text = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2)))
     lines = F.regexp_extract_all(F.coalesce(text, content, F.lit("")), F.lit(_RECORD), 0)
-    split = files.select("*", once(F.transform(lines, _fields), "lines")).withColumns(
+    split = files.select(*FILE_COLUMNS, content.isNull().alias("absent"), once(lines, "lines"))
+    split = split.withColumns(
         {
-            "header": F.get("lines", 0),
+            "header": _fields(F.get("lines", 0)),
             "records": F.slice("lines", 2, F.size("lines")),
             "record_count": F.greatest(F.size("lines") - 1, F.lit(0)).cast("long"),
         }
     )
 
-    id_place = F.when(source == SOURCE_B, F.array_position("header", "id")).otherwise(1)
-
-    def fault(fields: Column, index: Column) -> Column:
-        sound = (F.size(fields) == width) & _is_id(F.get(fields, F.col("id_index")))
-        return F.when(sound, None).otherwise(index + 1)
-
-    faults = F.array_compact(F.transform("records", fault))
-    checked = split.withColumn("id_index", id_place.cast("int") - 1).withColumn("faults", faults)
-
     header_is_right = F.sort_array("header") == F.sort_array(_column_names())
     status = (
         F.when(~source.isin(SOURCE_A, SOURCE_B), UNKNOWN_SOURCE)
-        .when(content.isNull(), MISSING)
+        .when(F.col("absent"), MISSING)
         .when(F.col("record_count") == 0, EMPTY)
         .when((source == SOURCE_B) & ~header_is_right, BAD_HEADER)
         .when(F.size("faults") > 0, BAD_RECORD)
         .otherwise(OK)
     )
+    judged = _with_faults(split).withColumn("status", status)
     at_fault = F.col("status") == BAD_RECORD
-    return checked.withColumn("status", status).withColumns(
+    return judged.withColumns(
         {
             "bad_records": F.when(at_fault, F.size("faults")).cast("long"),
             "first_bad_record": F.when(at_fault, F.get("faults", 0)).cast("long"),
@@ -144,9 +134,25 @@ def _inspected(files: DataFrame) -> DataFrame:
     )
 
 
+def _with_faults(files: DataFrame) -> DataFrame:
+    """Add the ``faults``: the positions, from 1, of records with a wrong width or a bad id."""
+    named_place = F.when(F.col("source") == SOURCE_B, F.array_position("header", "id") - 1)
+    fields_before = F.greatest(named_place, F.lit(0))
+    id_finder = F.format_string(rf"\A(?:{_FIELD},){{%d}}+({_FIELD})", fields_before)
+
+    def written_id(record: Column) -> Column:
+        found = F.call_function("regexp_extract", record, F.col("id_finder"), F.lit(1))
+        return F.when(record.rlike(_FULL_WIDTH), found)
+
+    ids = F.transform(F.transform("records", written_id), _unquoted)
+    faults = F.transform(ids, lambda text, index: F.when(_is_id(text), None).otherwise(index + 1))
+    files = files.select("*", once(id_finder, "id_finder"))
+    return files.select("*", once(F.array_compact(faults), "faults"))
+
+
 def _fields(record: Column) -> Column:
-    """The fields of one record. Most records hold no quote and need only a plain split."""
-    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA), 1)
+    """The fields of one record. One that holds no quote needs only a plain split."""
+    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
     quoted = F.transform(written, _unquoted)
     return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
 

@@ -63,9 +63,9 @@ class Warehouse:
         entries = self._release()["tables"].items()
         return [Table(entry["layer"], name, tuple(entry["key"])) for name, entry in entries]
 
-    def has(self, table: Table) -> bool:
-        """Whether the table is published."""
-        return table.name in self._release()["tables"]
+    def has(self, *tables: Table) -> bool:
+        """Whether all of the tables are published."""
+        return {table.name for table in tables} <= self._release()["tables"].keys()
 
     def parts(self, table: Table) -> list[Part]:
         """The published parts of a table, oldest first."""
@@ -139,6 +139,17 @@ class Warehouse:
             release["number"] += 1
             self._releases.create_json(_release_name(release["number"]), release)
 
+    def stream_folder(self, table: Table, schema: StructType) -> str:
+        """Publish a table as the output of Spark's streaming file sink, and give its path.
+
+        The sink keeps its own log of finished files there, and readers go by that.
+        """
+        folder = f"{table.layer}/{table.name}/stream"
+        if not self.has(table):
+            (self.root / folder).create()
+            self.publish(replace=[Part(table, folder, _declaration(schema))])
+        return f"{self.root.path}/{folder}"
+
     def mark(self, name: str) -> int | None:
         """The published value of a counter, if it has one."""
         return self._release()["marks"].get(name)

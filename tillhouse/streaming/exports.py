@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.parsing import typed
-from tillhouse.plans.staging import report_refusals, write_exports
-from tillhouse.storage.warehouse import Part, Table, Warehouse
-from tillhouse.streaming.sink import start_stream
+from tillhouse.schema import SALE_COLUMNS
+from tillhouse.sources.csv_exports import OK, parse_exports, verdicts
+from tillhouse.storage.warehouse import Table, Warehouse
+from tillhouse.streaming.sink import append_to
 
 ARRIVED_ROWS = Table("staging", "arrived_rows")
 REFUSED_ARRIVALS = Table("audit", "refused_arrivals")
@@ -18,17 +19,19 @@ def load_arriving_files(
 ) -> StreamingQuery:
     """Append the rows of each file id once, by the rules of its source's loader.
 
-    A missing or faulty file is recorded and logged, and never stops the stream.
+    A missing or faulty file adds nothing and never stops the stream.
     """
+    rows = parse_exports(files.dropDuplicates(["file_id"])).where(F.col("status") == OK)
+    rows = rows.select("file_id", "source", *SALE_COLUMNS)
+    return append_to(warehouse, ARRIVED_ROWS, rows, every)
 
-    def write(batch: DataFrame) -> list[Part]:
-        also = ("file_id", "source")
-        rows, refused = write_exports(warehouse, batch, ARRIVED_ROWS, REFUSED_ARRIVALS, also)
-        report_refusals(warehouse.scan(refused))
-        return [rows, refused]
 
-    first_arrivals = files.dropDuplicates(["file_id"])
-    return start_stream(warehouse, ARRIVED_ROWS.name, first_arrivals, write, every)
+def record_refused_files(
+    warehouse: Warehouse, files: DataFrame, every: str | None = None
+) -> StreamingQuery:
+    """Append the verdict on each file that ``load_arriving_files`` leaves out."""
+    refused = verdicts(files).where(F.col("status") != OK).dropDuplicates(["file_id"])
+    return append_to(warehouse, REFUSED_ARRIVALS, refused, every)
 
 
 def loaded_files(warehouse: Warehouse) -> DataFrame:

@@ -5,6 +5,10 @@ more than once; every figure is a sum, a minimum or a maximum, so none depends o
 Rows are narrowed before they are deduplicated, which keeps the shuffle small.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,8 +20,8 @@ from tillhouse.functions.text import category_label
 from tillhouse.plans.entities import CUSTOMER, is_known, sale_values, sales_in
 from tillhouse.quality.accounting import undated_reason
 from tillhouse.schema import SALE_COLUMNS
-from tillhouse.storage.warehouse import Part, Table, Warehouse
-from tillhouse.streaming.sink import start_stream
+from tillhouse.storage.warehouse import Table, Warehouse
+from tillhouse.streaming.sink import append_to, upsert_into
 
 TYPED_SALES = Table("live", "typed_sales")
 UNDATED_MESSAGES = Table("audit", "undated_messages")
@@ -29,24 +33,23 @@ FEED_HEALTH = Table("live", "feed_health", key=("hour_start", "source"))
 LATE_AFTER_DAYS = 7
 
 
-def keep_typed_sales(warehouse: Warehouse, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Append each message once: typed if it has a valid date, or else whole to the quarantine."""
-    whole = F.struct("source", undated_reason(), *SALE_COLUMNS)
-    undated = F.when(typed("sale_date").isNull(), whole).alias("message")
+def keep_typed_sales(
+    warehouse: Warehouse, feed: DataFrame, every: str | None = None
+) -> StreamingQuery:
+    """Append each message with a valid date once, typed."""
     values = ("sale_date", "customer_id", "seller_id", "product_id", "quantity", "total_price")
-    columns = {
-        TYPED_SALES: ("message_id", "sent_at", *values, "days_late"),
-        UNDATED_MESSAGES: ("message_id", "sent_at", "message"),
-    }
-    deliveries = feed.select("message_id", "sent_at", undated, *sale_values())
-    deliveries = deliveries.withColumn("days_late", _days_late())
-    messages = _first_deliveries(deliveries.select(*columns[TYPED_SALES], "message"))
-    route = F.when(F.col("sale_date").isNull(), UNDATED_MESSAGES.name).otherwise(TYPED_SALES.name)
+    sales = sales_in(feed, "message_id", "sent_at")
+    sales = sales.select("message_id", "sent_at", *values, _days_late().alias("days_late"))
+    return append_to(warehouse, TYPED_SALES, _first_deliveries(sales), every)
 
-    def write(batch: DataFrame) -> list[Part]:
-        return warehouse.write_routed(batch, route, columns)
 
-    return start_stream(warehouse, TYPED_SALES.name, messages, write, every)
+def keep_undated_messages(
+    warehouse: Warehouse, feed: DataFrame, every: str | None = None
+) -> StreamingQuery:
+    """Quarantine each message that ``keep_typed_sales`` leaves out, whole and with the reason."""
+    undated = feed.where(typed("sale_date").isNull())
+    undated = undated.select("message_id", "sent_at", "source", undated_reason(), *SALE_COLUMNS)
+    return append_to(warehouse, UNDATED_MESSAGES, _first_deliveries(undated), every)
 
 
 def keep_product_sales(
@@ -64,14 +67,15 @@ def keep_product_sales(
         F.sum("quantity").alias("total_quantity"),
         F.sum("total_price").alias("revenue"),
     )
-    labelled = figures.join(products.withColumn("listed", F.lit(True)), "product_id", "left").select(
+    listed = products.withColumn("listed", F.lit(True))
+    labelled = figures.join(listed, "product_id", "left").select(
         "product_id",
         F.col("listed").isNotNull().alias("in_dimension"),
         "product_name",
         category_label(),
         *figures.columns[1:],
     )
-    return _keep_table(warehouse, PRODUCT_SALES, labelled, every)
+    return upsert_into(warehouse, PRODUCT_SALES, labelled, every)
 
 
 def keep_customer_profiles(
@@ -92,10 +96,12 @@ def keep_customer_profiles(
         F.sum(_total_if_dated()).alias("revenue"),
         F.max("sale_date").alias("last_sale_date"),
     )
-    return _keep_table(warehouse, CUSTOMER_PROFILES, profiles, every)
+    return upsert_into(warehouse, CUSTOMER_PROFILES, profiles, every)
 
 
-def keep_feed_health(warehouse: Warehouse, feed: DataFrame, every: str | None = None) -> StreamingQuery:
+def keep_feed_health(
+    warehouse: Warehouse, feed: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep hourly counts of each source's deliveries, and of its undated and late messages."""
     deliveries = feed.select(
         "message_id", "sent_at", "source", typed("sale_date"), typed("sale_total_price")
@@ -114,20 +120,23 @@ def keep_feed_health(warehouse: Warehouse, feed: DataFrame, every: str | None =
         F.count_if(F.col("days_late") > LATE_AFTER_DAYS).alias("late_messages"),
         F.sum("total").alias("revenue"),
     )
-    return _keep_table(warehouse, FEED_HEALTH, health, every)
+    return upsert_into(warehouse, FEED_HEALTH, health, every)
 
 
-def _keep_table(
-    warehouse: Warehouse, table: Table, changes: DataFrame, every: str | None
-) -> StreamingQuery:
-    def write(batch: DataFrame) -> list[Part]:
-        return [warehouse.write(table, batch)]
+def _first_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Each message once.
 
-    return start_stream(warehouse, table.name, changes, write, every)
+    A stream deduplicates only after its shuffle, so a message resent without end would swamp one
+    task. Repeats within each Arrow batch are therefore dropped beforehand.
+    """
 
+    def without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["message_id"], return_index=True)
+            yield batch.take(firsts)
 
-def _first_deliveries(deliveries: DataFrame) -> DataFrame:
-    return deliveries.dropDuplicates(["message_id"])
+    thinned = deliveries.mapInArrow(without_repeats, deliveries.schema.toNullable())
+    return thinned.dropDuplicates(["message_id"])
 
 
 def _days_late() -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.money import as_doubles
 from tillhouse.plans.entities import PRODUCT
+from tillhouse.plans.staging import report_refusals
 from tillhouse.sources.tables import read_export_files, read_feed, read_staged
 from tillhouse.storage.warehouse import Table, Warehouse
 from tillhouse.streaming import exports, feed
@@ -23,7 +24,9 @@ def stream_csv_ingest(
 ) -> DataFrame:
     """Load export files as they arrive, and say what each one added."""
     warehouse = Warehouse(spark, warehouse_dir)
-    replay(read_export_files(spark, data_dir), partial(exports.load_arriving_files, warehouse))
+    files = read_export_files(spark, data_dir)
+    replay(warehouse, files, exports.load_arriving_files, exports.record_refused_files)
+    report_refusals(warehouse.read(exports.REFUSED_ARRIVALS))
     return as_doubles(exports.loaded_files(warehouse))
 
 
@@ -32,7 +35,7 @@ def stream_typed_sales(
 ) -> DataFrame:
     """Turn the feed into typed sales, dropping repeats and setting undated messages aside."""
     warehouse = Warehouse(spark, warehouse_dir)
-    replay(read_feed(spark, data_dir), partial(feed.keep_typed_sales, warehouse))
+    replay(warehouse, read_feed(spark, data_dir), feed.keep_typed_sales, feed.keep_undated_messages)
     return as_doubles(warehouse.read(feed.TYPED_SALES))
 
 
@@ -42,8 +45,8 @@ def stream_product_mart(
     """Keep running figures by product from the feed, labelled from the staged products."""
     warehouse = Warehouse(spark, warehouse_dir)
     labels = PRODUCT.first_rows(read_staged(spark, data_dir), "product_name", "product_category")
-    products = warehouse.replace(PRODUCT_LABELS, labels)
-    replay(read_feed(spark, data_dir), partial(feed.keep_product_sales, warehouse, products=products))
+    stream = partial(feed.keep_product_sales, products=warehouse.replace(PRODUCT_LABELS, labels))
+    replay(warehouse, read_feed(spark, data_dir), stream)
     return as_doubles(warehouse.read(feed.PRODUCT_SALES))
 
 
@@ -52,7 +55,7 @@ def stream_customer_profiles(
 ) -> DataFrame:
     """Keep one live record for each customer in the feed."""
     warehouse = Warehouse(spark, warehouse_dir)
-    replay(read_feed(spark, data_dir), partial(feed.keep_customer_profiles, warehouse))
+    replay(warehouse, read_feed(spark, data_dir), feed.keep_customer_profiles)
     return as_doubles(warehouse.read(feed.CUSTOMER_PROFILES))
 
 
@@ -61,5 +64,5 @@ def stream_hourly_feed_health(
 ) -> DataFrame:
     """Watch each source by the hour for repeated, undated and late messages."""
     warehouse = Warehouse(spark, warehouse_dir)
-    replay(read_feed(spark, data_dir), partial(feed.keep_feed_health, warehouse))
+    replay(warehouse, read_feed(spark, data_dir), feed.keep_feed_health)
     return as_doubles(warehouse.read(feed.FEED_HEALTH))

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillhouse.session import concurrently
 from tillhouse.storage.files import Folder
 from tillhouse.storage.scratch import scratch_folder
+from tillhouse.storage.warehouse import Warehouse
 
-# The most input that one micro-batch takes, so a long backlog is saved in steps as it is worked off.
+# The most input that one micro-batch takes, so that a long backlog is saved in steps.
 MAX_BYTES_PER_BATCH = 64 * 2**30
 
 
@@ -21,12 +23,15 @@ def watch_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFr
 
 
 def replay(
-    archive: DataFrame, start: Callable[[DataFrame], StreamingQuery], sittings: int = 2
+    warehouse: Warehouse,
+    archive: DataFrame,
+    *streams: Callable[[Warehouse, DataFrame], StreamingQuery],
+    sittings: int = 2,
 ) -> None:
-    """Pass every row of ``archive``, unchanged, through the stream that ``start`` starts.
+    """Pass every row of ``archive``, unchanged, through each of the ``streams``.
 
-    The rows are dealt out over several sittings. The stream stops after each one, and the next
-    resumes it from its saved progress.
+    The rows are dealt out over several sittings. The streams stop after each one, and the next
+    resumes them from their saved progress.
     """
     spark = archive.sparkSession
     home = Folder(spark, scratch_folder(spark, "replay"))
@@ -39,4 +44,6 @@ def replay(
             waiting.move(name, arrived, name)
         else:
             archive.limit(0).write.parquet(f"{arrived.path}/{name}")
-        start(watch_folder(spark, arrived.path, archive.schema)).awaitTermination()
+        rows = watch_folder(spark, arrived.path, archive.schema)
+        started = [start(warehouse, rows) for start in streams]
+        concurrently(spark, *(query.awaitTermination for query in started))

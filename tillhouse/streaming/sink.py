@@ -1,13 +1,17 @@
-"""Writing a stream to warehouse tables exactly once."""
+"""Writing a stream to a warehouse table exactly once.
+
+A stream runs a batch at each interval ``every``, such as ``"1 minute"``; without one, it takes
+what has arrived and stops. Its progress is kept in the warehouse, under the table's name.
+"""
 
 import threading
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillhouse.storage.warehouse import Part, Warehouse
+from tillhouse.storage.warehouse import Table, Warehouse
 
 # A message may be resent at any time, so these streams set no watermark and remember every id.
 # That state belongs on disk rather than on the heap. A session's own choices take precedence.
@@ -22,28 +26,37 @@ _STATE_SETTINGS = {
 _starting = threading.Lock()
 
 
-def start_stream(
-    warehouse: Warehouse,
-    name: str,
-    changes: DataFrame,
-    write: Callable[[DataFrame], Sequence[Part]],
-    every: str | None = None,
+def append_to(
+    warehouse: Warehouse, table: Table, rows: DataFrame, every: str | None = None
+) -> StreamingQuery:
+    """Start or resume a stream that appends ``rows`` to a table."""
+    writer = rows.writeStream.format("parquet")
+    writer = writer.option("path", warehouse.stream_folder(table, rows.schema))
+    return _start(warehouse, table, writer, every)
+
+
+def upsert_into(
+    warehouse: Warehouse, table: Table, changes: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Start or resume a stream that adds the parts ``write`` makes of each batch of ``changes``.
+    """Start or resume a stream that keeps a keyed table up to date with an aggregate.
 
-    It runs a batch at each interval ``every``, such as ``"1 minute"``; without one, it takes what
-    has arrived and stops. Progress is kept in the warehouse under ``name``. A batch's number is
-    published along with its parts, so a batch replayed after a crash is not added twice.
+    A batch's number is published along with its rows, so a replayed batch is not added twice.
     """
 
     def apply(batch: DataFrame, number: int) -> None:
         # Written even when replayed: computing the batch is what rebuilds the stream's state.
-        parts = write(batch)
-        if warehouse.mark(name) != number:
-            warehouse.add(*parts, marks={name: number})
+        part = warehouse.write(table, batch)
+        if warehouse.mark(table.name) != number:
+            warehouse.add(part, marks={table.name: number})
 
     writer = changes.writeStream.outputMode("update").foreachBatch(apply)
-    writer = writer.option("checkpointLocation", f"{warehouse.root.path}/_streams/{name}")
+    return _start(warehouse, table, writer, every)
+
+
+def _start(
+    warehouse: Warehouse, table: Table, writer: DataStreamWriter, every: str | None
+) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", f"{warehouse.root.path}/_streams/{table.name}")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with _state_on_disk(warehouse.spark):
         return writer.start()
