@@ -90,9 +90,9 @@ def _best_sellers(
     (key,) = model.key(entity)
     known = model.totals(entity).where(is_known(key))
     best = checkpoint(_first(known, F.desc_nulls_last(measure), key, count))
-    # Unlike an inner join, a semi join is moved ahead of the search for first rows.
-    winners = model.describe(entity, *details).join(F.broadcast(best.select(key)), key, "left_semi")
-    return winners.join(F.broadcast(best), key)
+    # Unlike a join, a filter on the key is moved ahead of the search for first rows.
+    is_winner = F.col(key).isin([row[key] for row in best.collect()])
+    return model.describe(entity, *details).where(is_winner).join(F.broadcast(best), key)
 
 
 def _quality_lines(model: SalesModel) -> DataFrame:

@@ -28,10 +28,9 @@ def to_integer(name: str) -> Column:
 
 def to_number(name: str) -> Column:
     """A decimal with optional sign, point and exponent; halves round away from zero."""
-    return F.expr(
-        f"CASE WHEN {name} RLIKE r'{_NUMBER_TEXT}' THEN try_cast({name} AS {NUMBER})"
-        f" WHEN {name} RLIKE r'{_VANISHING_TEXT}' THEN CAST(0 AS {NUMBER}) END"
-    )
+    ordinary = f"CASE WHEN {name} RLIKE r'{_NUMBER_TEXT}' THEN try_cast({name} AS {NUMBER}) END"
+    zero = f"CASE WHEN {name} RLIKE r'{_VANISHING_TEXT}' THEN CAST(0 AS {NUMBER}) END"
+    return F.expr(f"coalesce({ordinary}, {zero})")
 
 
 def has_date_shape(name: str) -> Column:

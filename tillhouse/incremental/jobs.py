@@ -13,7 +13,7 @@ from tillhouse.plans.rebuild import rebuild_tables
 from tillhouse.plans.star import stores
 from tillhouse.plans.tables import DIM_DATE, DIM_STORE, FACT_SALES, STAR
 from tillhouse.quality.integrity import key_report
-from tillhouse.sources.tables import read_feed, read_staged
+from tillhouse.sources.tables import read_feed, read_positioned, read_staged
 from tillhouse.storage.warehouse import Warehouse
 
 
@@ -53,7 +53,7 @@ def append_fact_sales(
 ) -> DataFrame:
     """Append the feed's sales to the stored fact exactly once, and return the appended rows."""
     warehouse = Warehouse(spark, warehouse_dir)
-    rebuild_tables(warehouse, read_staged(spark, data_dir), FACT_SALES)
+    rebuild_tables(warehouse, read_positioned(spark, data_dir), FACT_SALES)
     star.append_sales(warehouse, read_feed(spark, data_dir))
     days = warehouse.read(DIM_DATE).select("date_id", "full_date")
     appended = join_calendar(warehouse.read_added(FACT_SALES), days, "date_id")
@@ -67,7 +67,7 @@ def extend_star_from_feed(
 ) -> DataFrame:
     """Grow all nine tables of the stored star from the feed, and check that its keys still hold."""
     warehouse = Warehouse(spark, warehouse_dir)
-    rebuild_tables(warehouse, read_staged(spark, data_dir), *STAR)
+    rebuild_tables(warehouse, read_positioned(spark, data_dir), *STAR)
     star.extend_star(warehouse, read_feed(spark, data_dir))
     return key_report(warehouse)
 

@@ -7,6 +7,7 @@ from tillhouse.functions.parsing import typed
 from tillhouse.functions.rows import once
 from tillhouse.incremental.messages import unseen
 from tillhouse.operators.first_row import first_row_per_key
+from tillhouse.operators.lookup import lookup
 from tillhouse.plans.entities import is_known, sales_in
 from tillhouse.storage.warehouse import Table, Warehouse
 
@@ -33,7 +34,7 @@ def merge_prices(warehouse: Warehouse, feed: DataFrame) -> None:
     new_votes = warehouse.write(PRICE_VOTES, messages.select(*_VOTE, one_vote, "message_id"))
     touched = warehouse.scan(new_votes).select("product_id").distinct()
     votes = warehouse.scan(*warehouse.parts(PRICE_VOTES), new_votes)
-    versions = price_versions(votes.join(touched, "product_id", "left_semi"))
+    versions = price_versions(lookup(votes, touched, ["product_id"], "inner"))
     warehouse.add(new_votes, warehouse.write(PRICE_HISTORY, versions))
 
 

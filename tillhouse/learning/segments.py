@@ -31,7 +31,7 @@ def customer_segments(model: SalesModel, segments: int = 5) -> DataFrame:
     logs = [F.log1p(name) for name in MEASURES]
     moments = (F.struct(F.avg(value), F.stddev_pop(value)) for value in logs)
     customers, *spreads = activity.agg(F.count("*"), *moments).first()
-    if customers == 0:
+    if not any(round(deviation or 0, _DECIMALS) for _, deviation in spreads):
         return activity.withColumn("segment", F.lit(1))
 
     point = [_standardised(value, *spread) for value, spread in zip(logs, spreads)]

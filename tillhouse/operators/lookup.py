@@ -89,7 +89,8 @@ class Dimension:
         # task sends its rows to the same place whatever order they reach it in.
         salt = F.when(is_hot, F.spark_partition_id() % tasks).otherwise(0)
         every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0)))
-        copied = self.members.withColumn("_salt", every_salt)
+        # Without the hint, Spark could still broadcast on the strength of a low estimate.
+        copied = self.members.withColumn("_salt", every_salt).hint("merge")
         return rows.withColumn("_salt", salt).join(copied, [*key, "_salt"], how).drop("_salt")
 
 

@@ -16,12 +16,12 @@ from tillhouse.plans.model import StagedModel
 from tillhouse.plans.rebuild import Rebuild, build_from_exports, rebuild_reports, rebuild_tables
 from tillhouse.plans.star import RECIPES_WITH_TYPED_SOURCE
 from tillhouse.plans.verification import published_summary, rejoined_sales, table_summary
-from tillhouse.schema import SOURCE_B
+from tillhouse.schema import SOURCE_A, SOURCE_B
 from tillhouse.session import concurrently
 from tillhouse.sources import csv_exports
 from tillhouse.sources.jdbc import Database, RelationalSource, embedded_database, union_sources
-from tillhouse.sources.tables import read_export_files, read_staged, read_staging, stack_sources
-from tillhouse.storage.catalog import register_tables
+from tillhouse.sources.tables import read_export_files, read_positioned, read_staging
+from tillhouse.storage.catalog import query
 from tillhouse.storage.scratch import checkpoint
 from tillhouse.storage.warehouse import Table, Warehouse
 
@@ -47,16 +47,18 @@ def load_csv_nulls(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Load source A's exports by column position, with empty fields as null."""
-    files = read_export_files(spark, data_dir)
-    return staging.load_source_a(Warehouse(spark, warehouse_dir), files, strict)
+    warehouse = Warehouse(spark, warehouse_dir)
+    staging.load_exports(warehouse, read_export_files(spark, data_dir), strict, [SOURCE_A])
+    return warehouse.read(tables.STAGING[SOURCE_A])
 
 
 def load_csv_blanks(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Load source B's exports by header name, with empty fields as empty text."""
-    files = read_export_files(spark, data_dir)
-    return staging.load_source_b(Warehouse(spark, warehouse_dir), files, strict)
+    warehouse = Warehouse(spark, warehouse_dir)
+    staging.load_exports(warehouse, read_export_files(spark, data_dir), strict, [SOURCE_B])
+    return warehouse.read(tables.STAGING[SOURCE_B])
 
 
 def union_relational_sources(
@@ -189,7 +191,7 @@ def mart_product_quality(
 def build_star(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the typed source and the whole star; return its sales with their dimensions."""
     warehouse = Warehouse(spark, warehouse_dir)
-    rebuild_tables(warehouse, read_staged(spark, data_dir), tables.TYPED_SOURCE, *tables.STAR)
+    rebuild_tables(warehouse, read_positioned(spark, data_dir), tables.TYPED_SOURCE, *tables.STAR)
     return as_doubles(rejoined_sales(warehouse))
 
 
@@ -200,7 +202,7 @@ def build_marts(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     """
     warehouse = Warehouse(spark, warehouse_dir)
     if not warehouse.has(*tables.STAR):
-        rebuild_tables(warehouse, read_staged(spark, data_dir), *tables.STAR)
+        rebuild_tables(warehouse, read_positioned(spark, data_dir), *tables.STAR)
     rebuild_reports(warehouse)
     summary = published_summary(warehouse, *tables.REPORTS)
     return as_doubles(summary.select("table_name", "row_count", "revenue_sum", "rank_sum"))
@@ -229,8 +231,8 @@ def refresh_idempotent(
         run_number = F.lit(number).alias("run_number")
         return checkpoint(summary.select(run_number, "table_name", "row_count", "revenue_sum"))
 
-    first = refresh(1, stack_sources({SOURCE_B: read_staging(spark, data_dir, SOURCE_B)}))
-    return as_doubles(first.union(refresh(2, read_staged(spark, data_dir))))
+    first = refresh(1, read_positioned(spark, data_dir, [SOURCE_B]))
+    return as_doubles(first.union(refresh(2, read_positioned(spark, data_dir))))
 
 
 def restart_stopped_run(
@@ -240,7 +242,7 @@ def restart_stopped_run(
 
     The first attempt ends with the fact's files written but not recorded as finished.
     """
-    staged = read_staged(spark, data_dir)
+    staged = read_positioned(spark, data_dir)
     stopped = Rebuild(Warehouse(spark, warehouse_dir))
     stopped.build(staged, tables.TYPED_SOURCE, *tables.DIMENSIONS)
     build_fact, needs = RECIPES_WITH_TYPED_SOURCE[tables.FACT_SALES]
@@ -249,14 +251,14 @@ def restart_stopped_run(
     restarted = Rebuild(Warehouse(spark, stopped.warehouse.root.path), resume=True)
     restarted.run(staged)
 
-    built = (tables.TYPED_SOURCE, *tables.STAR, *tables.REPORTS)
     attempts = F.map_from_arrays(
-        F.lit([table.name for table in built]),
-        F.lit([restarted.attempt_that_built(table) for table in built]),
+        F.lit([table.name for table in tables.BUILT]),
+        F.lit([restarted.attempt_that_built(table) for table in tables.BUILT]),
     )
     attempt = attempts[F.col("table_name")].alias("attempt")
     revenue = F.when(F.col("layer") != tables.TYPED_SOURCE.layer, F.col("revenue_sum"))
-    summary = published_summary(restarted.warehouse, *built).withColumn("revenue_sum", revenue)
+    summary = published_summary(restarted.warehouse, *tables.BUILT)
+    summary = summary.withColumn("revenue_sum", revenue)
     return as_doubles(summary.select("table_name", attempt, "row_count", "revenue_sum"))
 
 
@@ -292,21 +294,22 @@ def adhoc_sql_over_layers(
     warehouse_dir: str | None = None,
     statement: str = REVENUE_BY_LAYER_SQL,
 ) -> DataFrame:
-    """Build the warehouse, name its tables ``layer.table`` in the catalog, and run a statement.
+    """Name the warehouse's tables ``layer.table`` in the catalog, and run a statement over them.
 
-    The names stay, so ``SHOW TABLES IN star`` and further SQL work on the session afterwards.
+    A warehouse that lacks a layer is built first. The names stay, so ``SHOW TABLES IN star`` and
+    further SQL work on the session afterwards.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    Rebuild(warehouse).run(read_staged(spark, data_dir))
-    register_tables(warehouse)
-    return as_doubles(spark.sql(statement))
+    if not warehouse.has(*tables.BUILT):
+        Rebuild(warehouse).run(read_positioned(spark, data_dir))
+    return as_doubles(query(warehouse, statement))
 
 
 def _store(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None, table: Table
 ) -> DataFrame:
     warehouse = Warehouse(spark, warehouse_dir)
-    rebuild_tables(warehouse, read_staged(spark, data_dir), table)
+    rebuild_tables(warehouse, read_positioned(spark, data_dir), table)
     return as_doubles(warehouse.read(table))
 
 

@@ -137,15 +137,13 @@ def build_from_exports(warehouse: Warehouse, files: DataFrame, strict: bool = Fa
     The first stage that fails ends the run. The log gets the files left out, the size of each
     source and of each table, and the leading products as a last look at the result.
     """
-    loads = (staging.load_source_a, staging.load_source_b)
-    loaded = concurrently(warehouse.spark, *(partial(f, warehouse, files, strict) for f in loads))
-    for source, rows in zip(tables.STAGING, loaded):
-        log.info("source %s has %d rows", source, rows.count())
+    staging.load_exports(warehouse, files, strict)
+    for source, table in tables.STAGING.items():
+        log.info("source %s has %d rows", source, warehouse.read(table).count())
 
     Rebuild(warehouse).run(staging.staged_rows(warehouse))
 
-    built = (*tables.STAGING.values(), tables.TYPED_SOURCE, *tables.STAR, *tables.REPORTS)
-    summary = published_summary(warehouse, *built)
+    summary = published_summary(warehouse, *tables.STAGING.values(), *tables.BUILT)
     summary = checkpoint(summary.select("layer", "table_name", "row_count", "revenue_sum"))
     for layer, name, rows, _ in sorted(summary.collect()):
         log.info("%s.%s holds %d rows", layer, name, rows)

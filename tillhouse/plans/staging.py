@@ -2,16 +2,19 @@
 
 import logging
 from collections.abc import Mapping, Sequence
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.ordering import sorted_evenly
 from tillhouse.plans.tables import STAGING
-from tillhouse.schema import SALE_COLUMNS, SOURCE_A, SOURCE_B
+from tillhouse.schema import SALE_COLUMNS, SOURCE_A, SOURCE_B, SOURCES
+from tillhouse.session import concurrently
 from tillhouse.sources import csv_exports as exports
 from tillhouse.sources.jdbc import RelationalSource
-from tillhouse.sources.tables import stack_sources
+from tillhouse.sources.tables import with_positions
 from tillhouse.storage.warehouse import Part, Table, Warehouse
 
 # The files that the latest load of each source left out, and why.
@@ -30,54 +33,30 @@ class RefusedFile(ValueError):
     """A strict load met a file that it cannot take. The staging table is left as it was."""
 
 
-def load_source_a(warehouse: Warehouse, files: DataFrame, strict: bool = False) -> DataFrame:
-    """Replace source A's staging table with its exports, so a second run adds no rows."""
-    own_files = files.where(F.col("source") == SOURCE_A)
-    rows, refused = write_exports(warehouse, own_files, STAGING[SOURCE_A], REFUSED_FILES[SOURCE_A])
-    report_refusals(warehouse.scan(refused), _FATAL[SOURCE_A] if strict else ())
-    warehouse.publish(replace=[rows, refused])
-    return warehouse.scan(rows)
+def load_exports(
+    warehouse: Warehouse, files: DataFrame, strict: bool = False, sources: Sequence[str] = SOURCES
+) -> None:
+    """Replace each source's staging table with its exports, so a second run adds no rows.
 
-
-def load_source_b(warehouse: Warehouse, files: DataFrame, strict: bool = False) -> DataFrame:
-    """Replace source B's staging table with its exports, stored in id order.
-
-    The files are parsed once, into scratch space, so that the sort can sample ids cheaply.
+    The tables change together. If a ``strict`` load refuses a file, none of them does.
     """
-    own_files = files.where(F.col("source") == SOURCE_B)
-    scratch = Warehouse(warehouse.spark)
-    rows, refused = write_exports(scratch, own_files, STAGING[SOURCE_B], REFUSED_FILES[SOURCE_B])
-    report_refusals(scratch.scan(refused), _FATAL[SOURCE_B] if strict else ())
-    by_id = sorted_evenly(stack_sources({SOURCE_B: scratch.scan(rows)}), ["id"], ["position"])
-    stored = warehouse.write(rows.table, by_id.select(*SALE_COLUMNS))
-    warehouse.publish(replace=[stored, warehouse.write(refused.table, scratch.scan(refused))])
-    return warehouse.scan(stored)
+    loads = (partial(_write_exports, warehouse, files, source, strict) for source in sources)
+    warehouse.publish(replace=chain.from_iterable(concurrently(warehouse.spark, *loads)))
 
 
 def load_relational(warehouse: Warehouse, sources: Mapping[str, RelationalSource]) -> None:
     """Copy database tables into staging, so that a build reads each database just once."""
-    copies = [
-        warehouse.write(STAGING[source], table.read(warehouse.spark))
-        for source, table in sources.items()
-    ]
-    warehouse.publish(replace=copies)
 
+    def copy(source: str) -> Part:
+        return warehouse.write(STAGING[source], sources[source].read(warehouse.spark))
 
-def staged_rows(warehouse: Warehouse) -> DataFrame:
-    """The rows of both staging tables of a warehouse."""
-    return stack_sources({source: warehouse.read(table) for source, table in STAGING.items()})
+    warehouse.publish(replace=concurrently(warehouse.spark, *(partial(copy, s) for s in sources)))
 
 
-def write_exports(
-    warehouse: Warehouse, files: DataFrame, rows: Table, refused: Table, also: Sequence[str] = ()
-) -> list[Part]:
-    """Parse files in one pass into two unpublished parts: their sale rows, and the refused files."""
-    route = F.when(F.col("status") == exports.OK, rows.name).otherwise(refused.name)
-    columns = {
-        rows: (*also, *SALE_COLUMNS),
-        refused: (*exports.FILE_COLUMNS, *exports.VERDICT_COLUMNS),
-    }
-    return warehouse.write_routed(exports.parse_exports(files), route, columns)
+def staged_rows(warehouse: Warehouse) -> DataFrame:
+    """The rows of both staging tables of a warehouse, with their positions, ready for a build."""
+    parts = (part for table in STAGING.values() for part in warehouse.parts(table))
+    return with_positions(warehouse.scan(*parts))
 
 
 def report_refusals(refused: DataFrame, fatal: Sequence[str] = ()) -> None:
@@ -91,3 +70,30 @@ def report_refusals(refused: DataFrame, fatal: Sequence[str] = ()) -> None:
         log.warning(finding)
     if failures := [findings[status] for status in fatal if status in findings]:
         raise RefusedFile("; ".join(failures))
+
+
+def _write_exports(warehouse: Warehouse, files: DataFrame, source: str, strict: bool) -> list[Part]:
+    """Parse a source's files, once, into two unpublished parts: sale rows and refused files.
+
+    Source B is stored in id order. It is parsed into scratch space first, where the sort can
+    sample the ids cheaply.
+    """
+    columns = {
+        STAGING[source]: SALE_COLUMNS,
+        REFUSED_FILES[source]: (*exports.FILE_COLUMNS, *exports.VERDICT_COLUMNS),
+    }
+    accepted = F.when(F.col("status") == exports.OK, STAGING[source].name)
+    route = accepted.otherwise(REFUSED_FILES[source].name)
+    parsed = exports.parse_exports(files.where(F.col("source") == source))
+    target = warehouse if source == SOURCE_A else Warehouse(warehouse.spark)
+    rows, refused = target.write_routed(parsed, route, columns)
+    report_refusals(target.scan(refused), _FATAL[source] if strict else ())
+    if target is warehouse:
+        return [rows, refused]
+
+    by_id = sorted_evenly(with_positions(target.scan(rows)), ["id"], ["position"])
+    return concurrently(
+        warehouse.spark,
+        lambda: warehouse.write(rows.table, by_id.select(*SALE_COLUMNS)),
+        lambda: warehouse.write(refused.table, target.scan(refused)),
+    )

@@ -46,3 +46,4 @@ REPORTS = (
     SUPPLIERS_BY_COUNTRY,
     PRODUCT_QUALITY,
 )
+BUILT = (TYPED_SOURCE, *STAR, *REPORTS)

@@ -10,6 +10,9 @@ from tillhouse.plans import tables
 from tillhouse.plans.entities import is_known
 from tillhouse.storage.warehouse import Warehouse
 
+# The rows of a key report that call for action.
+HAS_FAULTS = "orphan_rows + repeated_keys + missing_numbers > 0"
+
 # These come from the sources. Every other key is a surrogate, and runs from 1 without gaps.
 _NATURAL_KEYS = ("customer_id", "seller_id", "product_id")
 

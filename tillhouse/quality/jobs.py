@@ -5,16 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.functions.money import as_doubles
 from tillhouse.functions.parsing import typed
 from tillhouse.plans.rebuild import rebuild_tables
-from tillhouse.plans.tables import STAGING, STAR
+from tillhouse.plans.tables import STAR
 from tillhouse.quality import accounting, consistency, duplicates, integrity, profiles
-from tillhouse.sources.tables import read_staged, read_staging
+from tillhouse.sources.tables import read_by_source, read_positioned, read_staged, stack_sources
 from tillhouse.storage.warehouse import Warehouse
 
 
 def source_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of each source."""
-    staging = {source: read_staging(spark, data_dir, source) for source in STAGING}
-    return accounting.row_counts(staging)
+    return accounting.row_counts(read_by_source(spark, data_dir))
 
 
 def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +27,7 @@ def star_integrity(
     """Count orphans, repeated keys and gaps in the stored star, building it first if absent."""
     warehouse = Warehouse(spark, warehouse_dir)
     if not warehouse.has(*STAR):
-        rebuild_tables(warehouse, read_staged(spark, data_dir), *STAR)
+        rebuild_tables(warehouse, read_positioned(spark, data_dir), *STAR)
     return integrity.key_report(warehouse)
 
 
@@ -36,7 +35,7 @@ def quarantine_undated_rows(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store the rows without a valid date for repair, and list them with the money at stake."""
-    undated = accounting.undated_rows(read_staged(spark, data_dir))
+    undated = accounting.undated_rows(stack_sources(read_by_source(spark, data_dir)))
     stored = Warehouse(spark, warehouse_dir).replace(accounting.UNDATED_ROWS, undated)
     total = typed("sale_total_price").alias("total_price")
     return as_doubles(stored.select("source", "id", "sale_date", total, "reason"))
@@ -44,12 +43,12 @@ def quarantine_undated_rows(
 
 def repeated_sale_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the rows that were loaded more than once and so inflate the reports."""
-    return accounting.repeated_rows(read_staged(spark, data_dir))
+    return accounting.repeated_rows(stack_sources(read_by_source(spark, data_dir)))
 
 
 def cast_failure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the values that tolerant typing turns into null, by source and column."""
-    return profiles.cast_failures(read_staged(spark, data_dir))
+    return profiles.cast_failures(stack_sources(read_by_source(spark, data_dir)))
 
 
 def staging_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,6 +62,7 @@ TEXT_COLUMNS = SALE_COLUMNS[1:]
 # Source A writes a blank as null. Source B writes it as '' (0 for the id) and has no nulls.
 SOURCE_A = "a"
 SOURCE_B = "b"
+SOURCES = (SOURCE_A, SOURCE_B)
 
 SALE_SCHEMA = StructType(
     [StructField("id", LongType()), *(StructField(name, StringType()) for name in TEXT_COLUMNS)]

@@ -1,16 +1,34 @@
 """The input tables, read from a folder that holds each of them as ``<name>.parquet``."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.schema import EXPORT_FILE_SCHEMA, FEED_SCHEMA, SALE_SCHEMA, SOURCE_A, SOURCE_B
+from tillhouse.schema import EXPORT_FILE_SCHEMA, FEED_SCHEMA, SALE_SCHEMA, SOURCES
+
+
+def read_staged(spark: SparkSession, data_dir: str, sources: Sequence[str] = SOURCES) -> DataFrame:
+    """The staged rows: all rows of the staging tables, in a single scan."""
+    paths = (f"{data_dir}/staging_{source}.parquet" for source in sources)
+    return spark.read.schema(SALE_SCHEMA).parquet(*paths)
+
+
+def read_positioned(
+    spark: SparkSession, data_dir: str, sources: Sequence[str] = SOURCES
+) -> DataFrame:
+    """The staged rows ``with_positions``, as the typed source and the fact need them."""
+    return with_positions(read_staged(spark, data_dir, sources))
 
 
 def read_staging(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     """One source's staging table."""
-    return spark.read.schema(SALE_SCHEMA).parquet(f"{data_dir}/staging_{source}.parquet")
+    return read_staged(spark, data_dir, [source])
+
+
+def read_by_source(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The staging table of each source."""
+    return {source: read_staging(spark, data_dir, source) for source in SOURCES}
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,20 +41,16 @@ def read_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(EXPORT_FILE_SCHEMA).parquet(f"{data_dir}/csv_files.parquet")
 
 
-def stack_sources(staging: Mapping[str, DataFrame]) -> DataFrame:
-    """The staged rows: the Parquet staging table of each source, one on top of the other.
+def with_positions(stored: DataFrame) -> DataFrame:
+    """A Parquet table with each row's ``position`` in its file.
 
-    Each row also gets its ``source`` and its ``position`` in its file. The position has no
-    meaning; it is all that tells identical copies apart when they must be spread over tasks.
+    The position has no meaning. It is all that tells identical copies apart when very many of
+    them must be numbered or sorted, and so spread over tasks.
     """
-    tagged = (
-        rows.selectExpr(f"'{source}' AS source", "*", "_metadata.row_index AS position")
-        for source, rows in staging.items()
-    )
-    return reduce(DataFrame.union, tagged)
+    return stored.selectExpr("*", "_metadata.row_index AS position")
 
 
-def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged rows of both sources."""
-    sources = (SOURCE_A, SOURCE_B)
-    return stack_sources({source: read_staging(spark, data_dir, source) for source in sources})
+def stack_sources(staging: Mapping[str, DataFrame]) -> DataFrame:
+    """The tables of several sources, one on top of the other, each row with its ``source``."""
+    tagged = (rows.selectExpr(f"'{source}' AS source", "*") for source, rows in staging.items())
+    return reduce(DataFrame.union, tagged)

@@ -1,11 +1,27 @@
 """Names for the warehouse's tables in the Spark catalog, so that analysts can use plain SQL."""
 
-from functools import reduce
+import threading
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.session import concurrently
 from tillhouse.storage.warehouse import Table, Warehouse
 
+_VIEW_COMMENT = "A published warehouse table"
+_naming = threading.Lock()
+
+
+def query(warehouse: Warehouse, statement: str) -> DataFrame:
+    """Run a statement over the tables as they are published now.
+
+    An application has one catalog, so the names are held for this warehouse until the statement
+    has been resolved.
+    """
+    with _naming:
+        register_tables(warehouse)
+        return warehouse.spark.sql(statement)
+
 
 def register_tables(warehouse: Warehouse) -> None:
     """Make each layer a database and each published table a view, such as ``star.fact_sales``.
@@ -18,26 +34,43 @@ def register_tables(warehouse: Warehouse) -> None:
     for layer in {table.layer for table in published if not table.key}:
         location = _quoted_text(f"{warehouse.root.path}/{layer}")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION {location}")
-    for table in published:
-        warehouse.read(table).createOrReplaceTempView(table.name)
-        if not table.key:
-            name = f"{table.layer}.{table.name}"
-            spark.sql(f"CREATE OR REPLACE VIEW {name} AS {_select_files(warehouse, table)}")
+        _drop_stale_views(spark, layer, {table.name for table in published})
+    concurrently(spark, *(partial(_register, warehouse, table) for table in published))
 
 
-def list_tables(warehouse: Warehouse) -> DataFrame:
-    """The ``layer`` and ``table_name`` of everything registered in the warehouse's databases."""
-    layers = sorted({table.layer for table in warehouse.tables() if not table.key})
-    listed = reduce(DataFrame.union, (warehouse.spark.sql(f"SHOW TABLES IN {x}") for x in layers))
-    return listed.where("NOT isTemporary").select("namespace", "tableName").toDF("layer", "table_name")
+def _register(warehouse: Warehouse, table: Table) -> None:
+    warehouse.read(table).createOrReplaceTempView(table.name)
+    if not table.key:
+        view = f"{table.layer}.{table.name} COMMENT '{_VIEW_COMMENT}'"
+        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_select_files(warehouse, table)}")
+
+
+def _drop_stale_views(spark: SparkSession, layer: str, current: set[str]) -> None:
+    """Drop views that an earlier registration left behind. Analysts' own views are kept."""
+    for _, name, is_temporary in spark.sql(f"SHOW VIEWS IN {layer}").collect():
+        view = f"{layer}.`{name}`"
+        unknown = not is_temporary and name not in current
+        if unknown and spark.catalog.getTable(view).description == _VIEW_COMMENT:
+            spark.sql(f"DROP VIEW {view}")
 
 
 def _select_files(warehouse: Warehouse, table: Table) -> str:
-    parts = warehouse.parts(table)
-    columns = ", ".join(f"`{name}`" for name in warehouse.scan(parts[0]).columns)
-    folders = ",".join(part.folder for part in parts)
-    path = f"{warehouse.root.path}/{{{folders}}}".replace("`", "``")
-    return f"SELECT {columns} FROM parquet.`{path}`"
+    """A query for the columns that all of a table's files have: those of its oldest part."""
+    root, parts = warehouse.root.path, warehouse.parts(table)
+    declared = warehouse.scan(parts[0])
+    if not declared.inputFiles():
+        nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in declared.dtypes)
+        return f"SELECT {', '.join(nulls)} WHERE false"
+    columns, path = declared.columns, f"{root}/{parts[0].folder}"
+    if len(parts) > 1:
+        written = warehouse.spark.read.parquet(path).columns
+        columns = [name for name in columns if name in written]
+        path = f"{root}/{{{','.join(part.folder for part in parts)}}}"
+    return f"SELECT {', '.join(map(_quoted_name, columns))} FROM parquet.{_quoted_name(path)}"
+
+
+def _quoted_name(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def _quoted_text(text: str) -> str:

@@ -1,5 +1,6 @@
 """Small control files on whichever file system Spark writes to."""
 
+import copy
 import json
 import uuid
 from typing import Any
@@ -11,13 +12,14 @@ class Folder:
     """A folder named by a path or URI, reached through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = self._files.makeQualified(self._hadoop_path(path)).toString().rstrip("/")
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
+        child = copy.copy(self)
+        child.path = f"{self.path}/{name}"
+        return child
 
     def _entry(self, name: str) -> Any:
         return self._hadoop_path(f"{self.path}/{name}")

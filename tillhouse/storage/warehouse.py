@@ -90,7 +90,7 @@ class Warehouse:
         return self.scan(*added) if added else self.scan(base).where(F.lit(False))
 
     def scan(self, *parts: Part) -> DataFrame:
-        """The rows in some parts of one table, published or not."""
+        """The rows in some parts with the same columns, published or not."""
         folders = (f"{self.root.path}/{part.folder}" for part in parts)
         return self.spark.read.schema(parts[-1].schema).parquet(*folders)
 

@@ -1,18 +1,32 @@
 """Loading CSV exports as they arrive."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.parsing import typed
 from tillhouse.schema import SALE_COLUMNS
-from tillhouse.sources.csv_exports import OK, parse_exports, verdicts
+from tillhouse.sources.csv_exports import OK, as_export_files, parse_exports, verdicts
 from tillhouse.storage.warehouse import Table, Warehouse
+from tillhouse.streaming.replay import MAX_BYTES_PER_BATCH
 from tillhouse.streaming.sink import append_to
 
 ARRIVED_ROWS = Table("staging", "arrived_rows")
 REFUSED_ARRIVALS = Table("audit", "refused_arrivals")
 
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+
+
+def watch_exports(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
+    """A stream of the files that appear, complete, in the folder of each source."""
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+    reader = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+    arrivals = (as_export_files(reader.load(folder), source) for source, folder in folders.items())
+    return reduce(DataFrame.union, arrivals)
+
 
 def load_arriving_files(
     warehouse: Warehouse, files: DataFrame, every: str | None = None
