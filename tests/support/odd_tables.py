@@ -12,7 +12,7 @@ from tests.support.rows import NEW_YEAR, csv_text, exports, sale, write_tables
 from tillhouse.schema import SALE_COLUMNS, TEXT_COLUMNS
 
 # The last two sort one way by code point and the other way in UTF-16.
-_TEXTS = ["x", "X", "x ", " ", 'a "b", c', "two\nlines", "\\", "é", "é", "�", "🐟"]
+_TEXTS = ["x", "X", "x ", " ", 'a "b", c', "two\nlines", "\\", "é", "e\u0301", "\ufffd", "🐟"]
 _INTEGERS = [" 2 ", "+003", "-1", "0", "1.0", "1e1", "0x10", "n/a", "\t2", "٣", "2147483648"]
 _NUMBERS = ["5.", ".5", "1e3", "2E-1", "-7.25", "0", "1.0000005", "1e12", "NaN", "1,5", "1.5d"]
 _DATES = [" 05/04/2021 ", "1/1/1900", "1/1/0001", "2/30/2022", "1/1/0000", "2021-05-04", "5/4/21"]
@@ -88,7 +88,7 @@ def _files(dice: random.Random) -> list[dict]:
     contents = [
         resent,
         resent,
-        "﻿" + text(line_end="\r\n") + "\r\n",
+        "\ufeff" + text(line_end="\r\n") + "\r\n",
         text(header=("id", *reversed(TEXT_COLUMNS))),
         text(header=sorted(SALE_COLUMNS)),
         text().replace("sale_date", "Sale_Date"),

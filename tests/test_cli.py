@@ -45,10 +45,14 @@ def test_from_databases_to_a_database(spark, warehouse, tables_of, tmp_path):
     source = [str(connection), "sales"]
     main(["load-databases", home, "--a", *source, "--b", *source])
     main(["build", home, "--resume", "--no-typed-source"])
-    main(["publish", home, str(connection), "--schema", "delivered"])
-    delivered = database.read_table(spark, "delivered.mart_sales_by_customer")
+    main(["publish", home, str(connection), "--star"])
+    delivered = database.read_table(spark, "reports.mart_sales_by_customer")
     assert tuples(delivered, "customer_id", "total_revenue") == [(1, 10)]
 
+    across = "SELECT sale_id FROM star.fact_sales JOIN shop.STAR.FACT_SALES USING (sale_id)"
+    main(["sql", home, across, "--attach", "shop", str(connection), "--out", f"{tmp_path}/both"])
+    assert tuples(spark.read.parquet(f"{tmp_path}/both")) == [(1,), (2,)]
+
 
 def test_jobs_can_be_listed_and_run_by_name(spark, tables_of, tmp_path, capsys):
     main(["jobs"])

@@ -18,7 +18,7 @@ HEADER = csv_text([])
 
 def plain_records(text: str) -> list[list[str]]:
     """The dialect, one character at a time."""
-    text = text.removeprefix("﻿")
+    text = text.removeprefix("\ufeff")
     records, fields, at, field_start = [], [""], 0, 0
     record_start, quoted = 0, False
     while at < len(text):
@@ -47,7 +47,7 @@ def is_sound(fields: list[str]) -> bool:
 
 
 def random_export(dice: random.Random) -> str:
-    plain = ["", "a", " a ", 'a"b', 'a""b', ' "a', "\\", "a\rb", "🐟", "﻿", " "]
+    plain = ["", "a", " a ", 'a"b', 'a""b', ' "a', "\\", "a\rb", "🐟", "\ufeff", " "]
     quoted = ['""', '"a,b"', '"a\nb"', '"\r\n\r\n"', '""""', '"\\"', '","",\n"""']
     ids = ["1", "", '""', '"-3"', "+4", "9223372036854775807"] * 5 + ["9" * 19, " 1", "x", "1.0"]
 
@@ -57,7 +57,7 @@ def random_export(dice: random.Random) -> str:
 
     ends = ["\n", "\r\n", "\n\n", "\r\n\r\n"]
     body = "".join(record() + dice.choice(ends) for _ in range(dice.randint(1, 4)))
-    start = dice.choice(["", "﻿", "﻿\n", "\r\n"])
+    start = dice.choice(["", "\ufeff", "\ufeff\n", "\r\n"])
     return start + HEADER + body[: len(body) - dice.choice([0, 0, 1, 2, 3, 5])]
 
 

@@ -23,7 +23,7 @@ ROWS = 3_000
 
 @pytest.fixture
 def many_ranges(monkeypatch):
-    monkeypatch.setattr(ordering, "MAX_ROWS_PER_RANGE", ROWS // 12)
+    monkeypatch.setattr(ordering, "MAX_VALUES_PER_RANGE", 2 * ROWS // 12)
 
 
 def skewed(values: list) -> list[tuple]:
@@ -41,7 +41,7 @@ def largest_task_share(rows) -> float:
     ("kind", "values"),
     [
         ("long", [None, -(2**63), 2**63 - 1, *range(20)]),
-        ("string", ["b", None, "", "a", "B", 'quote"\\', "nul\0", "�", "🐟"]),
+        ("string", ["b", None, "", "a", "B", 'quote"\\', "nul\0", "\ufffd", "🐟"]),
         ("date", [date(2021, 5, 4), None, date.min, date(1582, 10, 10), date.max]),
         ("decimal(28, 6)", [Decimal("0E-6"), None, Decimal("-0.000001"), Decimal(10**21)]),
     ],

@@ -65,6 +65,16 @@ def revenue_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(periods.revenue_yoy(StagedModel.read(spark, data_dir)))
 
 
+def like_for_like_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare revenue year over year without the effect of opened and closed stores."""
+    return as_doubles(periods.like_for_like_sales(StagedModel.read(spark, data_dir)))
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each category's yearly change by range, number of orders and order value."""
+    return as_doubles(periods.revenue_bridge(StagedModel.read(spark, data_dir)))
+
+
 def category_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the strong and weak months of each category."""
     return as_doubles(periods.category_seasonality(StagedModel.read(spark, data_dir)))
@@ -145,6 +155,11 @@ def sales_outside_shelf_life(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(products.sales_outside_shelf_life(StagedModel.read(spark, data_dir)))
 
 
+def product_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of each product is returned."""
+    return as_doubles(products.product_returns(StagedModel.read(spark, data_dir)))
+
+
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct buyers of each category and period."""
     return as_doubles(estimates.approx_distinct_customers(StagedModel.read(spark, data_dir)))

@@ -7,8 +7,8 @@ Frames are ranges of the calendar, not of rows: a period without sales is a gap,
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import WHOLE_PERIOD, sale_month
-from tillhouse.functions.money import ratio
+from tillhouse.functions.dates import WHOLE_PERIOD, sale_month, sale_year
+from tillhouse.functions.money import mean_to_cents, ratio
 from tillhouse.functions.text import category_label
 from tillhouse.plans.entities import PRODUCT, STORE
 from tillhouse.plans.marts import period_totals
@@ -20,16 +20,10 @@ MONTHS = 12
 def revenue_mom(model: SalesModel) -> DataFrame:
     """Each month's revenue beside that of the calendar month before."""
     months = model.sales.groupBy(F.trunc("sale_date", "month").alias("start"))
-    months = months.agg(F.sum("total_price").alias("revenue"))
-    # Each month's figure is filed under the month itself and under the one after it.
-    filed = months.withColumn("is_earlier", F.explode(F.lit([False, True])))
-    is_earlier = F.col("is_earlier")
-    pairs = filed.groupBy(F.add_months("start", is_earlier.cast("int")).alias("start")).agg(
-        F.max(F.when(~is_earlier, F.col("revenue"))).alias("revenue"),
-        F.max(F.when(is_earlier, F.col("revenue"))).alias("previous_revenue"),
-        F.bool_or(~is_earlier).alias("has_sales"),
-    )
-    return pairs.where("has_sales").select(
+    months = months.agg(F.struct(F.sum("total_price").alias("revenue")).alias("now"))
+    pairs = _beside_previous(months, "start", F.add_months("start", 1)).where("now IS NOT NULL")
+    pairs = pairs.select("start", "now.revenue", F.col("before.revenue").alias("previous_revenue"))
+    return pairs.select(
         F.year("start").alias("year"),
         F.month("start").alias("month"),
         "revenue",
@@ -53,6 +47,50 @@ def revenue_yoy(model: SalesModel) -> DataFrame:
     )
 
 
+def like_for_like_sales(model: SalesModel) -> DataFrame:
+    """Each month's revenue against a year before, over just the stores that traded in both.
+
+    Openings and closures move the plain year-over-year figure, but not this one.
+    """
+    year_before = Window.partitionBy(*STORE.key, "month").orderBy("year").rangeBetween(-1, -1)
+    stores = model.store_totals(sale_year(), sale_month()).select(
+        "*",
+        F.count("*").over(year_before).alias("traded_before"),
+        F.max("revenue").over(year_before).alias("prior_year_revenue"),
+    )
+    months = stores.where("traded_before > 0").groupBy("year", "month")
+    months = months.agg(F.count("*").alias("store_count"), *summed("revenue", "prior_year_revenue"))
+    return months.select("*", _change_ratio("prior_year_revenue"))
+
+
+def revenue_bridge(model: SalesModel) -> DataFrame:
+    """Why each category's revenue changed on the year before, in four parts that add up exactly.
+
+    They are products sold in only the new year or only the old one, and for the others the change
+    in the number of orders, at the old average order value, and the change in that value.
+    """
+    priced = model.sales.where("total_price IS NOT NULL").groupBy("product_id", sale_year())
+    yearly = priced.agg(*sale_measures()).withColumn("now", F.struct("orders", "revenue"))
+    products = _beside_previous(yearly, "year", F.col("year") + 1, "product_id")
+    products = products.join(model.describe(PRODUCT, "product_category"), "product_id")
+
+    now, before = F.col("now"), F.col("before")
+    volume = (now["orders"] - before["orders"]) * mean_to_cents(before["revenue"], before["orders"])
+    steps = {
+        "prior_year_revenue": before["revenue"],
+        "new_products": F.when(before.isNull(), now["revenue"]),
+        "lost_products": F.when(now.isNull(), -before["revenue"]),
+        "order_count_effect": volume,
+        "order_value_effect": now["revenue"] - before["revenue"] - volume,
+        "revenue": now["revenue"],
+    }
+    bridges = products.groupBy("year", category_label()).agg(
+        *(F.coalesce(F.sum(amount), F.lit(0)).alias(name) for name, amount in steps.items()),
+        (F.bool_or(now.isNotNull()) & F.bool_or(before.isNotNull())).alias("sold_in_both"),
+    )
+    return bridges.where("sold_in_both").drop("sold_in_both")
+
+
 def category_seasonality(model: SalesModel) -> DataFrame:
     """Each category's revenue in each month of the year, as a multiple of its average month."""
     monthly = model.sales.groupBy("product_id", sale_month()).agg(*sale_measures())
@@ -88,6 +126,21 @@ def store_rolling_revenue(model: SalesModel) -> DataFrame:
     )
 
 
+def _beside_previous(totals: DataFrame, period: str, following: Column, *key: str) -> DataFrame:
+    """Put the figures ``now`` of each period beside those ``before``; either may be null.
+
+    Each is filed under its own period and the ``following`` one. A self-join would do the same,
+    but Spark would scan the sales for each side.
+    """
+    filed = totals.withColumn("is_earlier", F.explode(F.lit([False, True])))
+    is_earlier = F.col("is_earlier")
+    place = F.when(is_earlier, following).otherwise(F.col(period)).alias(period)
+    return filed.groupBy(*key, place).agg(
+        F.any_value(F.when(~is_earlier, F.col("now")), True).alias("now"),
+        F.any_value(F.when(is_earlier, F.col("now")), True).alias("before"),
+    )
+
+
 def _change_ratio(earlier: str) -> Column:
     """Growth against the size of the earlier figure, so that a rise from a loss is positive."""
     return ratio(F.col("revenue") - F.col(earlier), F.abs(earlier)).alias("change_ratio")

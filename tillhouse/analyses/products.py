@@ -140,6 +140,27 @@ def sales_outside_shelf_life(model: SalesModel) -> DataFrame:
     return products.where("early_sales + expired_sales > 0")
 
 
+def product_returns(model: SalesModel) -> DataFrame:
+    """The products that came back, and how often. Reports net returns off, which hides them.
+
+    A return is a sale with a negative quantity. The rating is shown to compare the two signals.
+    """
+    quantity = F.col("quantity")
+    flows = model.sales.groupBy("product_id").agg(
+        F.sum(F.greatest(quantity, F.lit(0))).alias("units_sold"),
+        (-F.sum(F.least(quantity, F.lit(0)))).alias("units_returned"),
+        (-F.sum(F.when(quantity < 0, F.col("total_price")))).alias("refunded"),
+    )
+    products = model.describe(PRODUCT, "product_name", "product_rating")
+    return flows.where("units_returned > 0").join(products, "product_id").select(
+        "product_id",
+        "product_name",
+        F.col("product_rating").alias("rating"),
+        *flows.columns[1:],
+        ratio(F.col("units_returned"), F.col("units_sold")).alias("return_rate"),
+    )
+
+
 def _correlation(x: str, y: str) -> Column:
     """Null when either side is constant over the rows that have both.
 

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.incremental.star import extend_star
 from tillhouse.jobs import JOBS
-from tillhouse.plans import staging
-from tillhouse.plans.delivery import publish_reports
+from tillhouse.plans import staging, tables
+from tillhouse.plans.delivery import publish_tables
 from tillhouse.plans.rebuild import Rebuild, build_from_exports, rebuild_reports
 from tillhouse.plans.verification import published_summary, table_summary
 from tillhouse.quality.integrity import HAS_FAULTS, key_report
@@ -82,12 +82,16 @@ def check(options: Namespace) -> None:
 
 def sql(options: Namespace) -> None:
     """Run a statement over tables named like star.fact_sales."""
-    _deliver(query(_warehouse(options), options.statement), options.out)
+    warehouse = _warehouse(options)
+    for catalog, connection in options.attach:
+        _database(connection).attach(warehouse.spark, catalog)
+    _deliver(query(warehouse, options.statement), options.out)
 
 
 def publish(options: Namespace) -> None:
-    """Copy the reports to a relational database."""
-    copies = publish_reports(_warehouse(options), _database(options.connection), options.schema)
+    """Copy the reports, and on request the star, to a relational database."""
+    wanted = (*tables.REPORTS, *(tables.STAR if options.star else ()))
+    copies = publish_tables(_warehouse(options), _database(options.connection), wanted)
     _show_totals(table_summary(copies))
 
 
@@ -147,11 +151,19 @@ def _parser() -> argparse.ArgumentParser:
 
     takes = command(sql)
     takes("statement")
+    takes(
+        "--attach",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("CATALOG", "CONNECTION_FILE"),
+        help="also reach a database's tables, as CATALOG.schema.table",
+    )
     takes("--out", help=out_help)
 
     takes = command(publish)
     takes("connection", metavar="CONNECTION_FILE")
-    takes("--schema", default="reports")
+    takes("--star", action="store_true", help="copy the dimensions and the fact too")
 
     command(unused)
     command(jobs, on_warehouse=False)

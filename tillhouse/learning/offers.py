@@ -1,8 +1,8 @@
-"""Which new products to offer each customer, by an item-to-item nearest-neighbour model.
+"""Which new products to offer each customer, by association rules mined from purchase sequences.
 
-Two products are related when customers first buy them close together in their history. Looking
-along each history, rather than at every pair in it, keeps the work in proportion to the number of
-purchases even for a customer key that has bought the whole range.
+A rule says that buyers of one product often take up another at about the same point in their
+history. Reading along each history keeps the work in proportion to the number of purchases, even
+for a customer key that has bought the whole range. Every purchase counts and every rule is applied.
 """
 
 from datetime import date
@@ -19,10 +19,11 @@ from tillhouse.plans.model import SalesModel
 from tillhouse.session import concurrently, shuffle_partitions
 from tillhouse.storage.scratch import checkpoint
 
-# How many places apart two purchases in a history may be and still relate their products.
+# Purchases this many places apart in a history, or fewer, are at about the same point in it.
 REACH = 5
-# How many of its most related products each product speaks for.
-NEIGHBOURS = 20
+# The share of a product's buyers that makes a rule. A product's shares add up to at most twice the
+# reach, so even the best seller cannot have more than 2 * REACH / MIN_CONFIDENCE rules.
+MIN_CONFIDENCE = 0.1
 # Buyers added to every product, so that one seen once or twice does not speak with certainty.
 SHRINKAGE = 5
 
@@ -33,23 +34,24 @@ _RANKS_PER_ROW = 10_000
 def recommend_products(model: SalesModel, cut_off: date = CUT_OFF, offers: int = 5) -> DataFrame:
     """Rank ``offers`` products that each customer has not bought, from sales before ``cut_off``.
 
-    A product's score adds up, over what the customer has bought, the share of those products'
-    buyers who also took it. Customers left with too few get the most popular products at score 0.
+    A product's score adds up the confidence of all rules that lead to it from what the customer
+    has bought. Customers left with too few get the most popular products, at score 0.
     """
     before = F.col("sale_date") < F.lit(cut_off.isoformat()).cast("date")
     history = model.sales.where(before & is_known("customer_id") & is_known("product_id"))
     bought = checkpoint(history.groupBy(_PURCHASE).agg(F.min("sale_date").alias("first_day")))
-    products, related = concurrently(
-        bought.sparkSession, lambda: _by_popularity(bought), lambda: _related_pairs(bought)
+    products, close = concurrently(
+        bought.sparkSession, lambda: _by_popularity(bought), lambda: _close_pairs(bought)
     )
 
-    votes = lookup(bought, _neighbours(related, products), ["product_id"], "inner")
-    scored = votes.groupBy("customer_id", F.col("neighbour").alias("product_id"), "popularity_rank")
-    scored = scored.agg(F.sum("weight").alias("score")).join(bought, _PURCHASE, "left_anti")
+    votes = lookup(bought, _rules(close, products), ["product_id"], "inner")
+    scored = votes.groupBy("customer_id", F.col("partner").alias("product_id"))
+    scored = scored.agg(F.sum("confidence").alias("score")).join(bought, _PURCHASE, "left_anti")
     learned = checkpoint(_best(scored, offers).drop("offer_rank"))
 
     fillers = _popular_unbought(bought, learned, products, offers).withColumn("score", F.lit(0))
-    ranked = _best(learned.unionByName(fillers), offers)
+    candidates = learned.unionByName(fillers, allowMissingColumns=True)
+    ranked = _best(candidates, offers, "popularity_rank")
     return ranked.select("customer_id", "offer_rank", "product_id", "score")
 
 
@@ -61,29 +63,26 @@ def _by_popularity(bought: DataFrame) -> Dimension:
     return Dimension.of(ranked.drop("obscurity"))
 
 
-def _related_pairs(bought: DataFrame) -> DataFrame:
-    """For each ``product_id`` and ``neighbour``, the ``count`` of histories that hold them close."""
-    in_order = ["customer_id", "first_day", "product_id"]
-    placed = with_row_number(bought, "place", in_order, keys_from=bought)
+def _close_pairs(bought: DataFrame) -> DataFrame:
+    """For each ``product_id`` and ``partner``, the ``count`` of histories that hold them close."""
+    placed = with_row_number(
+        bought, "place", ["customer_id"], ["first_day", "product_id"], keys_from=bought
+    )
     following = F.explode(F.sequence(F.col("place") + 1, F.col("place") + REACH)).alias("place")
-    later = placed.select("customer_id", "place", F.col("product_id").alias("neighbour"))
+    later = placed.select("customer_id", "place", F.col("product_id").alias("partner"))
     close = placed.select(*_PURCHASE, following).join(later, ["customer_id", "place"])
     both_ways = F.array(
-        F.struct("product_id", "neighbour"),
-        F.struct(F.col("neighbour").alias("product_id"), F.col("product_id").alias("neighbour")),
+        F.struct("product_id", "partner"),
+        F.struct(F.col("partner").alias("product_id"), F.col("product_id").alias("partner")),
     )
-    return checkpoint(close.select(F.inline(both_ways)).groupBy("product_id", "neighbour").count())
+    return checkpoint(close.select(F.inline(both_ways)).groupBy("product_id", "partner").count())
 
 
-def _neighbours(related: DataFrame, products: Dimension) -> DataFrame:
-    """Each product's nearest neighbours. Weights are decimal, so they add up alike in any order."""
-    neighbours = products.renamed("neighbour", "neighbour_buyers", "popularity_rank")
-    ranked = neighbours.attach_to(related, ["neighbour"]).withColumn("distance", -F.col("count"))
-    order = ["distance", "popularity_rank"]
-    nearest = first_rows_per_key(ranked, ["product_id"], order, NEIGHBOURS)
-    weighted = nearest.join(products.members.select("product_id", "buyers"), "product_id")
-    weight = (F.col("count") / (F.col("buyers") + SHRINKAGE)).cast("decimal(8, 7)").alias("weight")
-    return weighted.select("product_id", "neighbour", "popularity_rank", weight)
+def _rules(close: DataFrame, products: Dimension) -> DataFrame:
+    """The pairs that make a rule. Confidences are decimal, so they add up alike in any order."""
+    share = F.col("count") / (F.col("buyers") + SHRINKAGE)
+    rules = products.attach_to(close, ["product_id"]).where(share >= MIN_CONFIDENCE)
+    return rules.select("product_id", "partner", share.cast("decimal(8, 7)").alias("confidence"))
 
 
 def _popular_unbought(
@@ -112,7 +111,8 @@ def _popular_unbought(
     return popular.join(taken, _PURCHASE, "left_anti")
 
 
-def _best(candidates: DataFrame, offers: int) -> DataFrame:
+def _best(candidates: DataFrame, offers: int, *ties: str) -> DataFrame:
     ordered = candidates.withColumn("shortfall", -F.col("score"))
-    order = ["shortfall", "popularity_rank"]
-    return first_rows_per_key(ordered, ["customer_id"], order, offers, "offer_rank").drop("shortfall")
+    order = ["shortfall", *ties, "product_id"]
+    ranked = first_rows_per_key(ordered, ["customer_id"], order, offers, "offer_rank")
+    return ranked.drop("shortfall")

@@ -6,7 +6,7 @@ one block. For larger groups there are two further steps, neither of which loses
 * Prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). A pair that shares ``n`` groups shares one
   that is not among the ``n - 1`` largest of either item. Those memberships are set aside and only
   checked for pairs found elsewhere, so the very largest groups form no pairs at all.
-* What is left of a large group is cut into blocks, and each pair of blocks is its own piece of work.
+* What is left of a large group is cut into blocks, and each pair of blocks is a piece of work.
 """
 
 from collections.abc import Sequence

@@ -31,7 +31,8 @@ from tillhouse.session import shuffle_partitions
 from tillhouse.storage.scratch import checkpoint
 
 MIN_ROWS_PER_RANGE = 10_000
-MAX_ROWS_PER_RANGE = 2_000_000
+# Rows times columns: about half a gigabyte for a task to sort.
+MAX_VALUES_PER_RANGE = 25_000_000
 # Spark numbers output files with five digits, so up to this many still sort by name.
 MAX_RANGES = 65_536
 SAMPLES_PER_RANGE = 100
@@ -125,7 +126,7 @@ class _Ranges:
     def sampled(cls, rows: DataFrame, order: Sequence[str], ties: Sequence[str]) -> "_Ranges":
         """Cut by as few of the ``ties`` as make the ranges even; they may be costly to read."""
         total = rows.count()
-        count = _range_count(total, shuffle_partitions(rows.sparkSession))
+        count = _range_count(total, len(rows.columns), shuffle_partitions(rows.sparkSession))
         share = min(1.0, min(count * SAMPLES_PER_RANGE, MAX_SAMPLES) / max(total, 1))
         for depth in range(len(ties) + 1):
             breakers = (sort_key([name]).alias(f"tie{i}") for i, name in enumerate(ties[:depth]))
@@ -175,10 +176,10 @@ def _rereadable(rows: DataFrame, keys_from: DataFrame | None) -> tuple[DataFrame
     return rows, keys_from
 
 
-def _range_count(rows: int, tasks: int) -> int:
+def _range_count(rows: int, columns: int, tasks: int) -> int:
     """Enough ranges to use the session's tasks, and more if a task would be too large."""
     worthwhile = min(tasks, math.ceil(rows / MIN_ROWS_PER_RANGE))
-    return min(max(2, worthwhile, math.ceil(rows / MAX_ROWS_PER_RANGE)), MAX_RANGES)
+    return min(max(2, worthwhile, math.ceil(rows * columns / MAX_VALUES_PER_RANGE)), MAX_RANGES)
 
 
 def _array(values: list, element: DataType) -> Column:

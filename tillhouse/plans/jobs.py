@@ -275,7 +275,7 @@ def publish_marts_to_database(
     database = database or embedded_database(spark, "reports")
     warehouse = Warehouse(spark, warehouse_dir)
     rebuild_reports(warehouse, StagedModel.read(spark, data_dir))
-    summary = table_summary(delivery.publish_reports(warehouse, database))
+    summary = table_summary(delivery.publish_tables(warehouse, database))
     return as_doubles(summary.select("table_name", "row_count", "null_revenue_rows", "revenue_sum"))
 
 

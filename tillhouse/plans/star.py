@@ -198,7 +198,7 @@ def keyed_sales(
 
 
 class Recipe(NamedTuple):
-    """How a table is made: ``build`` is given the staged rows, then each table that it ``needs``."""
+    """How a table is made: ``build`` is given the staged rows, then each table it ``needs``."""
 
     build: Callable[..., DataFrame]
     needs: tuple[Table, ...] = ()

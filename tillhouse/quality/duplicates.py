@@ -37,8 +37,8 @@ def supplier_groups(staged: DataFrame) -> DataFrame:
     links = links_through(_typo_patterns(suppliers), "number", ["pattern"])
     grouped = checkpoint(with_components(suppliers, "number", links))
     leaders = grouped.where("number = component AND component_size > 1")
-    named = lookup(grouped, leaders.select("component", F.col("name").alias("leader")), ["component"])
-    return named.select(
+    leaders = leaders.select("component", F.col("name").alias("leader"))
+    return lookup(grouped, leaders, ["component"]).select(
         "name",
         "city",
         F.coalesce("leader", "name").alias("group_name"),

@@ -37,8 +37,15 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row for each expected CSV export, with its text, or null if it never came."""
-    return spark.read.schema(EXPORT_FILE_SCHEMA).parquet(f"{data_dir}/csv_files.parquet")
+    """One row for each expected CSV export, with its text, or null if it never came.
+
+    The text compresses so well that a table too small to split can still hold a lot of parsing.
+    Such a table is dealt out to all cores.
+    """
+    files = spark.read.schema(EXPORT_FILE_SCHEMA).parquet(f"{data_dir}/csv_files.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    leaves_cores_idle = files.rdd.getNumPartitions() * 2 <= cores
+    return files.repartition(cores, "file_id") if leaves_cores_idle else files
 
 
 def with_positions(stored: DataFrame) -> DataFrame:

@@ -57,7 +57,8 @@ class Folder:
 
     def move(self, name: str, target: "Folder", new_name: str) -> None:
         """Move an entry to a name in ``target`` that is not yet taken."""
-        if target.has(new_name) or not self._files.rename(self._entry(name), target._entry(new_name)):
+        old, new = self._entry(name), target._entry(new_name)
+        if target.has(new_name) or not self._files.rename(old, new):
             raise FileExistsError(f"cannot create {target.path}/{new_name}")
 
 
