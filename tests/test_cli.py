@@ -11,6 +11,7 @@ from tillhouse.jobs import JOBS
 from tillhouse.plans import tables
 from tillhouse.sources.jdbc import embedded_database
 from tillhouse.sources.tables import read_staging
+from tillhouse.streaming.exports import ARRIVED_ROWS
 
 
 def test_from_csv_files_to_reports_that_follow_the_feed(
@@ -24,9 +25,15 @@ def test_from_csv_files_to_reports_that_follow_the_feed(
     assert "product no. 1: Ball, 10.00" in caplog.text
 
     feed_dir = tables_of(feed=[message(1, sale_product_id=2, product_name="Bone")])
-    main(["apply-feed", home, f"{feed_dir}/sale_feed.parquet"])
+    main(["apply-feed", home, f"{feed_dir}/sale_feed.parquet", "--live"])
+    main(["follow-feed", home, f"{feed_dir}/sale_feed.parquet"])
     main(["check", home])
-    main(["sql", home, "SELECT product_name FROM reports.mart_sales_by_product"])
+    everywhere = (
+        "SELECT product_name FROM reports.mart_sales_by_product"
+        " JOIN product_sales USING (product_id, product_name)"
+        " JOIN live.typed_sales USING (product_id) JOIN price_history USING (product_id)"
+    )
+    main(["sql", home, everywhere])
     assert "Bone" in capsys.readouterr().out
 
     warehouse.replace(tables.DIM_PRODUCT, warehouse.read(tables.DIM_PRODUCT).limit(0))
@@ -54,6 +61,15 @@ def test_from_databases_to_a_database(spark, warehouse, tables_of, tmp_path):
     assert tuples(spark.read.parquet(f"{tmp_path}/both")) == [(1,), (2,)]
 
 
+def test_files_dropped_into_watched_folders_are_loaded_once(warehouse, tmp_path):
+    for source in "ab":
+        (tmp_path / source).mkdir()
+    for number, source in enumerate("ba"):
+        (tmp_path / source / "sales.csv").write_text(csv_text([sale(id=number)]), "utf-8")
+        main(["follow-exports", warehouse.root.path, f"--a={tmp_path}/a", f"--b={tmp_path}/b"])
+    assert tuples(warehouse.read(ARRIVED_ROWS), "source", "id") == [("a", 1), ("b", 0)]
+
+
 def test_jobs_can_be_listed_and_run_by_name(spark, tables_of, tmp_path, capsys):
     main(["jobs"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)

@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.comparing import assert_same_rows, defined, tuples
-from tests.support.rows import NEW_YEAR, message, sale
+from tests.support.rows import NEW_YEAR, message, sale, write_rows
 from tillhouse.incremental import customers, jobs, periods, prices, products, star
 from tillhouse.plans import tables
 from tillhouse.plans.rebuild import rebuild_reports, rebuild_tables
+from tillhouse.schema import FEED_SCHEMA
 from tillhouse.sources.tables import read_feed, read_positioned, read_staged
 
 UPDATES = {
@@ -79,6 +80,14 @@ def test_the_star_grows_without_touching_stored_rows(spark, warehouse, odd_dir):
         assert_same_rows(stored.select(*figures), [{x: row[x] for x in figures} for row in rebuilt])
 
 
+def test_a_later_run_reads_only_the_feed(spark, warehouse, tables_of, tmp_path):
+    first = tables_of([sale(store_name="M")], feed=[message(1, store_name="Z")])
+    jobs.extend_store_keys(spark, first, warehouse.root.path)
+    write_rows(tmp_path / "sale_feed.parquet", [message(2, store_name="A")], FEED_SCHEMA)
+    stores = jobs.extend_store_keys(spark, str(tmp_path), warehouse.root.path)
+    assert tuples(stores, "store_id", "name") == [(1, "M"), (2, "Z"), (3, "A")]
+
+
 def test_a_late_sale_rewrites_only_its_month_and_year(spark, warehouse, tables_of):
     staged = [sale(sale_date=day) for day in ("1/1/2021", "2/1/2021", "2/1/2022")]
     data_dir = tables_of(staged, feed=[message(1, sale_date="2/9/2021")])

@@ -140,6 +140,13 @@ def test_components_follow_chains_of_any_length(spark):
     assert tuples(found, "node", "component", "component_size") == expected
 
 
+def test_a_chain_that_takes_many_passes_does_not_stall_planning(spark):
+    nodes = spark.range(70_000)
+    links = nodes.where("id > 0").selectExpr("id AS high", "id - 1 AS low")
+    found = with_components(nodes, "id", links).select("component", "component_size")
+    assert tuples(found.distinct()) == [(0, 70_000)]
+
+
 @pytest.mark.parametrize(("block", "min_groups"), [(128, 3), (4, 3), (4, 1)])
 def test_frequent_pairs_are_exact_whatever_the_group_sizes(spark, block, min_groups):
     dice = random.Random(0)

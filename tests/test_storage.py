@@ -37,7 +37,14 @@ def test_replacing_a_table_leaves_earlier_readers_their_files(warehouse, part):
     opened_earlier = warehouse.read(LOG)
     warehouse.publish(replace=[part(LOG, (2, 2))])
     assert (tuples(opened_earlier), tuples(warehouse.read(LOG))) == ([(1, 1)], [(2, 2)])
-    assert warehouse.unused_parts() == [f"{warehouse.root.path}/{old.folder}"]
+    unused = [path.removeprefix(f"{warehouse.root.path}/") for path in warehouse.unused_paths()]
+    assert unused == [old.folder, "_releases/0000000001.json"]
+
+
+def test_the_latest_of_many_releases_is_the_one_that_counts(warehouse):
+    for number in range(25):
+        warehouse.publish(marks={"counter": number})
+        assert warehouse.mark("counter") == number
 
 
 def test_added_rows_are_appended_or_take_the_place_of_their_key(warehouse, part):

@@ -8,11 +8,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support.comparing import assert_same_rows, defined, rows_of, tuples
-from tests.support.rows import csv_text, message, sale, write_rows
+from tests.support.rows import message, write_rows
 from tillhouse.schema import FEED_SCHEMA
 from tillhouse.sources.tables import read_feed
 from tillhouse.streaming import exports, feed, jobs
 from tillhouse.streaming.replay import watch_folder
+from tillhouse.streaming.sink import await_all
 
 
 @pytest.fixture
@@ -20,10 +21,11 @@ def deliver(spark, warehouse, tmp_path):
     """Drops a file of messages into the watched folder, and runs a stream until it is idle."""
     inbox = tmp_path / "inbox"
 
-    def run(stream, name: str | None = None, messages=()) -> None:
-        if name:
-            write_rows(inbox / f"{name}.parquet", messages, FEED_SCHEMA)
-        stream(warehouse, watch_folder(spark, str(inbox), FEED_SCHEMA)).awaitTermination()
+    def run(start, name: str, messages: list[dict]):
+        write_rows(inbox / f"{name}.parquet", messages, FEED_SCHEMA)
+        stream = start(warehouse, watch_folder(spark, str(inbox), FEED_SCHEMA))
+        await_all([stream])
+        return stream
 
     return run
 
@@ -83,11 +85,8 @@ def test_refused_arrivals_are_recorded(spark, warehouse, odd_dir):
     assert_same_rows(warehouse.read(exports.REFUSED_ARRIVALS).drop("file_name"), expected)
 
 
-def test_csv_files_dropped_into_a_folder_are_loaded_once(spark, warehouse, tmp_path):
-    inbox = tmp_path / "inbox"
-    inbox.mkdir()
-    for number in (1, 2):
-        (inbox / f"{number}.csv").write_text(csv_text([sale(id=number)]), "utf-8")
-        arriving = exports.watch_exports(spark, {"b": str(inbox)})
-        exports.load_arriving_files(warehouse, arriving).awaitTermination()
-    assert tuples(warehouse.read(exports.ARRIVED_ROWS), "source", "id") == [("b", 1), ("b", 2)]
+def test_a_storm_of_one_message_is_thinned_before_the_shuffle(warehouse, deliver):
+    stream = deliver(feed.keep_typed_sales, "storm", [message(1)] * 30_000 + [message(2)])
+    (deduplication,) = stream.recentProgress[0].stateOperators
+    assert deduplication.customMetrics["numDroppedDuplicateRows"] < 10
+    assert tuples(warehouse.read(feed.TYPED_SALES), "message_id") == [(1,), (2,)]

@@ -6,24 +6,30 @@ import json
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.incremental.star import extend_star
+from tillhouse.incremental import updates
 from tillhouse.jobs import JOBS
 from tillhouse.plans import staging, tables
 from tillhouse.plans.delivery import publish_tables
+from tillhouse.plans.entities import PRODUCT
+from tillhouse.plans.model import StoredModel
 from tillhouse.plans.rebuild import Rebuild, build_from_exports, rebuild_reports
 from tillhouse.plans.verification import published_summary, table_summary
 from tillhouse.quality.integrity import HAS_FAULTS, key_report
 from tillhouse.schema import FEED_SCHEMA, SOURCE_A, SOURCE_B
-from tillhouse.session import start_session
+from tillhouse.session import concurrently, start_session
 from tillhouse.sources.csv_exports import find_exports
 from tillhouse.sources.jdbc import Database, RelationalSource
 from tillhouse.storage.catalog import query
 from tillhouse.storage.scratch import checkpoint
 from tillhouse.storage.warehouse import Warehouse
+from tillhouse.streaming import exports, feed
+from tillhouse.streaming.replay import watch_folder
+from tillhouse.streaming.sink import await_all
 
 ROWS_SHOWN = 50
 
@@ -66,10 +72,36 @@ def build(options: Namespace) -> None:
 def apply_feed(options: Namespace) -> None:
     """Add a batch of the feed to the star, and rebuild the reports from it."""
     warehouse = _warehouse(options)
-    extend_star(warehouse, warehouse.spark.read.schema(FEED_SCHEMA).parquet(options.feed))
+    batch = warehouse.spark.read.schema(FEED_SCHEMA).parquet(options.feed)
+    staged = partial(staging.staged_rows, warehouse)
+    wanted = (updates.WHOLE_STAR, *(updates.LIVE if options.live else ()))
+    concurrently(warehouse.spark, *(partial(one.run, warehouse, staged, batch) for one in wanted))
     rebuild_reports(warehouse)
 
 
+def follow_feed(options: Namespace) -> None:
+    """Stream the feed into typed sales, product figures, customer profiles and feed health."""
+    warehouse = _warehouse(options)
+    messages = watch_folder(warehouse.spark, options.feed, FEED_SCHEMA)
+    products = StoredModel(warehouse.read).describe(PRODUCT, "product_name", "product_category")
+    streams = (
+        feed.keep_typed_sales,
+        feed.keep_undated_messages,
+        partial(feed.keep_product_sales, products=products),
+        feed.keep_customer_profiles,
+        feed.keep_feed_health,
+    )
+    await_all([start(warehouse, messages, every=options.every) for start in streams])
+
+
+def follow_exports(options: Namespace) -> None:
+    """Load CSV exports as they appear in each source's folder."""
+    warehouse = _warehouse(options)
+    files = exports.watch_exports(warehouse.spark, {SOURCE_A: options.a, SOURCE_B: options.b})
+    streams = (exports.load_arriving_files, exports.record_refused_files)
+    await_all([start(warehouse, files, options.every) for start in streams])
+
+
 def check(options: Namespace) -> None:
     """Show what every table holds, and fail unless the keys of the star are sound."""
     warehouse = _warehouse(options)
@@ -96,9 +128,9 @@ def publish(options: Namespace) -> None:
 
 
 def unused(options: Namespace) -> None:
-    """List the folders that no current table needs, for a retention job to expire."""
-    for folder in _warehouse(options).unused_parts():
-        print(folder)
+    """List the paths that no current table needs, for a retention job to expire."""
+    for path in _warehouse(options).unused_paths():
+        print(path)
 
 
 def jobs(options: Namespace) -> None:
@@ -132,10 +164,11 @@ def _parser() -> argparse.ArgumentParser:
         return added.add_argument
 
     out_help = "write every row to this new Parquet folder instead of showing the first few"
+    every_help = "keep running, with a batch at this interval; by default, catch up and stop"
 
     for takes in (command(run), command(load_csv)):
-        takes("--a", nargs="+", required=True, metavar="PATH", help="source A's files or globs")
-        takes("--b", nargs="+", required=True, metavar="PATH", help="source B's files or globs")
+        takes("--a", nargs="+", required=True, metavar="PATH", help="source A's files or folders")
+        takes("--b", nargs="+", required=True, metavar="PATH", help="source B's files or folders")
         takes("--strict", action="store_true", help="stop at a file that cannot be loaded")
 
     takes = command(load_databases)
@@ -146,7 +179,19 @@ def _parser() -> argparse.ArgumentParser:
     takes("--resume", action="store_true", help="keep the tables that a stopped run finished")
     takes("--no-typed-source", dest="typed_source", action="store_false", help="skip that table")
 
-    command(apply_feed)("feed", help="Parquet files of feed messages")
+    takes = command(apply_feed)
+    takes("feed", help="Parquet files of feed messages")
+    takes("--live", action="store_true", help="also update the tables of the live layer")
+
+    takes = command(follow_feed)
+    takes("feed", help="the folder in which Parquet files of messages appear")
+    takes("--every", help=every_help)
+
+    takes = command(follow_exports)
+    takes("--a", required=True, metavar="FOLDER")
+    takes("--b", required=True, metavar="FOLDER")
+    takes("--every", help=every_help)
+
     command(check)
 
     takes = command(sql)

@@ -1,9 +1,12 @@
 """Expressions about whole rows: their fingerprint, their order, and how often they are computed."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tillhouse.functions.literals import literal_array
 
 
 def fingerprint(names: Sequence[str]) -> Column:
@@ -17,6 +20,15 @@ def sort_key(names: Sequence[str]) -> Column:
     return F.expr(f"struct({', '.join(parts)})")
 
 
+def sort_keys(columns: StructType, rows: Iterable[tuple]) -> Column:
+    """A constant array of the ``sort_key`` that each of the given rows would have."""
+    layout = StructType()
+    for i, column in enumerate(columns):
+        layout.add(f"absent{i}", "boolean").add(f"value{i}", column.dataType)
+    keys = ([part for value in row for part in (value is None, value)] for row in rows)
+    return literal_array([dict(zip(layout.names, key)) for key in keys], layout)
+
+
 def sort_key_field(key: Column, names: Sequence[str], name: str) -> Column:
     """The value of one column within a ``sort_key`` that was made of ``names``."""
     return key[f"value{names.index(name)}"]

@@ -1,17 +1,18 @@
-"""Entry points that store a table from staging and then bring it up to date from the feed.
+"""Entry points that bring a stored table up to date from the feed, and return it.
 
-Tables go under ``warehouse_dir``, by default a new folder in the shared scratch space.
+Tables are kept under ``warehouse_dir``, by default a new folder in the shared scratch space. The
+first run starts a table from staging; later runs on the same warehouse read only the feed.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import as_doubles
-from tillhouse.incremental import customers, periods, prices, products, star
+from tillhouse.incremental import customers, periods, prices, products, updates
 from tillhouse.operators.lookup import join_calendar
-from tillhouse.plans.rebuild import rebuild_tables
-from tillhouse.plans.star import stores
-from tillhouse.plans.tables import DIM_DATE, DIM_STORE, FACT_SALES, STAR
+from tillhouse.plans.tables import DIM_DATE, DIM_STORE, FACT_SALES
 from tillhouse.quality.integrity import key_report
 from tillhouse.sources.tables import read_feed, read_positioned, read_staged
 from tillhouse.storage.warehouse import Warehouse
@@ -21,9 +22,7 @@ def merge_dim_customer(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Merge the feed into the stored customers, with the result of a full rebuild."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    customers.store_customers(warehouse, read_staged(spark, data_dir))
-    customers.merge_customers(warehouse, read_feed(spark, data_dir))
+    warehouse = _updated(spark, data_dir, warehouse_dir, updates.CUSTOMERS)
     return customers.current_customers(warehouse)
 
 
@@ -31,9 +30,7 @@ def upsert_dim_product(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Bring stored prices, ratings and review counts up to date, adding new products."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    products.store_products(warehouse, read_staged(spark, data_dir))
-    products.upsert_products(warehouse, read_feed(spark, data_dir))
+    warehouse = _updated(spark, data_dir, warehouse_dir, updates.PRODUCTS)
     return as_doubles(products.current_products(warehouse))
 
 
@@ -41,20 +38,17 @@ def extend_store_keys(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Add the feed's new stores to the stored dimension without renumbering the others."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    built = warehouse.replace(DIM_STORE, stores(read_staged(spark, data_dir)))
-    star.add_stores(warehouse, read_feed(spark, data_dir))
-    is_new = (F.col("store_id") > built.count()).alias("is_new")
-    return warehouse.read(DIM_STORE).select("store_id", "name", "city", "country", "phone", is_new)
+    warehouse = _updated(spark, data_dir, warehouse_dir, updates.STORES)
+    built = warehouse.scan(warehouse.parts(DIM_STORE)[0]).withColumn("is_new", F.lit(False))
+    stores = built.union(warehouse.read_added(DIM_STORE).withColumn("is_new", F.lit(True)))
+    return stores.select("store_id", "name", "city", "country", "phone", "is_new")
 
 
 def append_fact_sales(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Append the feed's sales to the stored fact exactly once, and return the appended rows."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    rebuild_tables(warehouse, read_positioned(spark, data_dir), FACT_SALES)
-    star.append_sales(warehouse, read_feed(spark, data_dir))
+    """Append the feed's sales to the stored fact exactly once, and return all appended rows."""
+    warehouse = _updated(spark, data_dir, warehouse_dir, updates.SALES)
     days = warehouse.read(DIM_DATE).select("date_id", "full_date")
     appended = join_calendar(warehouse.read_added(FACT_SALES), days, "date_id")
     keys = ("customer_id", "seller_id", "product_id", "store_id")
@@ -66,19 +60,14 @@ def extend_star_from_feed(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Grow all nine tables of the stored star from the feed, and check that its keys still hold."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    rebuild_tables(warehouse, read_positioned(spark, data_dir), *STAR)
-    star.extend_star(warehouse, read_feed(spark, data_dir))
-    return key_report(warehouse)
+    return key_report(_updated(spark, data_dir, warehouse_dir, updates.WHOLE_STAR))
 
 
 def refresh_time_mart_late_rows(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Add new and late sales to the stored time report, changing only the periods they touch."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    periods.store_time_report(warehouse, read_staged(spark, data_dir))
-    periods.add_late_sales(warehouse, read_feed(spark, data_dir))
+    warehouse = _updated(spark, data_dir, warehouse_dir, updates.TIME_REPORT)
     return as_doubles(periods.current_time_report(warehouse))
 
 
@@ -86,7 +75,14 @@ def product_price_history(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Keep every version of each product's price, merging in new and late sales."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    prices.store_price_history(warehouse, read_staged(spark, data_dir))
-    prices.merge_prices(warehouse, read_feed(spark, data_dir))
+    warehouse = _updated(spark, data_dir, warehouse_dir, updates.PRICES)
     return as_doubles(warehouse.read(prices.PRICE_HISTORY))
+
+
+def _updated(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None, update: updates.Update
+) -> Warehouse:
+    warehouse = Warehouse(spark, warehouse_dir)
+    read = read_positioned if FACT_SALES in update.tables else read_staged
+    update.run(warehouse, partial(read, spark, data_dir), read_feed(spark, data_dir))
+    return warehouse

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import Dimension, lookup
-from tillhouse.storage.scratch import checkpoint
+from tillhouse.storage.scratch import checkpoint, scratch_table
 
 
 def links_through(marks: DataFrame, node: str, shared: Sequence[str]) -> DataFrame:
@@ -53,7 +53,7 @@ def _as_stars(links: DataFrame) -> DataFrame:
         other = F.coalesce("low_parent", "low")
         link = (F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
         moved = F.bool_or(~to_parent | F.col("low_parent").isNotNull()).alias("moved")
-        rewired = checkpoint(ends.groupBy(*link).agg(moved))
+        rewired = scratch_table(ends.groupBy(*link).agg(moved))
 
         links = rewired.where("high > low").drop("moved")
         if rewired.where("moved").isEmpty():

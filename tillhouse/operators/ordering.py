@@ -15,18 +15,18 @@ The rows are read more than once, so they are checkpointed first. To spare them
 columns of it are read, and the rows themselves are then computed just once.
 """
 
-import json
 import math
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, LongType, StructType
+from pyspark.sql.types import DataType, LongType, StructType
 
-from tillhouse.functions.rows import sort_key
+from tillhouse.functions.literals import literal_array
+from tillhouse.functions.rows import sort_key, sort_keys
 from tillhouse.session import shuffle_partitions
 from tillhouse.storage.scratch import checkpoint
 
@@ -66,15 +66,14 @@ def with_rank(
     """Rank the rows; those equal in ``order`` share a rank and leave a gap after it."""
     rows, keys_from = _rereadable(rows, keys_from)
     ranges = _Ranges.sampled(keys_from, order, ties)
-    value = sort_key(order)
-    measured = ranges.measure(keys_from, F.count("*"), F.count_if(value == ranges.cut_value(0)))
+    measured = ranges.measure(keys_from, F.count("*"), F.count_if(ranges.is_on_cut(order, 0)))
 
     # A tie can straddle cuts. Its rows in later ranges must not count its rows in earlier ones.
-    tied_earlier = [0]
-    for i, cut in enumerate(ranges.cuts):
-        continues = i > 0 and cut.value == ranges.cuts[i - 1].value
+    values, tied_earlier = [cut[: len(order)] for cut in ranges.cuts], [0]
+    for i, value in enumerate(values):
+        continues = i > 0 and value == values[i - 1]
         tied_earlier.append(measured[i][1] + (tied_earlier[i] if continues else 0))
-    overlap = F.when(value == ranges.cut_value(-1), _of_range(tied_earlier)).otherwise(0)
+    overlap = F.when(ranges.is_on_cut(order, -1), _of_range(tied_earlier)).otherwise(0)
 
     before = _sum_before([size for size, _ in measured]) - overlap
     in_order = ranges.shuffle(rows).sortWithinPartitions(
@@ -118,9 +117,8 @@ def sorted_evenly(rows: DataFrame, order: Sequence[str], ties: Sequence[str]) ->
 class _Ranges:
     """Range ``i`` holds the keys from ``cuts[i - 1]`` up to, but not including, ``cuts[i]``."""
 
-    key: Column
-    key_type: StructType
-    cuts: list[Row]
+    key: StructType
+    cuts: list[tuple]
 
     @classmethod
     def sampled(cls, rows: DataFrame, order: Sequence[str], ties: Sequence[str]) -> "_Ranges":
@@ -129,14 +127,12 @@ class _Ranges:
         count = _range_count(total, len(rows.columns), shuffle_partitions(rows.sparkSession))
         share = min(1.0, min(count * SAMPLES_PER_RANGE, MAX_SAMPLES) / max(total, 1))
         for depth in range(len(ties) + 1):
-            breakers = (sort_key([name]).alias(f"tie{i}") for i, name in enumerate(ties[:depth]))
-            key = F.struct(sort_key(order).alias("value"), *breakers)
-            keys = rows.sample(share, seed=0).select(key)
-            sample = sorted(row[0] for row in keys.collect())
-            if max(Counter(sample).values(), default=0) <= math.ceil(len(sample) / count):
+            keys = rows.sample(share, seed=0).select(*order, *ties[:depth])
+            sample = keys.toArrow().sort_by([(name, "ascending") for name in keys.columns])
+            half_ranges = _evenly_spaced(sample, 2 * count)
+            if len(set(half_ranges)) == len(half_ranges):
                 break
-        cuts = [sample[len(sample) * i // count] for i in range(1, count)] if sample else []
-        return cls(key, keys.schema[0].dataType, cuts)
+        return cls(keys.schema, _evenly_spaced(sample, count)[1:])
 
     def measure(self, rows: DataFrame, *aggregates: Column) -> list[tuple]:
         """The aggregates of each range in order, with zeros for an empty range."""
@@ -148,9 +144,10 @@ class _Ranges:
         """Send range ``i`` to partition ``i``."""
         return self._assign(rows).repartitionById(len(self.cuts) + 1, _RANGE)
 
-    def cut_value(self, shift: int) -> Column:
-        """The ``order`` value at the end (0) or the start (-1) of a row's range."""
-        return F.get(self._literal(self.cuts), F.col(_RANGE) + shift)["value"]
+    def is_on_cut(self, order: Sequence[str], shift: int) -> Column:
+        """Whether a row ties in ``order`` with the cut that ends (0) or starts (-1) its range."""
+        values = sort_keys(self.key[: len(order)], (cut[: len(order)] for cut in self.cuts))
+        return sort_key(order) == F.get(values, F.col(_RANGE) + shift)
 
     @staticmethod
     def window(*order: str) -> WindowSpec:
@@ -159,15 +156,19 @@ class _Ranges:
 
     def _assign(self, rows: DataFrame) -> DataFrame:
         """Find each row's range by a binary search, unrolled so that it compiles with the scan."""
-        rows = rows.withColumns({"_key": self.key, _RANGE: F.lit(0)})
+        rows = rows.withColumns({"_key": sort_key(self.key.names), _RANGE: F.lit(0)})
         for bit in reversed(range(len(self.cuts).bit_length())):
-            middles = self._literal(self.cuts[2**bit - 1 :: 2 ** (bit + 1)])
+            middles = sort_keys(self.key, self.cuts[2**bit - 1 :: 2 ** (bit + 1)])
             half = F.when(F.col("_key") >= F.get(middles, _RANGE), 1).otherwise(0)
             rows = rows.withColumn(_RANGE, F.col(_RANGE) * 2 + half)
         return rows.drop("_key")
 
-    def _literal(self, cuts: list[Row]) -> Column:
-        return _array([cut.asDict(recursive=True) for cut in cuts], self.key_type)
+
+def _evenly_spaced(sample: pa.Table, count: int) -> list[tuple]:
+    """The first row of each of ``count`` equal stretches, or every row if there are fewer."""
+    count = min(count, len(sample))
+    places = pa.array([len(sample) * i // count for i in range(count)], pa.int64())
+    return [tuple(row.values()) for row in sample.take(places).to_pylist()]
 
 
 def _rereadable(rows: DataFrame, keys_from: DataFrame | None) -> tuple[DataFrame, DataFrame]:
@@ -182,13 +183,8 @@ def _range_count(rows: int, columns: int, tasks: int) -> int:
     return min(max(2, worthwhile, math.ceil(rows * columns / MAX_VALUES_PER_RANGE)), MAX_RANGES)
 
 
-def _array(values: list, element: DataType) -> Column:
-    """An array literal that reaches the JVM in one call, however long it is."""
-    return F.from_json(F.lit(json.dumps(values, default=str)), ArrayType(element))
-
-
 def _of_range(values: list, element: DataType = LongType()) -> Column:
-    return F.get(_array(values, element), F.col(_RANGE))
+    return F.get(literal_array(values, element), F.col(_RANGE))
 
 
 def _sum_before(amounts: list, element: DataType = LongType()) -> Column:

@@ -33,9 +33,9 @@ class Rebuild:
     def __init__(self, warehouse: Warehouse, resume: bool = False):
         self.warehouse = warehouse
         runs = warehouse.root / "_runs"
-        latest = max(map(int, runs.names()), default=0)
-        carry_on = resume and latest > (warehouse.mark(_LAST_PUBLISHED_RUN) or 0)
-        self.number = latest if carry_on else latest + 1
+        published = warehouse.mark(_LAST_PUBLISHED_RUN) or 0
+        latest = max([published, *map(int, runs.names())])
+        self.number = latest if resume and latest > published else latest + 1
         self._journal = runs / str(self.number)
         self._finished: dict[Table, Part] = {}
         self.attempt = 1 + sum(name.startswith("attempt-") for name in self._journal.names())
@@ -118,7 +118,10 @@ class Rebuild:
 
 
 def rebuild_tables(warehouse: Warehouse, staged: DataFrame, *wanted: Table) -> None:
-    """Replace some tables, along with the dimensions whose surrogate keys they hold."""
+    """Replace some tables, along with the dimensions whose surrogate keys they hold.
+
+    New input can renumber a dimension, so name the tables that point at it too.
+    """
     run = Rebuild(warehouse)
     run.build(staged, *wanted)
     run.publish()

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.literals import literal_table
+from tillhouse.functions.literals import literal_table
 from tillhouse.plans import tables
 from tillhouse.plans.entities import is_known
 from tillhouse.storage.warehouse import Warehouse

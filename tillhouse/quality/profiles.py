@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analyses.estimates import DISTINCT_PRECISION
+from tillhouse.functions.literals import literal_table
 from tillhouse.functions.parsing import PARSERS, typed
 from tillhouse.functions.text import is_present
-from tillhouse.operators.literals import literal_table
 from tillhouse.plans.entities import ENTITIES, Entity
 from tillhouse.schema import TEXT_COLUMNS
 

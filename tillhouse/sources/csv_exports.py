@@ -42,9 +42,10 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def find_exports(spark: SparkSession, expected: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Read the files that each source is expected to have sent, given as paths or globs.
+    """Read the exports that each source should have sent, given as files, folders or globs.
 
-    A path that matches nothing becomes a missing file. A file's id is a hash of where it lies.
+    A path that matches nothing becomes a missing file, while Spark passes over a file of no bytes.
+    A file's id is a hash of where it lies.
     """
     parts = []
     for source, patterns in expected.items():

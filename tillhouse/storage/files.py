@@ -3,6 +3,7 @@
 import copy
 import json
 import uuid
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -21,9 +22,6 @@ class Folder:
         child.path = f"{self.path}/{name}"
         return child
 
-    def _entry(self, name: str) -> Any:
-        return self._hadoop_path(f"{self.path}/{name}")
-
     def create(self) -> None:
         """Make the folder and its parents if they are absent."""
         self._files.mkdirs(self._hadoop_path(self.path))
@@ -34,8 +32,12 @@ class Folder:
 
     def names(self) -> list[str]:
         """The sorted names of the entries that are not hidden; none if the folder is absent."""
-        found = self._files.globStatus(self._entry("[^.]*")) or ()
-        return sorted(status.getPath().getName() for status in found)
+        return [status.getPath().getName() for status in self._sorted_listing()]
+
+    def last_name(self) -> str | None:
+        """The last of the ``names``, without fetching the others from the JVM."""
+        listing = self._sorted_listing()
+        return listing[-1].getPath().getName() if listing else None
 
     def read_json(self, name: str) -> Any:
         """The value held in a JSON file."""
@@ -61,6 +63,12 @@ class Folder:
         if target.has(new_name) or not self._files.rename(old, new):
             raise FileExistsError(f"cannot create {target.path}/{new_name}")
 
+    def _entry(self, name: str) -> Any:
+        return self._hadoop_path(f"{self.path}/{name}")
+
+    def _sorted_listing(self) -> Sequence:
+        return self._files.globStatus(self._entry("[^.]*")) or ()
+
 
 def matches_any_file(spark: SparkSession, pattern: str) -> bool:
     """Whether anything exists at a path or glob."""

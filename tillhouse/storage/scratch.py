@@ -36,3 +36,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, for a result that is read several times."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, for the state of a loop.
+
+    A checkpoint keeps its plan's size estimate. Every join multiplies that, and after a dozen
+    passes the number is so long that planning stalls on it. A written table has its true size.
+    """
+    folder = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

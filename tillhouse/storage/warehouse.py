@@ -3,7 +3,7 @@
 Jobs write each result to a new folder, ``<layer>/<table>/<part>``, and then publish a release:
 one small file that names the parts making up every table. Readers go by the latest release, so
 they see all of a job's tables or none of them, and a failed job leaves nothing to clean up before
-the next try. Nothing is overwritten or deleted; ``unused_parts`` lists what can be expired.
+the next try. Nothing is overwritten or deleted; ``unused_paths`` lists what can be expired.
 
 One application at a time may write to a warehouse. Any number may read it.
 """
@@ -56,7 +56,6 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, root or scratch_folder(spark, "warehouse"))
         self._releases = self.root / "_releases"
-        self._last_seen = 0
 
     def tables(self) -> list[Table]:
         """Every published table."""
@@ -137,7 +136,7 @@ class Warehouse:
                 tables[part.table.name] = _entry(part, tables.get(part.table.name))
             release["marks"].update(marks or {})
             release["number"] += 1
-            self._releases.create_json(_release_name(release["number"]), release)
+            self._releases.create_json(f"{release['number']:010d}.json", release)
 
     def stream_folder(self, table: Table, schema: StructType) -> str:
         """Publish a table as the output of Spark's streaming file sink, and give its path.
@@ -169,8 +168,8 @@ class Warehouse:
             if len(self.parts(table)) > MAX_CHANGE_PARTS:
                 self.replace(table, self.read(table))
 
-    def unused_parts(self) -> list[str]:
-        """Folders of published tables that the latest release does not name.
+    def unused_paths(self) -> list[str]:
+        """Earlier releases, and the parts of published tables that the latest one does not name.
 
         They are superseded or unfinished, and can be expired once no job or reader is using them.
         """
@@ -178,20 +177,13 @@ class Warehouse:
         used = {"/".join(part.folder.split("/")[:3]) for t in tables for part in self.parts(t)}
         homes = (f"{table.layer}/{table.name}" for table in tables)
         found = (f"{home}/{name}" for home in homes for name in (self.root / home).names())
-        return [f"{self.root.path}/{folder}" for folder in found if folder not in used]
+        parts = [f"{self.root.path}/{folder}" for folder in found if folder not in used]
+        return parts + [f"{self._releases.path}/{name}" for name in self._releases.names()[:-1]]
 
     def _release(self) -> dict:
-        """The latest release, found by galloping, since a stream may have published very many."""
-        number, stride = self._last_seen, 1
-        while stride:
-            if self._releases.has(_release_name(number + stride)):
-                number, stride = number + stride, stride * 2
-            else:
-                stride //= 2
-        self._last_seen = number
-        if number == 0:
-            return {"number": 0, "tables": {}, "marks": {}}
-        return self._releases.read_json(_release_name(number))
+        if latest := self._releases.last_name():
+            return self._releases.read_json(latest)
+        return {"number": 0, "tables": {}, "marks": {}}
 
     def _changes_anything(self, part: Part) -> bool:
         declared = self.has(part.table) and self.parts(part.table)[0].schema == part.schema
@@ -210,10 +202,6 @@ def _new_folder(table: Table) -> str:
     return f"{table.layer}/{table.name}/{uuid.uuid4().hex}"
 
 
-def _release_name(number: int) -> str:
-    return f"{number:010d}.json"
-
-
 def _declaration(schema: StructType) -> str:
     return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
 

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillhouse.session import concurrently
 from tillhouse.storage.files import Folder
 from tillhouse.storage.scratch import scratch_folder
 from tillhouse.storage.warehouse import Warehouse
+from tillhouse.streaming.sink import await_all
 
 # The most input that one micro-batch takes, so that a long backlog is saved in steps.
 MAX_BYTES_PER_BATCH = 64 * 2**30
@@ -45,5 +45,4 @@ def replay(
         else:
             archive.limit(0).write.parquet(f"{arrived.path}/{name}")
         rows = watch_folder(spark, arrived.path, archive.schema)
-        started = [start(warehouse, rows) for start in streams]
-        concurrently(spark, *(query.awaitTermination for query in started))
+        await_all([start(warehouse, rows) for start in streams])

@@ -5,7 +5,7 @@ what has arrived and stops. Its progress is kept in the warehouse, under the tab
 """
 
 import threading
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +53,17 @@ def upsert_into(
     return _start(warehouse, table, writer, every)
 
 
+def await_all(streams: Sequence[StreamingQuery]) -> None:
+    """Wait until every stream has ended. If one fails, stop the others and raise its error."""
+    running = list(streams)
+    try:
+        while running:
+            running = [stream for stream in running if not stream.awaitTermination(timeout=1)]
+    finally:
+        for stream in running:
+            stream.stop()
+
+
 def _start(
     warehouse: Warehouse, table: Table, writer: DataStreamWriter, every: str | None
 ) -> StreamingQuery:
