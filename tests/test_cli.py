@@ -8,10 +8,9 @@ from tests.support.comparing import tuples
 from tests.support.rows import csv_text, message, sale
 from tillhouse.cli import main
 from tillhouse.jobs import JOBS
-from tillhouse.plans import tables
+from tillhouse.plans import staging, tables
 from tillhouse.sources.jdbc import embedded_database
 from tillhouse.sources.tables import read_staging
-from tillhouse.streaming.exports import ARRIVED_ROWS
 
 
 def test_from_csv_files_to_reports_that_follow_the_feed(
@@ -67,7 +66,8 @@ def test_files_dropped_into_watched_folders_are_loaded_once(warehouse, tmp_path)
     for number, source in enumerate("ba"):
         (tmp_path / source / "sales.csv").write_text(csv_text([sale(id=number)]), "utf-8")
         main(["follow-exports", warehouse.root.path, f"--a={tmp_path}/a", f"--b={tmp_path}/b"])
-    assert tuples(warehouse.read(ARRIVED_ROWS), "source", "id") == [("a", 1), ("b", 0)]
+    assert tuples(warehouse.read(tables.ARRIVED_ROWS), "source", "id") == [("a", 1), ("b", 0)]
+    assert tuples(staging.staged_rows(warehouse), "id") == [(0,), (1,)]
 
 
 def test_jobs_can_be_listed_and_run_by_name(spark, tables_of, tmp_path, capsys):

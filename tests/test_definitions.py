@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.support.comparing import assert_same_rows, defined, rows_of
+from tests.support.rows import sale
 from tillhouse import definitions
 from tillhouse.analyses import breakdowns, customers, leaders, periods, products
 from tillhouse.jobs import JOBS
@@ -55,3 +56,33 @@ def test_full_build_without_broadcasts_stores_the_defined_rows(odd_warehouse, od
 @pytest.mark.parametrize("name", ANALYSES)
 def test_analysis_of_the_stored_star_returns_its_defined_rows(odd_warehouse, odd_dir, name):
     assert_same_rows(ANALYSES[name](StoredModel(odd_warehouse.read)), defined(name, odd_dir))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "customer_rfm_scores",
+        "mart_sales_by_supplier",
+        "product_returns",
+        "revenue_bridge",
+        "revenue_mom",
+        "total_price_mismatches",
+    ],
+)
+def test_the_largest_valid_values_overflow_nothing(spark, tables_of, name):
+    amounts = ["999999999999.999999"] * 3 + ["-999999999999.999999", "0.000001"]
+    rows = [
+        sale(
+            sale_date=day,
+            sale_customer_id=integer,
+            sale_product_id=integer,
+            sale_quantity=integer,
+            product_price=amount,
+            sale_total_price=amount,
+        )
+        for day in ("1/1/0001", "12/31/9998", "11/30/9999", "12/31/9999")
+        for integer in (-(2**31), 2**31 - 1)
+        for amount in amounts
+    ]
+    data_dir = tables_of(rows)
+    assert_same_rows(JOBS[name](spark, data_dir), defined(name, data_dir))

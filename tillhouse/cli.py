@@ -95,7 +95,7 @@ def follow_feed(options: Namespace) -> None:
 
 
 def follow_exports(options: Namespace) -> None:
-    """Load CSV exports as they appear in each source's folder."""
+    """Load CSV exports as they appear in each source's folder, for the next build to take in."""
     warehouse = _warehouse(options)
     files = exports.watch_exports(warehouse.spark, {SOURCE_A: options.a, SOURCE_B: options.b})
     streams = (exports.load_arriving_files, exports.record_refused_files)

@@ -2,14 +2,14 @@
 
 import logging
 from collections.abc import Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
 from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.ordering import sorted_evenly
-from tillhouse.plans.tables import STAGING
+from tillhouse.plans.tables import ARRIVED_ROWS, STAGING
 from tillhouse.schema import SALE_COLUMNS, SOURCE_A, SOURCE_B, SOURCES
 from tillhouse.session import concurrently
 from tillhouse.sources import csv_exports as exports
@@ -54,9 +54,14 @@ def load_relational(warehouse: Warehouse, sources: Mapping[str, RelationalSource
 
 
 def staged_rows(warehouse: Warehouse) -> DataFrame:
-    """The rows of both staging tables of a warehouse, with their positions, ready for a build."""
-    parts = (part for table in STAGING.values() for part in warehouse.parts(table))
-    return with_positions(warehouse.scan(*parts))
+    """Everything that has been loaded or streamed into a warehouse, ready for a build."""
+    loaded = [part for t in STAGING.values() if warehouse.has(t) for part in warehouse.parts(t)]
+    scans = [warehouse.scan(*loaded)] if loaded else []
+    if warehouse.has(ARRIVED_ROWS):
+        scans.append(warehouse.read(ARRIVED_ROWS).select(*SALE_COLUMNS))
+    if not scans:
+        raise LookupError(f"nothing has been loaded into {warehouse.root.path}")
+    return reduce(DataFrame.union, map(with_positions, scans))
 
 
 def report_refusals(refused: DataFrame, fatal: Sequence[str] = ()) -> None:

@@ -4,6 +4,8 @@ from tillhouse.schema import SOURCE_A, SOURCE_B
 from tillhouse.storage.warehouse import Table
 
 STAGING = {SOURCE_A: Table("staging", "staging_a"), SOURCE_B: Table("staging", "staging_b")}
+# The rows of exports that were loaded by a stream, as they arrived.
+ARRIVED_ROWS = Table("staging", "arrived_rows")
 TYPED_SOURCE = Table("staging", "typed_source")
 
 DIM_PET_TYPE = Table("star", "dim_pet_type")

@@ -52,6 +52,7 @@ def _typo_patterns(suppliers: DataFrame) -> DataFrame:
     A pattern is a city and a name with one hole, given as the text before and after it. The hole
     either covers a character or lies between two. Two covering holes match on a replacement, and
     one of each kind on an insertion, so no two names are ever compared, even in the largest city.
+    The cost grows with the square of a name's length, which suits names but not long texts.
     """
     names = suppliers.select("number", "city", folded("name").alias("name"))
     holes = names.withColumn("kept", F.explode(F.sequence(F.lit(0), F.length("name"))))

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.parsing import typed
+from tillhouse.plans.tables import ARRIVED_ROWS
 from tillhouse.schema import SALE_COLUMNS
 from tillhouse.sources.csv_exports import OK, as_export_files, parse_exports, verdicts
 from tillhouse.storage.warehouse import Table, Warehouse
 from tillhouse.streaming.replay import MAX_BYTES_PER_BATCH
 from tillhouse.streaming.sink import append_to
 
-ARRIVED_ROWS = Table("staging", "arrived_rows")
 REFUSED_ARRIVALS = Table("audit", "refused_arrivals")
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"

@@ -17,7 +17,7 @@ from tillhouse.functions.dates import utc_date, utc_hour
 from tillhouse.functions.parsing import typed
 from tillhouse.functions.rows import sort_key, sort_key_field
 from tillhouse.functions.text import category_label
-from tillhouse.plans.entities import CUSTOMER, is_known, sale_values, sales_in
+from tillhouse.plans.entities import CUSTOMER, is_known, sales_in
 from tillhouse.quality.accounting import undated_reason
 from tillhouse.schema import SALE_COLUMNS
 from tillhouse.storage.warehouse import Table, Warehouse
