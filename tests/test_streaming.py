@@ -11,6 +11,7 @@ from tests.support.comparing import assert_same_rows, defined, rows_of, tuples
 from tests.support.rows import message, write_rows
 from tillhouse.schema import FEED_SCHEMA
 from tillhouse.sources.tables import read_feed
+from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming import exports, feed, jobs
 from tillhouse.streaming.replay import watch_folder
 from tillhouse.streaming.sink import await_all
@@ -90,3 +91,16 @@ def test_a_storm_of_one_message_is_thinned_before_the_shuffle(warehouse, deliver
     (deduplication,) = stream.recentProgress[0].stateOperators
     assert deduplication.customMetrics["numDroppedDuplicateRows"] < 10
     assert tuples(warehouse.read(feed.TYPED_SALES), "message_id") == [(1,), (2,)]
+
+
+def test_state_is_on_disk_and_sized_to_the_machine_without_changing_the_session(spark, tables_of):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    settings = session.conf.getAll
+    inbox = f"{tables_of(feed=[message(1)])}/sale_feed.parquet"
+    stream = feed.keep_typed_sales(Warehouse(session), watch_folder(session, inbox, FEED_SCHEMA))
+    await_all([stream])
+    (state,) = stream.recentProgress[0].stateOperators
+    assert state.numShufflePartitions == spark.sparkContext.defaultParallelism
+    assert any(name.startswith("rocksdb") for name in state.customMetrics)
+    assert session.conf.getAll == settings

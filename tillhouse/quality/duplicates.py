@@ -1,6 +1,6 @@
 """Entities that exact keys keep apart although they are probably one."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import folded
@@ -34,7 +34,7 @@ def supplier_groups(staged: DataFrame) -> DataFrame:
     """
     suppliers = SUPPLIER.mentions(staged).distinct().toDF("name", "city")
     suppliers = checkpoint(with_row_number(suppliers, "number", ["name", "city"]))
-    links = links_through(_typo_patterns(suppliers), "number", ["pattern"])
+    links = links_through(_typo_patterns(suppliers), "number", ["city", "before", "after"])
     grouped = checkpoint(with_components(suppliers, "number", links))
     leaders = grouped.where("number = component AND component_size > 1")
     leaders = leaders.select("component", F.col("name").alias("leader"))
@@ -47,18 +47,30 @@ def supplier_groups(staged: DataFrame) -> DataFrame:
 
 
 def _typo_patterns(suppliers: DataFrame) -> DataFrame:
-    """Digests that two suppliers share exactly when their names are at most one edit apart.
+    """Patterns that two suppliers share when their names are at most one edit apart.
 
-    A pattern is a city and a name with one hole, given as the text before and after it. The hole
-    either covers a character or lies between two. Two covering holes match on a replacement, and
-    one of each kind on an insertion, so no two names are ever compared, even in the largest city.
-    The cost grows with the square of a name's length, which suits names but not long texts.
+    A pattern is a city and a name with one hole, given as hashes of the text ``before`` and
+    ``after`` it. The hole either covers a character or lies between two. Two covering holes match
+    on a replacement, and one of each kind on an insertion, so no two names are ever compared, even
+    in the largest city.
+
+    A text's hash is the XOR of 64-bit hashes of its characters and their distance from the name's
+    start, or its end. Running XORs thus give all patterns in one pass, however long the name.
     """
-    names = suppliers.select("number", "city", folded("name").alias("name"))
-    holes = names.withColumn("kept", F.explode(F.sequence(F.lit(0), F.length("name"))))
-    holes = holes.withColumn("covered", F.explode(F.array(F.lit(0), F.lit(1))))
-    holes = holes.where(F.col("kept") + F.col("covered") <= F.length("name"))
-    before = F.left("name", "kept")
-    after = F.substr("name", F.col("kept") + F.col("covered") + 1)
-    pattern = F.concat_ws(":", F.length("city"), "kept", "city", before, after)
-    return holes.select("number", F.unhex(F.md5(pattern)).alias("pattern"))
+    characters_and_end = F.regexp_extract_all(folded("name"), F.lit(r"(?s).|\z"), 0)
+    names = suppliers.repartition("number").withColumn("spelling", characters_and_end)
+    spelled = names.withColumn("length", F.size("spelling")).select(
+        "number", "city", "length", F.posexplode("spelling").alias("place", "character")
+    )
+    from_start = F.xxhash64("place", "character")
+    from_end = F.xxhash64(F.col("length") - F.col("place"), "character")
+    name = Window.partitionBy("number").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    up_to_here = F.bit_xor(from_start).over(name.orderBy("place"))
+    from_here = F.bit_xor(from_end).over(name.orderBy(F.desc("place")))
+    holes = spelled.select(
+        "number",
+        "city",
+        up_to_here.bitwiseXOR(from_start).alias("before"),
+        F.array(from_here, from_here.bitwiseXOR(from_end)).alias("after"),
+    )
+    return holes.withColumn("after", F.explode("after"))

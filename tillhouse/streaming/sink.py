@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillhouse.session import is_single_machine
 from tillhouse.storage.warehouse import Table, Warehouse
 
 # A message may be resent at any time, so these streams set no watermark and remember every id.
@@ -69,17 +70,21 @@ def _start(
 ) -> StreamingQuery:
     writer = writer.option("checkpointLocation", f"{warehouse.root.path}/_streams/{table.name}")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_on_disk(warehouse.spark):
+    with _state_defaults(warehouse.spark):
         return writer.start()
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they need only hold until then."""
+    defaults = dict(_STATE_SETTINGS)
+    if is_single_machine(spark):
+        # Each partition opens its own state store, so the default of 200 would mostly be waiting.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _starting:
-        unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.set(key, _STATE_SETTINGS[key])
+            spark.conf.set(key, defaults[key])
         try:
             yield
         finally:
