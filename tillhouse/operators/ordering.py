@@ -107,6 +107,24 @@ def with_running_total(
     return ranges.shuffle(rows).withColumn(name, total).drop(_RANGE)
 
 
+def with_next(
+    rows: DataFrame,
+    name: str,
+    column: str,
+    order: Sequence[str],
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
+    """Add the next row's ``column``, or null after the last. ``order`` must identify a row."""
+    rows, keys_from = _rereadable(rows, keys_from)
+    ranges = _Ranges.sampled(keys_from, order, ())
+    # Every cut is the key of a row. A copy of that row ends the range before its own.
+    steps_back = F.sequence(F.lit(0), F.when(ranges.is_on_cut(order, -1), 1).otherwise(0))
+    copied = ranges.assign(rows).withColumn("_back", F.explode(steps_back))
+    dealt = ranges.deal(copied.withColumn(_RANGE, F.col(_RANGE) - F.col("_back")))
+    paired = dealt.withColumn(name, F.lead(column).over(ranges.window(*order)))
+    return paired.where("_back = 0").drop(_RANGE, "_back")
+
+
 def sorted_evenly(rows: DataFrame, order: Sequence[str], ties: Sequence[str]) -> DataFrame:
     """Sort a scan of stored files. Unlike ``orderBy``, it samples the sort columns alone."""
     spread = _Ranges.sampled(rows, order, ties).shuffle(rows).drop(_RANGE)
@@ -136,13 +154,17 @@ class _Ranges:
 
     def measure(self, rows: DataFrame, *aggregates: Column) -> list[tuple]:
         """The aggregates of each range in order, with zeros for an empty range."""
-        per_range = self._assign(rows).groupBy(_RANGE).agg(*aggregates)
+        per_range = self.assign(rows).groupBy(_RANGE).agg(*aggregates)
         found = {row[0]: row[1:] for row in per_range.collect()}
         return [found.get(i, (0,) * len(aggregates)) for i in range(len(self.cuts) + 1)]
 
     def shuffle(self, rows: DataFrame) -> DataFrame:
+        """Send each row to the partition of its range."""
+        return self.deal(self.assign(rows))
+
+    def deal(self, assigned: DataFrame) -> DataFrame:
         """Send range ``i`` to partition ``i``."""
-        return self._assign(rows).repartitionById(len(self.cuts) + 1, _RANGE)
+        return assigned.repartitionById(len(self.cuts) + 1, _RANGE)
 
     def is_on_cut(self, order: Sequence[str], shift: int) -> Column:
         """Whether a row ties in ``order`` with the cut that ends (0) or starts (-1) its range."""
@@ -154,7 +176,7 @@ class _Ranges:
         """A window over one range."""
         return Window.partitionBy(_RANGE).orderBy(*map(F.asc_nulls_last, order))
 
-    def _assign(self, rows: DataFrame) -> DataFrame:
+    def assign(self, rows: DataFrame) -> DataFrame:
         """Find each row's range by a binary search, unrolled so that it compiles with the scan."""
         rows = rows.withColumns({"_key": sort_key(self.key.names), _RANGE: F.lit(0)})
         for bit in reversed(range(len(self.cuts).bit_length())):

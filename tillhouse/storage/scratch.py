@@ -3,12 +3,15 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.session import is_single_machine
 
 _SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _choosing = threading.Lock()
 
 
@@ -39,11 +42,28 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, for the state of a loop.
+    """Like ``checkpoint``, for the state of a loop or a step of a long job.
 
     A checkpoint keeps its plan's size estimate. Every join multiplies that, and after a dozen
     passes the number is so long that planning stalls on it. A written table has its true size.
+    Nothing needs the shuffles behind it any more, so Spark is told to free their disk space.
     """
-    folder = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "table")
+    with _freeing_shuffles(spark):
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Of several threads, only the one that turned the setting on turns it off again."""
+    with _choosing:
+        was_on = spark.conf.get(_FREE_SHUFFLES) == "true"
+        spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if not was_on:
+            with _choosing:
+                spark.conf.set(_FREE_SHUFFLES, "false")
