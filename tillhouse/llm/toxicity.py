@@ -1,14 +1,13 @@
 """Learning what is toxic from confirmed examples and unlabelled text, with no clean examples.
 
-The classifier is linear in the words and word beginnings that a text holds, so an insult counts as
-much in a long text as in a short one. It minimises the non-negative positive-unlabelled risk of
-Kiryo, Niu, du Plessis and Sugiyama (2017): the loss on clean text is estimated as that on all text
-less the share that the toxic ones account for, and may never fall below zero.
+The classifier is linear in how often a text uses certain words and word beginnings, and in its
+length. It minimises the non-negative positive-unlabelled risk of Kiryo, Niu, du Plessis and
+Sugiyama (2017): the loss on clean text is estimated as that on all text less the share that the
+toxic ones account for, and is pushed back up whenever overfitting takes it below zero.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,33 +24,39 @@ from tillhouse.storage.scratch import scratch_table
 
 STEM_BYTES = (4, 5, 6, 7, 8)
 
-# A feature is used if toxic texts seem to be at least this share of those that hold it, and chance
-# is unlikely to explain that, by this log-likelihood ratio.
+# An example is a list of these. Its first features are a constant and its length; the rest stand
+# for the model's cells in order.
+FEATURE = np.dtype([("number", np.int32), ("value", np.float32)])
+_CONSTANT, _LENGTH, _FIRST_CELL = range(3)
+_USUAL_WORDS = 300
+
+# A cell is used if toxic texts seem to be at least this share of those that have it, and chance is
+# unlikely to explain that, by this log-likelihood ratio.
 _MIN_PRECISION = 0.4
 _MIN_EVIDENCE = 5.0
 
-_STEPS = 400
+_STEPS = 300
 _LEARNING_RATE = 0.1
-_SPARSITY = 2e-5
+_WEIGHT_DECAY = 2e-5
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Weights for some cells of the hashed features, and the log-odds of a text with none."""
+    """Some cells of the hashed words and word beginnings, and a weight for every feature."""
 
     cells: np.ndarray
     weights: np.ndarray
-    bias: float
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add a ``score`` from 0 to 1 for the whole text; higher is likelier toxic.
 
-        A null or empty text gets the lowest score. Rows are judged one by one, with no shuffle.
+        A null or empty text scores like any very short one with no telling word. Rows are judged
+        one by one, with no shuffle.
         """
         return with_text_fields(docs, self._predict, "score double")
 
     def _predict(self, texts: pa.Array) -> dict:
-        return {"score": _scores(_held(self.cells, texts), self.weights, self.bias)}
+        return {"score": _scores(_examples(self.cells, texts), self.weights)}
 
 
 def fit_toxicity(
@@ -60,7 +65,7 @@ def fit_toxicity(
     prior: float,
     max_confirmed: int = 20_000,
     max_unlabelled: int = 50_000,
-    max_features: int = 1024,
+    max_features: int = 512,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from ``docs``, of which a share ``prior`` is toxic, and some ``confirmed`` toxic ids.
@@ -70,68 +75,81 @@ def fit_toxicity(
     Both samples are drawn by seeded hashes, so the same rows give the same model.
 
     Null, repeated and unknown confirmed ids are ignored, and a repeated document counts each time.
-    With no confirmed document, or a prior of 0, the model scores every text 0.
+    With no confirmed document, or no prior, the model scores every text 0.
     """
-    texts = docs.select("doc_id", whole_text().alias("text"), draw("doc_id", "text", seed=seed).alias("draw"))
-    ids = confirmed.select("doc_id").distinct().orderBy(draw("doc_id", seed=seed)).limit(max_confirmed)
-    toxic = scratch_table(texts.join(F.broadcast(ids), "doc_id", "semi"))
+    turn = draw("doc_id", "text", seed=seed).alias("draw")
+    texts = docs.select("doc_id", whole_text().alias("text"), turn)
+    ids = confirmed.select("doc_id").distinct().orderBy(draw("doc_id", seed=seed))
+    toxic = scratch_table(texts.join(F.broadcast(ids.limit(max_confirmed)), "doc_id", "semi"))
     toxic_count, count = toxic.count(), docs.count()
     if not toxic_count or not prior:
-        return ToxicityModel(np.empty(0, np.int64), np.empty(0), -np.inf)
+        return ToxicityModel(np.empty(0, np.int64), np.array([-np.inf, 0]))
 
-    in_toxic, in_all = (tally(rows.select("text"), _feature_hashes) for rows in (toxic, texts))
+    in_toxic, in_all = (tally(rows.select("text"), _distinct_terms) for rows in (toxic, texts))
     cells = _telling_cells(in_toxic, in_all, toxic_count / count, prior, max_features)
     positives = _sample(toxic, cells, max_confirmed, toxic_count)
     unlabelled = _sample(texts, cells, max_unlabelled, count)
-    return ToxicityModel(cells, *minimise_risk(positives, unlabelled, prior, len(cells)))
+    return ToxicityModel(cells, _minimise_risk(positives, unlabelled, prior, len(cells)))
 
 
-def minimise_risk(
-    positives: Ragged, unlabelled: Ragged, prior: float, features: int
-) -> tuple[np.ndarray, float]:
-    """Weights, none negative, and a bias, for examples given as the features that they hold."""
-    weights, bias = np.full(features, 0.1), np.array([-2.0])
-    descent = Adam([weights, bias])
+def _minimise_risk(positives: Ragged, unlabelled: Ragged, prior: float, cells: int) -> np.ndarray:
+    """The weights. Those of words are never negative, so no word can excuse another."""
+    weights = np.array([-2.0, 0.0, *[0.1] * cells])
+    descent, of_words = Adam([weights]), weights[_FIRST_CELL:]
 
-    def mean_score(examples: Ragged) -> tuple[float, np.ndarray]:
-        """The sigmoid loss of calling the examples clean, and its gradient, the bias last."""
-        scores = _scores(examples, weights, bias[0])
-        slopes = scores * (1 - scores) / max(len(examples), 1)
-        by_feature = np.bincount(examples.values, np.repeat(slopes, examples.sizes), features)
-        return scores.sum() / max(len(examples), 1), np.append(by_feature, slopes.sum())
+    def loss_if_clean(examples: Ragged) -> tuple[float, np.ndarray]:
+        """The mean sigmoid loss and its gradient. If the examples are toxic it is 1 less that."""
+        scores, count = _scores(examples, weights), max(len(examples), 1)
+        slopes = np.repeat(scores * (1 - scores), examples.sizes) * examples.values["value"]
+        gradient = np.bincount(examples.values["number"], slopes, len(weights))
+        return scores.sum() / count, gradient / count
 
-    for _ in range(_STEPS):
-        (on_toxic, toxic_slope), (on_all, all_slope) = mean_score(positives), mean_score(unlabelled)
+    for step in range(_STEPS):
+        (on_toxic, toxic_slope), (on_all, all_slope) = map(loss_if_clean, (positives, unlabelled))
         clean_risk, clean_slope = on_all - prior * on_toxic, all_slope - prior * toxic_slope
-        gradient = -prior * toxic_slope + (clean_slope if clean_risk > 0 else 0)
-        descent.step([gradient[:-1] + _SPARSITY, gradient[-1:]], _LEARNING_RATE)
-        np.maximum(weights, 0, out=weights)
-    return weights, float(bias[0])
+        gradient = clean_slope - prior * toxic_slope if clean_risk >= 0 else -clean_slope
+        gradient[_FIRST_CELL:] += _WEIGHT_DECAY * of_words
+        descent.step([gradient], _LEARNING_RATE * (1 - step / _STEPS))
+        np.maximum(of_words, 0, out=of_words)
+    return weights
 
 
-def _features(texts: pa.Array) -> Iterator[Ragged]:
-    """Hashes of each text's distinct words, then of their distinct beginnings of each length."""
+def _terms(texts: pa.Array, distinct: bool) -> Iterator[Ragged]:
+    """Hashes of each text's words, then of their beginnings of each length."""
     words = Words.of(pc.utf8_lower(texts), ALPHANUMERIC)
-    yield words.hashes().as_sets()
-    stems = words.beginnings().as_sets()
-    for length in sorted(STEM_BYTES, reverse=True):
-        cut = stems.holding(stems.values >> np.uint64(64 - 8 * length)).without_runs()
-        cut = cut.where(cut.values.astype(np.uint8) > 0)
-        yield cut.holding(scramble(cut.values))
+    whole, beginnings = words.hashes(), words.beginnings()
+    if distinct:
+        whole, beginnings = whole.as_sets(), beginnings.as_sets()
+    yield whole
+    for length in STEM_BYTES:
+        stems = beginnings.holding(beginnings.values >> np.uint64(64 - 8 * length))
+        stems = stems.where(stems.values.astype(np.uint8) > 0)
+        stems = stems.without_runs() if distinct else stems
+        yield stems.holding(scramble(stems.values))
 
 
-def _feature_hashes(batches: Batches) -> Iterator[np.ndarray]:
-    return (kind.values for batch in small_batches(batches) for kind in _features(batch["text"]))
+def _distinct_terms(batches: Batches) -> Iterator[np.ndarray]:
+    for batch in small_batches(batches):
+        yield from (terms.values for terms in _terms(batch["text"], distinct=True))
 
 
-def _held(cells: np.ndarray, texts: pa.Array) -> Ragged:
-    """For each text, the places within the sorted ``cells`` of those that it has a feature in."""
+def _examples(cells: np.ndarray, texts: pa.Array) -> Ragged:
+    """The features of each text, given the sorted ``cells`` in use."""
     is_used = np.zeros(CELLS, bool)
     is_used[cells] = True
-    hits = (kind.where(is_used[cells_of(kind.values)]) for kind in _features(texts))
-    pairs = np.unique(np.concatenate([hit.owners * CELLS + cells_of(hit.values) for hit in hits]))
-    bounds = np.searchsorted(pairs, np.arange(len(texts) + 1) * CELLS)
-    return Ragged(np.searchsorted(cells, pairs % CELLS).astype(np.int32), bounds)
+    width, terms = _FIRST_CELL + len(cells), list(_terms(texts, distinct=False))
+    starts = np.arange(len(texts) + 1) * width
+    uses = [starts[:-1] + _CONSTANT, starts[:-1] + _LENGTH]
+    for kind in terms:
+        hits = kind.where(is_used[cells_of(kind.values)])
+        numbers = _FIRST_CELL + np.searchsorted(cells, cells_of(hits.values))
+        uses.append(starts[hits.owners] + numbers)
+
+    places, counts = np.unique(np.concatenate(uses), return_counts=True)
+    features, bounds = np.empty(len(places), FEATURE), np.searchsorted(places, starts)
+    features["number"], features["value"] = places % width, np.log2(1 + counts)
+    features["value"][bounds[:-1] + _LENGTH] = np.log1p(terms[0].sizes / _USUAL_WORDS)
+    return Ragged(features, bounds)
 
 
 def _telling_cells(
@@ -140,17 +158,18 @@ def _telling_cells(
     cells = np.flatnonzero(in_toxic)
     seen, expected = in_toxic[cells], in_all[cells] * confirmed_share
     evidence = seen * np.log(seen / expected) - (seen - expected)
-    telling = (seen > expected) & (prior * seen >= _MIN_PRECISION * expected) & (evidence >= _MIN_EVIDENCE)
-    return np.sort(cells[telling][np.argsort(-evidence[telling], kind="stable")[:most]])
+    is_precise = prior * seen >= max(_MIN_PRECISION, prior) * expected
+    telling = np.flatnonzero(is_precise & (evidence >= _MIN_EVIDENCE))
+    return np.sort(cells[telling[np.argsort(-evidence[telling], kind="stable")[:most]]])
 
 
 def _sample(texts: DataFrame, cells: np.ndarray, most: int, count: int) -> Ragged:
-    held_in = partial(_held, cells)
-    held = from_text(lambda batch: held_in(batch).to_binary(), "binary", "text").alias("held")
-    drawn = texts.where(F.col("draw") < most / count).select("draw", held)
-    return Ragged.from_binary(drawn.orderBy("draw", "held").limit(most).toArrow()["held"], np.int32)
+    features = from_text(lambda batch: _examples(cells, batch).to_binary(), "binary", "text")
+    drawn = texts.where(F.col("draw") < most / count).select("draw", features.alias("features"))
+    sample = drawn.orderBy("draw", "features").limit(most).toArrow()
+    return Ragged.from_binary(sample["features"], FEATURE)
 
 
-def _scores(held: Ragged, weights: np.ndarray, bias: float) -> np.ndarray:
-    log_odds = bias + held.holding(weights[held.values]).reduce(np.add)
-    return np.exp(-np.logaddexp(0, -log_odds))
+def _scores(examples: Ragged, weights: np.ndarray) -> np.ndarray:
+    terms = weights[examples.values["number"]] * examples.values["value"]
+    return np.exp(-np.logaddexp(0, -examples.holding(terms).reduce(np.add)))
