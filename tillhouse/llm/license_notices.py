@@ -4,7 +4,7 @@ ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
 # The names that each licence goes by, under its SPDX identifier.
 NAMES = {
-    "AGPL-3.0": ["GNU Affero General Public License, version 3", "AGPLv3"],
+    "AGPL-3.0": ["GNU Affero General Public License, version 3", "AGPLv3 License"],
     "Apache-2.0": ["Apache License, Version 2.0", "Apache 2.0"],
     "BSD-2-Clause": ["BSD 2-Clause License"],
     "BSD-3-Clause": ["BSD 3-Clause License"],
@@ -15,11 +15,11 @@ NAMES = {
     "CC-BY-NC-ND-4.0": ["CC BY-NC-ND 4.0"],
     "CC-BY-NC-SA-4.0": ["CC BY-NC-SA 4.0"],
     "CC0-1.0": ["CC0 1.0 Universal"],
-    "GPL-2.0": ["GNU General Public License, version 2", "GPLv2"],
-    "GPL-3.0": ["GNU General Public License, version 3", "GPLv3"],
+    "GPL-2.0": ["GNU General Public License, version 2", "GPLv2 License"],
+    "GPL-3.0": ["GNU General Public License, version 3", "GPLv3 License"],
     "ISC": ["ISC License"],
     "LGPL-2.1": ["GNU Lesser General Public License, version 2.1"],
-    "LGPL-3.0": ["GNU Lesser General Public License, version 3", "LGPLv3"],
+    "LGPL-3.0": ["GNU Lesser General Public License, version 3", "LGPLv3 License"],
     "MIT": ["MIT License"],
     "MPL-2.0": ["Mozilla Public License, version 2.0"],
 }
@@ -79,7 +79,14 @@ PASSAGES = {
 }
 
 # The usual ways to put a work under a named licence.
-PHRASES = ("{}", "Licensed under {}", "This work is licensed under the {}", "Released under the {}")
+PHRASES = (
+    "{}",
+    "Licensed under {}",
+    "This work is licensed under the {}",
+    "Released under the {}",
+    "Distributed under the terms of the {}",
+    "Available under the {}",
+)
 
 
 def standard_templates() -> list[tuple[str, str]]:

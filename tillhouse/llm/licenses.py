@@ -118,10 +118,13 @@ class TemplateMatcher:
         """Cosines with all templates, for the passages that unknown words do not already rule out."""
         known_square = passages.holding(self.weights[passages.values] ** 2).reduce(np.add)
         square = known_square + unknown * self.unknown_weight**2
-        possible = np.flatnonzero((known_square >= self.min_similarity**2 * square) & (square > 0))
+        possible = np.flatnonzero((known_square >= self.min_similarity**2 * square) & (passages.sizes > 1))
         for start in range(0, len(possible), _PASSAGES_AT_ONCE):
             some = possible[start : start + _PASSAGES_AT_ONCE]
-            yield some, (self._unit_vectors(passages.take(some), unknown[some]) @ self.vectors.T).round(9)
+            vectors = self._unit_vectors(passages.take(some), unknown[some])
+            # One word is no notice: "mit" is also German for "with".
+            is_phrase = np.count_nonzero(vectors, axis=1) > 1
+            yield some[is_phrase], (vectors[is_phrase] @ self.vectors.T).round(9)
 
     def _unit_vectors(self, passages: Ragged, unknown: np.ndarray) -> np.ndarray:
         """Frequencies count by their square root, so that repeating a word gains little."""
