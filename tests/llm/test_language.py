@@ -1,5 +1,7 @@
 """Language identification on held-out documents, and its network against plain calculus."""
 
+from dataclasses import astuple
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -73,7 +75,7 @@ def test_a_model_with_no_choice_still_answers(spark, rows, expected):
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(0)
     start = ByteNetwork.untrained(3, np.array([1, 2, 4]), random)
-    parameters = [x.astype(float) for x in (start.embedding, start.kernel, start.output, start.bias)]
+    parameters = [array.astype(float) for array in astuple(start)[:4]]
     network = ByteNetwork(*parameters, start.taps)
     windows, labels = random.integers(97, 123, (6, WINDOW_BYTES)), random.integers(3, size=6)
 

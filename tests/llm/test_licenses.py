@@ -64,7 +64,8 @@ def test_files_inherit_from_the_nearest_licence_file(shuffling_spark):
         None: ("", None, None),
     }
     rows = [(path, text) for path, (text, *_) in files.items()] * 2
-    found = rows_of(scan_licenses(corpus.with_clashing_columns(frame(shuffling_spark, rows, FILES))))
+    listed = corpus.with_clashing_columns(frame(shuffling_spark, rows, FILES))
+    found = rows_of(scan_licenses(listed))
     assert len(found) == len(rows) and corpus.keeps_clashing_columns(found)
     for row in found:
         assert (row["license"], row["inherited_from"]) == files[row["path"]][1:]

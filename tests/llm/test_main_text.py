@@ -51,7 +51,8 @@ def test_copies_other_hosts_and_odd_rows_delete_nothing(spark):
         (5, "http://b.example/2", None),
         (6, "::", long),
     ]
-    texts = [text for _, text in tuples(extract_main_text(frame(spark, rows, PAGES)), "page_id", "text")]
+    found = tuples(extract_main_text(frame(spark, rows, PAGES)), "page_id", "text")
+    texts = [text for _, text in found]
     assert texts[:5] == ["Same\nwords", "Same\nwords", "Same\nwords\nmore", "Same\nwords", ""]
     assert texts[5].count("\n") == 19_999
     assert extract_main_text(frame(spark, [], PAGES)).isEmpty()
@@ -72,7 +73,7 @@ def test_what_changes_on_every_page_is_known_by_its_markup():
         <section id="comments"><article>First!</article></section></article>
         <div>Today's tip</div><aside>More</aside></div></form>"""
     assert alone(page) == ["Headline", "Story link", "The end."]
-    assert alone("<div><a href=/>Home</a></div><div><p>A longer story.</div>") == ["A longer story."]
+    assert alone("<div><a href=/>Home</a></div><div><p>A long story.</div>") == ["A long story."]
 
 
 @pytest.mark.parametrize(

@@ -22,7 +22,7 @@ def sized_rows() -> list[tuple]:
     counts = {"hot": 900, "b": 300, "c": 200, "tiny": 3, None: 150, "unwanted": 9, "unlisted": 9}
     sources = [source for source, count in counts.items() for _ in range(count)]
     rows = [(number, source, dice.randrange(100)) for number, source in enumerate(sources)]
-    return rows + [(-1, "blank", 0), (-2, "blank", None), (None, "b", 7), (-3, "c", 5), (-3, "c", 5)]
+    return rows + [(-1, "blank", 0), (-2, "blank", None), (None, "b", 7), *[(-3, "c", 5)] * 2]
 
 
 def filled(sizes: Counter, budget: Fraction, max_epochs: int) -> dict:

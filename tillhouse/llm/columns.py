@@ -36,10 +36,16 @@ def from_text(compute: Callable[[pa.Array], pa.Array], kind: str, text: Column |
     return F.arrow_udf(in_stretches, kind)(whole_text(text))
 
 
-def with_text_fields(docs: DataFrame, compute: Callable[[pa.Array], dict], fields: str) -> DataFrame:
+def with_text_fields(
+    docs: DataFrame, compute: Callable[[pa.Array], dict], fields: str
+) -> DataFrame:
     """Add the ``fields``, given as DDL, that ``compute`` returns by name for an array of texts."""
-    found = from_text(lambda texts: pa.record_batch(compute(texts)).to_struct_array(), fields, "text")
-    rows = boxed(docs, found=found).select("row", once(F.col("found"), "found"))
+
+    def as_struct(texts: pa.Array) -> pa.Array:
+        return pa.record_batch(compute(texts)).to_struct_array()
+
+    rows = boxed(docs, found=from_text(as_struct, fields, "text"))
+    rows = rows.select("row", once(F.col("found"), "found"))
     names = rows.schema["found"].dataType.names
     return unboxed(rows, **{name: F.col("found")[name] for name in names})
 

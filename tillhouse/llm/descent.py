@@ -20,7 +20,8 @@ class Adam:
         """Move each parameter against its gradient, by about ``rate`` at most."""
         self.steps += 1
         rate *= (1 - _SCALE_MOMENTUM**self.steps) ** 0.5 / (1 - _MOMENTUM**self.steps)
-        for parameter, gradient, mean, square in zip(self.parameters, gradients, self.means, self.squares):
+        states = zip(self.parameters, self.means, self.squares)
+        for gradient, (parameter, mean, square) in zip(gradients, states):
             mean += (1 - _MOMENTUM) * (gradient - mean)
             square += (1 - _SCALE_MOMENTUM) * (gradient**2 - square)
             parameter -= rate * mean / (np.sqrt(square) + 1e-9)

@@ -42,7 +42,9 @@ def merged(one: Column | str, other: Column | str, k: int = SKETCH_SIZE) -> Colu
     return F.slice(F.sort_array(F.array_union(one, other)), 1, k)
 
 
-def merged_by_key(parts: DataFrame, key: Sequence[str], column: str, k: int = SKETCH_SIZE) -> DataFrame:
+def merged_by_key(
+    parts: DataFrame, key: Sequence[str], column: str, k: int = SKETCH_SIZE
+) -> DataFrame:
     """One row for each key, null included, with the sketches in ``column`` merged.
 
     However many parts a key has, each task passes on only ``k`` of its hashes. Null sketches count

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
 
+_SIDES = ("probing", "listed")
+
 
 @dataclass(frozen=True)
 class Cell:
@@ -35,16 +37,17 @@ def meet(
     """What ``search`` finds in all cells, each holding about ``side_weight`` at most on a side.
 
     ``rows`` has a ``bucket``, the flags ``probing`` and ``listed``, a ``weight``, and any columns
-    that ``search`` needs. It is read once more to weigh the buckets, unless ``weights_from`` has the
-    same first four columns at less cost. If not ``exhaustive``, each row goes to only one cell.
+    that ``search`` needs. It is read once more to weigh the buckets, unless ``weights_from`` has
+    those four columns at less cost. If not ``exhaustive``, each row goes to only one cell.
     """
-    payload = [name for name in rows.columns if name not in ("bucket", "probing", "listed", "weight")]
+    payload = rows.drop("bucket", *_SIDES, "weight").columns
 
     def parts(side: str) -> Column:
-        return F.greatest(F.ceil(F.sum(F.when(F.col(side), F.col("weight"))) / side_weight), F.lit(1))
+        weight = F.sum(F.when(F.col(side), F.col("weight")))
+        return F.greatest(F.ceil(weight / side_weight), F.lit(1))
 
     weights = rows if weights_from is None else weights_from
-    grids = weights.groupBy("bucket").agg(parts("probing").alias("high"), parts("listed").alias("wide"))
+    grids = weights.groupBy("bucket").agg(*map(parts, _SIDES)).toDF("bucket", "high", "wide")
     placed = lookup(rows, grids.where("high * wide > 1"), ["bucket"], keys_from=weights)
 
     high, wide = (F.coalesce(name, F.lit(1)) for name in ("high", "wide"))
@@ -57,17 +60,18 @@ def meet(
         down = F.when(F.col("listed"), F.sequence(column, high * wide - 1, wide))
         cells = F.array_union(along.otherwise(cells), down.otherwise(cells))
 
+    cell = F.col("cell")
     dealt = placed.withColumn("cell", F.explode(cells)).select(
         "bucket",
-        "cell",
-        (F.col("probing") & F.col("cell").between(row_start, row_start + wide - 1)).alias("probing"),
-        (F.col("listed") & (F.col("cell") % wide == column)).alias("listed"),
+        cell,
+        (F.col("probing") & cell.between(row_start, row_start + wide - 1)).alias("probing"),
+        (F.col("listed") & (cell % wide == column)).alias("listed"),
         (high * wide == 1).alias("is_whole"),
         *payload,
     )
 
     def search_cell(table: pa.Table) -> pa.Table:
-        probing, listed = (table.select(payload).filter(table[side]) for side in ("probing", "listed"))
+        probing, listed = (table.select(payload).filter(table[side]) for side in _SIDES)
         return search(Cell(probing, listed, table["is_whole"][0].as_py()))
 
     return dealt.groupBy("bucket", "cell").applyInArrow(search_cell, schema)

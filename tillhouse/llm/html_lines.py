@@ -32,8 +32,10 @@ REMARK_WORDS = frozenset("category has no tag with without".split())
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
-           | (?P<raw>script|style|title|textarea|noscript|iframe)(?![\w-]) .*? (?:</(?P=raw)[^>]*>?|\Z)
-           | (?P<closing>/?) (?P<tag>[a-z][^\s/>]*) (?P<attributes>(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*) >?
+           | (?P<raw>script|style|title|textarea|noscript|iframe)(?![\w-])
+             .*? (?:</(?P=raw)[^>]*>?|\Z)
+           | (?P<closing>/?) (?P<tag>[a-z][^\s/>]*)
+             (?P<attributes>(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+) >?
            | [!?/][^>]*>? )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
@@ -62,7 +64,7 @@ class _Element(NamedTuple):
 
 
 def text_lines(page: str) -> list[Line]:
-    """The visible blocks in page order, with references decoded and white space as single spaces."""
+    """The visible blocks in page order, with references decoded and white space as one space."""
     lines: list[Line] = []
     pieces: list[tuple[str, _Element]] = []
     stack, open_tags, position = [_Element()], Counter(), 0
@@ -108,17 +110,19 @@ def text_lines(page: str) -> list[Line]:
 def _opened(parent: _Element, tag: str, raw_attributes: str, position: int) -> _Element:
     if tag in ("html", "body"):
         return parent._replace(tag=tag)
-    attributes = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(raw_attributes.lower())}
+    written = _ATTRIBUTE.findall(raw_attributes.lower())
+    attributes = {name: value.strip("\"'") for name, value in written}
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
-    words = {word for name in map(_LETTERS.findall, names) if REMARK_WORDS.isdisjoint(name) for word in name}
+    words = chain.from_iterable(filter(REMARK_WORDS.isdisjoint, map(_LETTERS.findall, names)))
 
     is_article = tag in ("article", "main") or attributes.get("role") == "main"
     is_page_header = (tag == "header" or "header" in names) and not parent.in_article
     is_furniture = tag in FURNITURE_TAGS or is_page_header or not FURNITURE_WORDS.isdisjoint(words)
-    is_hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
+    is_hidden = "hidden" in attributes or bool(_NO_DISPLAY.search(attributes.get("style", "")))
+    starts_region = tag in CONTAINERS or tag == "td" and not parent.in_article
     return _Element(
         tag,
-        region=position if tag in CONTAINERS or tag == "td" and not parent.in_article else parent.region,
+        region=position if starts_region else parent.region,
         in_article=parent.in_article or is_article,
         is_furniture=parent.is_furniture or is_furniture,
         # Some sites wrap the whole page in one form.

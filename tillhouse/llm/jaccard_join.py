@@ -45,7 +45,9 @@ from tillhouse.operators.first_row import first_row_per_key
 from tillhouse.operators.lookup import Dimension, lookup
 from tillhouse.storage.scratch import scratch_table
 
-_ENTRY = np.dtype([*ENTRY_FIELDS, ("number", np.int64), ("family", np.int64), ("before", np.uint64)])
+_ENTRY = np.dtype(
+    [*ENTRY_FIELDS, ("number", np.int64), ("family", np.int64), ("before", np.uint64)]
+)
 _PAIRS_AT_ONCE = 2**19
 # What a set weighs in a gathering besides its differences. It keeps a task's answers to about a
 # thousand sets by a thousand.
@@ -94,7 +96,9 @@ def near_duplicate_groups(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8
+) -> DataFrame:
     """Keep one row of each of the ``near_duplicate_groups``: that with the smallest id.
 
     Of rows that share this id, the one with the smallest text stays. Rows with a null id belong to
@@ -169,7 +173,9 @@ def _gatherings(sets: DataFrame, threshold: Threshold, entries_per_task: int) ->
 
     # The set with the fewest rare shingles of its own lies closest to all the others.
     hub = F.max(F.struct("commonness", "digest", "doc_id"))
-    hubs = members.groupBy("gathering").agg(hub["digest"].alias("hub"), hub["doc_id"].alias("hub_id"))
+    hubs = members.groupBy("gathering").agg(
+        hub["digest"].alias("hub"), hub["doc_id"].alias("hub_id")
+    )
     return scratch_table(lookup(members, hubs, ["gathering"]).drop("gathering", "commonness"))
 
 
@@ -208,7 +214,8 @@ def _search(threshold: Threshold, cell: Cell) -> pa.Table:
     found = [np.empty((0, 2), np.int64)]
     for probe, block in _pairs(*partner_range(blocks, probes, threshold)):
         last_place = block << 31 | SIZE_MASK - (probes["slot"][probe] & SIZE_MASK)
-        for visit, entry in _pairs(block_starts[block], np.searchsorted(places, last_place, "right")):
+        skipped_from = np.searchsorted(places, last_place, "right")
+        for visit, entry in _pairs(block_starts[block], skipped_from):
             one, other = probes.take(probe[visit]), listed.take(entry)
             # Two sets that also share the token before this one have met in its list.
             is_new = (one["before"] != other["before"]) | (one["before"] == 0)
@@ -282,7 +289,8 @@ def _derive(threshold: Threshold, cell: Cell) -> pa.Table:
     difference = ones.sizes[:, None] + others.sizes - 2 * shared
     linked = threshold.is_met(size[:, None], other_size, difference)
     links = _spanning_links(linked, *(side["doc_id"].to_numpy() for side in sides))
-    return pa.table(list(np.array(list(links), np.int64).reshape(-1, 2).T.copy()), ["doc_id", "other_id"])
+    ends = np.array(list(links), np.int64).reshape(-1, 2)
+    return pa.table({"doc_id": ends[:, 0], "other_id": ends[:, 1]})
 
 
 def _shared_counts(ones: Ragged, others: Ragged, tokens: np.ndarray) -> np.ndarray:

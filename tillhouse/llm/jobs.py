@@ -27,8 +27,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+def packed_documents(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each piece of each document lies in the sequences, with a checksum of its ids."""
     return standard_packing(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
 
 
@@ -36,8 +38,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, from a model that has not seen the held-out third."""
     docs, held_out = read_table(spark, data_dir, "documents"), _fold(3) == 1
     audited = read_table(spark, data_dir, "labels").where(~held_out)
-    prior = audited.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
-    model = fit_toxicity(docs.where(~held_out), audited.where(F.col("toxic").cast("int") == 1), prior)
+    toxic = F.col("toxic").cast("int")
+    prior = audited.agg(F.avg(toxic)).first()[0]
+    model = fit_toxicity(docs.where(~held_out), audited.where(toxic == 1), prior)
     predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted)
 
@@ -82,7 +85,7 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standard_mix(docs: DataFrame, size: Column) -> DataFrame:
-    """One and a half passes over the corpus, weighted by source, and at most two over any source."""
+    """One and a half passes over the corpus, weighted by source, and at most two over a source."""
     return mix_sources(docs, cycled_weights(docs, SOURCE_WEIGHTS), size, epochs=1.5, max_epochs=2)
 
 
@@ -91,7 +94,8 @@ def standard_packing(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = pack_documents(docs, tokenizer, END_OF_DOCUMENT, SEQUENCE_LENGTH, by_word=True)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
+    place = ("sequence_id", "offset")
+    return pieces.select("doc_id", "piece", "start", "length", checksum, *place, "ids")
 
 
 def char_count() -> Column:

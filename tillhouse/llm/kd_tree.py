@@ -59,7 +59,7 @@ class KdTree:
         return _squared(np.clip(point, self.lows, self.highs) - point)
 
     def nearest_first(self, point: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
-        """Runs of places in ``points``, each with a squared distance that no later one is within."""
+        """Runs of places in ``points``, each with a squared distance that the rest lie beyond."""
         gaps = self.gaps(point)
         unopened, at_once, run = np.argsort(gaps), 1, _FIRST_RUN
         waiting, distances = np.empty(0, np.int64), np.empty(0)

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
+from numpy.random import Generator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +45,7 @@ class ByteNetwork:
     taps: np.ndarray
 
     @classmethod
-    def untrained(cls, classes: int, widths: np.ndarray, random: np.random.Generator) -> "ByteNetwork":
+    def untrained(cls, classes: int, widths: np.ndarray, random: Generator) -> "ByteNetwork":
         """A network with one filter for each of ``widths``."""
 
         def noise(scale: float, *shape: int) -> np.ndarray:
@@ -54,7 +55,7 @@ class ByteNetwork:
         kernel, output = noise(0.2, *taps.shape) * taps, noise(0.05, len(widths), classes)
         return cls(noise(0.5, 256, _EMBEDDING), kernel, output, noise(0, classes), taps)
 
-    def train(self, windows: np.ndarray, labels: np.ndarray, steps: int, random: np.random.Generator) -> None:
+    def train(self, windows: np.ndarray, labels: np.ndarray, steps: int, random: Generator) -> None:
         """Lower the cross-entropy on the windows. Some are cut short, as short texts will be."""
         descent = Adam([self.embedding, self.kernel, self.output, self.bias])
         for step in range(steps):
@@ -88,7 +89,7 @@ class ByteNetwork:
         places = winners.astype(np.int64)[..., None] * _EMBEDDING + np.arange(_EMBEDDING)
         embedding = np.bincount(places.ravel(), at_input.ravel(), self.embedding.size)
         kernel = np.einsum("wf,wfi->if", at_filter, inputs) * self.taps
-        return [embedding.reshape(self.embedding.shape), kernel, pooled.T @ error, error.sum(axis=0)]
+        return [embedding.reshape(-1, _EMBEDDING), kernel, pooled.T @ error, error.sum(axis=0)]
 
     def _grams(self, windows: np.ndarray) -> np.ndarray:
         """The bytes under the kernel, by position and then by window."""
@@ -161,14 +162,15 @@ def fit_languages(
     counts = Dimension.of(rows.groupBy("lang").count())
     per_language = max_examples / max(counts.members.count(), 1)
     turn = (F.col("draw") * F.col("count")).alias("turn")
-    drawn = counts.attach_to(rows, ["lang"]).select("lang", turn, "text").where(f"turn < {per_language}")
+    drawn = counts.attach_to(rows, ["lang"]).where(turn < per_language).select("lang", turn, "text")
     examples = drawn.mapInArrow(_examples, "lang string, turn double, windows binary")
     examples = examples.orderBy("turn", "lang", "windows").limit(max_examples).toArrow()
 
     languages, labels = np.unique(examples["lang"].to_numpy(), return_inverse=True)
     windows = Ragged.from_binary(examples["windows"], _WINDOW)
     random = np.random.default_rng(seed)
-    network = ByteNetwork.untrained(max(len(languages), 1), np.repeat(widths, filters_per_width), random)
+    filters = np.repeat(widths, filters_per_width)
+    network = ByteNetwork.untrained(max(len(languages), 1), filters, random)
     if len(languages) > 1:
         network.train(_as_bytes(windows.values), labels[windows.owners], steps, random)
     return LanguageModel(languages.tolist(), network)

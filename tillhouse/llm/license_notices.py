@@ -2,16 +2,18 @@
 
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
+_CREATIVE_COMMONS = "Creative Commons Attribution{} 4.0 International License"
+
 # The names that each licence goes by, under its SPDX identifier.
 NAMES = {
     "AGPL-3.0": ["GNU Affero General Public License, version 3", "AGPLv3 License"],
     "Apache-2.0": ["Apache License, Version 2.0", "Apache 2.0"],
     "BSD-2-Clause": ["BSD 2-Clause License"],
     "BSD-3-Clause": ["BSD 3-Clause License"],
-    "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "CC-BY-ND-4.0": ["CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0 International License"],
-    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "CC-BY-4.0": ["CC BY 4.0", _CREATIVE_COMMONS.format("")],
+    "CC-BY-NC-4.0": ["CC BY-NC 4.0", _CREATIVE_COMMONS.format("-NonCommercial")],
+    "CC-BY-ND-4.0": ["CC BY-ND 4.0", _CREATIVE_COMMONS.format("-NoDerivatives")],
+    "CC-BY-SA-4.0": ["CC BY-SA 4.0", _CREATIVE_COMMONS.format("-ShareAlike")],
     "CC-BY-NC-ND-4.0": ["CC BY-NC-ND 4.0"],
     "CC-BY-NC-SA-4.0": ["CC BY-NC-SA 4.0"],
     "CC0-1.0": ["CC0 1.0 Universal"],
@@ -30,15 +32,17 @@ _GNU_HEADER = (
     "{} of the License, or (at your option) any later version."
 )
 _BSD_CONDITIONS = (
-    "Redistribution and use in source and binary forms, with or without modification, are permitted "
-    "provided that the following conditions are met: Redistributions of source code must retain the "
-    "above copyright notice, this list of conditions and the following disclaimer. Redistributions "
-    "in binary form must reproduce the above copyright notice, this list of conditions and the "
-    "following disclaimer in the documentation and/or other materials provided with the distribution."
+    "Redistribution and use in source and binary forms, with or without modification, are "
+    "permitted provided that the following conditions are met: Redistributions of source code "
+    "must retain the above copyright notice, this list of conditions and the following "
+    "disclaimer. Redistributions in binary form must reproduce the above copyright notice, this "
+    "list of conditions and the following disclaimer in the documentation and/or other materials "
+    "provided with the distribution."
 )
 _BSD_ENDORSEMENT = (
     "Neither the name of the copyright holder nor the names of its contributors may be used to "
-    "endorse or promote products derived from this software without specific prior written permission."
+    "endorse or promote products derived from this software without specific prior written "
+    "permission."
 )
 
 # The standard file headers of licences, and the passages that grant them.
@@ -67,8 +71,8 @@ PASSAGES = {
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
         'software and associated documentation files (the "Software"), to deal in the Software '
         "without restriction, including without limitation the rights to use, copy, modify, merge, "
-        "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons "
-        "to whom the Software is furnished to do so, subject to the following conditions:"
+        "publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
+        "persons to whom the Software is furnished to do so, subject to the following conditions:"
     ],
     "MPL-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a "
@@ -91,6 +95,8 @@ PHRASES = (
 
 def standard_templates() -> list[tuple[str, str]]:
     """Pairs of a licence and a text that states it."""
-    named = [(key, phrase.format(name)) for key, names in NAMES.items() for name in names for phrase in PHRASES]
+    named = [
+        (key, phrase.format(name)) for key in NAMES for name in NAMES[key] for phrase in PHRASES
+    ]
     tagged = [(key, f"SPDX-License-Identifier: {key}") for key in NAMES]
     return named + tagged + [(key, text) for key, texts in PASSAGES.items() for text in texts]

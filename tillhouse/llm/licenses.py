@@ -21,6 +21,9 @@ from tillhouse.operators.first_row import first_row_per_key
 from tillhouse.operators.lookup import lookup
 from tillhouse.storage.scratch import scratch_table
 
+# Pairs of a licence and a wording that states it.
+Templates = Sequence[tuple[str, str]]
+
 LICENSE_FILE_NAME = r"(?i)^((un)?licen[cs]e|copying)(-[\w.-]+|\.(txt|md|rst|lesser))?$"
 
 _PASSAGES_AT_ONCE = 2048
@@ -28,7 +31,7 @@ _SCREEN_SIZE = 2**16
 
 
 def scan_licenses(
-    files: DataFrame, templates: Sequence[tuple[str, str]] | None = None, min_similarity: float = 0.8
+    files: DataFrame, templates: Templates | None = None, min_similarity: float = 0.8
 ) -> DataFrame:
     """Replace each file's ``text`` by what it states and what applies to its ``path``.
 
@@ -40,26 +43,26 @@ def scan_licenses(
 
 
 def stated_licenses(
-    files: DataFrame, templates: Sequence[tuple[str, str]] | None = None, min_similarity: float = 0.8
+    files: DataFrame, templates: Templates | None = None, min_similarity: float = 0.8
 ) -> DataFrame:
     """Add the licence that each ``text`` states as ``stated``, with its cosine as ``similarity``.
 
-    ``templates`` are pairs of a licence and a wording. Each passage counts for its nearest template,
-    and ``all_stated`` lists every licence so found, best first and then by name. "All rights
-    reserved" comes last, as it often stands above a licence. A text that matches nothing, as a null
-    or empty one, gets nulls and an empty list.
+    Each passage counts for its nearest template, and ``all_stated`` lists every licence so found,
+    best first and then by name. "All rights reserved" comes last, as it often stands above a
+    licence. A text that matches nothing, as a null or empty one, gets nulls and an empty list.
     """
     matcher = TemplateMatcher(templates or standard_templates(), min_similarity)
-    return with_text_fields(files, matcher.match, "stated string, similarity double, all_stated array<string>")
+    fields = "stated string, similarity double, all_stated array<string>"
+    return with_text_fields(files, matcher.match, fields)
 
 
 def inherit_licenses(files: DataFrame, license_file_name: str = LICENSE_FILE_NAME) -> DataFrame:
     """Add the ``license`` that applies to each ``path``, and the file it is ``inherited_from``.
 
     What a file has ``stated`` itself holds. Otherwise the licence file in the nearest directory at
-    or above it does: of several, the one with the highest ``similarity``, then the first by path and
-    licence. Licence files that state nothing are passed over. Paths are split at slashes, ignoring
-    empty parts and dots. A null path inherits nothing, and repeated rows are all kept.
+    or above it does: of several, the one with the highest ``similarity``, then the first by path
+    and licence. Licence files that state nothing are passed over. Paths are split at slashes,
+    ignoring empty parts and dots. A null path inherits nothing, and repeated rows are all kept.
     """
     parts = F.filter(F.split("path", "/"), lambda part: ~part.isin("", "."))
     folder = F.array_join(F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0))), "/")
@@ -67,17 +70,22 @@ def inherit_licenses(files: DataFrame, license_file_name: str = LICENSE_FILE_NAM
 
     grants = rows.where(F.col("name").rlike(license_file_name) & F.col("row.stated").isNotNull())
     grants = grants.selectExpr(
-        "folder AS ancestor", "-row.similarity AS doubt", "row.path AS grantor", "row.stated AS granted"
+        "folder AS ancestor",
+        "-row.similarity AS doubt",
+        "row.path AS grantor",
+        "row.stated AS granted",
     )
     grants = first_row_per_key(grants, ["ancestor"], ["doubt", "grantor", "granted"]).drop("doubt")
 
     folders = scratch_table(rows.select("folder").distinct())
-    above = folders.select("folder", F.posexplode(_nearest_first(F.col("folder"))).alias("steps", "ancestor"))
+    ancestors = F.posexplode(_nearest_first(F.col("folder"))).alias("steps", "ancestor")
+    above = folders.select("folder", ancestors)
     nearest = first_row_per_key(lookup(above, grants, ["ancestor"], "inner"), ["folder"], ["steps"])
 
     rows = lookup(rows, nearest.select("folder", "grantor", "granted"), ["folder"])
     own = F.col("row.stated")
-    return unboxed(rows, license=F.coalesce(own, "granted"), inherited_from=F.when(own.isNull(), F.col("grantor")))
+    grantor = F.when(own.isNull(), F.col("grantor"))
+    return unboxed(rows, license=F.coalesce(own, "granted"), inherited_from=grantor)
 
 
 class TemplateMatcher:
@@ -111,14 +119,18 @@ class TemplateMatcher:
             passages = Ragged(terms, np.searchsorted(known, bounds))
             for some, cosines in self._cosines(passages, np.diff(bounds) - passages.sizes):
                 text = np.searchsorted(words.starts.bounds, bounds[some], "right") - 1
-                np.maximum.at(best, (text, self.license_of[cosines.argmax(axis=1)]), cosines.max(axis=1))
+                nearest = self.license_of[cosines.argmax(axis=1)]
+                np.maximum.at(best, (text, nearest), cosines.max(axis=1))
         return self._ranked(best)
 
-    def _cosines(self, passages: Ragged, unknown: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Cosines with all templates, for the passages that unknown words do not already rule out."""
+    def _cosines(
+        self, passages: Ragged, unknown: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Cosines with all templates, for the passages that unknown words do not rule out."""
         known_square = passages.holding(self.weights[passages.values] ** 2).reduce(np.add)
         square = known_square + unknown * self.unknown_weight**2
-        possible = np.flatnonzero((known_square >= self.min_similarity**2 * square) & (passages.sizes > 1))
+        is_known_enough = known_square >= self.min_similarity**2 * square
+        possible = np.flatnonzero(is_known_enough & (passages.sizes > 1))
         for start in range(0, len(possible), _PASSAGES_AT_ONCE):
             some = possible[start : start + _PASSAGES_AT_ONCE]
             vectors = self._unit_vectors(passages.take(some), unknown[some])
@@ -140,15 +152,16 @@ class TemplateMatcher:
         for matches in found:
             matches.sort(key=lambda match: (match[0] == ALL_RIGHTS_RESERVED, -match[1]))
         firsts = [matches[0] if matches else (None, None) for matches in found]
+        names = [[name for name, _ in matches] for matches in found]
         return {
             "stated": pa.array([name for name, _ in firsts], pa.string()),
             "similarity": pa.array([cosine for _, cosine in firsts], pa.float64()),
-            "all_stated": pa.array([[name for name, _ in matches] for matches in found], pa.list_(pa.string())),
+            "all_stated": pa.array(names, pa.list_(pa.string())),
         }
 
 
 def _passage_bounds(words: Words) -> Iterator[np.ndarray]:
-    """The words at which texts start; then with paragraphs; then with lines; then with sentences."""
+    """The words at which texts start; then paragraphs too, then lines, and then sentences."""
     data, starts = np.frombuffer(words.data, np.uint8), words.starts.values
     after_break = np.searchsorted(starts, np.flatnonzero(data == ord("\n")))
     after_wordless_line = after_break[1:][after_break[1:] == after_break[:-1]]
@@ -164,4 +177,5 @@ def _passage_bounds(words: Words) -> Iterator[np.ndarray]:
 def _nearest_first(folder: Column) -> Column:
     """A folder and each one above it, up to the root, whose name is empty."""
     depth = F.when(folder == "", 0).otherwise(F.size(F.split(folder, "/")))
-    return F.transform(F.sequence(depth, F.lit(0), F.lit(-1)), lambda n: F.call_function("substring_index", folder, F.lit("/"), n))
+    depths = F.sequence(depth, F.lit(0), F.lit(-1))
+    return F.transform(depths, lambda n: F.call_function("substring_index", folder, F.lit("/"), n))

@@ -9,7 +9,7 @@ each of its tokens, which settles a crowd of near copies at linear cost. The few
 leaves in doubt are then held against all of their candidates.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -91,19 +91,22 @@ class _LineJoin:
 
     def later_matches(self) -> DataFrame:
         """The lines that match an earlier one."""
-        tried = self._candidates(partial(Postings.of, threshold=self.threshold, entry=_ENTRY), False)
+        every_line = partial(Postings.of, threshold=self.threshold, entry=_ENTRY)
+        tried = self._candidates(every_line, exhaustive=False)
         matched = self._verified(tried)
         in_doubt = scratch_table(tried.select(*_LINE).subtract(matched))
         if in_doubt.isEmpty():
             return matched
 
         prefixes = self.lines.select(*_LINE, "prefix").join(in_doubt, _LINE, "semi")
-        tokens = Sieve.of(prefixes, lambda all: (Ragged.from_binary(b["prefix"]).values for b in all))
+        tokens = Sieve.of(prefixes, partial(map, _prefix_tokens))
         doubted = Sieve.of(in_doubt, partial(map, _line_hashes))
-        rest = self._candidates(partial(_postings_in_doubt, doubted, tokens, self.threshold), True)
-        return matched.union(self._verified(rest))
+        rest = partial(_postings_in_doubt, doubted, tokens, self.threshold)
+        return matched.union(self._verified(self._candidates(rest, exhaustive=True)))
 
-    def _candidates(self, postings_of, exhaustive: bool) -> DataFrame:
+    def _candidates(
+        self, postings_of: Callable[[pa.Table], Postings], exhaustive: bool
+    ) -> DataFrame:
         search = partial(_search, self.threshold, exhaustive)
         pairs = search_index(
             self.lines, postings_of, search, _PAIR_SCHEMA, self.entries_per_task, exhaustive
@@ -157,11 +160,17 @@ def _lines(batches: Batches) -> Batches:
         counts = pc.list_value_length(lines).to_numpy()
         places = spans(batch["first_place"].to_numpy(), counts)
         docs = np.repeat(batch["doc"].to_numpy(), counts)
-        yield from small_batches([pa.record_batch([docs, places, lines.flatten()], [*_LINE, "text"])])
+        rows = pa.record_batch({"doc": docs, "place": places, "text": lines.flatten()})
+        yield from small_batches([rows])
 
 
 def _line_hashes(lines: pa.RecordBatch | np.ndarray) -> np.ndarray:
-    return scramble(scramble(np.asarray(lines["doc"])) + np.asarray(lines["place"], np.int64).view(np.uint64))
+    doc, place = (np.asarray(lines[name]) for name in _LINE)
+    return scramble(scramble(doc).view(np.int64) + place)
+
+
+def _prefix_tokens(lines: pa.RecordBatch) -> np.ndarray:
+    return Ragged.from_binary(lines["prefix"]).values
 
 
 def _profiles(rarity: Rarity, threshold: Threshold, batches: Batches) -> Batches:
@@ -190,10 +199,13 @@ def _bitmaps(sets: Ragged) -> Ragged:
     return Ragged(np.column_stack(words).ravel(), np.arange(len(sets) + 1) * _BITMAP_WORDS)
 
 
-def _postings_in_doubt(doubted: Sieve, tokens: Sieve, threshold: Threshold, lines: pa.Table) -> Postings:
+def _postings_in_doubt(
+    doubted: Sieve, tokens: Sieve, threshold: Threshold, lines: pa.Table
+) -> Postings:
     postings = Postings.of(lines, threshold, _ENTRY)
     listed = tokens.passes(postings.tokens)
-    return replace(postings, probing=listed & doubted.passes(_line_hashes(postings.entries)), listed=listed)
+    probing = listed & doubted.passes(_line_hashes(postings.entries))
+    return replace(postings, probing=probing, listed=listed)
 
 
 def _search(threshold: Threshold, exhaustive: bool, cell: Cell) -> pa.Table:
@@ -205,20 +217,24 @@ def _search(threshold: Threshold, exhaustive: bool, cell: Cell) -> pa.Table:
     listed = listed.take(np.lexsort((listed["place"], listed["doc"], listed["slot"])))
 
     # The smaller of two sets must reach its own size, so entries that fall short never meet.
-    reaches, is_reached = (side["reach"] >= side["slot"] & SIZE_MASK for side in (probes, listed))
-    found = [
-        (probes[:0], listed[:0]),
-        *_filtered_pairs(probes.compress(reaches), listed, threshold, exhaustive),
-        *_filtered_pairs(probes.compress(~reaches), listed.compress(is_reached), threshold, exhaustive),
-    ]
-    columns = [np.concatenate([one[name] for one in side]) for side in zip(*found) for name in _LINE]
-    pairs = pa.table(columns, _LINE + _EARLIER_LINE)
+    early = _reaches_own_size(probes)
+    meetings = (
+        (probes.compress(early), listed),
+        (probes.compress(~early), listed.compress(_reaches_own_size(listed))),
+    )
+    found = [pair for both in meetings for pair in _filtered_pairs(*both, threshold, exhaustive)]
+    sides = [np.concatenate(side) for side in zip((probes[:0], listed[:0]), *found)]
+    pairs = pa.table([side[name].copy() for side in sides for name in _LINE], _LINE + _EARLIER_LINE)
     if exhaustive or cell.is_whole:
         return pairs
     unfinished = pa.table({name: probes[name].copy() for name in _LINE})
     return pa.concat_tables([pairs, unfinished], promote_options="default")
 
 
+def _reaches_own_size(entries: np.ndarray) -> np.ndarray:
+    return entries["reach"] >= entries["slot"] & SIZE_MASK
+
+
 def _filtered_pairs(
     probes: np.ndarray, listed: np.ndarray, threshold: Threshold, exhaustive: bool
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:

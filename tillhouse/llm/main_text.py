@@ -36,7 +36,7 @@ def extract_main_text(pages: DataFrame, partners_each_way: int = 2) -> DataFrame
     Null HTML gives an empty text. A page without a host, or alone on it, has no partners and is
     judged by its markup. Rows with the same URL and HTML count as one page and get the same text.
     """
-    rows = boxed(pages, page=F.struct(F.xxhash64("url").alias("url"), F.xxhash64("html").alias("html")))
+    rows = boxed(pages, page=F.struct(*(F.xxhash64(name).alias(name) for name in ("url", "html"))))
     outlines = rows.select(
         "page",
         F.lower(F.regexp_extract("row.url", _URL, 1)).alias("host"),
@@ -56,9 +56,9 @@ def article_lines(lines: Sequence[Line], shared: Sequence[Sequence[int]]) -> tup
     """The article, given the lines ``shared`` with each partner, and how many went as template.
 
     A partner that has all of the page's text is a copy, which says nothing about the template. The
-    *body* is the region with the most text of its own. Articles quote the same passages and bear the
-    same credits, so a line there is template only if every partner has it; and not even then in a
-    marked article, if its region also has text of its own. Elsewhere one partner is enough.
+    *body* is the region with the most text of its own. Articles quote the same passages and bear
+    the same credits, so a line there is template only if every partner has it; and not even then
+    in a marked article, if its region also has text of its own. Elsewhere one partner is enough.
 
     Differencing cannot see what changes from page to page, such as adverts and comments. So what is
     left is checked against the markup: lines marked as furniture go, as do those outside a marked
@@ -95,8 +95,8 @@ def common_subsequence(ones: Sequence[int], others: Sequence[int]) -> list[int]:
     """The positions in ``ones`` of a longest subsequence that ``others`` has too."""
     in_both = set(ones) & set(others)
     positions = [position for position, item in enumerate(ones) if item in in_both]
-    aligned = _align([ones[position] for position in positions], [x for x in others if x in in_both])
-    return [positions[place] for place in aligned]
+    others = [item for item in others if item in in_both]
+    return [positions[place] for place in _align([ones[at] for at in positions], others)]
 
 
 def _votes(outlines: DataFrame, each_way: int) -> DataFrame:
@@ -115,7 +115,8 @@ def _votes(outlines: DataFrame, each_way: int) -> DataFrame:
 
 def _line_hashes(pages: pa.Array) -> pa.Array:
     def hashes(page: pa.Scalar) -> list[int]:
-        return [xxhash.xxh3_64_intdigest(line.text.encode()) >> 1 for line in text_lines(page.as_py())]
+        lines = text_lines(page.as_py())
+        return [xxhash.xxh3_64_intdigest(line.text.encode()) >> 1 for line in lines]
 
     return pa.array(map(hashes, pages), pa.list_(pa.int64()))
 

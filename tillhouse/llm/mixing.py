@@ -41,7 +41,7 @@ def mix_sources(
     max_epochs: float = 4.0,
     seed: int = 0,
 ) -> DataFrame:
-    """Add each row's ``size``, its ``source_size`` and ``target``, and the ``copies`` to take of it.
+    """Add each row's ``size``, its ``source_size`` and ``target``, and the ``copies`` to take.
 
     The sources share ``epochs`` times the size of all rows by their ``weights`` (``source``,
     ``weight``). A target stops at ``max_epochs`` times its source's size, and the excess is shared
@@ -60,21 +60,24 @@ def mix_sources(
         draw=draw("doc_id", seed=seed),
     )
     sizes = scratch_table(rows.drop("row"))
-    weights = weights.groupBy(F.struct("source").alias("source")).agg(F.sum("weight").alias("weight"))
+    weights = weights.groupBy("source").agg(F.sum("weight").alias("weight"))
+    weights = weights.withColumn("source", F.struct("source"))
     sources = sizes.groupBy("source").agg(
         F.sum("size").alias("source_size"), F.ceil(F.sqrt(F.count("*"))).alias("bands")
     )
     sources = scratch_table(sources.join(weights, "source", "left"))
 
-    weight, room = F.greatest("weight", F.lit(0.0)), F.col("source_size") * float(max_epochs)
-    level = _water_level(sources.select("source_size", weight.alias("weight"), room.alias("room")), epochs)
-    targets = sources.withColumn("target", F.least(weight * level, room))
-    targets = targets.withColumn("whole", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)))
+    room = F.col("source_size") * float(max_epochs)
+    sources = sources.withColumns({"weight": F.greatest("weight", F.lit(0.0)), "room": room})
+    target = F.least(F.col("weight") * _water_level(sources, epochs), "room")
+    whole = F.coalesce(F.floor(F.try_divide(target, "source_size")), F.lit(0))
+    targets = sources.withColumns({"target": target, "whole": whole}).drop("weight", "room")
 
     plans = targets.join(_last_draws(sizes, targets), "source", "left")
-    rows = lookup(rows, plans.drop("weight", "bands"), ["source"], keys_from=sizes)
+    rows = lookup(rows, plans.drop("bands"), ["source"], keys_from=sizes)
     copies = F.col("whole") + F.when(F.col("draw") <= F.col("last_draw"), 1).otherwise(0)
-    return unboxed(rows, **{name: F.col(name) for name in ("size", "source_size", "target")}, copies=copies)
+    planned = {name: F.col(name) for name in ("size", "source_size", "target")}
+    return unboxed(rows, **planned, copies=copies)
 
 
 def repeated(mixed: DataFrame) -> DataFrame:
@@ -112,7 +115,8 @@ def _last_draws(sizes: DataFrame, targets: DataFrame) -> DataFrame:
         return (F.col(amount) - earlier).alias("left")
 
     remainder = (F.col("target") - F.col("whole") * F.col("source_size")).alias("remainder")
-    banded = Dimension.stored(targets.select("source", "bands", remainder)).attach_to(sizes, ["source"])
+    remainders = Dimension.stored(targets.select("source", "bands", remainder))
+    banded = remainders.attach_to(sizes, ["source"])
     banded = banded.withColumn("band", F.floor(F.col("draw") * F.col("bands")))
     bands = banded.groupBy("source", "band", "remainder").agg(
         F.sum("size").alias("size"), F.max("draw").alias("draw")

@@ -63,11 +63,15 @@ def nearest_neighbours(
     space = _Space.measured(items, seekers, projections, confidence, seed)
     regions = _regions(items, space, rows_per_task, seed)
 
-    home = F.arrow_udf(lambda v: pa.array(regions.leaves_of(space.of_items(v)[1])), "long")("vector")
-    listed = items.select(home.alias("bucket"), F.lit(False).alias("probing"), "id", "vector")
+    @F.arrow_udf("long")
+    def home(vectors: pa.Array) -> pa.Array:
+        return pa.array(regions.leaves_of(space.of_items(vectors)[1]))
 
-    def search(probing: DataFrame) -> DataFrame:
-        rows = listed.unionByName(probing.withColumn("probing", F.lit(True)), allowMissingColumns=True)
+    listed = items.withColumns({"bucket": home("vector"), "probing": F.lit(False)})
+
+    def search(visitors: DataFrame) -> DataFrame:
+        probing = visitors.withColumn("probing", F.lit(True))
+        rows = listed.unionByName(probing, allowMissingColumns=True)
         rows = rows.withColumns({"listed": ~F.col("probing"), "weight": F.lit(1)})
         schema = "query_id long, vec_id long, score double"
         return meet(rows, partial(_search, space, count), schema, rows_per_task)
@@ -79,7 +83,8 @@ def nearest_neighbours(
         buckets = F.arrow_udf(choose, "array<long>")("vector", "floor")
         return floors.withColumn("bucket", F.explode(buckets))
 
-    near = scratch_table(_best(search(visits(seekers.withColumn("floor", F.lit(-math.inf)), True)), count))
+    at_home = search(visits(seekers.withColumn("floor", F.lit(-math.inf)), True))
+    near = scratch_table(_best(at_home, count))
     floors = near.where(F.col("rank") == count).selectExpr("query_id AS id", "score AS floor")
     floors = seekers.join(floors, "id", "left").fillna({"floor": -math.inf})
     return _best(near.drop("rank").unionByName(search(visits(floors, False))), count)
@@ -90,7 +95,8 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
 
     def below(value: float) -> float:
         powers = (degrees / 2 + n for n in range(int(value) + 50))
-        return sum(math.exp(p * math.log(value / 2) - value / 2 - math.lgamma(p + 1)) for p in powers)
+        half = value / 2
+        return sum(math.exp(p * math.log(half) - half - math.lgamma(p + 1)) for p in powers)
 
     low, high = 0.0, 4.0 * degrees + 100
     for _ in range(50):
@@ -152,15 +158,19 @@ class _Space:
 
 def _usable(rows: DataFrame) -> DataFrame:
     is_finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
-    usable = rows.where(F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda x: x != 0))
-    return usable.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").alias("vector"))
+    usable = rows.where(is_finite & F.exists("embedding", lambda x: x != 0))
+    return usable.selectExpr("bigint(vec_id) AS id", "embedding AS vector").where("id IS NOT NULL")
 
 
 def _regions(items: DataFrame, space: _Space, rows_per_task: int, seed: int) -> KdTree:
     """The top of the tree, from a sample of about ``SAMPLES_PER_REGION`` rows for each leaf."""
     total = max(items.count(), 1)
     samples = min(math.ceil(2 * total / rows_per_task), MAX_REGIONS) * SAMPLES_PER_REGION
-    point = F.arrow_udf(lambda v: pa.array(list(space.of_items(v)[1]), pa.list_(pa.float64())), "array<double>")
+
+    @F.arrow_udf("array<double>")
+    def point(vectors: pa.Array) -> pa.Array:
+        return pa.array(list(space.of_items(vectors)[1]), pa.list_(pa.float64()))
+
     drawn = items.where(draw("id", "vector", seed=seed) < samples / total)
     sample = pc.list_flatten(drawn.select(point("vector")).toArrow().column(0)).to_numpy()
     return KdTree(sample.reshape(-1, space.directions.shape[1]), SAMPLES_PER_REGION * 3 // 2)
@@ -171,8 +181,8 @@ def _regions_to_visit(
 ) -> pa.Array:
     """Each query's own region, or else all others that could hold a score above its floor."""
     _, points, lengths = space.of_queries(vectors)
-    chosen = []
-    for point, length, floor, home in zip(points, lengths, floors.to_numpy(), regions.leaves_of(points)):
+    homes, chosen = regions.leaves_of(points), []
+    for point, length, floor, home in zip(points, lengths, floors.to_numpy(), homes):
         if at_home:
             chosen.append([home])
         else:
@@ -190,15 +200,16 @@ def _search(space: _Space, count: int, cell: Cell) -> pa.Table:
 
     found = []
     asked = (cell.probing[name].to_numpy() for name in ("id", "floor"))
-    for query_id, floor, query, point, length in zip(*asked, *space.of_queries(cell.probing["vector"])):
+    queries = space.of_queries(cell.probing["vector"])
+    for query_id, floor, query, point, length in zip(*asked, *queries):
         best_ids, best_scores = ids[:0], np.empty(0)
         for members, beyond in tree.nearest_first(point):
             scores = np.einsum("ij,j->i", matrix.take(members, 0), query)
             better = (scores >= floor) & (ids[members] != query_id)
             if better.any():
-                best_ids, best_scores = _leaders(
-                    np.append(best_ids, ids[members[better]]), np.append(best_scores, scores[better]), count
-                )
+                rivals = np.append(best_ids, ids[members[better]])
+                rival_scores = np.append(best_scores, scores[better])
+                best_ids, best_scores = _leaders(rivals, rival_scores, count)
                 floor = best_scores[-1] if len(best_ids) == count else floor
             if beyond > space.horizon(floor, length):
                 break

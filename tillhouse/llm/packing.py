@@ -29,7 +29,9 @@ _LOOKAHEAD_BYTES = 2**22
 _ENCODED_AT_ONCE_BYTES = 2**16
 _REMEMBERED_BYTES = 2**24
 _ID = np.dtype("<u4")
-_PIECES = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
+_PIECES = (
+    "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
+)
 
 
 def pack_documents(
@@ -64,18 +66,19 @@ def pack_documents(
         for batch in small_batches(batches, size=_LOOKAHEAD_BYTES):
             pieces = _pieces(batch["doc_id"], encoder.encode(batch["text"]), end_id, capacity)
             bins, offsets = sequences.place_longest_first(pieces["length"])
-            first_sequence = batch["task"][0].as_py() << 32
-            yield pa.record_batch(pieces | {"sequence_id": first_sequence + bins, "offset": offsets})
+            numbers = (batch["task"][0].as_py() << 32) + bins
+            yield pa.record_batch(pieces | {"sequence_id": numbers, "offset": offsets})
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
     size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 1
+    texts = texts.coalesce(math.ceil(size / MIN_BYTES_PER_TASK))
     # Sorting makes a repeated task pack as it did before, whatever order its rows arrive in.
-    texts = texts.coalesce(math.ceil(size / MIN_BYTES_PER_TASK)).sortWithinPartitions("doc_id", "text")
+    texts = texts.sortWithinPartitions("doc_id", "text")
     return texts.withColumn("task", F.spark_partition_id()).mapInArrow(pack, _PIECES)
 
 
 def as_sequences(pieces: DataFrame) -> DataFrame:
-    """One row for each ``sequence_id``: its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
+    """Each ``sequence_id`` with its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     return pieces.groupBy("sequence_id").agg(parts).select(
         "sequence_id",
@@ -137,7 +140,8 @@ class _TextEncoder:
     def encode(self, texts: pa.Array) -> Ragged:
         values, sizes = [], []
         for stretch in stretches(texts, _ENCODED_AT_ONCE_BYTES):
-            found = self.tokenizer.encode_batch_fast(texts[stretch].to_pylist(), add_special_tokens=False)
+            some = texts[stretch].to_pylist()
+            found = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
             ids = [encoding.ids for encoding in found]
             values.append(np.fromiter(chain.from_iterable(ids), _ID))
             sizes.extend(map(len, ids))
@@ -145,7 +149,7 @@ class _TextEncoder:
 
 
 class _WordEncoder:
-    """Encodes texts word by word, remembering the words that it has met until they fill its memory."""
+    """Encodes texts word by word, remembering the words until they fill its memory."""
 
     def __init__(self, tokenizer: Tokenizer):
         self.plain = _TextEncoder(tokenizer)

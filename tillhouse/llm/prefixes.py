@@ -44,7 +44,8 @@ class Threshold:
 
     def is_met(self, size, other_size, difference):
         """Whether sets are similar, given how many tokens are in just one of the two."""
-        return difference * (self.whole + self.part) <= (size + other_size) * (self.whole - self.part)
+        total = size + other_size
+        return difference * (self.whole + self.part) <= total * (self.whole - self.part)
 
     def smallest_partner(self, size: np.ndarray) -> np.ndarray:
         """The length filter: no smaller set can be similar."""
@@ -68,7 +69,11 @@ class Rarity:
     @classmethod
     def counted(cls, texts: DataFrame, tokens_of: Callable[[pa.Array], Ragged]) -> "Rarity":
         """Count the tokens of every text."""
-        counts = tally(texts, lambda all: (tokens_of(b["text"]).values for b in small_batches(all)))
+
+        def tokens(batches: Batches) -> Iterator[np.ndarray]:
+            return (tokens_of(batch["text"]).values for batch in small_batches(batches))
+
+        counts = tally(texts, tokens)
         # In a large corpus, rare tokens fill all cells about evenly. Only the excess tells.
         excess = np.maximum(counts - int(np.median(counts[::64])), 0).astype(np.float32)
         levels = np.minimum(6 * np.log2(1 + excess), 255).astype(np.uint8)
@@ -119,7 +124,8 @@ class Postings:
         bucket = (scramble(self.tokens[used]) % np.uint64(buckets)).view(np.int64)
         address = bucket * 4 + self.probing[used] * 2 + self.listed[used]
         addresses, sizes = np.unique(address, return_counts=True)
-        entries = Ragged(self.entries.take(used[np.argsort(address, kind="stable")]), bounds_of(sizes))
+        in_order = used[np.argsort(address, kind="stable")]
+        entries = Ragged(self.entries.take(in_order), bounds_of(sizes))
         return pa.record_batch(
             {
                 "bucket": addresses // 4,
@@ -154,7 +160,8 @@ def search_index(
     ``sets`` must be a plain scan, so that a repeated task packs the same parcels.
     """
     total = sets.agg(F.sum(F.octet_length("prefix") / 8)).first()[0] or 0
-    buckets = max(2 * shuffle_partitions(sets.sparkSession), math.ceil(2 * total / entries_per_task))
+    tasks = shuffle_partitions(sets.sparkSession)
+    buckets = 2 * max(tasks, math.ceil(total / entries_per_task))
 
     def parcels(batches: Batches) -> Batches:
         return (postings_of(table).parcels(buckets) for table in _gathered(batches))
@@ -164,7 +171,8 @@ def search_index(
 
     address = "bucket long, probing boolean, listed boolean, weight long"
     rows = sets.mapInArrow(parcels, f"{address}, entries binary")
-    return meet(rows, search, schema, entries_per_task, exhaustive, sets.mapInArrow(weights, address))
+    weighed = sets.mapInArrow(weights, address)
+    return meet(rows, search, schema, entries_per_task, exhaustive, weights_from=weighed)
 
 
 def _gathered(batches: Batches) -> Iterator[pa.Table]:
