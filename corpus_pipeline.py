@@ -35,8 +35,8 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat documents so that each source has its weight. Repeats keep their id."""
-    mixed = standard_mix(docs.select(F.struct("*").alias("doc"), "doc_id", "source"), word_count("doc.text"))
-    return repeated(mixed).select("doc.*")
+    rows = docs.select(F.struct("*").alias("doc"), "doc_id", "source")
+    return repeated(standard_mix(rows, word_count("doc.text"))).select("doc.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
