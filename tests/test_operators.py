@@ -163,3 +163,10 @@ def test_one_huge_group_is_never_expanded_into_its_pairs(spark):
     everything = spark.range(200_000).select(F.lit(0).alias("basket"), F.col("id").alias("product"))
     small = frame(spark, [(1, 5), (1, 6), (2, 5), (2, 6), (2, 7)], "basket int, product long")
     assert tuples(frequent_pairs(everything.union(small), ["basket"], "product", 3)) == [(5, 6, 3)]
+
+
+@pytest.mark.parametrize("count", [0, 1, ROWS])
+def test_each_row_sees_the_next_one_across_ranges(spark, many_ranges, count):
+    rows = spark.range(count).selectExpr("id", "string(id) AS text").repartition(3)
+    expected = [(n, str(n), str(n + 1) if n + 1 < count else None) for n in range(count)]
+    assert tuples(ordering.with_next(rows, "next", "text", ["id"])) == expected

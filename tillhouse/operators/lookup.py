@@ -15,6 +15,7 @@ from tillhouse.storage.scratch import checkpoint
 HOT_KEY_SAMPLE = 0.02
 
 _BYTES_PER_FIELD = 16
+_PUSHED_RANGES = 32
 
 
 def lookup(
@@ -37,11 +38,8 @@ def lookup(
 
 
 def join_calendar(rows: DataFrame, days: DataFrame, key: str) -> DataFrame:
-    """Left-join ``rows`` to a date and a number for each day, without measuring them first.
-
-    Years have four digits, so there are under 3.7 million days however many rows there are.
-    """
-    return rows.join(F.broadcast(days), key, "left")
+    """Left-join ``rows`` to a date and a number for each day, read from the stored dimension."""
+    return Dimension.stored(days).attach_to(rows, [key])
 
 
 @dataclass(frozen=True)
@@ -93,6 +91,20 @@ class Dimension:
         copied = self.members.withColumn("_salt", every_salt).hint("merge")
         return rows.withColumn("_salt", salt).join(copied, [*key, "_salt"], how).drop("_salt")
 
+    def rows_among(self, stored: DataFrame, key: str) -> DataFrame:
+        """The rows of a stored table whose integer ``key`` is a member.
+
+        A few ranges that cover the members are pushed into the scan, so if the table is sorted by
+        the key, the files and row groups between them are never read.
+        """
+        low, high = self.members.agg(F.min(key), F.max(key)).first()
+        if low is None:
+            return stored.where(F.lit(False))
+        band = F.floor(F.col(key) / ((high - low + 1) / _PUSHED_RANGES))
+        ranges = self.members.groupBy(band).agg(F.min(key), F.max(key)).collect()
+        covered = " OR ".join(f"{key} BETWEEN {start} AND {end}" for _, start, end in ranges)
+        return self.attach_to(stored.where(covered), [key], "inner").select(stored.columns)
+
 
 def _size_in_bytes(rows: DataFrame) -> int:
     """What the rows take in memory, measured on the data rather than estimated from a plan."""

@@ -18,6 +18,7 @@ columns of it are read, and the rows themselves are then computed just once.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 from itertools import accumulate
 
 import pyarrow as pa
@@ -140,17 +141,23 @@ class _Ranges:
 
     @classmethod
     def sampled(cls, rows: DataFrame, order: Sequence[str], ties: Sequence[str]) -> "_Ranges":
-        """Cut by as few of the ``ties`` as make the ranges even; they may be costly to read."""
+        """Cut by as few of the ``ties`` as make the ranges even, reading them once at most."""
         total = rows.count()
         count = _range_count(total, len(rows.columns), shuffle_partitions(rows.sparkSession))
         share = min(1.0, min(count * SAMPLES_PER_RANGE, MAX_SAMPLES) / max(total, 1))
+
+        @cache
+        def drawn(*names: str) -> pa.Table:
+            sample = rows.sample(share, seed=0).select(*names).toArrow()
+            return sample.sort_by([(name, "ascending") for name in names])
+
         for depth in range(len(ties) + 1):
-            keys = rows.sample(share, seed=0).select(*order, *ties[:depth])
-            sample = keys.toArrow().sort_by([(name, "ascending") for name in keys.columns])
+            key = [*order, *ties[:depth]]
+            sample = drawn(*order, *(ties if depth else ())).select(key)
             half_ranges = _evenly_spaced(sample, 2 * count)
             if len(set(half_ranges)) == len(half_ranges):
                 break
-        return cls(keys.schema, _evenly_spaced(sample, count)[1:])
+        return cls(rows.select(key).schema, _evenly_spaced(sample, count)[1:])
 
     def measure(self, rows: DataFrame, *aggregates: Column) -> list[tuple]:
         """The aggregates of each range in order, with zeros for an empty range."""
