@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import NO_CATEGORY
-from tillhouse.operators.lookup import Dimension
+from tillhouse.operators.lookup import lookup
 from tillhouse.plans.entities import PRODUCT
 from tillhouse.plans.model import SalesModel
 from tillhouse.storage.scratch import checkpoint
@@ -17,8 +17,6 @@ from tillhouse.storage.scratch import checkpoint
 SMOOTHING = 0.1
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
-# Given to every product, so that each is scored for all categories even with no word in common.
-_ANY_PRODUCT = ""
 # Evidence is added up in whole multiples of this, so that the order of addition cannot matter.
 _EVIDENCE_UNIT = 1e-9
 
@@ -39,37 +37,45 @@ def predict_missing_category(model: SalesModel) -> DataFrame:
 
     in_both = F.array_intersect("in_name", "in_text")
     in_one = F.array_except(F.concat("in_name", "in_text"), in_both)
-    by_uses = F.posexplode(F.array(F.lit([_ANY_PRODUCT]), in_one, in_both)).alias("uses", "words")
-    uses = products.select("product_id", "label", "length", by_uses)
+    by_uses = F.stack(F.lit(2), F.lit(1), in_one, F.lit(2), in_both).alias("uses", "words")
+    uses = products.select("product_id", "label", by_uses)
     uses = uses.withColumn("word", F.explode("words")).drop("words")
     vocabulary = uses.select("word").distinct().count()
 
     by_category = F.col("label").alias("category")
-    word_counts, category_sizes = Dimension.each_of(
-        uses.dropna().groupBy("word", by_category).agg(F.sum("uses").alias("word_uses")),
-        products.dropna().groupBy(by_category).agg(
-            F.count("*").alias("members"), F.sum("length").alias("all_uses")
-        ),
+    word_counts = uses.dropna().groupBy("word", by_category).agg(F.sum("uses").alias("word_uses"))
+    words = word_counts.groupBy("word").agg(
+        F.collect_list(F.struct("category", "word_uses")).alias("counts")
+    )
+    matches = lookup(uses, words, ["word"], "inner").select("*", F.inline("counts"))
+    by_others = _among_others(F.col("category"), F.col("word_uses"), F.col("uses"))
+    weight = F.floor(F.col("uses") * F.log1p(by_others / SMOOTHING) / _EVIDENCE_UNIT)
+    weights = matches.groupBy("product_id", "category").agg(F.sum(weight).alias("weight"))
+    evidence = weights.groupBy("product_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("category", "weight"))).alias("evidence")
     )
 
-    def among_others(count: str, own_part: Column) -> Column:
-        return F.col(count) - F.when(F.col("label") == F.col("category"), own_part).otherwise(0)
+    def doubt(size: Column) -> Column:
+        category = size["category"]
+        members = _among_others(category, size["members"], F.lit(1))
+        all_uses = _among_others(category, size["all_uses"], F.col("length"))
+        dilution = F.col("length") * F.log(all_uses / SMOOTHING + vocabulary + 1)
+        support = F.coalesce(F.try_element_at("evidence", category), F.lit(0)) * _EVIDENCE_UNIT
+        rated = F.struct(dilution - F.log(members) - support, category.alias("category"))
+        return F.when(members > 0, rated)
 
-    evidence = F.col("uses") * F.log1p(among_others("word_uses", F.col("uses")) / SMOOTHING)
-    matches = word_counts.attach_to(uses, ["word"], "inner")
-    candidates = matches.groupBy("product_id", "label", "length", "category").agg(
-        F.sum(F.floor(evidence / _EVIDENCE_UNIT)).alias("evidence")
+    sizes = products.dropna().groupBy(by_category).agg(
+        F.count("*").alias("members"), F.sum("length").alias("all_uses")
     )
-    candidates = category_sizes.attach_to(candidates, ["category"], "inner")
+    all_sizes = sizes.agg(F.collect_list(F.struct(*sizes.columns))).scalar()
+    judged = products.join(evidence, "product_id", "left").withColumn("sizes", all_sizes)
+    predicted = F.array_min(F.transform("sizes", doubt))["category"].alias("predicted_category")
+    return judged.select("product_id", F.col("label").alias("category_name"), predicted)
 
-    members = among_others("members", F.lit(1))
-    dilution = F.log(among_others("all_uses", F.col("length")) / SMOOTHING + vocabulary)
-    score = F.log(members) + F.col("evidence") * _EVIDENCE_UNIT - F.col("length") * dilution
-    best = candidates.where(members > 0).groupBy("product_id").agg(
-        F.min(F.struct(-score, "category"))["category"].alias("predicted_category")
-    )
-    recorded = products.select("product_id", F.col("label").alias("category_name"))
-    return recorded.join(best, "product_id", "left")
+
+def _among_others(category: Column, count: Column, own_part: Column) -> Column:
+    """A category's count without what the product itself has added to it."""
+    return count - F.when(F.col("label") == category, own_part).otherwise(0)
 
 
 def _distinct_words(name: str) -> Column:

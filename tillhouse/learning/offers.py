@@ -1,8 +1,10 @@
-"""Which new products to offer each customer, by association rules mined from purchase sequences.
+"""Which new products to offer each customer, by what customers with the same taste have bought.
 
-A rule says that buyers of one product often take up another at about the same point in their
-history. Reading along each history keeps the work in proportion to the number of purchases, even
-for a customer key that has bought the whole range. Every purchase counts and every rule is applied.
+Tastes are communities in the graph of customers and their products, found by label propagation
+under a modularity penalty (Barber and Clark, "Detecting Network Communities by Propagating Labels
+under Constraints", 2009). Every purchase votes in every pass, and nothing is ever paired with
+anything, so the work is in proportion to the purchases even if one customer has bought the whole
+range. The number of tastes is not fixed but grows with the shop.
 """
 
 from datetime import date
@@ -11,108 +13,86 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.learning.repeat_purchase import CUT_OFF
-from tillhouse.operators.first_row import first_rows_per_key
+from tillhouse.operators.first_row import first_row_per_key, first_rows_per_key
 from tillhouse.operators.lookup import Dimension, lookup
 from tillhouse.operators.ordering import with_row_number
-from tillhouse.plans.entities import is_known
+from tillhouse.plans.entities import UNKNOWN_KEY, is_known
 from tillhouse.plans.model import SalesModel
-from tillhouse.session import concurrently, shuffle_partitions
-from tillhouse.storage.scratch import checkpoint
-
-# Purchases this many places apart in a history, or fewer, are at about the same point in it.
-REACH = 5
-# The share of a product's buyers that makes a rule. A product's shares add up to at most twice the
-# reach, so even the best seller cannot have more than 2 * REACH / MIN_CONFIDENCE rules.
-MIN_CONFIDENCE = 0.1
-# Buyers added to every product, so that one seen once or twice does not speak with certainty.
-SHRINKAGE = 5
+from tillhouse.session import shuffle_partitions
+from tillhouse.storage.scratch import checkpoint, scratch_table
 
 _PURCHASE = ["customer_id", "product_id"]
-_RANKS_PER_ROW = 10_000
+# A taste is named after the product that it spread from. This one, which all share, names none.
+_EVERYONE = UNKNOWN_KEY
+_PLACES_PER_ROW = 10_000
 
 
-def recommend_products(model: SalesModel, cut_off: date = CUT_OFF, offers: int = 5) -> DataFrame:
+def recommend_products(
+    model: SalesModel, cut_off: date = CUT_OFF, offers: int = 5, passes: int = 4
+) -> DataFrame:
     """Rank ``offers`` products that each customer has not bought, from sales before ``cut_off``.
 
-    A product's score adds up the confidence of all rules that lead to it from what the customer
-    has bought. Customers left with too few get the most popular products, at score 0.
+    A product's score is its share of the purchases of those who have the customer's taste.
+    Customers left with too few get the products with the most buyers overall, at score 0.
     """
     before = F.col("sale_date") < F.lit(cut_off.isoformat()).cast("date")
     history = model.sales.where(before & is_known("customer_id") & is_known("product_id"))
-    bought = checkpoint(history.groupBy(_PURCHASE).agg(F.min("sale_date").alias("first_day")))
-    products, close = concurrently(
-        bought.sparkSession, lambda: _by_popularity(bought), lambda: _close_pairs(bought)
-    )
+    bought = scratch_table(history.select(_PURCHASE).distinct())
 
-    votes = lookup(bought, _rules(close, products), ["product_id"], "inner")
-    scored = votes.groupBy("customer_id", F.col("partner").alias("product_id"))
-    scored = scored.agg(F.sum("confidence").alias("score")).join(bought, _PURCHASE, "left_anti")
-    learned = checkpoint(_best(scored, offers).drop("offer_rank"))
+    own = _tastes(bought, passes).attach_to(bought, ["customer_id"])
+    both = own.withColumn("taste", F.explode(F.array("taste", F.lit(_EVERYONE))))
+    unbought = _favourites(checkpoint(both), offers).join(bought, _PURCHASE, "left_anti")
 
-    fillers = _popular_unbought(bought, learned, products, offers).withColumn("score", F.lit(0))
-    candidates = learned.unionByName(fillers, allowMissingColumns=True)
-    ranked = _best(candidates, offers, "popularity_rank")
+    order = ["shortfall", "place"]
+    candidates = first_row_per_key(unbought.withColumn(order[0], -F.col("score")), _PURCHASE, order)
+    ranked = first_rows_per_key(candidates, ["customer_id"], order, offers, "offer_rank")
     return ranked.select("customer_id", "offer_rank", "product_id", "score")
 
 
-def _by_popularity(bought: DataFrame) -> Dimension:
-    """``product_id``, its number of ``buyers`` and its ``popularity_rank`` from 1."""
-    buyers = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    ordered = buyers.withColumn("obscurity", -F.col("buyers"))
-    ranked = with_row_number(ordered, "popularity_rank", ["obscurity", "product_id"])
-    return Dimension.of(ranked.drop("obscurity"))
+def _tastes(bought: DataFrame, passes: int) -> Dimension:
+    """Each customer's ``taste``, after customers and products have taken turns to choose."""
+    purchases = bought.count()
+    tastes = _elected(bought.withColumn("taste", F.col("product_id")), "customer_id", purchases)
+    for _ in range(passes - 1):
+        for voter, chooser in (_PURCHASE, _PURCHASE[::-1]):
+            tastes = _elected(tastes.attach_to(bought, [voter]), chooser, purchases)
+    return tastes
 
 
-def _close_pairs(bought: DataFrame) -> DataFrame:
-    """For each ``product_id`` and ``partner``, the ``count`` of histories that hold them close."""
-    placed = with_row_number(
-        bought, "place", ["customer_id"], ["first_day", "product_id"], keys_from=bought
+def _elected(votes: DataFrame, chooser: str, purchases: int) -> Dimension:
+    """For each chooser, the taste with most votes beyond what its size would bring by chance."""
+    counts = scratch_table(votes.groupBy(chooser, "taste").count())
+    turnouts, sizes = Dimension.each_of(
+        counts.groupBy(chooser).agg(F.sum("count").alias("turnout")),
+        counts.groupBy("taste").agg((F.sum("count") / purchases).alias("share")),
     )
-    following = F.explode(F.sequence(F.col("place") + 1, F.col("place") + REACH)).alias("place")
-    later = placed.select("customer_id", "place", F.col("product_id").alias("partner"))
-    close = placed.select(*_PURCHASE, following).join(later, ["customer_id", "place"])
-    both_ways = F.array(
-        F.struct("product_id", "partner"),
-        F.struct(F.col("partner").alias("product_id"), F.col("product_id").alias("partner")),
-    )
-    return checkpoint(close.select(F.inline(both_ways)).groupBy("product_id", "partner").count())
-
+    rated = sizes.attach_to(turnouts.attach_to(counts, [chooser]), ["taste"], keys_from=counts)
+    rated = rated.withColumn("shortfall", F.col("turnout") * F.col("share") - F.col("count"))
+    winners = first_row_per_key(rated, [chooser], ["shortfall", "taste"])
+    return Dimension.stored(scratch_table(winners.select(chooser, "taste")))
 
-def _rules(close: DataFrame, products: Dimension) -> DataFrame:
-    """The pairs that make a rule. Confidences are decimal, so they add up alike in any order."""
-    share = F.col("count") / (F.col("buyers") + SHRINKAGE)
-    rules = products.attach_to(close, ["product_id"]).where(share >= MIN_CONFIDENCE)
-    return rules.select("product_id", "partner", share.cast("decimal(8, 7)").alias("confidence"))
 
+def _favourites(purchases: DataFrame, offers: int) -> DataFrame:
+    """The leading products of each of a customer's tastes, with their ``place`` and ``score``.
 
-def _popular_unbought(
-    bought: DataFrame, learned: DataFrame, products: Dimension, offers: int
-) -> DataFrame:
-    """Enough popular products to complete each short list.
-
-    Of the products that a customer has bought or been offered, plus as many as are lacking, the
-    lacking ones must be new. So the popularity list is needed just that far down.
+    Among as many products as the customer has bought plus ``offers``, that many must be new. So a
+    taste's list is needed just that far down.
     """
-    taken = bought.select(*_PURCHASE, F.lit(False).alias("offered")).union(
-        learned.select(*_PURCHASE, F.lit(True))
-    )
-    short = taken.groupBy("customer_id").agg(
-        F.count_if("offered").alias("offered"),
-        (F.count_if(~F.col("offered")) + offers).alias("depth"),
-    )
-    short = checkpoint(short.where(F.col("offered") < offers))
-    starts = F.explode(F.sequence(F.lit(1).cast("long"), "depth", F.lit(_RANKS_PER_ROW)))
-    stretches = short.withColumn("start", starts).repartition(
-        shuffle_partitions(bought.sparkSession), "customer_id", "start"
+    liked = purchases.groupBy("taste", "product_id").agg((-F.count("*")).alias("obscurity"))
+    lists = checkpoint(with_row_number(liked, "place", ["taste", "obscurity", "product_id"]))
+    extents = lists.groupBy("taste").agg(
+        F.min("place").alias("first"), F.max("place").alias("last"), F.sum("obscurity").alias("all")
     )
-    ranks = F.sequence("start", F.least("depth", F.col("start") + _RANKS_PER_ROW - 1))
-    wanted = stretches.select("customer_id", F.explode(ranks).alias("popularity_rank"))
-    popular = products.attach_to(wanted, ["popularity_rank"], "inner").drop("buyers")
-    return popular.join(taken, _PURCHASE, "left_anti")
+    readers = checkpoint(purchases.groupBy("customer_id", "taste").count())
+    readers = lookup(readers, extents, ["taste"])
+    last = F.least("last", F.col("first") + F.col("count") + offers - 1)
 
-
-def _best(candidates: DataFrame, offers: int, *ties: str) -> DataFrame:
-    ordered = candidates.withColumn("shortfall", -F.col("score"))
-    order = ["shortfall", *ties, "product_id"]
-    ranked = first_rows_per_key(ordered, ["customer_id"], order, offers, "offer_rank")
-    return ranked.drop("shortfall")
+    starts = F.explode(F.sequence("first", last, F.lit(_PLACES_PER_ROW)))
+    stretches = readers.withColumn("start", starts).repartition(
+        shuffle_partitions(purchases.sparkSession), "customer_id", "start"
+    )
+    places = F.explode(F.sequence("start", F.least(last, F.col("start") + _PLACES_PER_ROW - 1)))
+    wanted = stretches.select("customer_id", "all", places.alias("place"))
+    score = F.when(F.col("taste") != _EVERYONE, F.col("obscurity") / F.col("all")).otherwise(0.0)
+    found = Dimension.stored(lists).attach_to(wanted, ["place"])
+    return found.select(*_PURCHASE, "place", score.alias("score"))
