@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse import definitions
 
-INPUT_TABLES = ("staging_a", "staging_b", "sale_feed", "csv_files")
+INPUT_TABLES = ("staging_a", "staging_b", "sale_feed", "csv_files", "restored_star_keys")
 
 
 def defined(name: str, data_dir: str, staged: str = "staged") -> list[dict]:

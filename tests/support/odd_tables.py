@@ -27,7 +27,7 @@ _LABELS = {
 
 
 def write_odd_tables(folder: Path, seed: int = 0) -> str:
-    """Write all four input tables, and return the folder."""
+    """Write all input tables, and return the folder."""
     dice = random.Random(seed)
     copied = sale(id=7, sale_customer_id=3, sale_product_id=3, store_name="Paws")
     long_text = sale(id=-5, sale_product_id=99, product_description="long, " * 8_000)
@@ -35,7 +35,8 @@ def write_odd_tables(folder: Path, seed: int = 0) -> str:
     shared = [copied] * 150 + [long_text, all_blank] + _rows(dice, 10, keys=12)
     a = [_as_source("a", row) for row in shared + _rows(dice, 300, keys=12)]
     b = [_as_source("b", row) for row in shared + _rows(dice, 300, keys=12)]
-    return write_tables(folder, a, b, _feed(dice), _files(dice), pieces=2)
+    feed, files, next_feed = _feed(dice, -3, keys=16), _files(dice), _feed(dice, 130, keys=20)
+    return write_tables(folder, a, b, feed, files, next_feed, pieces=2)
 
 
 def _rows(dice: random.Random, count: int, keys: int) -> list[dict]:
@@ -68,9 +69,9 @@ def _as_source(source: str, row: dict) -> dict:
     return {name: value or (0 if name == "id" else "") for name, value in row.items()}
 
 
-def _feed(dice: random.Random) -> list[dict]:
+def _feed(dice: random.Random, first_id: int, keys: int) -> list[dict]:
     messages = []
-    for number, row in enumerate(_rows(dice, 150, keys=16), -3):
+    for number, row in enumerate(_rows(dice, 150, keys), first_id):
         source = dice.choice("ab")
         sent_at = NEW_YEAR + timedelta(days=-14, minutes=30 * dice.randrange(200))
         envelope = {"message_id": number, "sent_at": sent_at, "source": source}

@@ -11,7 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillhouse.schema import EXPORT_FILE_SCHEMA, FEED_SCHEMA, SALE_COLUMNS, SALE_SCHEMA
+from tillhouse.schema import (
+    EXPORT_FILE_SCHEMA,
+    FEED_SCHEMA,
+    RESTORED_KEY_SCHEMA,
+    SALE_COLUMNS,
+    SALE_SCHEMA,
+)
 
 NEW_YEAR = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
@@ -60,12 +66,14 @@ def exports(*sources_and_contents) -> list[dict]:
     ]
 
 
-def write_tables(folder: Path, a=(), b=(), feed=(), files=(), pieces: int = 1) -> str:
-    """Write the four input tables, each dealt out over ``pieces`` files, and return the folder."""
+def write_tables(folder: Path, a=(), b=(), feed=(), files=(), next_feed=(), pieces: int = 1) -> str:
+    """Write the input tables, each dealt out over ``pieces`` files, and return the folder."""
     tables = {
         "staging_a": (a, SALE_SCHEMA),
         "staging_b": (b, SALE_SCHEMA),
         "sale_feed": (feed, FEED_SCHEMA),
+        "sale_feed_next": (next_feed, FEED_SCHEMA),
+        "restored_star_keys": ((), RESTORED_KEY_SCHEMA),
         "csv_files": (files, EXPORT_FILE_SCHEMA),
     }
     for name, (rows, schema) in tables.items():

@@ -1,16 +1,19 @@
 """The command line, from files and databases through to delivered reports."""
 
 import json
+import os
+import time
 
 import pytest
 
-from tests.support.comparing import tuples
+from tests.support.comparing import assert_same_rows, defined, tuples
 from tests.support.rows import csv_text, message, sale
 from tillhouse.cli import main
 from tillhouse.jobs import JOBS
 from tillhouse.plans import staging, tables
 from tillhouse.sources.jdbc import embedded_database
 from tillhouse.sources.tables import read_staging
+from tillhouse.streaming.exports import UNWATCHED_FILES
 
 
 def test_from_csv_files_to_reports_that_follow_the_feed(
@@ -21,7 +24,7 @@ def test_from_csv_files_to_reports_that_follow_the_feed(
         (tmp_path / f"{source}.csv").write_text(csv_text([sale(product_name="Ball")]), "utf-8")
     main(["run", home, "--a", f"{tmp_path}/a.csv", "--b", f"{tmp_path}/b.csv", "--strict"])
     assert "star.fact_sales holds 2 rows" in caplog.text
-    assert "product no. 1: Ball, 10.00" in caplog.text
+    assert "product no. 1: Ball (product category), revenue 10.00, units 2" in caplog.text
 
     feed_dir = tables_of(feed=[message(1, sale_product_id=2, product_name="Bone")])
     main(["apply-feed", home, f"{feed_dir}/sale_feed.parquet", "--live"])
@@ -75,3 +78,35 @@ def test_jobs_can_be_listed_and_run_by_name(spark, tables_of, tmp_path, capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
     main(["job", "source_row_counts", tables_of([sale()]), "--out", f"{tmp_path}/counts"])
     assert tuples(spark.read.parquet(f"{tmp_path}/counts")) == [("a", 1), ("b", 0)]
+
+
+def test_old_empty_and_hidden_files_are_loaded_or_reported(warehouse, tmp_path):
+    home, folders = warehouse.root.path, [f"--a={tmp_path}/a", f"--b={tmp_path}/b"]
+    for source in "ab":
+        (tmp_path / source).mkdir()
+    (tmp_path / "a" / "_late.csv").write_text(csv_text([sale(id=9)]), "utf-8")
+    (tmp_path / "a" / "nothing.csv").touch()
+    for number, days_old in enumerate((0, 365)):
+        export = tmp_path / "a" / f"sales {number}.csv"
+        export.write_text(csv_text([sale(id=number)]), "utf-8")
+        os.utime(export, (0, time.time() - days_old * 86_400))
+        main(["follow-exports", home, *folders])
+    assert tuples(warehouse.read(tables.ARRIVED_ROWS), "id") == [(0,), (1,)]
+    assert tuples(warehouse.read(UNWATCHED_FILES), "status") == [("empty",), ("hidden",)]
+
+    with pytest.raises(staging.RefusedFile, match="_late.csv"):
+        main(["load-csv", home, *folders, "--strict"])
+    main(["load-csv", home, *folders])
+    assert tuples(warehouse.read(staging.REFUSED_FILES["a"]), "status") == [("empty",), ("hidden",)]
+    main(["build", home])
+    assert tuples(warehouse.read(tables.FACT_SALES), "id") == [(0,), (1,)]
+
+
+def test_a_job_reads_the_warehouse_that_it_is_given_or_says_that_it_cannot(
+    spark, odd_warehouse, odd_dir, tmp_path
+):
+    where = ["--warehouse", odd_warehouse.root.path]
+    main(["job", "top_stores", *where, "--out", f"{tmp_path}/top"])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/top"), defined("top_stores", odd_dir))
+    with pytest.raises(SystemExit, match="takes no --warehouse"):
+        main(["job", "source_row_counts", odd_dir, *where])

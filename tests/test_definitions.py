@@ -1,6 +1,7 @@
 """Every job with a fixed answer returns what its SQL definition says."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -15,6 +16,8 @@ from tillhouse.plans.model import StoredModel
 
 INPUTS = ("odd_dir", "sample_dir", "empty_dir")
 DEFINED_JOBS = [name for name in JOBS if definitions.exists(name)]
+COLUMNS_FILE = Path(__file__).parent / "support" / "job_columns.txt"
+DECLARED_COLUMNS = dict(line.split(": ") for line in COLUMNS_FILE.read_text("utf-8").splitlines())
 ANALYSES = {
     name: getattr(module, name)
     for module in (breakdowns, customers, leaders, periods, products, regressions)
@@ -27,14 +30,16 @@ ANALYSES = {
 def job_results(request, spark):
     """The selected jobs, run a few at a time: on inputs this small, one leaves most cores idle."""
 
-    def run(name: str, data_dir: str) -> list[dict]:
-        return rows_of(JOBS[name](spark, data_dir))
+    def run(name: str, data_dir: str) -> tuple[list, list[dict]]:
+        result = JOBS[name](spark, data_dir)
+        return result.dtypes, rows_of(result)
 
     selected = (item for item in request.session.items if "job_results" in item.fixturenames)
     cases = [(item.callspec.params["name"], item.callspec.params["data"]) for item in selected]
     pool = ThreadPoolExecutor(4)
     yield {
-        (name, data): pool.submit(run, name, request.getfixturevalue(data)) for name, data in cases
+        (name, data): pool.submit(run, name, request.getfixturevalue(data))
+        for name, data in dict.fromkeys(cases)
     }
     pool.shutdown(cancel_futures=True)
 
@@ -43,11 +48,18 @@ def job_results(request, spark):
 @pytest.mark.parametrize("name", DEFINED_JOBS)
 def test_job_returns_its_defined_rows(request, job_results, name, data):
     expected = defined(name, request.getfixturevalue(data))
-    actual = job_results[name, data].result()
+    _, actual = job_results[name, data].result()
     assert_same_rows(actual, expected)
     assert [list(row) for row in actual[:1]] == [list(row) for row in expected[:1]]
 
 
+@pytest.mark.parametrize("data", ["empty_dir"])
+@pytest.mark.parametrize("name", JOBS)
+def test_job_returns_its_declared_columns(job_results, name, data):
+    columns, _ = job_results[name, data].result()
+    assert ", ".join(map(" ".join, columns)) == DECLARED_COLUMNS[name]
+
+
 @pytest.mark.parametrize("table", [*tables.DIMENSIONS, *tables.REPORTS], ids=lambda t: t.name)
 def test_full_build_without_broadcasts_stores_the_defined_rows(odd_warehouse, odd_dir, table):
     assert_same_rows(odd_warehouse.read(table), defined(table.name, odd_dir))

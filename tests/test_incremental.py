@@ -64,11 +64,11 @@ def test_the_star_grows_without_touching_stored_rows(spark, warehouse, odd_dir):
     rebuild_tables(warehouse, read_positioned(spark, odd_dir), *tables.STAR)
     built = published_parts(warehouse)
     for batch in overlapping_batches(feed):
-        star.extend_star(warehouse, batch)
+        star.append_sales(warehouse, batch)
     grown = published_parts(warehouse)
     assert all(grown[table][:1] == built[table] != grown[table] for table in tables.STAR)
 
-    for apply_again in (star.extend_star, star.append_sales, star.add_stores):
+    for apply_again in (star.append_sales, star.add_stores):
         apply_again(warehouse, feed)
     assert published_parts(warehouse) == grown
 

@@ -3,13 +3,15 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.comparing import assert_same_rows, tuples
-from tests.support.rows import sale
-from tillhouse.plans import marts, tables
+from tests.support.comparing import assert_same_rows, defined, tuples
+from tests.support.rows import csv_text, exports, sale
+from tillhouse.plans import jobs, marts, tables
 from tillhouse.plans.rebuild import Rebuild, rebuild_tables
+from tillhouse.plans.verification import rejoined_sales
 from tillhouse.quality.integrity import HAS_FAULTS, key_report
 from tillhouse.sources.tables import read_positioned
 from tillhouse.storage.warehouse import Warehouse
+from tillhouse.streaming.jobs import stream_csv_ingest
 
 
 def test_a_failed_run_stays_hidden_and_is_finished_by_a_restart(
@@ -65,3 +67,31 @@ def test_the_key_report_finds_orphans_repeats_and_gaps(warehouse, odd_warehouse)
         ("dim_date", stranded, 0, 1),
         ("dim_seller", 0, 1, 0),
     ]
+
+
+def test_a_resumed_run_keeps_no_report_of_another_star(spark, warehouse, tables_of):
+    Rebuild(warehouse).run(read_positioned(spark, tables_of([sale(sale_total_price=10)])))
+    Rebuild(warehouse).build_reports()
+    changed = read_positioned(spark, tables_of([sale(sale_total_price=500)]))
+    Rebuild(warehouse, resume=True).run(changed)
+    assert tuples(warehouse.read(tables.FACT_SALES), "total_price") == [(500,)]
+    for report in tables.REPORTS:
+        assert set(tuples(warehouse.read(report), "total_revenue")) == {(500,)}
+
+
+def test_rebuilding_one_dimension_moves_no_sale_to_another_member(spark, warehouse, tables_of):
+    def sales_at(names: str) -> str:
+        return tables_of([sale(store_name=name, sale_total_price=ord(name)) for name in names])
+
+    jobs.build_marts(spark, sales_at("MZ"), warehouse.root.path)
+    jobs.dim_store(spark, sales_at("AMZ"), warehouse.root.path)
+    expected = [(name, ord(name)) for name in "AMZ"]
+    assert tuples(rejoined_sales(warehouse), "store_name", "total_price") == expected
+    assert tuples(warehouse.read(tables.SALES_BY_STORE), "store_name", "total_revenue") == expected
+
+
+def test_files_that_were_streamed_in_before_a_full_run_count_once(spark, warehouse, tables_of):
+    data_dir = tables_of(files=exports(("a", csv_text([sale()] * 2)), ("b", csv_text([sale()]))))
+    stream_csv_ingest(spark, data_dir, warehouse.root.path)
+    totals = jobs.run_warehouse(spark, data_dir, warehouse.root.path)
+    assert_same_rows(totals, defined("run_warehouse", data_dir))

@@ -1,15 +1,22 @@
 """Publishing tables, naming them for SQL, and the shared scratch space."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from tests.support.comparing import tuples
-from tests.support.rows import frame
+from tests.support.rows import frame, sale
 from tillhouse.plans import tables
+from tillhouse.plans.jobs import adhoc_sql_over_layers
 from tillhouse.storage import warehouse as storage
 from tillhouse.storage.catalog import query
-from tillhouse.storage.scratch import scratch_folder, shared_folder
+from tillhouse.storage.scratch import (
+    finish_with_scratch,
+    finished_scratch_folders,
+    scratch_folder,
+    shared_folder,
+)
 from tillhouse.storage.warehouse import Table, Warehouse
 
 LOG = Table("trial", "log")
@@ -95,3 +102,20 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_only_scratch_folders_that_were_finished_with_are_listed(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    finish_with_scratch(spark)
+    (marker,) = shared.glob("*/_*finished")
+    (shared / "ended" / marker.name).mkdir(parents=True)
+    (shared / "running").mkdir()
+    assert finished_scratch_folders(spark) == [f"file:{shared}/ended"]
+
+
+def test_the_source_tables_have_names_without_being_copied(spark, warehouse, tables_of):
+    data_dir = tables_of([sale()] * 2, [sale()])
+    counts = "SELECT count(*) FROM staging.staging_a UNION SELECT count(*) FROM staging.staging_b"
+    found = adhoc_sql_over_layers(spark, data_dir, warehouse.root.path, counts)
+    assert tuples(found) == [(1,), (2,)]
+    assert (warehouse.root / "staging").names() == ["typed_source"]

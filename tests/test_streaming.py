@@ -1,5 +1,6 @@
 """Streams lose and double nothing, wherever they are stopped."""
 
+import os
 from datetime import datetime, timezone
 from pathlib import Path
 from urllib.parse import urlparse
@@ -7,10 +8,12 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support.comparing import assert_same_rows, defined, rows_of, tuples
-from tests.support.rows import message, write_rows
+from tests.support.comparing import assert_same_rows, defined, physical_plan, rows_of, tuples
+from tests.support.rows import frame, message, write_rows
+from tillhouse.operators.lookup import Dimension
 from tillhouse.schema import FEED_SCHEMA
 from tillhouse.sources.tables import read_feed
+from tillhouse.storage.scratch import scratch_table
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming import exports, feed, jobs
 from tillhouse.streaming.replay import watch_folder
@@ -104,3 +107,28 @@ def test_state_is_on_disk_and_sized_to_the_machine_without_changing_the_session(
     assert state.numShufflePartitions == spark.sparkContext.defaultParallelism
     assert any(name.startswith("rocksdb") for name in state.customMetrics)
     assert session.conf.getAll == settings
+
+
+def test_a_file_dated_a_year_back_is_taken_once(warehouse, deliver, tmp_path):
+    deliver(feed.keep_typed_sales, "new", [message(1)])
+    backfill = tmp_path / "inbox" / "old.parquet"
+    write_rows(backfill, [message(2)], FEED_SCHEMA)
+    os.utime(backfill, (0, backfill.stat().st_mtime - 365 * 86_400))
+    for number in (3, 4):
+        deliver(feed.keep_typed_sales, f"later{number}", [message(number)])
+    assert tuples(warehouse.read(feed.TYPED_SALES), "message_id") == [(1,), (2,), (3,), (4,)]
+
+
+def test_labelling_a_batch_neither_shuffles_nor_reads_a_whole_large_dimension(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    columns = ("int(id) AS product_id", "string(id) AS product_name", "'Toys' AS product_category")
+    products = scratch_table(session.range(50_000).selectExpr(*columns))
+    figures = scratch_table(frame(session, [(7, 1), (-3, 2)], "product_id int, sales_count long"))
+
+    reduced = Dimension.stored(figures.select("product_id")).rows_among(products, "product_id")
+    assert "Exchange hashpartitioning" not in physical_plan(reduced)
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(product_id" in physical_plan(reduced)
+    labelled = feed.with_product_labels(figures, products)
+    assert "Exchange hashpartitioning" not in physical_plan(labelled)
+    assert tuples(labelled) == [(-3, False, None, "N/A", 2), (7, True, "7", "Toys", 1)]

@@ -1,175 +1,235 @@
 """Entry points that run each analysis on a folder of staging tables, with no star to build first.
 
-To ask the same of a built warehouse, call the analysis itself with ``StoredModel(warehouse.read)``.
+Given a ``warehouse_dir``, they read the star that is stored there instead, and no staging.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analyses import breakdowns, customers, estimates, leaders, periods, products
 from tillhouse.functions.money import as_doubles
-from tillhouse.plans.model import StagedModel
+from tillhouse.plans.model import open_model
 
 
-def top_products_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products_by_revenue(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """List the ten products with the most revenue."""
-    return as_doubles(leaders.top_products_by_revenue(StagedModel.read(spark, data_dir)))
+    return as_doubles(leaders.top_products_by_revenue(open_model(spark, data_dir, warehouse_dir)))
 
 
-def top_products_by_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products_by_quantity(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """List the ten products with the most units sold."""
-    return as_doubles(leaders.top_products_by_quantity(StagedModel.read(spark, data_dir)))
+    return as_doubles(leaders.top_products_by_quantity(open_model(spark, data_dir, warehouse_dir)))
 
 
-def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_customers(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """List the ten customers with the highest spending."""
-    return as_doubles(leaders.top_customers(StagedModel.read(spark, data_dir)))
+    return as_doubles(leaders.top_customers(open_model(spark, data_dir, warehouse_dir)))
 
 
-def top_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_stores(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """List the five stores with the most revenue."""
-    return as_doubles(leaders.top_stores(StagedModel.read(spark, data_dir)))
+    return as_doubles(leaders.top_stores(open_model(spark, data_dir, warehouse_dir)))
 
 
-def top_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_suppliers(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """List the five suppliers whose products brought in the most."""
-    return as_doubles(leaders.top_suppliers(StagedModel.read(spark, data_dir)))
+    return as_doubles(leaders.top_suppliers(open_model(spark, data_dir, warehouse_dir)))
 
 
-def highest_rated(spark: SparkSession, data_dir: str) -> DataFrame:
+def highest_rated(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """List the ten best rated of the products sold."""
-    return as_doubles(leaders.highest_rated(StagedModel.read(spark, data_dir)))
+    return as_doubles(leaders.highest_rated(open_model(spark, data_dir, warehouse_dir)))
 
 
-def lowest_rated(spark: SparkSession, data_dir: str) -> DataFrame:
+def lowest_rated(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """List the ten worst rated of the products sold."""
-    return as_doubles(leaders.lowest_rated(StagedModel.read(spark, data_dir)))
+    return as_doubles(leaders.lowest_rated(open_model(spark, data_dir, warehouse_dir)))
 
 
-def most_reviewed(spark: SparkSession, data_dir: str) -> DataFrame:
+def most_reviewed(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """List the ten most reviewed of the products sold."""
-    return as_doubles(leaders.most_reviewed(StagedModel.read(spark, data_dir)))
+    return as_doubles(leaders.most_reviewed(open_model(spark, data_dir, warehouse_dir)))
 
 
-def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products_per_category(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """List each category's ten best earners in each year, with ties."""
-    return as_doubles(leaders.top_products_per_category(StagedModel.read(spark, data_dir)))
+    return as_doubles(leaders.top_products_per_category(open_model(spark, data_dir, warehouse_dir)))
 
 
-def revenue_mom(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_mom(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Compare revenue month over month."""
-    return as_doubles(periods.revenue_mom(StagedModel.read(spark, data_dir)))
+    return as_doubles(periods.revenue_mom(open_model(spark, data_dir, warehouse_dir)))
 
 
-def revenue_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_yoy(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Compare revenue year over year, with the year to date."""
-    return as_doubles(periods.revenue_yoy(StagedModel.read(spark, data_dir)))
+    return as_doubles(periods.revenue_yoy(open_model(spark, data_dir, warehouse_dir)))
 
 
-def like_for_like_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def like_for_like_sales(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Compare revenue year over year without the effect of opened and closed stores."""
-    return as_doubles(periods.like_for_like_sales(StagedModel.read(spark, data_dir)))
+    return as_doubles(periods.like_for_like_sales(open_model(spark, data_dir, warehouse_dir)))
 
 
-def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_bridge(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Explain each category's yearly change by range, number of orders and order value."""
-    return as_doubles(periods.revenue_bridge(StagedModel.read(spark, data_dir)))
+    return as_doubles(periods.revenue_bridge(open_model(spark, data_dir, warehouse_dir)))
 
 
-def category_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_seasonality(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Show the strong and weak months of each category."""
-    return as_doubles(periods.category_seasonality(StagedModel.read(spark, data_dir)))
+    return as_doubles(periods.category_seasonality(open_model(spark, data_dir, warehouse_dir)))
 
 
-def store_rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_rolling_revenue(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Track each store's daily, trailing and year-to-date revenue."""
-    return as_doubles(periods.store_rolling_revenue(StagedModel.read(spark, data_dir)))
+    return as_doubles(periods.store_rolling_revenue(open_model(spark, data_dir, warehouse_dir)))
 
 
-def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_category(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Divide revenue among product categories."""
-    return as_doubles(breakdowns.revenue_by_category(StagedModel.read(spark, data_dir)))
+    return as_doubles(breakdowns.revenue_by_category(open_model(spark, data_dir, warehouse_dir)))
 
 
-def sales_by_city_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_by_city_country(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Divide sales among store cities and countries."""
-    return as_doubles(breakdowns.sales_by_city_country(StagedModel.read(spark, data_dir)))
+    return as_doubles(breakdowns.sales_by_city_country(open_model(spark, data_dir, warehouse_dir)))
 
 
-def sales_by_seller(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_by_seller(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Rank the sales assistants by revenue."""
-    return as_doubles(breakdowns.sales_by_seller(StagedModel.read(spark, data_dir)))
+    return as_doubles(breakdowns.sales_by_seller(open_model(spark, data_dir, warehouse_dir)))
 
 
-def sales_by_pet_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_by_pet_type(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Show the categories that each kind of pet owner buys."""
-    return as_doubles(breakdowns.sales_by_pet_type(StagedModel.read(spark, data_dir)))
+    return as_doubles(breakdowns.sales_by_pet_type(open_model(spark, data_dir, warehouse_dir)))
 
 
-def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_cube(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Summarise sales by every mix of year, category and store country."""
-    return as_doubles(breakdowns.sales_cube(StagedModel.read(spark, data_dir)))
+    return as_doubles(breakdowns.sales_cube(open_model(spark, data_dir, warehouse_dir)))
 
 
-def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_rfm_scores(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Score customers on recency, frequency and spending."""
-    return as_doubles(customers.customer_rfm_scores(StagedModel.read(spark, data_dir)))
+    return as_doubles(customers.customer_rfm_scores(open_model(spark, data_dir, warehouse_dir)))
 
 
-def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_cohort_retention(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Show how many of each month's new customers come back."""
-    return as_doubles(customers.customer_cohort_retention(StagedModel.read(spark, data_dir)))
+    model = open_model(spark, data_dir, warehouse_dir)
+    return as_doubles(customers.customer_cohort_retention(model))
 
 
-def customer_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_purchase_gaps(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Measure the waits between the purchases of returning customers."""
-    return as_doubles(customers.customer_purchase_gaps(StagedModel.read(spark, data_dir)))
+    return as_doubles(customers.customer_purchase_gaps(open_model(spark, data_dir, warehouse_dir)))
 
 
-def rating_sales_corr(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_sales_corr(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Measure how closely sales follow ratings."""
-    return as_doubles(products.rating_sales_corr(StagedModel.read(spark, data_dir)))
+    return as_doubles(products.rating_sales_corr(open_model(spark, data_dir, warehouse_dir)))
 
 
-def supplier_avg_price_unweighted(spark: SparkSession, data_dir: str) -> DataFrame:
+def supplier_avg_price_unweighted(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Give the plain mean of each supplier's list prices."""
-    return as_doubles(products.supplier_avg_price_unweighted(StagedModel.read(spark, data_dir)))
+    model = open_model(spark, data_dir, warehouse_dir)
+    return as_doubles(products.supplier_avg_price_unweighted(model))
 
 
-def product_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_rank_changes(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Show how products move in the revenue ranking from year to year."""
-    return as_doubles(products.product_rank_changes(StagedModel.read(spark, data_dir)))
+    return as_doubles(products.product_rank_changes(open_model(spark, data_dir, warehouse_dir)))
 
 
-def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_abc_classes(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Find the few products that earn most of the revenue."""
-    return as_doubles(products.product_abc_classes(StagedModel.read(spark, data_dir)))
+    return as_doubles(products.product_abc_classes(open_model(spark, data_dir, warehouse_dir)))
 
 
-def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+def products_bought_together(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Find the product pairs that are bought on the same visit."""
-    return as_doubles(products.products_bought_together(StagedModel.read(spark, data_dir)))
+    return as_doubles(products.products_bought_together(open_model(spark, data_dir, warehouse_dir)))
 
 
-def sales_outside_shelf_life(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_outside_shelf_life(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Find products sold before release or after expiry."""
-    return as_doubles(products.sales_outside_shelf_life(StagedModel.read(spark, data_dir)))
+    return as_doubles(products.sales_outside_shelf_life(open_model(spark, data_dir, warehouse_dir)))
 
 
-def product_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_returns(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Show how much of each product is returned."""
-    return as_doubles(products.product_returns(StagedModel.read(spark, data_dir)))
+    return as_doubles(products.product_returns(open_model(spark, data_dir, warehouse_dir)))
 
 
-def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_customers(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Estimate the distinct buyers of each category and period."""
-    return as_doubles(estimates.approx_distinct_customers(StagedModel.read(spark, data_dir)))
+    model = open_model(spark, data_dir, warehouse_dir)
+    return as_doubles(estimates.approx_distinct_customers(model))
 
 
-def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_order_value_quantiles(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Estimate the percentiles of order value in each period."""
-    return as_doubles(estimates.approx_order_value_quantiles(StagedModel.read(spark, data_dir)))
+    model = open_model(spark, data_dir, warehouse_dir)
+    return as_doubles(estimates.approx_order_value_quantiles(model))
 
 
-def approx_heavy_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_products(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Find the products that take a large share of a year's sales."""
-    return as_doubles(estimates.approx_heavy_products(StagedModel.read(spark, data_dir)))
+    return as_doubles(estimates.approx_heavy_products(open_model(spark, data_dir, warehouse_dir)))

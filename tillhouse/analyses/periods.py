@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import WHOLE_PERIOD, sale_month, sale_year
-from tillhouse.functions.money import mean_to_cents, ratio
+from tillhouse.functions.money import ratio
 from tillhouse.functions.text import category_label
-from tillhouse.plans.entities import PRODUCT, STORE
+from tillhouse.plans.entities import PRODUCT, STORE, is_known
 from tillhouse.plans.marts import period_totals
 from tillhouse.plans.model import SalesModel, sale_measures, summed
+from tillhouse.storage.scratch import checkpoint
 
 MONTHS = 12
 
@@ -38,7 +39,7 @@ def revenue_yoy(model: SalesModel) -> DataFrame:
     year_before = Window.partitionBy("month").orderBy("year").rangeBetween(-1, -1)
     is_whole_year = F.col("month") == WHOLE_PERIOD
     year_so_far = Window.partitionBy("year", is_whole_year).orderBy("month")
-    periods = period_totals(model.sales).select("year", "month", "revenue")
+    periods = period_totals(model.month_totals()).select("year", "month", "revenue")
     compared = periods.withColumn("prior_year_revenue", F.max("revenue").over(year_before))
     return compared.select(
         "*",
@@ -67,15 +68,19 @@ def revenue_bridge(model: SalesModel) -> DataFrame:
     """Why each category's revenue changed on the year before, in four parts that add up exactly.
 
     They are products sold in only the new year or only the old one, and for the others the change
-    in the number of orders, at the old average order value, and the change in that value.
+    in the number of orders, at the old average order value, and the change in that value. There is
+    a row for each category that sold in either year, from the second year of the data to the last.
     """
-    priced = model.sales.where("total_price IS NOT NULL").groupBy("product_id", sale_year())
-    yearly = priced.agg(*sale_measures()).withColumn("now", F.struct("orders", "revenue"))
+    priced = model.sales.where(F.col("total_price").isNotNull() & is_known("product_id"))
+    yearly = checkpoint(priced.groupBy("product_id", sale_year()).agg(*sale_measures()))
+    first_year, last_year = yearly.agg(F.min("year"), F.max("year")).first()
+    yearly = yearly.withColumn("now", F.struct("orders", "revenue"))
     products = _beside_previous(yearly, "year", F.col("year") + 1, "product_id")
+    products = products.where((F.col("year") > first_year) & (F.col("year") <= last_year))
     products = products.join(model.describe(PRODUCT, "product_category"), "product_id")
 
     now, before = F.col("now"), F.col("before")
-    volume = (now["orders"] - before["orders"]) * mean_to_cents(before["revenue"], before["orders"])
+    volume = F.round((now["orders"] - before["orders"]) * before["revenue"] / before["orders"], 6)
     steps = {
         "prior_year_revenue": before["revenue"],
         "new_products": F.when(before.isNull(), now["revenue"]),
@@ -84,11 +89,9 @@ def revenue_bridge(model: SalesModel) -> DataFrame:
         "order_value_effect": now["revenue"] - before["revenue"] - volume,
         "revenue": now["revenue"],
     }
-    bridges = products.groupBy("year", category_label()).agg(
-        *(F.coalesce(F.sum(amount), F.lit(0)).alias(name) for name, amount in steps.items()),
-        (F.bool_or(now.isNotNull()) & F.bool_or(before.isNotNull())).alias("sold_in_both"),
+    return products.groupBy("year", category_label()).agg(
+        *(F.coalesce(F.sum(amount), F.lit(0)).alias(name) for name, amount in steps.items())
     )
-    return bridges.where("sold_in_both").drop("sold_in_both")
 
 
 def category_seasonality(model: SalesModel) -> DataFrame:

@@ -99,10 +99,11 @@ def products_bought_together(model: SalesModel, min_baskets: int = 3) -> DataFra
     known = model.sales.where(is_known("customer_id") & is_known("product_id"))
     contents = checkpoint(known.select(*basket, "product_id").dropna().distinct())
     popular = contents.groupBy("product_id").count().where(F.col("count") >= min_baskets)
-    pairs, baskets_with, all_baskets = concurrently(
+    baskets_with = Dimension.of(popular)
+    pairable = baskets_with.attach_to(contents, ["product_id"], "inner").drop("count")
+    pairs, all_baskets = concurrently(
         contents.sparkSession,
-        lambda: checkpoint(frequent_pairs(contents, basket, "product_id", min_baskets)),
-        lambda: Dimension.of(popular),
+        lambda: checkpoint(frequent_pairs(checkpoint(pairable), basket, "product_id", min_baskets)),
         contents.select(basket).distinct().count,
     )
     pairs = pairs.toDF("product_a", "product_b", "pair_baskets")
@@ -141,7 +142,7 @@ def sales_outside_shelf_life(model: SalesModel) -> DataFrame:
 
 
 def product_returns(model: SalesModel) -> DataFrame:
-    """The products that came back, and how often. Reports net returns off, which hides them.
+    """How much of each product sold came back. Reports net returns off, which hides them.
 
     A return is a sale with a negative quantity. The rating is shown to compare the two signals.
     """
@@ -149,10 +150,10 @@ def product_returns(model: SalesModel) -> DataFrame:
     flows = model.sales.groupBy("product_id").agg(
         F.sum(F.greatest(quantity, F.lit(0))).alias("units_sold"),
         (-F.sum(F.least(quantity, F.lit(0)))).alias("units_returned"),
-        (-F.sum(F.when(quantity < 0, F.col("total_price")))).alias("refunded"),
+        F.coalesce(-F.sum(F.when(quantity < 0, F.col("total_price"))), F.lit(0)).alias("refunded"),
     )
     products = model.describe(PRODUCT, "product_name", "product_rating")
-    return flows.where("units_returned > 0").join(products, "product_id").select(
+    return flows.join(products, "product_id").select(
         "product_id",
         "product_name",
         F.col("product_rating").alias("rating"),

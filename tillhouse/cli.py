@@ -10,22 +10,26 @@ from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.incremental import updates
 from tillhouse.jobs import JOBS
 from tillhouse.plans import staging, tables
+from tillhouse.plans.compaction import FILE_BYTES, compact_star
 from tillhouse.plans.delivery import publish_tables
 from tillhouse.plans.entities import PRODUCT
 from tillhouse.plans.model import StoredModel
-from tillhouse.plans.rebuild import Rebuild, build_from_exports, rebuild_reports
+from tillhouse.plans.rebuild import Rebuild, build_from_exports
 from tillhouse.plans.verification import published_summary, table_summary
+from tillhouse.plans.withdrawal import withdraw_resent_files
+from tillhouse.quality.drift import dimension_changes
 from tillhouse.quality.integrity import HAS_FAULTS, key_report
 from tillhouse.schema import FEED_SCHEMA, SOURCE_A, SOURCE_B
-from tillhouse.session import concurrently, start_session
+from tillhouse.session import start_session
 from tillhouse.sources.csv_exports import find_exports
 from tillhouse.sources.jdbc import Database, RelationalSource
 from tillhouse.storage.catalog import query
-from tillhouse.storage.scratch import checkpoint
+from tillhouse.storage.scratch import checkpoint, finish_with_scratch, finished_scratch_folders
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming import exports, feed
 from tillhouse.streaming.replay import watch_folder
@@ -40,6 +44,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     options.command(options)
+    if spark := SparkSession.getActiveSession():
+        finish_with_scratch(spark)
 
 
 def run(options: Namespace) -> None:
@@ -70,20 +76,39 @@ def build(options: Namespace) -> None:
 
 
 def apply_feed(options: Namespace) -> None:
-    """Add a batch of the feed to the star, and rebuild the reports from it."""
+    """Add a batch of the feed to the star and the reports, without rereading earlier sales."""
     warehouse = _warehouse(options)
     batch = warehouse.spark.read.schema(FEED_SCHEMA).parquet(options.feed)
     staged = partial(staging.staged_rows, warehouse)
-    wanted = (updates.WHOLE_STAR, *(updates.LIVE if options.live else ()))
-    concurrently(warehouse.spark, *(partial(one.run, warehouse, staged, batch) for one in wanted))
-    rebuild_reports(warehouse)
+    for update in (updates.STAR_AND_REPORTS, *(updates.LIVE if options.live else ())):
+        update.run(warehouse, staged, batch)
+
+
+def compact(options: Namespace) -> None:
+    """Merge the pieces that batches have left in the star into files in key order."""
+    compact_star(_warehouse(options), options.file_mb * 2**20)
+
+
+def withdraw_resent(options: Namespace) -> None:
+    """Take out the rows of each export that was sent again, under its name in another folder."""
+    withdraw_resent_files(_warehouse(options), F.substring_index("file_name", "/", -1))
+
+
+def diff(options: Namespace) -> None:
+    """Show the dimension members that differ from those of an earlier warehouse."""
+    warehouse = _warehouse(options)
+    changes = dimension_changes(Warehouse(warehouse.spark, options.earlier), warehouse)
+    _deliver(changes.where("change_type <> 'same'"), options.out)
 
 
 def follow_feed(options: Namespace) -> None:
     """Stream the feed into typed sales, product figures, customer profiles and feed health."""
     warehouse = _warehouse(options)
     messages = watch_folder(warehouse.spark, options.feed, FEED_SCHEMA)
-    products = StoredModel(warehouse.read).describe(PRODUCT, "product_name", "product_category")
+
+    def products() -> DataFrame:
+        return StoredModel(warehouse.read).describe(PRODUCT, "product_name", "product_category")
+
     streams = (
         feed.keep_typed_sales,
         feed.keep_undated_messages,
@@ -97,7 +122,9 @@ def follow_feed(options: Namespace) -> None:
 def follow_exports(options: Namespace) -> None:
     """Load CSV exports as they appear in each source's folder, for the next build to take in."""
     warehouse = _warehouse(options)
-    files = exports.watch_exports(warehouse.spark, {SOURCE_A: options.a, SOURCE_B: options.b})
+    folders = {SOURCE_A: options.a, SOURCE_B: options.b}
+    staging.report_refusals(exports.record_unwatched_files(warehouse, folders))
+    files = exports.watch_exports(warehouse.spark, folders)
     streams = (exports.load_arriving_files, exports.record_refused_files)
     await_all([start(warehouse, files, options.every) for start in streams])
 
@@ -129,7 +156,8 @@ def publish(options: Namespace) -> None:
 
 def unused(options: Namespace) -> None:
     """List the paths that no current table needs, for a retention job to expire."""
-    for path in _warehouse(options).unused_paths():
+    warehouse = _warehouse(options)
+    for path in (*warehouse.unused_paths(), *finished_scratch_folders(warehouse.spark)):
         print(path)
 
 
@@ -140,10 +168,13 @@ def jobs(options: Namespace) -> None:
 
 
 def job(options: Namespace) -> None:
-    """Run one job on a folder of input tables."""
+    """Run one job on a folder of input tables, or on a warehouse."""
     function = JOBS[options.name]
-    stores_tables = "warehouse_dir" in inspect.signature(function).parameters
-    where = {"warehouse_dir": options.warehouse} if stores_tables else {}
+    if options.warehouse and "warehouse_dir" not in inspect.signature(function).parameters:
+        raise SystemExit(f"{options.name} reads only input tables, so it takes no --warehouse")
+    if not (options.data or options.warehouse):
+        raise SystemExit("name a folder of input tables, or a --warehouse")
+    where = {"warehouse_dir": options.warehouse} if options.warehouse else {}
     _deliver(function(_session(options), options.data, **where), options.out)
 
 
@@ -183,6 +214,15 @@ def _parser() -> argparse.ArgumentParser:
     takes("feed", help="Parquet files of feed messages")
     takes("--live", action="store_true", help="also update the tables of the live layer")
 
+    takes = command(compact)
+    takes("--file-mb", type=int, default=FILE_BYTES // 2**20, help="the size to aim at")
+
+    command(withdraw_resent)
+
+    takes = command(diff)
+    takes("earlier", help="the folder of the warehouse to compare with")
+    takes("--out", help=out_help)
+
     takes = command(follow_feed)
     takes("feed", help="the folder in which Parquet files of messages appear")
     takes("--every", help=every_help)
@@ -215,8 +255,8 @@ def _parser() -> argparse.ArgumentParser:
 
     takes = command(job, on_warehouse=False)
     takes("name", choices=JOBS, metavar="name")
-    takes("data", help="the folder of input tables")
-    takes("--warehouse", help="where the job keeps the tables it stores")
+    takes("data", nargs="?", help="the folder of input tables; analyses of a warehouse need none")
+    takes("--warehouse", help="the warehouse that the job reads, or keeps its tables in")
     takes("--out", help=out_help)
     return parser
 

@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import typed
 from tillhouse.functions.rows import sort_key
+from tillhouse.incremental.star import extended, revise
+from tillhouse.plans import star
 from tillhouse.plans.entities import CUSTOMER
+from tillhouse.plans.tables import DIM_CUSTOMER, DIM_PET_TYPE
 from tillhouse.storage.warehouse import Table, Warehouse
 
 # Each customer's first row, with its id and raw text: both are needed to judge a challenger.
@@ -32,6 +35,14 @@ def merge_customers(warehouse: Warehouse, feed: DataFrame) -> None:
     warehouse.add(warehouse.write(CUSTOMER_RECORDS, winners.select(*challengers.columns, change)))
 
 
+def revise_dimension(warehouse: Warehouse, feed: DataFrame) -> None:
+    """Make the star's customer dimension, and so the reports, show the records."""
+    records = warehouse.read(CUSTOMER_RECORDS)
+    raw = records.withColumn("sale_customer_id", F.col("customer_id").cast("string"))
+    new_pets, pets = extended(warehouse, DIM_PET_TYPE, star.pet_type_members(raw))
+    revise(warehouse, DIM_CUSTOMER, star.customers(raw.drop("customer_id"), pets), [new_pets])
+
+
 def current_customers(warehouse: Warehouse) -> DataFrame:
     """The records as the customer dimension shows them, and what the feed did to each."""
     details = ("first_name", "last_name", "age", "email", "country", "postal_code")

@@ -1,20 +1,25 @@
 """Entry points that bring a stored table up to date from the feed, and return it.
 
 Tables are kept under ``warehouse_dir``, by default a new folder in the shared scratch space. The
-first run starts a table from staging; later runs on the same warehouse read only the feed.
+first run starts a table from staging; later runs on the same warehouse read only the feed. In a
+built warehouse, the star and the reports take over what a job changes.
 """
 
-from functools import partial
+from functools import partial, reduce
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.literals import literal_table
 from tillhouse.functions.money import as_doubles
 from tillhouse.incremental import customers, periods, prices, products, updates
 from tillhouse.operators.lookup import join_calendar
+from tillhouse.plans import compaction
+from tillhouse.plans.listing import all_report_lines
 from tillhouse.plans.tables import DIM_DATE, DIM_STORE, FACT_SALES
 from tillhouse.quality.integrity import key_report
-from tillhouse.sources.tables import read_feed, read_positioned, read_staged
+from tillhouse.sources.tables import FEED_BATCHES, read_feed, read_positioned, read_staged
 from tillhouse.storage.warehouse import Warehouse
 
 
@@ -50,7 +55,8 @@ def append_fact_sales(
     """Append the feed's sales to the stored fact exactly once, and return all appended rows."""
     warehouse = _updated(spark, data_dir, warehouse_dir, updates.SALES)
     days = warehouse.read(DIM_DATE).select("date_id", "full_date")
-    appended = join_calendar(warehouse.read_added(FACT_SALES), days, "date_id")
+    sent = warehouse.read(FACT_SALES).where("message_id IS NOT NULL")
+    appended = join_calendar(sent, days, "date_id")
     keys = ("customer_id", "seller_id", "product_id", "store_id")
     shown = ("sale_id", "message_id", "date_id", "full_date", *keys, "quantity", "total_price")
     return as_doubles(appended.select(*shown))
@@ -63,6 +69,36 @@ def extend_star_from_feed(
     return key_report(_updated(spark, data_dir, warehouse_dir, updates.WHOLE_STAR))
 
 
+def refresh_marts_from_feed(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Keep all eight reports in step with the growing star; return their rows after each batch."""
+    home = Warehouse(spark, warehouse_dir).root.path
+
+    def after(number: int, batch: str) -> DataFrame:
+        lines = all_report_lines(_updated(spark, data_dir, home, updates.STAR_AND_REPORTS, batch))
+        return lines.select(F.lit(number).alias("batch"), "*").drop("category_name")
+
+    return reduce(DataFrame.union, starmap(after, enumerate(FEED_BATCHES, 1)))
+
+
+def compact_star(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    file_bytes: int = compaction.FILE_BYTES,
+) -> DataFrame:
+    """Merge the pieces that both feed batches leave in the star, and measure the new files."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    for batch in FEED_BATCHES:
+        _updated(spark, data_dir, warehouse.root.path, updates.WHOLE_STAR, batch)
+    before = compaction.file_counts(warehouse)
+    compaction.compact_star(warehouse, file_bytes)
+    counts = [(name, before[name], n) for name, n in compaction.file_counts(warehouse).items()]
+    files = literal_table(spark, counts, "table_name", "files_before", "files_after")
+    return as_doubles(compaction.layout_report(warehouse).join(files, "table_name"))
+
+
 def refresh_time_mart_late_rows(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -80,9 +116,13 @@ def product_price_history(
 
 
 def _updated(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None, update: updates.Update
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None,
+    update: updates.Update,
+    batch: str = FEED_BATCHES[0],
 ) -> Warehouse:
     warehouse = Warehouse(spark, warehouse_dir)
     read = read_positioned if FACT_SALES in update.tables else read_staged
-    update.run(warehouse, partial(read, spark, data_dir), read_feed(spark, data_dir))
+    update.run(warehouse, partial(read, spark, data_dir), read_feed(spark, data_dir, batch))
     return warehouse

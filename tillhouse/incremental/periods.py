@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.incremental.messages import unseen
 from tillhouse.plans.entities import sales_in
 from tillhouse.plans.marts import period_line, period_totals
-from tillhouse.plans.model import summed
+from tillhouse.plans.model import summed, totals_by_month
 from tillhouse.storage.warehouse import Table, Warehouse
 
 # The report with its exact sums beside the rounded figures, so that rounding never builds up.
@@ -19,7 +19,8 @@ _SUMS = ("orders", "priced_orders", "revenue", "added_orders")
 
 def store_time_report(warehouse: Warehouse, staged: DataFrame) -> None:
     """Start the report from the staged sales, forgetting any messages applied before."""
-    totals = period_totals(sales_in(staged)).withColumn("added_orders", F.lit(0).cast("long"))
+    totals = period_totals(totals_by_month(sales_in(staged)))
+    totals = totals.withColumn("added_orders", F.lit(0).cast("long"))
     report = warehouse.write(TIME_REPORT, totals.select(*period_line(), *_SUMS))
     warehouse.publish(replace=[report], withdraw=[TIME_REPORT_MESSAGES])
 
@@ -32,7 +33,8 @@ def add_late_sales(warehouse: Warehouse, feed: DataFrame) -> None:
     messages = warehouse.write(TIME_REPORT_MESSAGES, unseen(sales, applied))
 
     period = list(TIME_REPORT.key)
-    added = period_totals(warehouse.scan(messages)).withColumn("added_orders", F.col("orders"))
+    added = period_totals(totals_by_month(warehouse.scan(messages)))
+    added = added.withColumn("added_orders", F.col("orders"))
     both = added.select(*period, *_SUMS, F.lit(True).alias("touched")).union(
         warehouse.read(TIME_REPORT).select(*period, *_SUMS, F.lit(False))
     )

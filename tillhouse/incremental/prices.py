@@ -7,13 +7,14 @@ from tillhouse.functions.parsing import typed
 from tillhouse.functions.rows import once
 from tillhouse.incremental.messages import unseen
 from tillhouse.operators.first_row import first_row_per_key
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import Dimension
 from tillhouse.plans.entities import is_known, sales_in
 from tillhouse.storage.warehouse import Table, Warehouse
 
 PRICE_HISTORY = Table("live", "price_history", key=("product_id",))
 # How many sales of each product and day quoted each price. A late sale can tip a day's vote, and
-# so split or join versions; the history alone could not tell.
+# so split or join versions; the history alone could not tell. They are stored in product order, so
+# that a batch reads only the votes near the products that it names.
 PRICE_VOTES = Table("live", "price_votes")
 
 _VOTE = ("product_id", "sale_date", "price")
@@ -22,7 +23,7 @@ _VOTE = ("product_id", "sale_date", "price")
 def store_price_history(warehouse: Warehouse, staged: DataFrame) -> None:
     """Start the history from the staged sales."""
     votes = _quoted_prices(staged).groupBy(*_VOTE).agg(F.count("*").alias("votes"))
-    stored_votes = warehouse.write(PRICE_VOTES, votes)
+    stored_votes = warehouse.write(PRICE_VOTES, votes.orderBy(*_VOTE))
     history = warehouse.write(PRICE_HISTORY, price_versions(warehouse.scan(stored_votes)))
     warehouse.publish(replace=[stored_votes, history])
 
@@ -31,10 +32,11 @@ def merge_prices(warehouse: Warehouse, feed: DataFrame) -> None:
     """Add the votes of new messages, and redo the versions of just the products they name."""
     messages = unseen(_quoted_prices(feed, "message_id"), warehouse.read_added(PRICE_VOTES))
     one_vote = F.lit(1).cast("long").alias("votes")
-    new_votes = warehouse.write(PRICE_VOTES, messages.select(*_VOTE, one_vote, "message_id"))
-    touched = warehouse.scan(new_votes).select("product_id").distinct()
+    in_order = messages.select(*_VOTE, one_vote, "message_id").orderBy(*_VOTE, "message_id")
+    new_votes = warehouse.write(PRICE_VOTES, in_order)
+    touched = Dimension.of(warehouse.scan(new_votes).select("product_id").distinct())
     votes = warehouse.scan(*warehouse.parts(PRICE_VOTES), new_votes)
-    versions = price_versions(lookup(votes, touched, ["product_id"], "inner"))
+    versions = price_versions(touched.rows_among(votes, "product_id"))
     warehouse.add(new_votes, warehouse.write(PRICE_HISTORY, versions))
 
 

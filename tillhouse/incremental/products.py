@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import typed
+from tillhouse.incremental.star import new_products, revise
 from tillhouse.plans.entities import PRODUCT
+from tillhouse.plans.tables import DIM_PRODUCT
 from tillhouse.storage.warehouse import Table, Warehouse
 
 FIGURES = ("price", "rating", "reviews")
@@ -58,6 +60,14 @@ def upsert_products(warehouse: Warehouse, feed: DataFrame) -> None:
     warehouse.add(warehouse.write(PRODUCT_FIGURES, changed))
 
 
+def revise_dimension(warehouse: Warehouse, feed: DataFrame) -> None:
+    """Make the star's product dimension, and so the reports, show the figures."""
+    *needed, newcomers = new_products(warehouse, feed)
+    products = warehouse.read(DIM_PRODUCT).union(warehouse.scan(newcomers))
+    current = products.drop(*FIGURES).join(warehouse.read(PRODUCT_FIGURES), "product_id")
+    revise(warehouse, DIM_PRODUCT, current.select(products.columns), needed)
+
+
 def current_products(warehouse: Warehouse) -> DataFrame:
     """The figures, each product's latest message, and what the feed did to the product."""
     last_message = F.col("last_stamp.message_id")

@@ -1,73 +1,115 @@
-"""Growing the stored star. Stored rows and keys never change; new ones continue the count."""
+"""Growing the stored star. Stored sales and keys never change; new ones continue the count."""
 
+from collections.abc import Sequence
+from functools import partial
 from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.incremental.messages import unseen
+from tillhouse.operators.lookup import Dimension, lookup
 from tillhouse.plans import star, tables
+from tillhouse.plans.amendment import amend_star
 from tillhouse.plans.entities import sales_in
-from tillhouse.plans.tables import DIM_DATE, DIM_STORE, FACT_SALES
+from tillhouse.plans.tables import APPLIED_MESSAGES, DIM_DATE, DIM_STORE, FACT_SALES
 from tillhouse.session import concurrently
-from tillhouse.storage.scratch import checkpoint
+from tillhouse.storage.scratch import checkpoint, scratch_table
 from tillhouse.storage.warehouse import Part, Table, Warehouse
 
 
 def add_stores(warehouse: Warehouse, feed: DataFrame) -> None:
     """Append the stores that the feed names for the first time."""
-    part, _ = _extended(warehouse, DIM_STORE, star.store_members(feed))
+    part, _ = extended(warehouse, DIM_STORE, star.store_members(feed))
     warehouse.add(part)
 
 
 def append_sales(warehouse: Warehouse, feed: DataFrame) -> None:
     """Append the feed's sales in message order, together with the dates and stores they need.
 
-    Appended sales carry their ``message_id``, which is how a later batch knows them.
+    Appended sales carry their ``message_id``. A message counts as its first batch delivered it,
+    whatever a later one sends under the same id. If the warehouse has a whole star, all other
+    dimensions get their new members too, or reports would leave out the sales that name them. Its
+    reports, if it has any, change in the same release.
     """
-    warehouse.add(*_new_sales(warehouse, feed))
+    if warehouse.has(APPLIED_MESSAGES):
+        ids = Dimension.of(feed.select("message_id").distinct())
+        applied = ids.rows_among(warehouse.read(APPLIED_MESSAGES), "message_id")
+        feed = scratch_table(lookup(feed, applied, ["message_id"], "left_anti"))
 
+    steps = [_new_sales, _new_messages]
+    if warehouse.has(*tables.STAR):
+        steps += [new_products, _new_customers, _new_sellers]
+    parts = concurrently(warehouse.spark, *(partial(step, warehouse, feed) for step in steps))
+    amend_star(warehouse, add=list(chain.from_iterable(parts)))
 
-def extend_star(warehouse: Warehouse, feed: DataFrame) -> None:
-    """Append the feed's sales, and its new members to all eight dimensions, in one release.
 
-    After ``append_sales`` alone, reports would leave out the sales of a new customer or product.
-    """
+def new_products(warehouse: Warehouse, feed: DataFrame) -> list[Part]:
+    """Unpublished parts with the feed's new categories, suppliers and products."""
+    (new_categories, categories), (new_suppliers, suppliers) = concurrently(
+        warehouse.spark,
+        lambda: extended(warehouse, tables.DIM_CATEGORY, star.category_members(feed)),
+        lambda: extended(warehouse, tables.DIM_SUPPLIER, star.supplier_members(feed)),
+    )
+    sent = star.products(feed, categories, suppliers)
+    return [new_categories, new_suppliers, _newcomers(warehouse, tables.DIM_PRODUCT, sent)]
 
-    def sellers() -> list[Part]:
-        return [_newcomers(warehouse, tables.DIM_SELLER, star.sellers(feed))]
 
-    def customers() -> list[Part]:
-        new_pets, pets = _extended(warehouse, tables.DIM_PET_TYPE, star.pet_type_members(feed))
-        return [new_pets, _newcomers(warehouse, tables.DIM_CUSTOMER, star.customers(feed, pets))]
+def extended(warehouse: Warehouse, table: Table, members: DataFrame) -> tuple[Part, DataFrame]:
+    """An unpublished part with the members that a dimension lacks, and the dimension with them.
+
+    Keys have no gaps, so the last one is the number of rows, which Parquet knows without a scan.
+    """
+    stored = warehouse.read(table)
+    key = stored.columns[0]
+    absent = members.join(stored, list(star.MEMBER_COLUMNS[key]), "left_anti")
+    numbered = star.with_surrogate_key(absent.select(members.columns), key, after=stored.count())
+    part = warehouse.write(table, numbered)
+    return part, stored.union(warehouse.scan(part))
 
-    def products() -> list[Part]:
-        (new_categories, categories), (new_suppliers, suppliers) = concurrently(
-            warehouse.spark,
-            lambda: _extended(warehouse, tables.DIM_CATEGORY, star.category_members(feed)),
-            lambda: _extended(warehouse, tables.DIM_SUPPLIER, star.supplier_members(feed)),
-        )
-        sent = star.products(feed, categories, suppliers)
-        return [new_categories, new_suppliers, _newcomers(warehouse, tables.DIM_PRODUCT, sent)]
 
-    steps = (lambda: _new_sales(warehouse, feed), products, customers, sellers)
-    warehouse.add(*chain.from_iterable(concurrently(warehouse.spark, *steps)))
+def revise(warehouse: Warehouse, table: Table, members: DataFrame, needed: Sequence[Part]) -> None:
+    """Put members in a dimension by their natural key, adding the parts that they point at."""
+    stored = warehouse.read(table)
+    key, changed = stored.columns[0], checkpoint(members.subtract(stored))
+    if not changed.isEmpty():
+        revised = stored.join(changed, key, "left_anti").union(changed).orderBy(key)
+        amend_star(warehouse, add=needed, replace=[warehouse.write(table, revised)])
 
 
 def _new_sales(warehouse: Warehouse, feed: DataFrame) -> list[Part]:
-    """Unpublished parts with the feed's new dates, new stores and sales not yet in the fact."""
-    messages = unseen(sales_in(feed, "message_id", "id"), warehouse.read_added(FACT_SALES))
     (new_dates, dates), (new_stores, stores), sales, last_sale = concurrently(
         warehouse.spark,
-        lambda: _extended(warehouse, DIM_DATE, star.date_members(feed)),
-        lambda: _extended(warehouse, DIM_STORE, star.store_members(feed)),
-        lambda: checkpoint(messages),
-        lambda: warehouse.read(FACT_SALES).count(),
+        lambda: extended(warehouse, DIM_DATE, star.date_members(feed)),
+        lambda: extended(warehouse, DIM_STORE, star.store_members(feed)),
+        lambda: checkpoint(sales_in(feed, "message_id", "id").distinct()),
+        lambda: _last_sale(warehouse),
     )
     fact = star.keyed_sales(sales, dates, stores, ["message_id"])
     fact = fact.withColumn("sale_id", F.col("sale_id") + last_sale)
-    new_sales = warehouse.write(FACT_SALES, fact.select(*star.FACT_COLUMNS, "message_id"))
-    return [new_dates, new_stores, new_sales]
+    fact = fact.select(*star.FACT_COLUMNS, "message_id")
+    as_stored = warehouse.read(FACT_SALES).limit(0).unionByName(fact, allowMissingColumns=True)
+    return [new_dates, new_stores, warehouse.write(FACT_SALES, as_stored)]
+
+
+def _last_sale(warehouse: Warehouse) -> int:
+    """The highest sale number. It is at least the row count, which lets Parquet skip the rest."""
+    fact = warehouse.read(FACT_SALES)
+    rows = fact.count()
+    return fact.where(F.col("sale_id") > rows).agg(F.max("sale_id")).first()[0] or rows
+
+
+def _new_messages(warehouse: Warehouse, feed: DataFrame) -> list[Part]:
+    ids = feed.select("message_id").distinct().orderBy("message_id")
+    return [warehouse.write(APPLIED_MESSAGES, ids)]
+
+
+def _new_customers(warehouse: Warehouse, feed: DataFrame) -> list[Part]:
+    new_pets, pets = extended(warehouse, tables.DIM_PET_TYPE, star.pet_type_members(feed))
+    return [new_pets, _newcomers(warehouse, tables.DIM_CUSTOMER, star.customers(feed, pets))]
+
+
+def _new_sellers(warehouse: Warehouse, feed: DataFrame) -> list[Part]:
+    return [_newcomers(warehouse, tables.DIM_SELLER, star.sellers(feed))]
 
 
 def _newcomers(warehouse: Warehouse, table: Table, members: DataFrame) -> Part:
@@ -75,16 +117,3 @@ def _newcomers(warehouse: Warehouse, table: Table, members: DataFrame) -> Part:
     key = members.columns[0]
     absent = members.join(warehouse.read(table), key, "left_anti")
     return warehouse.write(table, absent.sortWithinPartitions(key))
-
-
-def _extended(warehouse: Warehouse, table: Table, members: DataFrame) -> tuple[Part, DataFrame]:
-    """An unpublished part with the members that a dimension lacks, and the dimension with them.
-
-    Keys have no gaps, so the last one is the number of rows, which Parquet knows without a scan.
-    """
-    stored = warehouse.read(table)
-    key = stored.columns[0]
-    absent = members.join(stored, list(star.MEMBER_COLUMNS[key]), "left_anti")
-    numbered = star.with_surrogate_key(absent.select(members.columns), key, after=stored.count())
-    part = warehouse.write(table, numbered)
-    return part, stored.union(warehouse.scan(part))

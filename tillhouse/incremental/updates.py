@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.incremental import customers, periods, prices, products, star
 from tillhouse.plans import tables
+from tillhouse.plans.amendment import store_totals_and_reports
 from tillhouse.plans.rebuild import rebuild_tables
 from tillhouse.storage.warehouse import Table, Warehouse
 
@@ -15,33 +16,56 @@ Step = Callable[[Warehouse, DataFrame], None]
 
 @dataclass(frozen=True)
 class Update:
-    """Some tables, how to ``start`` them from the staged rows and how to ``apply`` a batch."""
+    """Some tables, how to ``start`` them from the staged rows and how to ``apply`` a batch.
+
+    If a star says the same things, ``follow`` brings it into line, so that analysts get one answer.
+    """
 
     tables: tuple[Table, ...]
     start: Step
     apply: Step
+    follow: Step | None = None
 
     def run(self, warehouse: Warehouse, staged: Callable[[], DataFrame], feed: DataFrame) -> None:
         """Apply a batch. The staged rows are asked for only if the tables do not exist yet."""
         if not warehouse.has(*self.tables):
             self.start(warehouse, staged())
         self.apply(warehouse, feed)
+        if self.follow and warehouse.has(*tables.STAR):
+            self.follow(warehouse, feed)
 
 
 def _of_star(apply: Step, *wanted: Table) -> Update:
     return Update(wanted, lambda warehouse, rows: rebuild_tables(warehouse, rows, *wanted), apply)
 
 
+def _with_reports(warehouse: Warehouse, feed: DataFrame) -> None:
+    if not warehouse.has(*tables.REPORTS):
+        store_totals_and_reports(warehouse)
+    star.append_sales(warehouse, feed)
+
+
 STORES = _of_star(star.add_stores, tables.DIM_STORE)
 SALES = _of_star(star.append_sales, tables.FACT_SALES)
-WHOLE_STAR = _of_star(star.extend_star, *tables.STAR)
+WHOLE_STAR = _of_star(star.append_sales, *tables.STAR)
+STAR_AND_REPORTS = _of_star(_with_reports, *tables.STAR)
 
 CUSTOMERS = Update(
-    (customers.CUSTOMER_RECORDS,), customers.store_customers, customers.merge_customers
+    (customers.CUSTOMER_RECORDS,),
+    customers.store_customers,
+    customers.merge_customers,
+    customers.revise_dimension,
+)
+PRODUCTS = Update(
+    (products.PRODUCT_FIGURES,),
+    products.store_products,
+    products.upsert_products,
+    products.revise_dimension,
+)
+TIME_REPORT = Update(
+    (periods.TIME_REPORT,), periods.store_time_report, periods.add_late_sales, star.append_sales
 )
-PRODUCTS = Update((products.PRODUCT_FIGURES,), products.store_products, products.upsert_products)
-TIME_REPORT = Update((periods.TIME_REPORT,), periods.store_time_report, periods.add_late_sales)
 PRICES = Update((prices.PRICE_HISTORY,), prices.store_price_history, prices.merge_prices)
 
-# The updates of the ``live`` layer. They share no table, so they can run side by side.
+# The updates of the ``live`` layer. Several can change the reports, so they must take turns.
 LIVE = (CUSTOMERS, PRODUCTS, TIME_REPORT, PRICES)

@@ -1,40 +1,52 @@
 """Entry points that learn each model from a folder of staging tables and return its answers.
 
-To learn from a built warehouse, call the model itself with ``StoredModel(warehouse.read)``.
+Given a ``warehouse_dir``, they read the star that is stored there instead, and no staging.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.money import as_doubles
 from tillhouse.learning import categories, offers, regressions, repeat_purchase, segments
-from tillhouse.plans.model import StagedModel
+from tillhouse.plans.model import open_model
 
 
-def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_segments(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Divide the customers into five segments by recency, frequency and spending."""
-    return as_doubles(segments.customer_segments(StagedModel.read(spark, data_dir)))
+    return as_doubles(segments.customer_segments(open_model(spark, data_dir, warehouse_dir)))
 
 
-def forecast_store_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_store_revenue(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Forecast each store's monthly revenue in 2024 from its trend and season."""
-    return regressions.forecast_store_revenue(StagedModel.read(spark, data_dir))
+    return regressions.forecast_store_revenue(open_model(spark, data_dir, warehouse_dir))
 
 
-def sales_volume_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_volume_regression(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Relate how often a product sells to its rating, reviews and price."""
-    return regressions.sales_volume_regression(StagedModel.read(spark, data_dir))
+    return regressions.sales_volume_regression(open_model(spark, data_dir, warehouse_dir))
 
 
-def predict_repeat_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_repeat_purchase(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Predict who buys again in the second half of 2023, beside what they really did."""
-    return repeat_purchase.predict_repeat_purchase(StagedModel.read(spark, data_dir))
+    return repeat_purchase.predict_repeat_purchase(open_model(spark, data_dir, warehouse_dir))
 
 
-def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_products(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Choose five new products to offer each customer from mid-2023 on."""
-    return as_doubles(offers.recommend_products(StagedModel.read(spark, data_dir)))
+    return as_doubles(offers.recommend_products(open_model(spark, data_dir, warehouse_dir)))
 
 
-def predict_missing_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_missing_category(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Predict every product's category from its name and description."""
-    return categories.predict_missing_category(StagedModel.read(spark, data_dir))
+    return categories.predict_missing_category(open_model(spark, data_dir, warehouse_dir))

@@ -11,11 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import as_doubles
-from tillhouse.plans import delivery, marts, staging, tables
-from tillhouse.plans.model import StagedModel
-from tillhouse.plans.rebuild import Rebuild, build_from_exports, rebuild_reports, rebuild_tables
+from tillhouse.plans import delivery, listing, marts, staging, tables, withdrawal
+from tillhouse.plans.model import SalesModel, StagedModel, StoredModel
+from tillhouse.plans.rebuild import (
+    Rebuild,
+    build_from_exports,
+    ensure_star,
+    rebuild_reports,
+    rebuild_tables,
+)
 from tillhouse.plans.star import RECIPES_WITH_TYPED_SOURCE
-from tillhouse.plans.verification import published_summary, rejoined_sales, table_summary
+from tillhouse.plans.verification import (
+    layer_summary,
+    log_contents,
+    published_summary,
+    rejoined_sales,
+    table_summary,
+)
 from tillhouse.schema import SOURCE_A, SOURCE_B
 from tillhouse.session import concurrently
 from tillhouse.sources import csv_exports
@@ -49,7 +61,7 @@ def load_csv_nulls(
     """Load source A's exports by column position, with empty fields as null."""
     warehouse = Warehouse(spark, warehouse_dir)
     staging.load_exports(warehouse, read_export_files(spark, data_dir), strict, [SOURCE_A])
-    return warehouse.read(tables.STAGING[SOURCE_A])
+    return warehouse.read(tables.STAGING[SOURCE_A]).drop("file_id")
 
 
 def load_csv_blanks(
@@ -58,7 +70,7 @@ def load_csv_blanks(
     """Load source B's exports by header name, with empty fields as empty text."""
     warehouse = Warehouse(spark, warehouse_dir)
     staging.load_exports(warehouse, read_export_files(spark, data_dir), strict, [SOURCE_B])
-    return warehouse.read(tables.STAGING[SOURCE_B])
+    return warehouse.read(tables.STAGING[SOURCE_B]).drop("file_id")
 
 
 def union_relational_sources(
@@ -201,8 +213,7 @@ def build_marts(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     A warehouse that has no star yet gets one from the staged rows first.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    if not warehouse.has(*tables.STAR):
-        rebuild_tables(warehouse, read_positioned(spark, data_dir), *tables.STAR)
+    ensure_star(warehouse, data_dir)
     rebuild_reports(warehouse)
     summary = published_summary(warehouse, *tables.REPORTS)
     return as_doubles(summary.select("table_name", "row_count", "revenue_sum", "rank_sum"))
@@ -274,7 +285,7 @@ def publish_marts_to_database(
     """
     database = database or embedded_database(spark, "reports")
     warehouse = Warehouse(spark, warehouse_dir)
-    rebuild_reports(warehouse, StagedModel.read(spark, data_dir))
+    rebuild_reports(warehouse, _report_model(warehouse, data_dir))
     summary = table_summary(delivery.publish_tables(warehouse, database))
     return as_doubles(summary.select("table_name", "row_count", "null_revenue_rows", "revenue_sum"))
 
@@ -283,9 +294,45 @@ def export_sorted_report(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Export the customer report as files that read in rank order; return their lines."""
-    report = as_doubles(marts.sales_by_customer(StagedModel.read(spark, data_dir)))
-    export = Warehouse(spark, warehouse_dir).replace(delivery.CUSTOMER_EXPORT, report)
-    return delivery.with_line_numbers(export)
+    warehouse = Warehouse(spark, warehouse_dir)
+    report = as_doubles(marts.sales_by_customer(_report_model(warehouse, data_dir)))
+    return delivery.with_line_numbers(warehouse.replace(delivery.CUSTOMER_EXPORT, report))
+
+
+def read_stored_reports(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """List the leaders of all eight reports of a finished warehouse, and log what it holds.
+
+    A given warehouse is only read. Without one, a new one is built from the staged rows first.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    if not warehouse_dir:
+        _build_all_layers(warehouse, data_dir)
+    log_contents(warehouse)
+    figures = ("report_rank", "category_name", "total_revenue", "total_quantity")
+    lists = listing.standard_lists(warehouse)
+    return lists.select("table_name", "position", "member_id", "label", *figures)
+
+
+def withdraw_resent_files(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Take exports that were sent again out of a warehouse; return what it held before and after.
+
+    A warehouse that was not built from exports yet gets them loaded first.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    if warehouse.has(*staging.LOADED_FILES.values(), *tables.STAR, *tables.REPORTS):
+        before = layer_summary(warehouse)
+    else:
+        before = build_from_exports(warehouse, read_export_files(spark, data_dir))
+    withdrawal.withdraw_resent_files(warehouse)
+
+    earlier = ("row_count AS rows_before", "revenue_sum AS revenue_before")
+    before = before.selectExpr("layer", "table_name", *earlier)
+    after = layer_summary(warehouse).drop("null_revenue_rows")
+    return as_doubles(before.join(after, ["layer", "table_name"]))
 
 
 def adhoc_sql_over_layers(
@@ -301,10 +348,24 @@ def adhoc_sql_over_layers(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     if not warehouse.has(*tables.BUILT):
-        Rebuild(warehouse).run(read_positioned(spark, data_dir))
+        _build_all_layers(warehouse, data_dir)
+    elif not any(map(warehouse.has, (*tables.STAGING.values(), tables.ARRIVED_ROWS))):
+        staging.link_sources(warehouse, data_dir)
     return as_doubles(query(warehouse, statement))
 
 
+def _build_all_layers(warehouse: Warehouse, data_dir: str) -> None:
+    staging.link_sources(warehouse, data_dir)
+    Rebuild(warehouse).run(read_positioned(warehouse.spark, data_dir))
+
+
+def _report_model(warehouse: Warehouse, data_dir: str) -> SalesModel:
+    """A report must agree with the star beside it, so it reads staging only if there is none."""
+    if warehouse.has(*tables.STAR):
+        return StoredModel(warehouse.read)
+    return StagedModel.read(warehouse.spark, data_dir)
+
+
 def _store(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None, table: Table
 ) -> DataFrame:
@@ -316,5 +377,6 @@ def _store(
 def _store_report(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None, table: Table
 ) -> DataFrame:
-    rows = marts.BUILDERS[table](StagedModel.read(spark, data_dir))
-    return as_doubles(Warehouse(spark, warehouse_dir).replace(table, rows))
+    warehouse = Warehouse(spark, warehouse_dir)
+    rows = marts.BUILDERS[table](_report_model(warehouse, data_dir))
+    return as_doubles(warehouse.replace(table, rows))

@@ -5,20 +5,26 @@ and nulls last; ties share a rank and leave a gap. A report about an entity leav
 that do not name one, so its total can be below the fact's.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from functools import partial
+from itertools import chain
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import WHOLE_PERIOD, sale_month, sale_year
+from tillhouse.functions.dates import WHOLE_PERIOD
 from tillhouse.functions.money import mean_to_cents, to_cents
 from tillhouse.functions.text import category_label, country_label, full_name
 from tillhouse.operators.ordering import with_descending_rank
 from tillhouse.plans import tables
 from tillhouse.plans.entities import CUSTOMER, PRODUCT, STORE, SUPPLIER, Entity
-from tillhouse.plans.model import MEASURES, SalesModel, sale_measures, summed
+from tillhouse.plans.model import MEASURES, SalesModel, summed
+from tillhouse.session import concurrently
 from tillhouse.storage.warehouse import Table
 
+Stored = TypeVar("Stored")
+
 # The details that a line about each entity is made from.
 PRODUCT_DETAILS = ("product_name", "product_category", "product_rating", "product_reviews")
 CUSTOMER_DETAILS = ("customer_first_name", "customer_last_name", "customer_country")
@@ -109,9 +115,8 @@ def supplier_totals(model: SalesModel, *details: str) -> DataFrame:
     return totals.join(model.describe(SUPPLIER, *details), key)
 
 
-def period_totals(sales: DataFrame) -> DataFrame:
-    """Exact totals of each month with a sale, and of each year under month 0."""
-    months = sales.groupBy(sale_year(), sale_month()).agg(*sale_measures())
+def period_totals(months: DataFrame) -> DataFrame:
+    """The exact totals of each month, and those of each year under month 0."""
     periods = months.withColumn("month", F.explode(F.array("month", F.lit(WHOLE_PERIOD))))
     return periods.groupBy("year", "month").agg(*summed(*MEASURES))
 
@@ -138,7 +143,7 @@ def sales_by_supplier(model: SalesModel) -> DataFrame:
 
 def sales_by_time(model: SalesModel) -> DataFrame:
     """Orders, revenue and average order value by month and by year. Every sale counts."""
-    return period_totals(model.sales).select(*period_line()).orderBy("year", "month")
+    return period_totals(model.month_totals()).select(*period_line()).orderBy("year", "month")
 
 
 def customers_by_country(model: SalesModel) -> DataFrame:
@@ -176,10 +181,29 @@ def product_quality(model: SalesModel) -> DataFrame:
     return with_descending_rank(lines, "rating_rank", "rating", ["product_id"])
 
 
-def share_totals(model: SalesModel, entity: Entity) -> None:
-    """Compute once the products sold, or the buying customers, for all reports of their family."""
-    product_details = (*PRODUCT_DETAILS, "product_price", *model.key(SUPPLIER))
-    model.keep_sold(entity, *(product_details if entity == PRODUCT else CUSTOMER_DETAILS))
+def build_all(
+    model: SalesModel,
+    store: Callable[[Table, DataFrame], Stored],
+    wanted: Collection[Table] = tables.REPORTS,
+) -> list[Stored]:
+    """Build and ``store`` reports side by side. The totals that a family shares are made once."""
+    spark = model.inputs()[0].sparkSession
+    shared_details = {
+        PRODUCT: (*PRODUCT_DETAILS, "product_price", *model.key(SUPPLIER)),
+        CUSTOMER: CUSTOMER_DETAILS,
+    }
+
+    def build(table: Table) -> Stored:
+        return store(table, BUILDERS[table](model))
+
+    def build_family(entity: Entity | None) -> list[Stored]:
+        family = [table for table in FAMILIES[entity] if table in wanted]
+        if entity and family:
+            model.keep_sold(entity, *shared_details[entity])
+        return concurrently(spark, *(partial(build, table) for table in family))
+
+    families = concurrently(spark, *(partial(build_family, entity) for entity in FAMILIES))
+    return list(chain.from_iterable(families))
 
 
 BUILDERS: dict[Table, Callable[[SalesModel], DataFrame]] = {

@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import sale_month, sale_year
 from tillhouse.functions.text import blank_as_null
 from tillhouse.operators.lookup import Dimension, join_calendar
 from tillhouse.operators.ordering import with_row_number
@@ -21,7 +22,7 @@ from tillhouse.plans import tables
 from tillhouse.plans.entities import CUSTOMER, PRODUCT, SELLER, STORE, SUPPLIER, Entity, sales_in
 from tillhouse.sources.tables import read_staged
 from tillhouse.storage.scratch import checkpoint
-from tillhouse.storage.warehouse import Table
+from tillhouse.storage.warehouse import Table, Warehouse
 
 MEASURES = ("orders", "priced_orders", "revenue", "units")
 
@@ -36,6 +37,11 @@ def sale_measures() -> list[Column]:
     ]
 
 
+def totals_by_month(sales: DataFrame) -> DataFrame:
+    """The ``MEASURES`` of each ``year`` and ``month`` of some sales."""
+    return sales.groupBy(sale_year(), sale_month()).agg(*sale_measures())
+
+
 def summed(*names: str) -> list[Column]:
     """Sums of columns under their own names, for rolling totals up to a coarser grain."""
     return [F.sum(name).alias(name) for name in names]
@@ -56,6 +62,10 @@ class SalesModel(ABC):
         and the store's key, whose first column is null for a sale without a store.
         """
 
+    @abstractmethod
+    def inputs(self) -> list[DataFrame]:
+        """The stored tables that the model reads."""
+
     @abstractmethod
     def key(self, entity: Entity) -> list[str]:
         """The columns on which this model joins to an entity."""
@@ -75,6 +85,10 @@ class SalesModel(ABC):
         """
         return self.sales.groupBy(self.key(entity)).agg(*sale_measures())
 
+    def month_totals(self) -> DataFrame:
+        """The ``MEASURES`` for each ``year`` and ``month`` with a sale."""
+        return totals_by_month(self.sales)
+
     def sold(self, entity: Entity, *columns: str) -> DataFrame:
         """The totals and ``columns`` of each entity that has a sale."""
         key, kept = self.key(entity), self._kept.get(entity)
@@ -117,6 +131,9 @@ class StagedModel(SalesModel):
     def sales(self) -> DataFrame:
         return sales_in(self._staged)
 
+    def inputs(self) -> list[DataFrame]:
+        return [self._staged]
+
     def key(self, entity: Entity) -> list[str]:
         return list(entity.key)
 
@@ -162,6 +179,9 @@ class StoredModel(SalesModel):
         keys = ("customer_id", "seller_id", "product_id", "store_id")
         return dated.select("sale_date", *keys, "quantity", "total_price")
 
+    def inputs(self) -> list[DataFrame]:
+        return list(self._star.values())
+
     def key(self, entity: Entity) -> list[str]:
         return [f"{entity.name}_id"]
 
@@ -175,3 +195,10 @@ class StoredModel(SalesModel):
             linked = self._star[table].select(link, F.col(stored_name).alias(name))
             members = Dimension.stored(linked).attach_to(members, [link])
         return members.select(*dict.fromkeys((*self.key(entity), *columns)))
+
+
+def open_model(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> SalesModel:
+    """The star of a warehouse if one is named, or else the staging tables in ``data_dir``."""
+    if warehouse_dir:
+        return StoredModel(Warehouse(spark, warehouse_dir).read)
+    return StagedModel.read(spark, data_dir)

@@ -2,21 +2,18 @@
 
 import hashlib
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tillhouse.plans import marts, staging, star, tables
-from tillhouse.plans.entities import Entity
 from tillhouse.plans.model import SalesModel, StoredModel
-from tillhouse.plans.verification import published_summary
+from tillhouse.plans.verification import log_contents
 from tillhouse.session import concurrently
-from tillhouse.storage.scratch import checkpoint
+from tillhouse.sources.tables import read_positioned
 from tillhouse.storage.warehouse import Part, Table, Warehouse
 
-PRODUCTS_IN_RUN_LOG = 5
-
 _LAST_PUBLISHED_RUN = "rebuild"
 
 log = logging.getLogger(__name__)
@@ -25,9 +22,9 @@ log = logging.getLogger(__name__)
 class Rebuild:
     """One run. With ``resume`` it carries on with the latest run, if that was left unfinished.
 
-    Each table is recorded under ``_runs/<number>`` once its files are complete. A later attempt
-    reuses recorded tables and ignores all other output. Readers keep seeing the previous run
-    until ``publish``.
+    Each table is recorded under ``_runs/<number>`` once its files are complete, along with what it
+    was made from. A later attempt reuses the tables that it would make from the same files, and
+    ignores all other output. Readers keep seeing the previous run until ``publish``.
     """
 
     def __init__(self, warehouse: Warehouse, resume: bool = False):
@@ -38,6 +35,7 @@ class Rebuild:
         self.number = latest if resume and latest > published else latest + 1
         self._journal = runs / str(self.number)
         self._finished: dict[Table, Part] = {}
+        self._built_by: dict[Table, int] = {}
         self.attempt = 1 + sum(name.startswith("attempt-") for name in self._journal.names())
         application = warehouse.spark.sparkContext.applicationId
         self._journal.create_json(f"attempt-{self.attempt}.json", application)
@@ -63,25 +61,26 @@ class Rebuild:
 
         def build_one(table: Table) -> DataFrame:
             build, needs = recipes[table]
-            return self._store(table, partial(build, staged, *build_each(needs)))
+            inputs = (staged, *build_each(needs))
+            if not self._reuse(table, origin := _digest(*inputs)):
+                self._write(table, origin, build(*inputs))
+            return self.read(table)
 
         needed = {need for table in wanted for need in recipes[table].needs}
         build_each(table for table in wanted if table not in needed)
 
     def build_reports(self, model: SalesModel | None = None) -> None:
         """Build the eight reports, by default from the stored star in four scans of the fact."""
-        spark, model = self.warehouse.spark, model or StoredModel(self.read)
-
-        def build_family(entity: Entity | None, family: Iterable[Table]) -> None:
-            if entity and not all(self._journal.has(_record_name(table)) for table in family):
-                marts.share_totals(model, entity)
-            builds = (partial(self._store, t, partial(marts.BUILDERS[t], model)) for t in family)
-            concurrently(spark, *builds)
-
-        concurrently(spark, *(partial(build_family, *item) for item in marts.FAMILIES.items()))
+        model = model or StoredModel(self.read)
+        origin = _digest(*model.inputs())
+        kept = [table for table in tables.REPORTS if self._reuse(table, origin)]
+        wanted = [table for table in tables.REPORTS if table not in kept]
+        marts.build_all(model, lambda table, rows: self._write(table, origin, rows), wanted)
 
     def publish(self, withdraw: Iterable[Table] = ()) -> None:
         """Replace, all at once, every table that this run has built."""
+        if tables.FACT_SALES in self._finished:
+            withdraw = (*withdraw, tables.APPLIED_MESSAGES, *tables.SALES_TOTALS.values())
         marks = {_LAST_PUBLISHED_RUN: self.number}
         self.warehouse.publish(replace=self._finished.values(), withdraw=withdraw, marks=marks)
 
@@ -92,39 +91,53 @@ class Rebuild:
 
     def attempt_that_built(self, table: Table) -> int:
         """Which attempt, counted from 1, wrote a finished table."""
-        return self._journal.read_json(_record_name(table))["attempt"]
-
-    def _store(self, table: Table, rows: Callable[[], DataFrame]) -> DataFrame:
-        record_name = _record_name(table)
-        if self._journal.has(record_name):
-            record = self._journal.read_json(record_name)
-            part = Part(table, record["folder"], record["schema"])
-            log.info("kept %s from attempt %d", table.name, record["attempt"])
-        else:
-            part = self.warehouse.write(table, rows())
-            record = {"folder": part.folder, "schema": part.schema, "attempt": self.attempt}
-            self._journal.create_json(record_name, record)
-            log.info("built %s", table.name)
-        self._finished[table] = part
-        return self.warehouse.scan(part)
+        return self._built_by[table]
+
+    def _reuse(self, table: Table, origin: str) -> bool:
+        """Take a table over from an earlier attempt, if one made it from the very same files."""
+        if not self._journal.has(_record_name(table, origin)):
+            return False
+        record = self._journal.read_json(_record_name(table, origin))
+        self._finished[table] = Part(table, record["folder"], record["schema"])
+        self._built_by[table] = record["attempt"]
+        log.info("kept %s from attempt %d", table.name, record["attempt"])
+        return True
+
+    def _write(self, table: Table, origin: str, rows: DataFrame) -> None:
+        part = self.warehouse.write(table, rows)
+        record = {"folder": part.folder, "schema": part.schema, "attempt": self.attempt}
+        self._journal.create_json(_record_name(table, origin), record)
+        self._finished[table], self._built_by[table] = part, self.attempt
+        log.info("built %s", table.name)
 
     def _check_input(self, staged: DataFrame) -> None:
-        """Tables kept from an attempt on other input would not fit those still to be built."""
-        digest = hashlib.sha256("\n".join(sorted(staged.inputFiles())).encode()).hexdigest()
+        """Nothing of an attempt on other input can be kept, which its operator should know."""
         if not self._journal.has("input.json"):
-            self._journal.create_json("input.json", digest)
-        elif self._journal.read_json("input.json") != digest:
+            self._journal.create_json("input.json", _digest(staged))
+        elif self._journal.read_json("input.json") != _digest(staged):
             raise ValueError(f"run {self.number} began on other input files; start a new run")
 
 
 def rebuild_tables(warehouse: Warehouse, staged: DataFrame, *wanted: Table) -> None:
-    """Replace some tables, along with the dimensions whose surrogate keys they hold.
+    """Build some tables of the star, and in the same release all others that the warehouse has.
 
-    New input can renumber a dimension, so name the tables that point at it too.
+    New input can renumber a dimension or drop its members. Leaving older tables beside it would
+    move their sales to other stores, days and suppliers.
     """
+    present = set(warehouse.tables())
+    reports = present.intersection(tables.REPORTS)
+    rebuilt = {*wanted, *present.intersection(tables.BUILT)} - reports
     run = Rebuild(warehouse)
-    run.build(staged, *wanted)
-    run.publish()
+    run.build(staged, *rebuilt)
+    if reports and rebuilt.issuperset(tables.STAR):
+        run.build_reports()
+    run.publish(withdraw=reports)
+
+
+def ensure_star(warehouse: Warehouse, data_dir: str) -> None:
+    """Build the star from the staging tables in a folder, unless the warehouse already has one."""
+    if not warehouse.has(*tables.STAR):
+        rebuild_tables(warehouse, read_positioned(warehouse.spark, data_dir), *tables.STAR)
 
 
 def rebuild_reports(warehouse: Warehouse, model: SalesModel | None = None) -> None:
@@ -144,17 +157,15 @@ def build_from_exports(warehouse: Warehouse, files: DataFrame, strict: bool = Fa
     for source, table in tables.STAGING.items():
         log.info("source %s has %d rows", source, warehouse.read(table).count())
 
-    Rebuild(warehouse).run(staging.staged_rows(warehouse))
+    Rebuild(warehouse).run(staging.staged_rows(warehouse, with_arrivals=False))
+    return log_contents(warehouse).select("layer", "table_name", "row_count", "revenue_sum")
+
 
-    summary = published_summary(warehouse, *tables.STAGING.values(), *tables.BUILT)
-    summary = checkpoint(summary.select("layer", "table_name", "row_count", "revenue_sum"))
-    for layer, name, rows, _ in sorted(summary.collect()):
-        log.info("%s.%s holds %d rows", layer, name, rows)
-    leaders = warehouse.read(tables.SALES_BY_PRODUCT).orderBy("revenue_rank", "product_id")
-    for line in leaders.take(PRODUCTS_IN_RUN_LOG):
-        log.info("product no. %d: %s, %s", line.revenue_rank, line.product_name, line.total_revenue)
-    return summary
+def _digest(*stored: DataFrame) -> str:
+    """A name for the files that some tables read. Files never change, so it stands for the rows."""
+    files = sorted(name for rows in stored for name in rows.inputFiles())
+    return hashlib.sha256("\n".join(files).encode()).hexdigest()
 
 
-def _record_name(table: Table) -> str:
-    return f"{table.name}.json"
+def _record_name(table: Table, origin: str) -> str:
+    return f"{table.name}-{origin}.json"

@@ -8,9 +8,10 @@ from itertools import chain
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.lookup import Dimension
 from tillhouse.operators.ordering import sorted_evenly
 from tillhouse.plans.tables import ARRIVED_ROWS, STAGING
-from tillhouse.schema import SALE_COLUMNS, SOURCE_A, SOURCE_B, SOURCES
+from tillhouse.schema import SALE_COLUMNS, SALE_SCHEMA, SOURCE_A, SOURCE_B, SOURCES
 from tillhouse.session import concurrently
 from tillhouse.sources import csv_exports as exports
 from tillhouse.sources.jdbc import RelationalSource
@@ -19,11 +20,13 @@ from tillhouse.storage.warehouse import Part, Table, Warehouse
 
 # The files that the latest load of each source left out, and why.
 REFUSED_FILES = {source: Table("audit", f"refused_files_{source}") for source in STAGING}
+# The files that it took. ``replaced_by`` names the file for which one was later withdrawn.
+LOADED_FILES = {source: Table("audit", f"loaded_files_{source}") for source in STAGING}
 
 # What ends a strict load. Source A's exports are optional, so a missing one is only skipped.
 _FATAL = {
-    SOURCE_A: (exports.BAD_RECORD,),
-    SOURCE_B: (exports.MISSING, exports.BAD_HEADER, exports.BAD_RECORD),
+    SOURCE_A: (exports.HIDDEN, exports.BAD_RECORD),
+    SOURCE_B: (exports.MISSING, exports.HIDDEN, exports.BAD_HEADER, exports.BAD_RECORD),
 }
 
 log = logging.getLogger(__name__)
@@ -50,18 +53,32 @@ def load_relational(warehouse: Warehouse, sources: Mapping[str, RelationalSource
     def copy(source: str) -> Part:
         return warehouse.write(STAGING[source], sources[source].read(warehouse.spark))
 
-    warehouse.publish(replace=concurrently(warehouse.spark, *(partial(copy, s) for s in sources)))
+    copies = concurrently(warehouse.spark, *(partial(copy, source) for source in sources))
+    warehouse.publish(replace=copies, withdraw=[LOADED_FILES[source] for source in sources])
 
 
-def staged_rows(warehouse: Warehouse) -> DataFrame:
-    """Everything that has been loaded or streamed into a warehouse, ready for a build."""
-    loaded = [part for t in STAGING.values() if warehouse.has(t) for part in warehouse.parts(t)]
-    scans = [warehouse.scan(*loaded)] if loaded else []
-    if warehouse.has(ARRIVED_ROWS):
-        scans.append(warehouse.read(ARRIVED_ROWS).select(*SALE_COLUMNS))
+def link_sources(warehouse: Warehouse, data_dir: str) -> None:
+    """Let the staging tables in a folder stand as the warehouse's own, without copying them."""
+    paths = {table: f"{data_dir}/{table.name}.parquet" for table in STAGING.values()}
+    links = [warehouse.link(table, path, SALE_SCHEMA) for table, path in paths.items()]
+    warehouse.publish(replace=links, withdraw=LOADED_FILES.values())
+
+
+def staged_rows(warehouse: Warehouse, with_arrivals: bool = True) -> DataFrame:
+    """What has been loaded into a warehouse, and streamed in, ready for a build.
+
+    A file that was both loaded and streamed counts once. Rows from files have their ``file_id``.
+    """
+    scans = [with_positions(warehouse.read(t)) for t in STAGING.values() if warehouse.has(t)]
+    if with_arrivals and warehouse.has(ARRIVED_ROWS):
+        arrived = with_positions(warehouse.read(ARRIVED_ROWS)).drop("source")
+        if loaded := [warehouse.read(t) for t in LOADED_FILES.values() if warehouse.has(t)]:
+            ids = reduce(DataFrame.union, loaded).select("file_id")
+            arrived = Dimension.stored(ids).attach_to(arrived, ["file_id"], "left_anti")
+        scans.append(arrived)
     if not scans:
         raise LookupError(f"nothing has been loaded into {warehouse.root.path}")
-    return reduce(DataFrame.union, map(with_positions, scans))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans)
 
 
 def report_refusals(refused: DataFrame, fatal: Sequence[str] = ()) -> None:
@@ -78,13 +95,13 @@ def report_refusals(refused: DataFrame, fatal: Sequence[str] = ()) -> None:
 
 
 def _write_exports(warehouse: Warehouse, files: DataFrame, source: str, strict: bool) -> list[Part]:
-    """Parse a source's files, once, into two unpublished parts: sale rows and refused files.
+    """Parse a source's files, once, into unpublished parts: rows, loaded and refused files.
 
     Source B is stored in id order. It is parsed into scratch space first, where the sort can
     sample the ids cheaply.
     """
     columns = {
-        STAGING[source]: SALE_COLUMNS,
+        STAGING[source]: (*SALE_COLUMNS, "file_id"),
         REFUSED_FILES[source]: (*exports.FILE_COLUMNS, *exports.VERDICT_COLUMNS),
     }
     accepted = F.when(F.col("status") == exports.OK, STAGING[source].name)
@@ -93,12 +110,20 @@ def _write_exports(warehouse: Warehouse, files: DataFrame, source: str, strict:
     target = warehouse if source == SOURCE_A else Warehouse(warehouse.spark)
     rows, refused = target.write_routed(parsed, route, columns)
     report_refusals(target.scan(refused), _FATAL[source] if strict else ())
+
+    def loaded() -> Part:
+        taken = files.where(F.col("source") == source).join(target.scan(refused), "file_id", "anti")
+        unreplaced = F.lit(None).cast("long").alias("replaced_by")
+        listed = taken.select(*exports.FILE_COLUMNS, "received_at", unreplaced)
+        return warehouse.write(LOADED_FILES[source], listed)
+
     if target is warehouse:
-        return [rows, refused]
+        return [rows, loaded(), refused]
 
     by_id = sorted_evenly(with_positions(target.scan(rows)), ["id"], ["position"])
     return concurrently(
         warehouse.spark,
-        lambda: warehouse.write(rows.table, by_id.select(*SALE_COLUMNS)),
+        lambda: warehouse.write(rows.table, by_id.drop("position")),
+        loaded,
         lambda: warehouse.write(refused.table, target.scan(refused)),
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.parsing import typed
 from tillhouse.functions.rows import fingerprint, once
 from tillhouse.functions.text import is_present
-from tillhouse.operators.lookup import Dimension, join_calendar
+from tillhouse.operators.lookup import Dimension
 from tillhouse.operators.ordering import with_row_number
 from tillhouse.plans import tables
 from tillhouse.plans.entities import (
@@ -76,6 +76,7 @@ def typed_source(staged: DataFrame) -> DataFrame:
         typed("sale_date"),
         *_typed_span("sale_quantity", "store_email"),
         *_typed_span("product_weight", "supplier_country"),
+        *_origin(staged),
     )
 
 
@@ -173,14 +174,15 @@ def fact_from_typed(typed_rows: DataFrame, dim_date: DataFrame, dim_store: DataF
     """The sales fact from the stored typed source, which spares parsing the text again."""
     measures = {"sale_quantity": "quantity", "sale_total_price": "total_price"}
     sales = typed_rows.where(F.col("sale_date").isNotNull()).withColumnsRenamed(measures)
-    return keyed_sales(sales, dim_date, dim_store, ["row_id"]).select(*FACT_COLUMNS)
+    fact = keyed_sales(sales, dim_date, dim_store, ["row_id"])
+    return fact.select(*FACT_COLUMNS, *_origin(fact))
 
 
 def fact_from_staged(staged: DataFrame, dim_date: DataFrame, dim_store: DataFrame) -> DataFrame:
     """The same fact straight from the staged rows, reading nine of their fifty columns."""
-    sales = sales_in(staged, "id", "position", _sale_print())
+    sales = sales_in(staged, "id", "position", _sale_print(), *_origin(staged))
     fact = keyed_sales(sales, dim_date, dim_store, ["id"], ["sale_print", "position"])
-    return fact.select(*FACT_COLUMNS)
+    return fact.select(*FACT_COLUMNS, *_origin(fact))
 
 
 def keyed_sales(
@@ -193,7 +195,7 @@ def keyed_sales(
     """Give stored sales their ``date_id``, ``store_id`` and a ``sale_id`` counted from 1."""
     date_keys = dim_date.select("date_id", F.col("full_date").alias("sale_date"))
     linked = _surrogate_keys(STORE, dim_store).attach_to(sales, STORE.key)
-    linked = join_calendar(linked, date_keys, "sale_date")
+    linked = Dimension.stored(date_keys).attach_to(linked, ["sale_date"], keys_from=sales)
     return with_row_number(linked, "sale_id", order, ties, keys_from=sales)
 
 
@@ -232,6 +234,11 @@ def _surrogate_keys(entity: Entity, dimension: DataFrame) -> Dimension:
     return Dimension.stored(keys.toDF(surrogate, *entity.key))
 
 
+def _origin(rows: DataFrame) -> list[str]:
+    """Rows that came from exports keep their file's id, so that a file can be taken out again."""
+    return [name for name in rows.columns if name == "file_id"]
+
+
 def _sale_print() -> Column:
     """Orders rows of one id by what the fact keeps of them, so that it need read no more."""
     kept = [name for name in SALE_COLUMNS if name.startswith("sale_") or name in STORE.key]

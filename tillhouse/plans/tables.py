@@ -49,3 +49,10 @@ REPORTS = (
     PRODUCT_QUALITY,
 )
 BUILT = (TYPED_SOURCE, *STAR, *REPORTS)
+
+# What a growing star keeps so as not to read its fact again: the messages that it has taken in, and
+# its exact totals at the grain of each family of reports. They go when the fact is rebuilt.
+APPLIED_MESSAGES = Table("live", "applied_messages")
+SALES_TOTALS = {
+    grain: Table("live", f"{grain}_totals") for grain in ("product", "customer", "store", "month")
+}

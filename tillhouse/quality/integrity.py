@@ -2,17 +2,30 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.literals import literal_table
 from tillhouse.plans import tables
 from tillhouse.plans.entities import is_known
-from tillhouse.storage.warehouse import Warehouse
+from tillhouse.storage.warehouse import Table, Warehouse
 
 # The rows of a key report that call for action.
 HAS_FAULTS = "orphan_rows + repeated_keys + missing_numbers > 0"
 
+# Each table's own key, and then those of other tables that it holds.
+KEYS = {
+    tables.DIM_PET_TYPE: ["pet_type_id"],
+    tables.DIM_SELLER: ["seller_id"],
+    tables.DIM_CUSTOMER: ["customer_id", "pet_type_id"],
+    tables.DIM_CATEGORY: ["category_id"],
+    tables.DIM_SUPPLIER: ["supplier_id"],
+    tables.DIM_STORE: ["store_id"],
+    tables.DIM_DATE: ["date_id"],
+    tables.DIM_PRODUCT: ["product_id", "category_id", "supplier_id"],
+    tables.FACT_SALES: ["sale_id", "date_id", "customer_id", "seller_id", "product_id", "store_id"],
+}
+
 # These come from the sources. Every other key is a surrogate, and runs from 1 without gaps.
 _NATURAL_KEYS = ("customer_id", "seller_id", "product_id")
 
@@ -24,10 +37,35 @@ def key_report(warehouse: Warehouse) -> DataFrame:
     ``orphan_rows`` those of them whose member is absent. ``repeated_keys`` counts the keys on
     several rows, and ``missing_numbers`` the gaps below the highest surrogate key.
     """
-    star = {table.name: warehouse.read(table) for table in tables.STAR}
-    keys = {name: rows.columns[0] for name, rows in star.items()}
-    uses = reduce(DataFrame.union, (_key_uses(rows, set(keys.values())) for rows in star.values()))
+    uses = (
+        warehouse.read(table).unpivot([], held, "key_name", "key").withColumn("own", _is(held[0]))
+        for table, held in KEYS.items()
+    )
+    return _report_on(reduce(DataFrame.union, uses))
+
+
+def listed_key_report(lines: DataFrame) -> DataFrame:
+    """The ``key_report`` of a star that is given as one list, as a restore from backups leaves it.
+
+    A line has its ``table_name``, its own ``row_key`` and a column for every reference. Lines of
+    unknown tables, and references that a line's table does not have, are ignored.
+    """
+
+    def uses_in(table: Table) -> Column:
+        own, *references = KEYS[table]
+        held = {own: "row_key"} | {name: name for name in references}
+        uses = (
+            F.struct(F.lit(name).alias("key_name"), F.col(column).alias("key"))
+            for name, column in held.items()
+        )
+        return F.when(F.col("table_name") == table.name, F.array(*uses))
+
+    uses = lines.select(F.posexplode(F.coalesce(*map(uses_in, KEYS))))
+    return _report_on(uses.selectExpr("col.*", "pos = 0 AS own"))
+
 
+def _report_on(uses: DataFrame) -> DataFrame:
+    """The report, from one row for each key on each row that says if it is the table's ``own``."""
     is_natural = F.col("key_name").isin(*_NATURAL_KEYS)
     refers = ~F.col("own") & F.col("key").isNotNull() & (is_known("key") | ~is_natural)
     values = uses.groupBy("key_name", "key").agg(
@@ -41,13 +79,11 @@ def key_report(warehouse: Warehouse) -> DataFrame:
         F.count_if(F.col("rows") > 1).alias("repeated_keys"),
         (F.max(numbered) - F.count(numbered)).alias("missing_numbers"),
     )
-    every_table = literal_table(warehouse.spark, keys.items(), "table_name", "key_name")
+    own_keys = [(table.name, held[0]) for table, held in KEYS.items()]
+    every_table = literal_table(uses.sparkSession, own_keys, "table_name", "key_name")
     report = every_table.join(findings, "key_name", "left").fillna(0)
     return report.select("table_name", *findings.columns)
 
 
-def _key_uses(rows: DataFrame, key_names: set[str]) -> DataFrame:
-    """One row for each key on each row, saying whether it is the table's ``own``."""
-    held = [name for name in rows.columns if name in key_names]
-    uses = rows.unpivot([], held, "key_name", "key")
-    return uses.withColumn("own", F.col("key_name") == rows.columns[0])
+def _is(key_name: str) -> Column:
+    return F.col("key_name") == key_name

@@ -1,13 +1,24 @@
 """Entry points that check a folder of staging tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.money import as_doubles
 from tillhouse.functions.parsing import typed
-from tillhouse.plans.rebuild import rebuild_tables
-from tillhouse.plans.tables import STAR
-from tillhouse.quality import accounting, consistency, duplicates, integrity, profiles
-from tillhouse.sources.tables import read_by_source, read_positioned, read_staged, stack_sources
+from tillhouse.plans import staging
+from tillhouse.plans.rebuild import ensure_star, rebuild_tables
+from tillhouse.plans.tables import DIMENSIONS
+from tillhouse.quality import accounting, consistency, drift, duplicates, integrity, profiles
+from tillhouse.schema import SOURCE_B
+from tillhouse.session import concurrently
+from tillhouse.sources.tables import (
+    read_by_source,
+    read_export_files,
+    read_restored_keys,
+    read_staged,
+    stack_sources,
+)
 from tillhouse.storage.warehouse import Warehouse
 
 
@@ -26,11 +37,36 @@ def star_integrity(
 ) -> DataFrame:
     """Count orphans, repeated keys and gaps in the stored star, building it first if absent."""
     warehouse = Warehouse(spark, warehouse_dir)
-    if not warehouse.has(*STAR):
-        rebuild_tables(warehouse, read_positioned(spark, data_dir), *STAR)
+    ensure_star(warehouse, data_dir)
     return integrity.key_report(warehouse)
 
 
+def restored_star_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count orphans, repeated keys and gaps in a star that was restored from backups."""
+    return integrity.listed_key_report(read_restored_keys(spark, data_dir))
+
+
+def diff_dimensions_between_runs(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Show which members a refresh adds, removes, changes or renumbers if source B is reloaded.
+
+    The run before reads both staging tables, and the run after takes source B from its exports.
+    Their dimensions are stored side by side, in the subfolders ``old`` and ``new``.
+    """
+    home = Warehouse(spark, warehouse_dir).root
+    old, new = (Warehouse(spark, (home / name).path) for name in ("old", "new"))
+
+    def build(warehouse: Warehouse) -> None:
+        staging.link_sources(warehouse, data_dir)
+        if warehouse is new:
+            staging.load_exports(new, read_export_files(spark, data_dir), sources=[SOURCE_B])
+        rebuild_tables(warehouse, staging.staged_rows(warehouse), *DIMENSIONS)
+
+    concurrently(spark, partial(build, old), partial(build, new))
+    return drift.dimension_changes(old, new)
+
+
 def quarantine_undated_rows(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

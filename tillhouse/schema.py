@@ -86,3 +86,16 @@ EXPORT_FILE_SCHEMA = StructType(
         StructField("content", StringType()),
     ]
 )
+
+# The keys of a restored star: one line for each row of any of its tables.
+RESTORED_KEY_SCHEMA = StructType(
+    [
+        StructField("line_id", LongType()),
+        StructField("table_name", StringType()),
+        StructField("row_key", LongType()),
+        *(
+            StructField(f"{target}_id", LongType())
+            for target in "date customer seller product store pet_type category supplier".split()
+        ),
+    ]
+)

@@ -12,17 +12,21 @@ and the verdict on it needs no shuffle.
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tillhouse.functions.literals import literal_array
 from tillhouse.functions.rows import once
 from tillhouse.schema import EXPORT_FILE_SCHEMA, SALE_COLUMNS, SOURCE_A, SOURCE_B, TEXT_COLUMNS
-from tillhouse.storage.files import matches_any_file
+from tillhouse.storage.files import file_sizes, matches_any_file
 
 # What can be said of a file. It gets the first that applies, and only an ``OK`` file is loaded.
 UNKNOWN_SOURCE = "unknown_source"
 MISSING = "missing"
+HIDDEN = "hidden"
 EMPTY = "empty"
 BAD_HEADER = "bad_header"
 BAD_RECORD = "bad_record"
@@ -39,30 +43,44 @@ _FULL_WIDTH = rf"\A{_FIELD}(?:,{_FIELD}){{{len(TEXT_COLUMNS)}}}+\z"
 _QUOTED_START = rf'^"({_INSIDE_QUOTES})"?+'
 _ID_TEXT = r"^[+-]?+[0-9]++\z"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_UNREAD = "path string, modificationTime timestamp, content string, verdict string"
 
 
 def find_exports(spark: SparkSession, expected: Mapping[str, Sequence[str]]) -> DataFrame:
     """Read the exports that each source should have sent, given as files, folders or globs.
 
-    A path that matches nothing becomes a missing file, while Spark passes over a file of no bytes.
-    A file's id is a hash of where it lies.
+    Every file gets a row, also the ``unreadable_exports``. A file's id is a hash of where it lies.
+    """
+    files = unreadable_exports(spark, expected)
+    for source, patterns in expected.items():
+        if found := [pattern for pattern in patterns if matches_any_file(spark, pattern)]:
+            read = as_export_files(_binary_files(spark, found), source)
+            files = files.unionByName(read, allowMissingColumns=True)
+    return files
+
+
+def unreadable_exports(spark: SparkSession, expected: Mapping[str, Sequence[str]]) -> DataFrame:
+    """What Spark's readers pass over in silence, as exports that bring their own ``verdict``.
+
+    A path that matches nothing is ``MISSING`` and a file of no bytes ``EMPTY``. One in a subfolder,
+    or whose name starts with a dot or an underscore, is ``HIDDEN``.
     """
     parts = []
     for source, patterns in expected.items():
         found = [pattern for pattern in patterns if matches_any_file(spark, pattern)]
-        if found:
-            parts.append(as_export_files(spark.read.format("binaryFile").load(found), source))
-        absent = F.lit([pattern for pattern in patterns if pattern not in found])
-        missing = spark.range(1).select(
-            F.explode(absent.cast("array<string>")).alias("path"),
-            F.lit(None).cast("timestamp").alias("modificationTime"),
-            F.lit(None).cast("binary").alias("content"),
-        )
-        parts.append(as_export_files(missing, source))
+        unread = {pattern: MISSING for pattern in patterns if pattern not in found}
+        seen = {urlparse(uri).path for uri in found and _binary_files(spark, found).inputFiles()}
+        for pattern in found:
+            for uri, size in file_sizes(spark, pattern).items():
+                if not size or urlparse(uri).path not in seen:
+                    unread[unquote(uri)] = HIDDEN if size else EMPTY
+        rows = [{"path": path, "verdict": verdict} for path, verdict in unread.items()]
+        listed = spark.range(1).select(F.inline(literal_array(rows, StructType.fromDDL(_UNREAD))))
+        parts.append(as_export_files(listed, source, "verdict"))
     return reduce(DataFrame.union, parts)
 
 
-def as_export_files(binary_files: DataFrame, source: str) -> DataFrame:
+def as_export_files(binary_files: DataFrame, source: str, *extra: str) -> DataFrame:
     """Rows of Spark's ``binaryFile`` source, batch or streaming, as UTF-8 exports of a source."""
     return binary_files.select(
         F.xxhash64(F.lit(source), "path"),
@@ -70,7 +88,8 @@ def as_export_files(binary_files: DataFrame, source: str) -> DataFrame:
         "path",
         "modificationTime",
         F.col("content").cast("string"),
-    ).toDF(*EXPORT_FILE_SCHEMA.names)
+        *extra,
+    ).toDF(*EXPORT_FILE_SCHEMA.names, *extra)
 
 
 def verdicts(files: DataFrame) -> DataFrame:
@@ -102,12 +121,18 @@ def parse_exports(files: DataFrame) -> DataFrame:
     )
 
 
+def _binary_files(spark: SparkSession, patterns: list[str]) -> DataFrame:
+    return spark.read.format("binaryFile").load(patterns)
+
+
 def _inspected(files: DataFrame) -> DataFrame:
     """Each file with the fields of its ``header``, its data ``records`` and its verdict."""
     content, source = F.col("content"), F.col("source")
     text = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2)))
     lines = F.regexp_extract_all(F.coalesce(text, content, F.lit("")), F.lit(_RECORD), 0)
-    split = files.select(*FILE_COLUMNS, content.isNull().alias("absent"), once(lines, "lines"))
+    given = [name for name in files.columns if name == "verdict"]
+    unread = F.coalesce(*given, F.when(content.isNull(), MISSING)).alias("unread")
+    split = files.select(*FILE_COLUMNS, unread, once(lines, "lines"))
     split = split.withColumns(
         {
             "header": _fields(F.get("lines", 0)),
@@ -119,7 +144,7 @@ def _inspected(files: DataFrame) -> DataFrame:
     header_is_right = F.sort_array("header") == F.sort_array(_column_names())
     status = (
         F.when(~source.isin(SOURCE_A, SOURCE_B), UNKNOWN_SOURCE)
-        .when(F.col("absent"), MISSING)
+        .when(F.col("unread").isNotNull(), F.col("unread"))
         .when(F.col("record_count") == 0, EMPTY)
         .when((source == SOURCE_B) & ~header_is_right, BAD_HEADER)
         .when(F.size("faults") > 0, BAD_RECORD)

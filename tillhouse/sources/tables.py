@@ -5,7 +5,16 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.schema import EXPORT_FILE_SCHEMA, FEED_SCHEMA, SALE_SCHEMA, SOURCES
+from tillhouse.schema import (
+    EXPORT_FILE_SCHEMA,
+    FEED_SCHEMA,
+    RESTORED_KEY_SCHEMA,
+    SALE_SCHEMA,
+    SOURCES,
+)
+
+# The tables of feed messages, in the order of their arrival.
+FEED_BATCHES = ("sale_feed", "sale_feed_next")
 
 
 def read_staged(spark: SparkSession, data_dir: str, sources: Sequence[str] = SOURCES) -> DataFrame:
@@ -31,9 +40,9 @@ def read_by_source(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {source: read_staging(spark, data_dir, source) for source in SOURCES}
 
 
-def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_feed(spark: SparkSession, data_dir: str, batch: str = FEED_BATCHES[0]) -> DataFrame:
     """Sale rows sent as messages, some of them delivered more than once."""
-    return spark.read.schema(FEED_SCHEMA).parquet(f"{data_dir}/sale_feed.parquet")
+    return spark.read.schema(FEED_SCHEMA).parquet(f"{data_dir}/{batch}.parquet")
 
 
 def read_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +57,11 @@ def read_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.repartition(cores, "file_id") if leaves_cores_idle else files
 
 
+def read_restored_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The key columns of a star that was restored from backups."""
+    return spark.read.schema(RESTORED_KEY_SCHEMA).parquet(f"{data_dir}/restored_star_keys.parquet")
+
+
 def with_positions(stored: DataFrame) -> DataFrame:
     """A Parquet table with each row's ``position`` in its file.
 

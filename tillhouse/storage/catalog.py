@@ -61,7 +61,7 @@ def _select_files(warehouse: Warehouse, table: Table) -> str:
     if not declared.inputFiles():
         nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in declared.dtypes)
         return f"SELECT {', '.join(nulls)} WHERE false"
-    columns, path = declared.columns, f"{root}/{parts[0].folder}"
+    columns, path = declared.columns, warehouse.path_of(parts[0])
     if len(parts) > 1:
         written = warehouse.spark.read.parquet(path).columns
         columns = [name for name in columns if name in written]

@@ -39,6 +39,10 @@ class Folder:
         listing = self._sorted_listing()
         return listing[-1].getPath().getName() if listing else None
 
+    def size(self) -> int:
+        """The bytes of all files in and under the folder."""
+        return self._files.getContentSummary(self._hadoop_path(self.path)).getLength()
+
     def read_json(self, name: str) -> Any:
         """The value held in a JSON file."""
         stream = self._files.open(self._entry(name))
@@ -74,3 +78,17 @@ def matches_any_file(spark: SparkSession, pattern: str) -> bool:
     """Whether anything exists at a path or glob."""
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
     return bool(path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path))
+
+
+def file_sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The URI and size of every file at or under a path or glob, even those that Spark skips."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    sizes, pending = {}, list(files.globStatus(path) or ())
+    while pending:
+        status = pending.pop()
+        if status.isDirectory():
+            pending.extend(files.listStatus(status.getPath()))
+        else:
+            sizes[status.getPath().toUri().toString()] = status.getLen()
+    return sizes

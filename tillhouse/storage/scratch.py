@@ -9,8 +9,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.session import is_single_machine
+from tillhouse.storage.files import Folder
 
 _SETTING = "spark.checkpoint.dir"
+_FINISHED = "_tillhouse_finished"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _choosing = threading.Lock()
 
@@ -35,6 +37,21 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def finish_with_scratch(spark: SparkSession) -> None:
+    """Record that this application has delivered its results and needs its folder no longer."""
+    if path := spark.sparkContext.getCheckpointDir():
+        (Folder(spark, path) / _FINISHED).create()
+
+
+def finished_scratch_folders(spark: SparkSession) -> list[str]:
+    """The folders that other applications have finished with, for a retention job to expire."""
+    if not (configured := spark.conf.get(_SETTING, None)):
+        return []
+    shared, own = Folder(spark, configured), Folder(spark, shared_folder(spark))
+    folders = (shared / name for name in shared.names())
+    return [folder.path for folder in folders if folder.path != own.path and folder.has(_FINISHED)]
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, for a result that is read several times."""
     shared_folder(rows.sparkSession)

@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -90,8 +91,15 @@ class Warehouse:
 
     def scan(self, *parts: Part) -> DataFrame:
         """The rows in some parts with the same columns, published or not."""
-        folders = (f"{self.root.path}/{part.folder}" for part in parts)
-        return self.spark.read.schema(parts[-1].schema).parquet(*folders)
+        return self.spark.read.schema(parts[-1].schema).parquet(*map(self.path_of, parts))
+
+    def path_of(self, part: Part) -> str:
+        """Where a part lies: under the root, unless it is linked."""
+        return part.folder if urlparse(part.folder).scheme else f"{self.root.path}/{part.folder}"
+
+    def link(self, table: Table, path: str, schema: StructType) -> Part:
+        """An unpublished part for Parquet files that lie elsewhere, and are not copied."""
+        return Part(table, Folder(self.spark, path).path, _declaration(schema))
 
     def write(self, table: Table, rows: DataFrame) -> Part:
         """Write ``rows``, in the order they have, to a part that is not yet published."""
@@ -161,13 +169,18 @@ class Warehouse:
 
     def add(self, *parts: Part, marks: Mapping[str, int] | None = None) -> None:
         """Publish parts on top of what their tables hold, leaving stored files as they are."""
-        needed = [part for part in parts if self._changes_anything(part)]
+        needed = [part for part in parts if self.is_changed_by(part)]
         if needed or marks:
             self.publish(add=needed, marks=marks)
         for table in {part.table for part in needed if part.table.key}:
             if len(self.parts(table)) > MAX_CHANGE_PARTS:
                 self.replace(table, self.read(table))
 
+    def is_changed_by(self, added: Part) -> bool:
+        """Whether adding a part would bring any row, column or table."""
+        declared = self.has(added.table) and self.parts(added.table)[0].schema == added.schema
+        return not (declared and self.scan(added).isEmpty())
+
     def unused_paths(self) -> list[str]:
         """Earlier releases, and the parts of published tables that the latest one does not name.
 
@@ -185,10 +198,6 @@ class Warehouse:
             return self._releases.read_json(latest)
         return {"number": 0, "tables": {}, "marks": {}}
 
-    def _changes_anything(self, part: Part) -> bool:
-        declared = self.has(part.table) and self.parts(part.table)[0].schema == part.schema
-        return not (declared and self.scan(part).isEmpty())
-
     def _latest_changes(self, parts: Sequence[Part], key: list[str]) -> DataFrame:
         if len(parts) == 1:
             return self.scan(*parts)

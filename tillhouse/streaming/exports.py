@@ -10,20 +10,26 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.parsing import typed
 from tillhouse.plans.tables import ARRIVED_ROWS
 from tillhouse.schema import SALE_COLUMNS
-from tillhouse.sources.csv_exports import OK, as_export_files, parse_exports, verdicts
+from tillhouse.sources.csv_exports import (
+    OK,
+    as_export_files,
+    parse_exports,
+    unreadable_exports,
+    verdicts,
+)
 from tillhouse.storage.warehouse import Table, Warehouse
-from tillhouse.streaming.replay import MAX_BYTES_PER_BATCH
+from tillhouse.streaming.replay import WATCH_OPTIONS
 from tillhouse.streaming.sink import append_to
 
 REFUSED_ARRIVALS = Table("audit", "refused_arrivals")
+UNWATCHED_FILES = Table("audit", "unwatched_files")
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
 def watch_exports(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
     """A stream of the files that appear, complete, in the folder of each source."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    reader = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**WATCH_OPTIONS)
     arrivals = (as_export_files(reader.load(folder), source) for source, folder in folders.items())
     return reduce(DataFrame.union, arrivals)
 
@@ -48,6 +54,13 @@ def record_refused_files(
     return append_to(warehouse, REFUSED_ARRIVALS, refused, every)
 
 
+def record_unwatched_files(warehouse: Warehouse, folders: Mapping[str, str]) -> DataFrame:
+    """Store the verdict on each file now in the folders that no stream will ever see."""
+    expected = {source: [folder] for source, folder in folders.items()}
+    unseen = verdicts(unreadable_exports(warehouse.spark, expected))
+    return warehouse.replace(UNWATCHED_FILES, unseen)
+
+
 def loaded_files(warehouse: Warehouse) -> DataFrame:
     """The rows, dated rows and revenue that each file has added."""
     rows = warehouse.read(ARRIVED_ROWS).select(

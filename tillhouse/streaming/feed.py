@@ -5,7 +5,7 @@ more than once; every figure is a sum, a minimum or a maximum, so none depends o
 Rows are narrowed before they are deduplicated, which keeps the shuffle small.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +17,11 @@ from tillhouse.functions.dates import utc_date, utc_hour
 from tillhouse.functions.parsing import typed
 from tillhouse.functions.rows import sort_key, sort_key_field
 from tillhouse.functions.text import category_label
+from tillhouse.operators.lookup import Dimension, lookup
 from tillhouse.plans.entities import CUSTOMER, is_known, sales_in
 from tillhouse.quality.accounting import undated_reason
 from tillhouse.schema import SALE_COLUMNS
+from tillhouse.storage.scratch import scratch_table
 from tillhouse.storage.warehouse import Table, Warehouse
 from tillhouse.streaming.sink import append_to, upsert_into
 
@@ -53,12 +55,15 @@ def keep_undated_messages(
 
 
 def keep_product_sales(
-    warehouse: Warehouse, feed: DataFrame, products: DataFrame, every: str | None = None
+    warehouse: Warehouse,
+    feed: DataFrame,
+    products: Callable[[], DataFrame],
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep running sales figures for each known product.
 
-    ``products`` is the stored dimension: ``product_id``, ``product_name`` and ``product_category``.
-    It is joined to the figures that a batch changes, not to the messages.
+    ``products`` reads the stored dimension as it is now. Each batch labels the figures that it
+    changes from it, so a product added while the stream runs is known from its next sale on.
     """
     known = sales_in(feed, "message_id").where(is_known("product_id"))
     sales = _first_deliveries(known.select("message_id", "product_id", "quantity", "total_price"))
@@ -67,15 +72,27 @@ def keep_product_sales(
         F.sum("quantity").alias("total_quantity"),
         F.sum("total_price").alias("revenue"),
     )
-    listed = products.withColumn("listed", F.lit(True))
-    labelled = figures.join(listed, "product_id", "left").select(
+
+    def labelled(batch: DataFrame) -> DataFrame:
+        return with_product_labels(scratch_table(batch), products())
+
+    return upsert_into(warehouse, PRODUCT_SALES, figures, every, labelled)
+
+
+def with_product_labels(figures: DataFrame, products: DataFrame) -> DataFrame:
+    """Label stored figures from ``product_id``, ``product_name`` and ``product_category``.
+
+    The dimension is first reduced to the figures' keys, so a small batch never shuffles it.
+    """
+    keys = Dimension.stored(figures.select("product_id"))
+    listed = keys.rows_among(products, "product_id").withColumn("listed", F.lit(True))
+    return lookup(figures, listed, ["product_id"]).select(
         "product_id",
         F.col("listed").isNotNull().alias("in_dimension"),
         "product_name",
         category_label(),
         *figures.columns[1:],
     )
-    return upsert_into(warehouse, PRODUCT_SALES, labelled, every)
 
 
 def keep_customer_profiles(

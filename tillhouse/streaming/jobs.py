@@ -45,7 +45,8 @@ def stream_product_mart(
     """Keep running figures by product from the feed, labelled from the staged products."""
     warehouse = Warehouse(spark, warehouse_dir)
     labels = PRODUCT.first_rows(read_staged(spark, data_dir), "product_name", "product_category")
-    stream = partial(feed.keep_product_sales, products=warehouse.replace(PRODUCT_LABELS, labels))
+    warehouse.replace(PRODUCT_LABELS, labels)
+    stream = partial(feed.keep_product_sales, products=partial(warehouse.read, PRODUCT_LABELS))
     replay(warehouse, read_feed(spark, data_dir), stream)
     return as_doubles(warehouse.read(feed.PRODUCT_SALES))
 

@@ -12,14 +12,18 @@ from tillhouse.storage.scratch import scratch_folder
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.sink import await_all
 
-# The most input that one micro-batch takes, so that a long backlog is saved in steps.
-MAX_BYTES_PER_BATCH = 64 * 2**30
+WATCH_OPTIONS = {
+    # The most input that one micro-batch takes, so that a long backlog is saved in steps.
+    "maxBytesPerTrigger": 64 * 2**30,
+    # Spark would ignore a file dated a week before the newest, as a backfill's files often are.
+    "maxFileAge": "1000000d",
+}
 
 
 def watch_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """A stream of the Parquet files that appear anywhere under a folder."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(folder)
+    return reader.options(**WATCH_OPTIONS).parquet(folder)
 
 
 def replay(

@@ -5,7 +5,7 @@ what has arrived and stops. Its progress is kept in the warehouse, under the tab
 """
 
 import threading
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,16 +37,21 @@ def append_to(
 
 
 def upsert_into(
-    warehouse: Warehouse, table: Table, changes: DataFrame, every: str | None = None
+    warehouse: Warehouse,
+    table: Table,
+    changes: DataFrame,
+    every: str | None = None,
+    finish: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamingQuery:
     """Start or resume a stream that keeps a keyed table up to date with an aggregate.
 
-    A batch's number is published along with its rows, so a replayed batch is not added twice.
+    Each batch passes through ``finish``. Its number is published along with its rows, so a
+    replayed batch is not added twice.
     """
 
     def apply(batch: DataFrame, number: int) -> None:
         # Written even when replayed: computing the batch is what rebuilds the stream's state.
-        part = warehouse.write(table, batch)
+        part = warehouse.write(table, finish(batch))
         if warehouse.mark(table.name) != number:
             warehouse.add(part, marks={table.name: number})
 
