@@ -3,6 +3,7 @@
 import html
 import re
 from collections import Counter
+from itertools import chain
 from typing import NamedTuple
 
 # Elements that hold a region of the page, and those that merely start a new line.
@@ -40,6 +41,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_NO_DISPLAY = re.compile(r"display\s*:\s*none")
 _LETTERS = re.compile("[a-z]+")
 
 
