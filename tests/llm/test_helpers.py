@@ -55,7 +55,7 @@ def test_a_tally_adds_up_all_tasks_and_a_sieve_passes_all_members(spark):
     counts = tally(numbers, hashes)
     assert counts.sum() == 5000 and counts[cells_of(members)].min() == 5
     passed = Sieve.of(numbers, hashes).passes(scramble(np.arange(2000)))
-    assert passed[:1000].all() and passed[1000:].sum() < 5
+    assert passed[:1000].all() and passed[1000:].sum() < 1000 / 32
 
 
 def test_every_pair_of_a_crowded_bucket_meets_once_in_a_small_cell(spark):

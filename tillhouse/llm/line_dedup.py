@@ -99,7 +99,7 @@ class _LineJoin:
             return matched
 
         prefixes = self.lines.select(*_LINE, "prefix").join(in_doubt, _LINE, "semi")
-        tokens = Sieve.of(prefixes, partial(map, _prefix_tokens))
+        tokens = Sieve.of(prefixes, partial(map, _prefix_tokens), hashes_per_row=16)
         doubted = Sieve.of(in_doubt, partial(map, _line_hashes))
         rest = partial(_postings_in_doubt, doubted, tokens, self.threshold)
         return matched.union(self._verified(self._candidates(rest, exhaustive=True)))

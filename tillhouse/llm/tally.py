@@ -12,8 +12,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 CELLS = 2**22
+MAX_SIEVE_BITS = 2**29
 
 Batches = Iterator[pa.RecordBatch]
 Hashes = Callable[[Batches], Iterable[np.ndarray]]
@@ -22,6 +24,8 @@ Hashes = Callable[[Batches], Iterable[np.ndarray]]
 _STRIPES = 256
 _STRIPE_CELLS = CELLS // _STRIPES
 _STRIPE_SCHEMA = "stripe long, counts binary"
+_SIEVE_STRIPE_BITS = 8 * _STRIPE_CELLS
+_BITS_PER_MEMBER = 32
 
 
 def cells_of(hashes: np.ndarray) -> np.ndarray:
@@ -54,20 +58,45 @@ def tally(rows: DataFrame, hashes_of: Hashes) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Sieve:
-    """A bitmap that passes every member of a set, and some others, to thin a join's large side."""
+    """A bitmap that passes every member of a set, and some others, to thin a join's large side.
 
-    bits: Broadcast
+    It grows with the set up to ``MAX_SIEVE_BITS``. Beyond that, it just passes more of the others.
+    """
+
+    bitmap: Broadcast
+    bits: int
 
     @classmethod
-    def of(cls, rows: DataFrame, hashes_of: Hashes) -> "Sieve":
-        """The sieve for all hashes found in the rows."""
-        bits = np.packbits(tally(rows, hashes_of) > 0, bitorder="little")
-        return cls(rows.sparkSession.sparkContext.broadcast(bits))
+    def of(cls, rows: DataFrame, hashes_of: Hashes, hashes_per_row: int = 1) -> "Sieve":
+        """The sieve for all hashes found in some stored rows."""
+        wanted = max(rows.count() * hashes_per_row * _BITS_PER_MEMBER, _SIEVE_STRIPE_BITS)
+        bits = min(1 << (wanted - 1).bit_length(), MAX_SIEVE_BITS)
+
+        def places(batches: Batches) -> Batches:
+            for hashes in hashes_of(batches):
+                yield pa.record_batch({"bit": np.unique(hashes.view(np.int64) & bits - 1)})
+
+        def stripes(batches: Batches) -> Batches:
+            flags = defaultdict(lambda: np.zeros(_SIEVE_STRIPE_BITS // 8, np.uint8))
+            for batch in batches:
+                stripe, bit = np.divmod(batch["bit"].to_numpy(), _SIEVE_STRIPE_BITS)
+                for number in np.unique(stripe).tolist():
+                    own = bit[stripe == number]
+                    np.bitwise_or.at(flags[number], own >> 3, (1 << (own & 7)).astype(np.uint8))
+            yield _packed(flags)
+
+        stripe = F.floor(F.col("bit") / _SIEVE_STRIPE_BITS)
+        by_stripe = rows.mapInArrow(places, "bit long").repartition(stripe)
+        filled = by_stripe.mapInArrow(stripes, _STRIPE_SCHEMA).toArrow()
+        bitmap = np.zeros((bits // _SIEVE_STRIPE_BITS, _SIEVE_STRIPE_BITS // 8), np.uint8)
+        for number, flags in _unpacked(filled.to_batches(), np.uint8):
+            bitmap[number] |= flags
+        return cls(rows.sparkSession.sparkContext.broadcast(bitmap.ravel()), bits)
 
     def passes(self, hashes: np.ndarray) -> np.ndarray:
         """Which of the hashes may be members."""
-        cells = cells_of(hashes)
-        return (self.bits.value[cells >> 3] >> (cells & 7) & 1).astype(bool)
+        bit = hashes.view(np.int64) & self.bits - 1
+        return (self.bitmap.value[bit >> 3] >> (bit & 7) & 1).astype(bool)
 
 
 def _packed(stripes: dict[int, np.ndarray]) -> pa.RecordBatch:
