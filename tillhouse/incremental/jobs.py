@@ -19,7 +19,7 @@ from tillhouse.plans import compaction
 from tillhouse.plans.listing import all_report_lines
 from tillhouse.plans.tables import DIM_DATE, DIM_STORE, FACT_SALES
 from tillhouse.quality.integrity import key_report
-from tillhouse.sources.tables import FEED_BATCHES, read_feed, read_positioned, read_staged
+from tillhouse.sources.tables import FEED_BATCHES, read_feed, read_positioned
 from tillhouse.storage.warehouse import Warehouse
 
 
@@ -123,6 +123,6 @@ def _updated(
     batch: str = FEED_BATCHES[0],
 ) -> Warehouse:
     warehouse = Warehouse(spark, warehouse_dir)
-    read = read_positioned if FACT_SALES in update.tables else read_staged
-    update.run(warehouse, partial(read, spark, data_dir), read_feed(spark, data_dir, batch))
+    staged = partial(read_positioned, spark, data_dir)
+    update.run(warehouse, staged, read_feed(spark, data_dir, batch))
     return warehouse

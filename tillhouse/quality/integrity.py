@@ -10,8 +10,8 @@ from tillhouse.plans import tables
 from tillhouse.plans.entities import is_known
 from tillhouse.storage.warehouse import Table, Warehouse
 
-# The rows of a key report that call for action.
-HAS_FAULTS = "orphan_rows + repeated_keys + missing_numbers > 0"
+# The rows of a key report that call for action. Withdrawn sales rightly leave gaps.
+HAS_FAULTS = "orphan_rows + repeated_keys > 0 OR missing_numbers > 0 AND key_name <> 'sale_id'"
 
 # Each table's own key, and then those of other tables that it holds.
 KEYS = {
