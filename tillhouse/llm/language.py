@@ -28,7 +28,8 @@ WINDOW_BYTES = 64
 WINDOWS_PER_EXAMPLE = 8
 
 _WINDOW = np.dtype((np.void, WINDOW_BYTES))
-_LETTER_BYTES = bytes(bytes([byte]).isalpha() or byte > 127 for byte in range(256))
+_SPACE = ord(" ")
+_JUST_LETTERS = bytes(byte if chr(byte).isalpha() or byte > 127 else _SPACE for byte in range(256))
 _EMBEDDING = 8
 _WINDOWS_AT_ONCE = 64
 _LEARNING_RATE = 0.02
@@ -61,7 +62,7 @@ class ByteNetwork:
         for step in range(steps):
             batch = random.integers(len(windows), size=_WINDOWS_AT_ONCE)
             lengths = random.integers(8, 2 * WINDOW_BYTES, size=(_WINDOWS_AT_ONCE, 1))
-            shown = np.where(np.arange(WINDOW_BYTES) < lengths, windows[batch], ord(" "))
+            shown = np.where(np.arange(WINDOW_BYTES) < lengths, windows[batch], _SPACE)
             descent.step(self.gradients(shown, labels[batch]), _LEARNING_RATE * (1 - step / steps))
 
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
@@ -94,7 +95,7 @@ class ByteNetwork:
     def _grams(self, windows: np.ndarray) -> np.ndarray:
         """The bytes under the kernel, by position and then by window."""
         width = len(self.kernel) // _EMBEDDING
-        padded = np.full((len(windows), WINDOW_BYTES + width - 1), ord(" "), np.uint8)
+        padded = np.full((len(windows), WINDOW_BYTES + width - 1), _SPACE, np.uint8)
         padded[:, :WINDOW_BYTES] = windows
         return sliding_window_view(padded, width, axis=1).transpose(1, 0, 2)
 
@@ -194,11 +195,11 @@ def _examples(batches: Batches) -> Batches:
 
 
 def _windows(texts: pa.Array) -> Ragged:
-    """Each text in lower case, after one space, filled up with spaces to whole windows."""
+    """Each text in lower case, with spaces for digits and punctuation and to fill its windows."""
     rows = pc.utf8_lower(texts).cast(pa.large_binary()).to_pylist()
     counts = [len(row) // WINDOW_BYTES + 1 for row in rows]
     data = b"".join((b" " + row).ljust(count * WINDOW_BYTES) for row, count in zip(rows, counts))
-    return Ragged(np.frombuffer(data, _WINDOW), bounds_of(counts))
+    return Ragged(np.frombuffer(data.translate(_JUST_LETTERS), _WINDOW), bounds_of(counts))
 
 
 def _as_bytes(windows: np.ndarray) -> np.ndarray:
@@ -206,8 +207,7 @@ def _as_bytes(windows: np.ndarray) -> np.ndarray:
 
 
 def _letters(windows: np.ndarray) -> np.ndarray:
-    flags = np.frombuffer(windows.tobytes().translate(_LETTER_BYTES), np.uint8)
-    return flags.reshape(-1, WINDOW_BYTES).sum(axis=1, dtype=np.uint8).astype(np.float64)
+    return (_as_bytes(windows) != _SPACE).sum(axis=1, dtype=np.uint8).astype(np.float64)
 
 
 def _has_letter(texts: pa.Array) -> pa.Array:
