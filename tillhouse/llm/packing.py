@@ -6,9 +6,9 @@ than First", 2001). Neither texts nor ids are shuffled.
 """
 
 import math
+import os
 from collections import defaultdict
 from itertools import chain
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -55,13 +55,15 @@ def pack_documents(
 
     A null or empty text is the end id alone. Every row is packed, even with a repeated or null id.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def pack(batches: Batches) -> Batches:
-        tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        encoder = _WordEncoder(tokenizer) if by_word else _TextEncoder(tokenizer)
+        # A task has one core. More threads would only take it from others, and each keeps a cache.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        encoder = _WordEncoder(shared.value) if by_word else _TextEncoder(shared.value)
         sequences = OpenBins(capacity, open_sequences)
         for batch in small_batches(batches, size=_LOOKAHEAD_BYTES):
             pieces = _pieces(batch["doc_id"], encoder.encode(batch["text"]), end_id, capacity)
