@@ -32,8 +32,8 @@ _USUAL_WORDS = 300
 
 # A cell is used if toxic texts seem to be at least this share of those that have it, and chance is
 # unlikely to explain that, by this log-likelihood ratio.
-_MIN_PRECISION = 0.4
-_MIN_EVIDENCE = 5.0
+_MIN_PRECISION = 0.25
+_MIN_EVIDENCE = 4.0
 
 _STEPS = 300
 _LEARNING_RATE = 0.1
