@@ -43,7 +43,7 @@ def meet(
     payload = rows.drop("bucket", *_SIDES, "weight").columns
 
     def parts(side: str) -> Column:
-        weight = F.sum(F.when(F.col(side), F.col("weight")))
+        weight = F.sum(F.when(F.col(side), F.least("weight", F.lit(side_weight))))
         return F.greatest(F.ceil(weight / side_weight), F.lit(1))
 
     weights = rows if weights_from is None else weights_from

@@ -21,7 +21,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import boxed, unboxed, whole_text
@@ -42,12 +42,17 @@ from tillhouse.llm.tally import Batches, Sieve
 from tillhouse.llm.words import Words, scramble, small_batches
 from tillhouse.operators.components import links_through, with_components
 from tillhouse.operators.first_row import first_row_per_key
-from tillhouse.operators.lookup import Dimension, lookup
+from tillhouse.operators.lookup import lookup
 from tillhouse.storage.scratch import scratch_table
 
-_ENTRY = np.dtype(
-    [*ENTRY_FIELDS, ("number", np.int64), ("family", np.int64), ("before", np.uint64)]
+_PROFILE = (
+    "doc_id long, size long, digest binary, marks array<long>, commonness double, prefix binary"
 )
+_MARKS = 8
+_MIN_VOTES = 3
+_ENTRY = np.dtype([*ENTRY_FIELDS, ("number", np.int64), ("family", np.int64)])
+_MEMBER = ("number", "doc_id", "size", "family", "other", "hub_id")
+_ANSWER = "difference binary, weight long, is_linked boolean"
 _PAIRS_AT_ONCE = 2**19
 # What a set weighs in a gathering besides its differences. It keeps a task's answers to about a
 # thousand sets by a thousand.
@@ -73,17 +78,20 @@ def near_duplicate_groups(
     ``entries_per_task`` bounds memory and never changes the result.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
-    threshold = Threshold(similarity)
+    threshold = _ExtendedThreshold(similarity)
     rarity = Rarity.counted(texts, lambda batch: Words.of(batch).shingles(shingle_words).as_sets())
     shingling = _Shingling(shingle_words, rarity, threshold)
 
-    profile = "doc_id long, size long, digest binary, family long, commonness double, prefix binary"
-    profiles = scratch_table(texts.mapInArrow(shingling.profiles, profile))
+    profiles = scratch_table(texts.mapInArrow(shingling.profiles, _PROFILE))
     linkable = profiles.where("size > 0 AND doc_id IS NOT NULL")
     sets = first_row_per_key(linkable, ["digest"], ["doc_id"])
-    sets = scratch_table(sets.withColumn("number", F.monotonically_increasing_id()))
+    sets = sets.drop("marks").join(_families(linkable), "digest", "left")
+    family = F.coalesce("family", F.xxhash64("digest"))
+    numbered = sets.withColumns({"family": family, "number": F.monotonically_increasing_id()})
+    sets = scratch_table(numbered)
 
-    answers = _hub_answers(_gatherings(sets, threshold, entries_per_task), texts, shingling)
+    members = _gatherings(sets, threshold, entries_per_task)
+    answers = _hub_answers(members, texts, shingling, entries_per_task)
     to_hubs = answers.where("is_linked").select("doc_id", F.col("hub_id").alias("other_id"))
     near = to_hubs.union(_derived_links(answers, threshold, entries_per_task))
     ends = (F.greatest(*near.columns).alias("high"), F.least(*near.columns).alias("low"))
@@ -112,6 +120,31 @@ def drop_near_duplicates(
     return unboxed(named.join(later, "id", "anti").unionByName(nameless))
 
 
+class _ExtendedThreshold(Threshold):
+    """Prefixes a few tokens longer, in which similar sets must share as many tokens more.
+
+    Unrelated long texts often share one rare shingle by chance, but seldom several. See Wang, Li
+    and Feng, "Can We Beat the Prefix Filtering?" (2012).
+    """
+
+    TOKENS_PER_EXTRA = 40
+    MOST_EXTRA = 6
+
+    def prefix_size(self, size: np.ndarray) -> np.ndarray:
+        return super().prefix_size(size) + self._extra(size)
+
+    def reach(self, size: np.ndarray, position: np.ndarray) -> np.ndarray:
+        return super().reach(size, np.maximum(position - self._extra(size), 0))
+
+    def hits_needed(self, size: Column) -> Column:
+        """Under how many tokens a set meets even the smallest set that is similar to it."""
+        extra = F.floor(size * self.part / (self.whole * self.TOKENS_PER_EXTRA))
+        return 1 + F.least(extra, F.lit(self.MOST_EXTRA))
+
+    def _extra(self, size: np.ndarray) -> np.ndarray:
+        return np.minimum(size // self.TOKENS_PER_EXTRA, self.MOST_EXTRA)
+
+
 @dataclass(frozen=True)
 class _Shingling:
     """The steps that read texts."""
@@ -124,22 +157,21 @@ class _Shingling:
         """What the index needs to know of each text, at about a tenth of its size."""
         for batch in small_batches(batches):
             sets = self._sets(batch)
-            prefix_sizes = self.threshold.prefix_size(sets.sizes)
             levels = sets.holding(sets.values >> np.uint64(56)).reduce(np.add)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "size": sets.sizes,
                     "digest": digests(sets),
-                    "family": _families(sets, prefix_sizes),
+                    "marks": _marks(sets),
                     "commonness": levels / np.maximum(sets.sizes, 1),
-                    "prefix": sets.heads(prefix_sizes).to_binary(),
+                    "prefix": sets.heads(self.threshold.prefix_size(sets.sizes)).to_binary(),
                 }
             )
 
     def whole_sets(self, wanted: Sieve, batches: Batches) -> Batches:
         """The sets of the wanted documents, which are cheaper to make again than to store."""
-        chosen = (b.filter(wanted.passes(scramble(b["doc_id"].to_numpy()))) for b in batches)
+        chosen = (batch.filter(wanted.passes(_id_hashes(batch))) for batch in batches)
         for batch in small_batches(chosen):
             sets = self._sets(batch)
             yield pa.record_batch({"digest": digests(sets), "tokens": sets.to_binary()})
@@ -148,17 +180,34 @@ class _Shingling:
         return self.rarity.ordered_sets(Words.of(batch["text"]).shingles(self.words))
 
 
-def _families(sets: Ragged, prefix_sizes: np.ndarray) -> np.ndarray:
-    """The least hash among the tokens just past the prefix.
+def _id_hashes(batch: pa.RecordBatch) -> np.ndarray:
+    return scramble(batch["doc_id"].to_numpy())
+
 
-    A copy's own edits are rarer than these and boilerplate is commoner, so neither sets the label.
+def _marks(sets: Ragged) -> pa.Array:
+    """The least token of each set under each of several hash functions."""
+    factors = scramble(np.arange(_MARKS)) | np.uint64(1)
+    least = np.column_stack([sets.holding(sets.values * odd).reduce(np.minimum) for odd in factors])
+    return pa.ListArray.from_arrays(np.arange(len(sets) + 1) * _MARKS, least.ravel().view(np.int64))
+
+
+def _families(profiles: DataFrame) -> DataFrame:
+    """The ``family`` of each ``digest`` that has relatives.
+
+    Each mark is led by the most central of the sets that bear it, and a set follows whoever leads
+    most of its marks. An edit changes few marks, so near copies agree almost without exception.
     """
-    early = sets.heads(2 * prefix_sizes)
-    past_prefix = early.where(early.positions >= np.repeat(prefix_sizes - 1, early.sizes))
-    return past_prefix.holding(scramble(past_prefix.values)).reduce(np.minimum).view(np.int64)
+    leader = F.struct("commonness", F.xxhash64("digest").alias("family")).alias("leader")
+    sets = profiles.select("digest", leader, "marks").distinct()
+    marks = scratch_table(sets).select("digest", "leader", F.explode("marks").alias("mark"))
+    leaders = marks.groupBy("mark").agg(F.max("leader").alias("leader"), F.count("*").alias("sets"))
+    shared = lookup(marks.drop("leader"), leaders.where("sets > 1"), ["mark"], "inner")
+    votes = shared.groupBy("digest", "leader").count().where(F.col("count") >= _MIN_VOTES)
+    followed = F.max(F.struct("count", "leader"))["leader"]["family"]
+    return votes.groupBy("digest").agg(followed.alias("family"))
 
 
-def _gatherings(sets: DataFrame, threshold: Threshold, entries_per_task: int) -> DataFrame:
+def _gatherings(sets: DataFrame, threshold: _ExtendedThreshold, entries_per_task: int) -> DataFrame:
     """Each set with each ``other`` family that holds a candidate for it, and their hub."""
     found = search_index(
         sets.select("number", "family", "size", "prefix"),
@@ -167,14 +216,15 @@ def _gatherings(sets: DataFrame, threshold: Threshold, entries_per_task: int) ->
         "number long, other long",
         entries_per_task,
     )
-    members = found.distinct().join(sets.drop("prefix"), "number")
+    hits = found.groupBy("number", "other").count().join(sets.drop("prefix"), "number")
+    members = hits.where(F.col("count") >= threshold.hits_needed(F.col("size"))).drop("count")
     pair = F.xxhash64(F.least("family", "other"), F.greatest("family", "other"))
     members = scratch_table(members.withColumn("gathering", pair))
 
     # The set with the fewest rare shingles of its own lies closest to all the others.
-    hub = F.max(F.struct("commonness", "digest", "doc_id"))
+    hub = F.max(F.struct("commonness", "doc_id", "number"))
     hubs = members.groupBy("gathering").agg(
-        hub["digest"].alias("hub"), hub["doc_id"].alias("hub_id")
+        hub["number"].alias("hub_number"), hub["doc_id"].alias("hub_id")
     )
     return scratch_table(lookup(members, hubs, ["gathering"]).drop("gathering", "commonness"))
 
@@ -182,10 +232,7 @@ def _gatherings(sets: DataFrame, threshold: Threshold, entries_per_task: int) ->
 def _postings(threshold: Threshold, sets: pa.Table) -> Postings:
     """Every entry searches, but a family needs only its best entries listed."""
     postings = Postings.of(sets, threshold, _ENTRY)
-    entries = postings.entries
-    continues = entries["number"][1:] == entries["number"][:-1]
-    entries["before"][1:] = postings.tokens[:-1] * continues
-    return replace(postings, listed=_best_of_family(entries, postings.tokens))
+    return replace(postings, listed=_best_of_family(postings.entries, postings.tokens))
 
 
 def _best_of_family(entries: np.ndarray, lists: np.ndarray) -> np.ndarray:
@@ -199,7 +246,7 @@ def _best_of_family(entries: np.ndarray, lists: np.ndarray) -> np.ndarray:
 
 
 def _search(threshold: Threshold, cell: Cell) -> pa.Table:
-    """Pairs of a set and a family with an entry that passes all filters against it."""
+    """A set and a family, for each of the set's tokens under which they pass all filters."""
     probes, listed = (
         Ragged.from_binary(side["entries"], _ENTRY).values for side in (cell.probing, cell.listed)
     )
@@ -216,12 +263,11 @@ def _search(threshold: Threshold, cell: Cell) -> pa.Table:
         last_place = block << 31 | SIZE_MASK - (probes["slot"][probe] & SIZE_MASK)
         skipped_from = np.searchsorted(places, last_place, "right")
         for visit, entry in _pairs(block_starts[block], skipped_from):
-            one, other = probes.take(probe[visit]), listed.take(entry)
-            # Two sets that also share the token before this one have met in its list.
-            is_new = (one["before"] != other["before"]) | (one["before"] == 0)
-            pairs = np.column_stack([one["number"], other["family"]])
-            found.append(np.unique(pairs[is_new & (one["number"] != other["number"])], axis=0))
-    return pa.table(list(np.concatenate(found).T.copy()), ["number", "other"])
+            one = probe[visit]
+            hits = np.column_stack([one, listed["family"][entry]])
+            found.append(np.unique(hits[probes["number"][one] != listed["number"][entry]], axis=0))
+    probe, family = np.concatenate(found).T
+    return pa.table({"number": probes["number"][probe], "other": family})
 
 
 def _pairs(start: np.ndarray, stop: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -232,31 +278,42 @@ def _pairs(start: np.ndarray, stop: np.ndarray) -> Iterator[tuple[np.ndarray, np
         yield np.repeat(some, sizes[some]), spans(start[some], sizes[some])
 
 
-def _hub_answers(members: DataFrame, texts: DataFrame, shingling: _Shingling) -> DataFrame:
+def _hub_answers(
+    members: DataFrame, texts: DataFrame, shingling: _Shingling, side_weight: int
+) -> DataFrame:
     """Compare each member with its hub: their ``difference``, and whether it ``is_linked``."""
-    ids = members.select("doc_id")
-    wanted = Sieve.of(ids, lambda all: (scramble(batch["doc_id"].to_numpy()) for batch in all))
-    found = texts.where("doc_id IS NOT NULL").mapInArrow(
+    wanted = Sieve.of(members.select("doc_id"), partial(map, _id_hashes))
+    sets = texts.where("doc_id IS NOT NULL").mapInArrow(
         partial(shingling.whole_sets, wanted), "digest binary, tokens binary"
     )
-    sets = Dimension.stored(scratch_table(found.dropDuplicates(["digest"])))
-    both = sets.attach_to(members, ["digest"])
-    both = sets.renamed("hub", "hub_tokens").attach_to(both, ["hub"], keys_from=members)
-
-    difference = F.arrow_udf(_differences, "binary")("tokens", "hub_tokens").alias("difference")
-    hub_size = (F.octet_length("hub_tokens") / 8).cast("long").alias("hub_size")
-    answers = both.select("number", "doc_id", "size", "family", "other", "hub_id", hub_size, difference)
-    differing = (F.octet_length("difference") / 8).cast("long")
-    is_linked = shingling.threshold.is_met(F.col("size"), F.col("hub_size"), differing)
-    return scratch_table(answers.withColumns({"is_linked": is_linked, "weight": differing + _SET_WEIGHT}))
-
-
-def _differences(sets: pa.Array, hubs: pa.Array) -> pa.Array:
-    def difference(*pair: pa.BinaryScalar) -> bytes:
-        one, other = (np.frombuffer(tokens.as_buffer(), np.uint64) for tokens in pair)
-        return np.setxor1d(one, other, assume_unique=True).tobytes()
-
-    return pa.array(map(difference, sets, hubs), pa.binary())
+    roles = members.selectExpr(
+        "hub_number AS bucket",
+        "true AS probing",
+        "number = hub_number AS listed",
+        "size AS weight",
+        "digest",
+        *_MEMBER,
+    )
+    rows = roles.join(sets.dropDuplicates(["digest"]), "digest").drop("digest")
+    schema = ", ".join(f"{name} long" for name in _MEMBER) + f", {_ANSWER}"
+    compare = partial(_compare_with_hub, shingling.threshold)
+    return scratch_table(meet(rows, compare, schema, side_weight, weights_from=roles))
+
+
+def _compare_with_hub(threshold: Threshold, cell: Cell) -> pa.Table:
+    def tokens(stored: pa.BinaryScalar) -> np.ndarray:
+        return np.frombuffer(stored.as_buffer(), np.uint64)
+
+    hub = tokens(cell.listed["tokens"][0]) if len(cell.listed) else ()
+    members = cell.probing if len(hub) else cell.probing[:0]
+    differences = [np.setxor1d(tokens(own), hub, assume_unique=True) for own in members["tokens"]]
+    counts = np.fromiter(map(len, differences), np.int64)
+    answers = {
+        "difference": pa.array(map(np.ndarray.tobytes, differences), pa.binary()),
+        "weight": counts + _SET_WEIGHT,
+        "is_linked": threshold.is_met(members["size"].to_numpy(), len(hub), counts),
+    }
+    return pa.table({name: members[name] for name in _MEMBER} | answers)
 
 
 def _derived_links(answers: DataFrame, threshold: Threshold, side_weight: int) -> DataFrame:

@@ -75,7 +75,7 @@ class Rarity:
 
         counts = tally(texts, tokens)
         # In a large corpus, rare tokens fill all cells about evenly. Only the excess tells.
-        excess = np.maximum(counts - int(np.median(counts[::64])), 0).astype(np.float32)
+        excess = np.maximum(counts - counts.min(), 0).astype(np.float32)
         levels = np.minimum(6 * np.log2(1 + excess), 255).astype(np.uint8)
         return cls(texts.sparkSession.sparkContext.broadcast(levels))
 
