@@ -1,6 +1,7 @@
 """The shingle join against a comparison of all pairs of documents."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -15,12 +16,16 @@ def by_brute_force(texts: list[str | None], width: int, percent: int) -> list[tu
     split = [(text or "").encode().lower().split() for text in texts]
     starts = [range(max(len(words) - width + 1, bool(words))) for words in split]
     sets = [{tuple(words[i : i + width]) for i in some} for words, some in zip(split, starts)]
-    labels = list(range(len(texts)))
+    labels, links = list(range(len(texts))), Counter()
     for pair in corpus.similar_pairs(sets, percent):
+        links.update(pair)
         low, high = sorted(labels[doc] for doc in pair)
         if low != high:
             labels = [low if label == high else label for label in labels]
-    return [(doc, len(sets[doc]), label, labels.count(label)) for doc, label in enumerate(labels)]
+    return [
+        (doc, len(sets[doc]), label, labels.count(label), links[doc])
+        for doc, label in enumerate(labels)
+    ]
 
 
 def tangled_texts() -> list[str | None]:
@@ -41,11 +46,12 @@ def tangled_texts() -> list[str | None]:
 @pytest.mark.parametrize(
     "width, percent, entries_per_task", [(3, 90, 500_000), (5, 80, 4000), (1, 95, 500_000)]
 )
-def test_components_are_exact(shuffling_spark, width, percent, entries_per_task):
+def test_components_and_link_counts_are_exact(shuffling_spark, width, percent, entries_per_task):
     texts = tangled_texts()
     docs = corpus.with_clashing_columns(corpus.documents(shuffling_spark, texts))
-    groups = near_duplicate_groups(docs, width, percent / 100, entries_per_task)
-    assert tuples(groups) == by_brute_force(texts, width, percent)
+    groups = near_duplicate_groups(docs, width, percent / 100, entries_per_task, count_links=True)
+    found = tuples(groups, "doc_id", "n_shingles", "component_id", "component_size", "n_links")
+    assert found == by_brute_force(texts, width, percent)
 
 
 def test_the_job_returns_its_defined_rows(spark, sample_dir):

@@ -65,13 +65,16 @@ def near_duplicate_groups(
     shingle_words: int = 5,
     similarity: float = 0.8,
     entries_per_task: int = ENTRIES_PER_TASK,
+    count_links: bool = False,
 ) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles``, ``component_id`` and ``component_size``.
 
     Words are split at ASCII white space, with A to Z in lower case. A text's set is its distinct
     runs of ``shingle_words`` words; a text with fewer has one, the whole sequence. Documents are
     linked if their sets have at least the given Jaccard similarity, and a component is named by
-    the smallest id that links reach.
+    the smallest id that links reach. ``count_links`` adds ``n_links``, the number of other rows
+    that a row is linked to. That takes an answer for every pair of near copies, where components
+    need hardly any.
 
     A null or wordless text has an empty set and no links. Rows that share an id are one document
     with the links of all its texts. A row with a null id has no links and a null component.
@@ -98,10 +101,14 @@ def near_duplicate_groups(
     copies = links_through(linkable, "doc_id", ["digest"])
     links = scratch_table(near.select(*ends).where("high > low").union(copies))
 
-    nodes = profiles.select("doc_id", F.col("size").alias("n_shingles"))
-    return with_components(nodes, "doc_id", links).select(
-        "doc_id", "n_shingles", F.col("component").alias("component_id"), "component_size"
-    )
+    shown = ["doc_id", F.col("size").alias("n_shingles")]
+    if count_links:
+        copies = linkable.groupBy("digest").count().join(sets.select("digest", "number"), "digest")
+        counts = _link_counts(answers, copies, threshold, entries_per_task)
+        profiles = lookup(profiles, counts, ["digest"])
+        shown.append(F.expr("if(doc_id IS NULL OR size = 0, 0, n_links) AS n_links"))
+    groups = with_components(profiles.select(shown), "doc_id", links)
+    return groups.withColumnRenamed("component", "component_id")
 
 
 def drop_near_duplicates(
@@ -319,21 +326,50 @@ def _compare_with_hub(threshold: Threshold, cell: Cell) -> pa.Table:
 def _derived_links(answers: DataFrame, threshold: Threshold, side_weight: int) -> DataFrame:
     """The links that hubs do not imply. Two sets that are both linked to theirs need no answer."""
 
+    def links_in(cell: Cell) -> pa.Table:
+        ids = (side["doc_id"].to_numpy() for side in (cell.probing, cell.listed))
+        links = list(_spanning_links(_derive(threshold, cell), *ids))
+        ends = np.array(links, np.int64).reshape(-1, 2)
+        return pa.table({"doc_id": ends[:, 0], "other_id": ends[:, 1]})
+
+    rows = _facing(answers.where("NOT is_linked"), answers, "doc_id")
+    return meet(rows, links_in, "doc_id long, other_id long", side_weight)
+
+
+def _link_counts(
+    answers: DataFrame, copies: DataFrame, threshold: Threshold, side_weight: int
+) -> DataFrame:
+    """The ``n_links`` of a row with each ``digest``, given the ``count`` of rows with each set."""
+
+    def counts_in(cell: Cell) -> pa.Table:
+        numbers = [side["number"].to_numpy() for side in (cell.probing, cell.listed)]
+        linked = _derive(threshold, cell) & np.not_equal.outer(*numbers)
+        return pa.table({"number": numbers[0], "near": linked @ cell.listed["count"].to_numpy()})
+
+    counted = answers.distinct().join(copies, "number")
+    rows = _facing(counted, counted, "count")
+    found = meet(rows, counts_in, "number long, near long", side_weight)
+    near = copies.join(found.groupBy("number").agg(F.sum("near").alias("near")), "number", "left")
+    return near.selectExpr("digest", "count - 1 + coalesce(near, 0) AS n_links")
+
+
+def _facing(seekers: DataFrame, answers: DataFrame, carried: str) -> DataFrame:
+    """Rows that make the seekers of each family ``meet`` their candidates in another."""
+
     def side(rows: DataFrame, seeker: str, sought: str, probing: bool) -> DataFrame:
         roles = (F.lit(probing).alias("probing"), F.lit(not probing).alias("listed"))
         bucket = F.struct(F.col(seeker).alias("seeker"), F.col(sought).alias("sought"))
-        payload = ("number", "doc_id", "size", "difference")
+        payload = ("number", "size", "difference", carried)
         return rows.select(bucket.alias("bucket"), *roles, "weight", *payload)
 
-    probing = side(answers.where("NOT is_linked"), "family", "other", True)
+    probing = side(seekers, "family", "other", True)
     listed = side(answers, "other", "family", False)
     listed = lookup(listed, probing.select("bucket").distinct(), ["bucket"], "inner")
-    rows = scratch_table(probing.unionByName(listed))
-    return meet(rows, partial(_derive, threshold), "doc_id long, other_id long", side_weight)
+    return scratch_table(probing.unionByName(listed))
 
 
-def _derive(threshold: Threshold, cell: Cell) -> pa.Table:
-    """Two sets differ where just one of them differs from the hub."""
+def _derive(threshold: Threshold, cell: Cell) -> np.ndarray:
+    """Which sets are linked. Two sets differ where just one of them differs from the hub."""
     sides = (cell.probing, cell.listed)
     ones, others = (Ragged.from_binary(side["difference"]) for side in sides)
     size, other_size = (side["size"].to_numpy() for side in sides)
@@ -344,10 +380,7 @@ def _derive(threshold: Threshold, cell: Cell) -> pa.Table:
     shared = _shared_counts(ones, others, tokens[holders > 1])
 
     difference = ones.sizes[:, None] + others.sizes - 2 * shared
-    linked = threshold.is_met(size[:, None], other_size, difference)
-    links = _spanning_links(linked, *(side["doc_id"].to_numpy() for side in sides))
-    ends = np.array(list(links), np.int64).reshape(-1, 2)
-    return pa.table({"doc_id": ends[:, 0], "other_id": ends[:, 1]})
+    return threshold.is_met(size[:, None], other_size, difference)
 
 
 def _shared_counts(ones: Ragged, others: Ragged, tokens: np.ndarray) -> np.ndarray:
