@@ -171,8 +171,8 @@ class StoredModel(SalesModel):
 
     @cached_property
     def sales(self) -> DataFrame:
-        # Grouping proves to Spark that date ids are unique, so it drops the join from any query
-        # that does not ask for the date.
+        # Grouping proves to Spark that date ids are unique, so it drops the broadcast join from any
+        # query that does not ask for the date.
         days = self._star[tables.DIM_DATE].groupBy("date_id")
         days = days.agg(F.max("full_date").alias("sale_date"))
         dated = join_calendar(self._star[tables.FACT_SALES], days, "date_id")
@@ -182,6 +182,9 @@ class StoredModel(SalesModel):
     def inputs(self) -> list[DataFrame]:
         return list(self._star.values())
 
+    def totals(self, entity: Entity) -> DataFrame:
+        return self._star[tables.FACT_SALES].groupBy(self.key(entity)).agg(*sale_measures())
+
     def key(self, entity: Entity) -> list[str]:
         return [f"{entity.name}_id"]
 
