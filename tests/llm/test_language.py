@@ -70,6 +70,7 @@ def test_a_model_with_no_choice_still_answers(spark, rows, expected):
     model = fit_languages(frame(spark, rows, LABELLED))
     assert tuples(model.identify(corpus.documents(spark, ["b"])))[0][2:] == expected
     assert model.identify(corpus.documents(spark, [])).isEmpty()
+    assert tuples(keep_identified(corpus.documents(spark, ["b", "7", None]), model)) == [(0, "b")]
 
 
 def test_gradients_match_finite_differences():

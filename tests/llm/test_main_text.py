@@ -10,6 +10,7 @@ from tests.llm import corpus
 from tests.support.comparing import rows_of, tuples
 from tests.support.rows import frame
 from tillhouse.llm import jobs, main_text
+from tillhouse.llm.__main__ import main
 from tillhouse.llm.html_lines import text_lines
 from tillhouse.llm.main_text import article_lines, common_subsequence, extract_main_text
 
@@ -58,9 +59,10 @@ def test_copies_other_hosts_and_odd_rows_delete_nothing(spark):
     assert extract_main_text(frame(spark, [], PAGES)).isEmpty()
 
 
-def test_the_job_returns_the_lines_of_each_article(spark, sample_dir):
+def test_the_job_returns_the_lines_of_each_article(spark, sample_dir, tmp_path):
+    main(["page-texts", sample_dir, f"{tmp_path}/texts"])
     pages = jobs.read_table(spark, sample_dir, "pages").select("page_id", "html")
-    for row in rows_of(jobs.page_texts(spark, sample_dir).join(pages, "page_id")):
+    for row in rows_of(spark.read.parquet(f"{tmp_path}/texts").join(pages, "page_id")):
         article = row["html"].partition("<article>")[2].partition("</article>")[0]
         assert row["text"] == "\n".join(line.text for line in text_lines(article))
         assert row["n_chars"] == len(row["text"]) > 0
@@ -74,6 +76,7 @@ def test_what_changes_on_every_page_is_known_by_its_markup():
         <div>Today's tip</div><aside>More</aside></div></form>"""
     assert alone(page) == ["Headline", "Story link", "The end."]
     assert alone("<div><a href=/>Home</a></div><div><p>A long story.</div>") == ["A long story."]
+    assert alone('<div id="sidebar-wrap">Archive<main>Story</main></div>') == ["Story"]
 
 
 @pytest.mark.parametrize(

@@ -29,7 +29,7 @@ FURNITURE_WORDS = frozenset(
     "sponsor sponsored subscribe widget".split()
 )
 # Words that turn a class such as "has-sidebar" into a remark on the layout or the topic.
-REMARK_WORDS = frozenset("category has no tag with without".split())
+REMARK_WORDS = frozenset("category has layout no tag with without".split())
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -117,7 +117,8 @@ def _opened(parent: _Element, tag: str, raw_attributes: str, position: int) -> _
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
     words = chain.from_iterable(filter(REMARK_WORDS.isdisjoint, map(_LETTERS.findall, names)))
 
-    is_article = tag in ("article", "main") or attributes.get("role") == "main"
+    is_main = "main" in (tag, attributes.get("role"))
+    is_article = is_main or tag == "article"
     is_page_header = (tag == "header" or "header" in names) and not parent.in_article
     is_furniture = tag in FURNITURE_TAGS or is_page_header or not FURNITURE_WORDS.isdisjoint(words)
     is_hidden = "hidden" in attributes or bool(_NO_DISPLAY.search(attributes.get("style", "")))
@@ -126,7 +127,7 @@ def _opened(parent: _Element, tag: str, raw_attributes: str, position: int) -> _
         tag,
         region=position if starts_region else parent.region,
         in_article=parent.in_article or is_article,
-        is_furniture=parent.is_furniture or is_furniture,
+        is_furniture=(parent.is_furniture or is_furniture) and not is_main,
         # Some sites wrap the whole page in one form.
         in_form=(parent.in_form or tag == "form") and not is_article,
         is_link=parent.is_link or tag == "a" and "href" in attributes,

@@ -28,6 +28,7 @@ WINDOW_BYTES = 64
 WINDOWS_PER_EXAMPLE = 8
 
 _WINDOW = np.dtype((np.void, WINDOW_BYTES))
+_LETTER = r"\pL"
 _SPACE = ord(" ")
 _JUST_LETTERS = bytes(byte if chr(byte).isalpha() or byte > 127 else _SPACE for byte in range(256))
 _EMBEDDING = 8
@@ -178,7 +179,12 @@ def fit_languages(
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows, unchanged, whose text is mostly in one of the model's languages."""
+    """The rows, unchanged, whose text is mostly in one of the model's languages.
+
+    A model that knows no language has no grounds to reject any text with a letter.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(_LETTER))
     judged = model.identify(docs.select(F.struct("*").alias("row"), "text"))
     accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
     return judged.where(accepted).select("row.*")
@@ -211,4 +217,4 @@ def _letters(windows: np.ndarray) -> np.ndarray:
 
 
 def _has_letter(texts: pa.Array) -> pa.Array:
-    return pc.match_substring_regex(texts, r"\pL")
+    return pc.match_substring_regex(texts, _LETTER)

@@ -25,6 +25,7 @@ def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     places = {"part": F.spark_partition_id(), "id": F.monotonically_increasing_id()}
     sources = scratch_table(in_order.withColumns(places))
 
+    # The window below has just one row for each partition of the sort.
     parts = sources.groupBy("part").agg(F.count("*").alias("sources"), F.min("id").alias("first"))
     before = F.sum("sources").over(Window.orderBy("part")) - F.col("sources")
     shifts = parts.select("part", (before - F.col("first")).alias("shift"))
