@@ -2,6 +2,8 @@
 
 import os
 import random
+from collections.abc import Callable
+from functools import partial
 from itertools import combinations
 from pathlib import Path
 
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.support.rows import frame
 from tillhouse import definitions
+from tillhouse.session import concurrently
 
 ODD_TEXTS = [
     None,
@@ -78,3 +81,8 @@ def defined(name: str, data_dir: str) -> list[dict]:
         database.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
         result = database.sql(definitions.statement(name))
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
+
+
+def results_of(spark: SparkSession, run: Callable, cases: list[tuple]) -> dict:
+    """What ``run`` returns for each case. They run side by side, as one leaves most cores idle."""
+    return dict(zip(cases, concurrently(spark, *(partial(run, *case) for case in cases))))

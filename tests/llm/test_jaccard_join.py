@@ -11,6 +11,8 @@ from tests.support.rows import frame
 from tillhouse.llm import jobs
 from tillhouse.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
 
+SETTINGS = [(3, 90, 500_000), (5, 80, 4000), (1, 95, 500_000)]
+
 
 def by_brute_force(texts: list[str | None], width: int, percent: int) -> list[tuple]:
     split = [(text or "").encode().lower().split() for text in texts]
@@ -43,15 +45,19 @@ def tangled_texts() -> list[str | None]:
     return corpus.ODD_TEXTS + list(map(" ".join, texts)) + corpus.ODD_TEXTS
 
 
-@pytest.mark.parametrize(
-    "width, percent, entries_per_task", [(3, 90, 500_000), (5, 80, 4000), (1, 95, 500_000)]
-)
-def test_components_and_link_counts_are_exact(shuffling_spark, width, percent, entries_per_task):
-    texts = tangled_texts()
-    docs = corpus.with_clashing_columns(corpus.documents(shuffling_spark, texts))
-    groups = near_duplicate_groups(docs, width, percent / 100, entries_per_task, count_links=True)
-    found = tuples(groups, "doc_id", "n_shingles", "component_id", "component_size", "n_links")
-    assert found == by_brute_force(texts, width, percent)
+@pytest.fixture(scope="module")
+def grouped(shuffling_spark):
+    def run(width: int, percent: int, per_task: int) -> list[tuple]:
+        docs = corpus.with_clashing_columns(corpus.documents(shuffling_spark, tangled_texts()))
+        groups = near_duplicate_groups(docs, width, percent / 100, per_task, count_links=True)
+        return tuples(groups, "doc_id", "n_shingles", "component_id", "component_size", "n_links")
+
+    return corpus.results_of(shuffling_spark, run, SETTINGS)
+
+
+@pytest.mark.parametrize("width, percent, per_task", SETTINGS)
+def test_components_and_link_counts_are_exact(grouped, width, percent, per_task):
+    assert grouped[width, percent, per_task] == by_brute_force(tangled_texts(), width, percent)
 
 
 def test_the_job_returns_its_defined_rows(spark, sample_dir):

@@ -9,6 +9,8 @@ from tests.support.comparing import rows_of, tuples
 from tests.support.rows import frame
 from tillhouse.llm.line_dedup import remove_repeated_lines
 
+SETTINGS = [(80, 500_000), (80, 150), (50, 500_000)]
+
 
 def by_brute_force(texts: list[str | None], percent: int) -> list[str | None]:
     lines = [(doc, line) for doc, text in enumerate(texts) for line in (text or "").split("\n")]
@@ -31,13 +33,19 @@ def crowded_texts() -> list[str | None]:
     return corpus.ODD_TEXTS + texts + corpus.ODD_TEXTS
 
 
-@pytest.mark.parametrize("percent, entries_per_task", [(80, 500_000), (80, 150), (50, 500_000)])
-def test_exactly_the_later_matches_go(shuffling_spark, percent, entries_per_task):
-    texts = crowded_texts()
-    docs = corpus.with_clashing_columns(corpus.documents(shuffling_spark, texts))
-    rows = rows_of(remove_repeated_lines(docs, percent / 100, entries_per_task))
-    rows.sort(key=lambda row: row["doc_id"])
-    assert [row["text"] for row in rows] == by_brute_force(texts, percent)
+@pytest.fixture(scope="module")
+def cleaned(shuffling_spark):
+    def run(percent: int, entries_per_task: int) -> list[dict]:
+        docs = corpus.with_clashing_columns(corpus.documents(shuffling_spark, crowded_texts()))
+        return rows_of(remove_repeated_lines(docs, percent / 100, entries_per_task))
+
+    return corpus.results_of(shuffling_spark, run, SETTINGS)
+
+
+@pytest.mark.parametrize("percent, entries_per_task", SETTINGS)
+def test_exactly_the_later_matches_go(cleaned, percent, entries_per_task):
+    rows = sorted(cleaned[percent, entries_per_task], key=lambda row: row["doc_id"])
+    assert [row["text"] for row in rows] == by_brute_force(crowded_texts(), percent)
     assert corpus.keeps_clashing_columns(rows)
 
 
@@ -52,8 +60,8 @@ def test_the_threshold_is_inclusive_and_a_removed_line_still_counts_as_earlier(s
 
 def test_repeated_rows_and_null_ids_all_come_back(spark):
     rows = [(1, "a b\nc d"), (1, "a b\nc d"), (1, "e f"), (None, "a b\ng h"), (None, None)]
-    cleaned = remove_repeated_lines(frame(spark, rows, "doc_id long, text string"))
-    assert tuples(cleaned, "doc_id", "text") == [*rows[:3], (None, "g h"), (None, None)]
+    kept = remove_repeated_lines(frame(spark, rows, "doc_id long, text string"))
+    assert tuples(kept, "doc_id", "text") == [*rows[:3], (None, "g h"), (None, None)]
 
 
 def test_no_documents_give_no_rows(spark):
