@@ -110,3 +110,18 @@ def test_a_job_reads_the_warehouse_that_it_is_given_or_says_that_it_cannot(
     assert_same_rows(spark.read.parquet(f"{tmp_path}/top"), defined("top_stores", odd_dir))
     with pytest.raises(SystemExit, match="takes no --warehouse"):
         main(["job", "source_row_counts", odd_dir, *where])
+
+
+def test_a_resent_file_is_withdrawn_and_the_star_stays_sound(warehouse, tmp_path):
+    home = warehouse.root.path
+    for day, folder in enumerate(("monday", "tuesday", "b"), 1):
+        export = tmp_path / folder / "sales.csv"
+        export.parent.mkdir()
+        export.write_text(csv_text([sale(id=day)]), "utf-8")
+        os.utime(export, (0, day * 86_400))
+    main(["run", home, "--a", f"{tmp_path}/*day", "--b", f"{tmp_path}/b"])
+    for command in ("withdraw-resent", "compact", "check"):
+        main([command, home])
+    assert tuples(warehouse.read(tables.FACT_SALES), "id") == [(2,), (3,)]
+    main(["diff", home, home, "--out", f"{tmp_path}/changes"])
+    assert warehouse.spark.read.parquet(f"{tmp_path}/changes").isEmpty()

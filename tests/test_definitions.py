@@ -36,7 +36,7 @@ def job_results(request, spark):
 
     selected = (item for item in request.session.items if "job_results" in item.fixturenames)
     cases = [(item.callspec.params["name"], item.callspec.params["data"]) for item in selected]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {
         (name, data): pool.submit(run, name, request.getfixturevalue(data))
         for name, data in dict.fromkeys(cases)

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.comparing import assert_same_rows, defined, tuples
+from tests.support.comparing import assert_same_rows, defined, physical_plan, tuples
 from tests.support.rows import NEW_YEAR, message, sale, write_rows
 from tillhouse.incremental import customers, jobs, periods, prices, products, star
 from tillhouse.plans import tables
@@ -112,3 +112,18 @@ def test_late_sales_can_join_price_versions(spark, tables_of):
     feed = [message(1, sale_date="1/2/2021", product_price=5)]
     history = jobs.product_price_history(spark, tables_of(staged, feed=feed))
     assert tuples(history) == [(1, 1, 5, date(2021, 1, 1), None)]
+
+
+def test_a_batch_of_prices_pushes_its_products_into_the_scan_of_the_votes(
+    spark, warehouse, tables_of, monkeypatch
+):
+    data_dir, plans = tables_of([sale()], feed=[message(1, sale_product_id=7)]), {}
+    prices.store_price_history(warehouse, read_staged(spark, data_dir))
+
+    def write(table, rows, write=warehouse.write):
+        plans[table] = physical_plan(rows)
+        return write(table, rows)
+
+    monkeypatch.setattr(warehouse, "write", write)
+    prices.merge_prices(warehouse, read_feed(spark, data_dir))
+    assert "GreaterThanOrEqual(product_id,7)" in plans[prices.PRICE_HISTORY]
