@@ -86,15 +86,18 @@ def fit_toxicity(
         return ToxicityModel(np.empty(0, np.int64), np.array([-np.inf, 0]))
 
     in_toxic, in_all = (tally(rows.select("text"), _distinct_terms) for rows in (toxic, texts))
-    cells = _telling_cells(in_toxic, in_all, toxic_count / count, prior, max_features)
+    cells, evidence = _telling_cells(in_toxic, in_all, toxic_count / count, prior, max_features)
     positives = _sample(toxic, cells, max_confirmed, toxic_count)
     unlabelled = _sample(texts, cells, max_unlabelled, count)
-    return ToxicityModel(cells, _minimise_risk(positives, unlabelled, prior, len(cells)))
+    return ToxicityModel(cells, _minimise_risk(positives, unlabelled, prior, evidence))
 
 
-def _minimise_risk(positives: Ragged, unlabelled: Ragged, prior: float, cells: int) -> np.ndarray:
+def _minimise_risk(
+    positives: Ragged, unlabelled: Ragged, prior: float, evidence: np.ndarray
+) -> np.ndarray:
     """The weights. Those of words are never negative, so no word can excuse another."""
-    weights = np.array([-2.0, 0.0, *[0.1] * cells])
+    weights = np.array([-2.0, 0.0, *[0.1] * len(evidence)])
+    price = _doubts(positives, evidence) * prior / max(len(positives), 1)
     descent, of_words = Adam([weights]), weights[_FIRST_CELL:]
 
     def loss_if_clean(examples: Ragged) -> tuple[float, np.ndarray]:
@@ -108,12 +111,26 @@ def _minimise_risk(positives: Ragged, unlabelled: Ragged, prior: float, cells: i
         (on_toxic, toxic_slope), (on_all, all_slope) = map(loss_if_clean, (positives, unlabelled))
         clean_risk, clean_slope = on_all - prior * on_toxic, all_slope - prior * toxic_slope
         gradient = clean_slope - prior * toxic_slope if clean_risk >= 0 else -clean_slope
-        gradient[_FIRST_CELL:] += _WEIGHT_DECAY * of_words
+        gradient[_FIRST_CELL:] += price + _WEIGHT_DECAY * of_words
         descent.step([gradient], _LEARNING_RATE * (1 - step / _STEPS))
         np.maximum(of_words, 0, out=of_words)
     return weights
 
 
+def _doubts(positives: Ragged, evidence: np.ndarray) -> np.ndarray:
+    """What a unit of weight on each cell costs, in missed confirmed texts.
+
+    A cell is doubtful if its evidence is weak and its texts have far more telling ones. Left free,
+    such chance words would serve to tell confirmed toxic texts from unconfirmed ones.
+    """
+    numbers = positives.values["number"]
+    held = positives.holding(numbers - _FIRST_CELL).where(numbers >= _FIRST_CELL)
+    strongest = held.holding(evidence[held.values]).reduce(np.maximum)
+    shortfalls = 1 - evidence[held.values] / strongest[held.owners]
+    total, texts = (np.bincount(held.values, each, len(evidence)) for each in (shortfalls, None))
+    return (total / np.maximum(texts, 1) * _MIN_EVIDENCE / evidence) ** 2
+
+
 def _terms(texts: pa.Array, distinct: bool) -> Iterator[Ragged]:
     """Hashes of each text's words, then of their beginnings of each length."""
     words = Words.of(pc.utf8_lower(texts), ALPHANUMERIC)
@@ -154,13 +171,15 @@ def _examples(cells: np.ndarray, texts: pa.Array) -> Ragged:
 
 def _telling_cells(
     in_toxic: np.ndarray, in_all: np.ndarray, confirmed_share: float, prior: float, most: int
-) -> np.ndarray:
+) -> tuple[np.ndarray, np.ndarray]:
+    """The cells to use, in order, and the evidence for each."""
     cells = np.flatnonzero(in_toxic)
     seen, expected = in_toxic[cells], in_all[cells] * confirmed_share
     evidence = seen * np.log(seen / expected) - (seen - expected)
     is_precise = prior * seen >= max(_MIN_PRECISION, prior) * expected
     telling = np.flatnonzero(is_precise & (evidence >= _MIN_EVIDENCE))
-    return np.sort(cells[telling[np.argsort(-evidence[telling], kind="stable")[:most]]])
+    chosen = np.sort(telling[np.argsort(-evidence[telling], kind="stable")[:most]])
+    return cells[chosen], evidence[chosen]
 
 
 def _sample(texts: DataFrame, cells: np.ndarray, most: int, count: int) -> Ragged:
