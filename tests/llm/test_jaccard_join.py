@@ -49,8 +49,7 @@ def tangled_texts() -> list[str | None]:
 def grouped(shuffling_spark):
     def run(width: int, percent: int, per_task: int) -> list[tuple]:
         docs = corpus.with_clashing_columns(corpus.documents(shuffling_spark, tangled_texts()))
-        groups = near_duplicate_groups(docs, width, percent / 100, per_task, count_links=True)
-        return tuples(groups, "doc_id", "n_shingles", "component_id", "component_size", "n_links")
+        return tuples(near_duplicate_groups(docs, width, percent / 100, per_task, count_links=True))
 
     return corpus.results_of(shuffling_spark, run, SETTINGS)
 
@@ -62,7 +61,9 @@ def test_components_and_link_counts_are_exact(grouped, width, percent, per_task)
 
 def test_the_job_returns_its_defined_rows(spark, sample_dir):
     expected = corpus.defined("near_duplicate_components", sample_dir)
-    assert_same_rows(jobs.near_duplicate_components(spark, sample_dir), expected)
+    components = jobs.near_duplicate_components(spark, sample_dir)
+    assert_same_rows(components, expected)
+    assert components.columns == list(expected[0])
 
 
 def test_one_row_of_each_group_stays(spark):

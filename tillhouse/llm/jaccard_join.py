@@ -108,7 +108,8 @@ def near_duplicate_groups(
         profiles = lookup(profiles, counts, ["digest"])
         shown.append(F.expr("if(doc_id IS NULL OR size = 0, 0, n_links) AS n_links"))
     groups = with_components(profiles.select(shown), "doc_id", links)
-    return groups.withColumnRenamed("component", "component_id")
+    leading = ("doc_id", "n_shingles", "component AS component_id", "component_size")
+    return groups.selectExpr(*leading, *(["n_links"] if count_links else []))
 
 
 def drop_near_duplicates(
