@@ -27,7 +27,7 @@ MIN_BYTES_PER_TASK = 2**23
 
 _LOOKAHEAD_BYTES = 2**22
 _ENCODED_AT_ONCE_BYTES = 2**16
-_REMEMBERED_BYTES = 2**24
+_REMEMBERED_BYTES = 2**25
 _ID = np.dtype("<u4")
 _PIECES = (
     "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
@@ -50,7 +50,7 @@ def pack_documents(
     ``offset`` (gapless from 0). Sequence numbers have gaps, and depend on the partitioning.
 
     ``tokenizer_file`` is a ``tokenizers`` JSON file on the machine that starts the job. If it
-    encodes every word on its own and drops white space, say so with ``by_word``: each task then
+    encodes every word on its own and drops white space, say so with ``by_word``: each worker then
     encodes a word just once, which is several times faster.
 
     A null or empty text is the end id alone. Every row is packed, even with a repeated or null id.
@@ -58,12 +58,14 @@ def pack_documents(
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer})
+    make_encoder = _WordEncoder if by_word else _TextEncoder
 
     def pack(batches: Batches) -> Batches:
         # A task has one core. More threads would only take it from others, and each keeps a cache.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = _WordEncoder(shared.value) if by_word else _TextEncoder(shared.value)
+        # A worker unpacks a broadcast once, so an encoder left there serves all of its tasks.
+        encoder = shared.value.setdefault("encoder", make_encoder(shared.value["tokenizer"]))
         sequences = OpenBins(capacity, open_sequences)
         for batch in small_batches(batches, size=_LOOKAHEAD_BYTES):
             pieces = _pieces(batch["doc_id"], encoder.encode(batch["text"]), end_id, capacity)
