@@ -47,6 +47,31 @@ def test_unconfirmed_toxic_texts_do_not_teach_that_insults_are_clean(spark, boun
         assert 0.7 < row["score"] <= 1 if row["text"] in toxic else 0 <= row["score"] < 0.3
 
 
+@pytest.mark.parametrize("ending", ["", " copy{}"], ids=["exact", "near"])
+def test_many_copies_of_one_toxic_text_do_not_hide_the_insults_of_others(spark, ending):
+    dice = random.Random(7)
+    # A made-up rant whose other words are harmless, though no other text has them.
+    harmless = " ".join(f"{dice.getrandbits(40):010x}" for _ in range(200))
+    texts = [text(dice, 2 * (number % 5 == 0)) for number in range(1500)]
+    texts += [f"{harmless} Blorf!{ending.format(number)}" for number in range(500)]
+    ids = [(number,) for number in (*range(0, 1500, 15), *range(1500, 2000, 3))]
+    model = fit_toxicity(corpus.documents(spark, texts), frame(spark, ids, "doc_id long"), 0.4)
+
+    toxic, clean = ([text(dice, insults) for _ in range(20)] for insults in (2, 0))
+    clean += [] if ending else [harmless]
+    for row in rows_of(model.score(corpus.documents(spark, toxic + clean))):
+        assert row["score"] > 0.7 if row["text"] in toxic else row["score"] < 0.3
+
+
+def test_every_telling_word_is_kept(spark):
+    dice = random.Random(8)
+    # Made-up insults, too short to have stems, so each has one cell.
+    insults = [f"{number:03x}" for number in range(800)]
+    texts = [" ".join([text(dice, 0), *insults[number % 20 :: 20]]) for number in range(200)]
+    docs = corpus.documents(spark, texts + [text(dice, 0) for _ in range(1800)])
+    assert len(fit_toxicity(docs, docs.where("doc_id < 200"), prior=0.1).cells) >= len(insults)
+
+
 def test_the_model_does_not_depend_on_the_layout(spark):
     assert np.array_equal(fitted(spark, pieces=1).weights, fitted(spark, pieces=4).weights)
 

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from tillhouse.llm.columns import draw, from_text, whole_text, with_text_fields
 from tillhouse.llm.descent import Adam
 from tillhouse.llm.ragged import Ragged
-from tillhouse.llm.tally import CELLS, Batches, cells_of, tally
+from tillhouse.llm.tally import CELLS, Batches, Sieve, cells_of, tally
 from tillhouse.llm.words import ALPHANUMERIC, Words, scramble, small_batches
+from tillhouse.operators.lookup import lookup
 from tillhouse.storage.scratch import scratch_table
 
 STEM_BYTES = (4, 5, 6, 7, 8)
@@ -65,33 +66,71 @@ def fit_toxicity(
     prior: float,
     max_confirmed: int = 20_000,
     max_unlabelled: int = 50_000,
-    max_features: int = 512,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from ``docs``, of which a share ``prior`` is toxic, and some ``confirmed`` toxic ids.
 
-    Features are chosen by comparing at most ``max_confirmed`` confirmed documents with counts over
-    all documents. Their weights are then fitted on those and on at most ``max_unlabelled`` others.
+    Each distinct text counts once, and is confirmed if any of its copies is. Features are chosen by
+    comparing all confirmed texts with all texts, and every telling cell is kept. Their weights are
+    then fitted on at most ``max_confirmed`` confirmed texts and at most ``max_unlabelled`` others.
     Both samples are drawn by seeded hashes, so the same rows give the same model.
 
-    Null, repeated and unknown confirmed ids are ignored, and a repeated document counts each time.
-    With no confirmed document, or no prior, the model scores every text 0.
+    Null, repeated and unknown confirmed ids are ignored. With no confirmed document, or no prior,
+    the model scores every text 0.
     """
-    turn = draw("doc_id", "text", seed=seed).alias("draw")
-    texts = docs.select("doc_id", whole_text().alias("text"), turn)
-    ids = confirmed.select("doc_id").distinct().orderBy(draw("doc_id", seed=seed))
-    toxic = scratch_table(texts.join(F.broadcast(ids.limit(max_confirmed)), "doc_id", "semi"))
-    toxic_count, count = toxic.count(), docs.count()
+    hashed = docs.select("doc_id", whole_text().alias("text"))
+    hashed = hashed.withColumn("hash", F.xxhash64("text"))
+    groups = scratch_table(_copy_groups(hashed, confirmed))
+    toxic_count, count = groups.agg(F.count_if(F.col("confirmed") > 0), F.count("*")).first()
     if not toxic_count or not prior:
         return ToxicityModel(np.empty(0, np.int64), np.array([-np.inf, 0]))
 
-    in_toxic, in_all = (tally(rows.select("text"), _distinct_terms) for rows in (toxic, texts))
-    cells, evidence = _telling_cells(in_toxic, in_all, toxic_count / count, prior, max_features)
-    positives = _sample(toxic, cells, max_confirmed, toxic_count)
-    unlabelled = _sample(texts, cells, max_unlabelled, count)
+    toxic, texts = _distinct_texts(hashed.drop("doc_id"), groups)
+    prior = _prior_of_texts(groups, prior)
+    in_toxic, in_all = (tally(rows, _distinct_terms) for rows in (toxic, texts))
+    cells, evidence = _telling_cells(in_toxic, in_all, toxic_count / count, prior)
+    positives = _sample(toxic, cells, max_confirmed, toxic_count, seed)
+    unlabelled = _sample(texts, cells, max_unlabelled, count, seed)
+    # Evidence grows with the number of texts, and the weights can draw only on the sample's part.
+    evidence *= max(len(positives), 1) / toxic_count
     return ToxicityModel(cells, _minimise_risk(positives, unlabelled, prior, evidence))
 
 
+def _copy_groups(hashed: DataFrame, confirmed: DataFrame) -> DataFrame:
+    """For the ``hash`` of each text, its number of ``copies`` and how many are ``confirmed``."""
+    ids = confirmed.select("doc_id").distinct().withColumn("is_confirmed", F.lit(True))
+    rows = lookup(hashed.drop("text"), ids, ["doc_id"]).groupBy("hash")
+    return rows.agg(F.count("*").alias("copies"), F.count("is_confirmed").alias("confirmed"))
+
+
+def _distinct_texts(hashed: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The confirmed texts and all texts, each once.
+
+    A sieve keeps nearly all texts that are neither repeated nor confirmed out of the shuffle.
+    """
+    wanted = groups.where("copies > 1 OR confirmed > 0").select("hash")
+    sieve = Sieve.of(wanted, lambda batches: (batch["hash"].to_numpy() for batch in batches))
+
+    def passes(hashes: pa.Array) -> pa.Array:
+        return pa.array(sieve.passes(hashes.to_numpy()))
+
+    is_sifted = F.arrow_udf(passes, "boolean")("hash")
+    sifted = scratch_table(hashed.where(is_sifted).distinct())
+    toxic = scratch_table(sifted.join(groups.where("confirmed > 0"), "hash", "semi").drop("hash"))
+    return toxic, hashed.where(~is_sifted).unionByName(sifted).drop("hash")
+
+
+def _prior_of_texts(groups: DataFrame, prior: float) -> float:
+    """The toxic share of the distinct texts, given that of the rows.
+
+    The confirmed rows are a sample of the toxic ones, so they show how often those are copies.
+    """
+    texts_per_toxic_row = F.sum(F.col("confirmed") / F.col("copies")) / F.sum("confirmed")
+    # Rounded, so that the order of adding up does not change the model.
+    ratio = round(groups.agg(texts_per_toxic_row * F.avg("copies")).first()[0], 6)
+    return min(prior * ratio, 1.0)
+
+
 def _minimise_risk(
     positives: Ragged, unlabelled: Ragged, prior: float, evidence: np.ndarray
 ) -> np.ndarray:
@@ -170,7 +209,7 @@ def _examples(cells: np.ndarray, texts: pa.Array) -> Ragged:
 
 
 def _telling_cells(
-    in_toxic: np.ndarray, in_all: np.ndarray, confirmed_share: float, prior: float, most: int
+    in_toxic: np.ndarray, in_all: np.ndarray, confirmed_share: float, prior: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """The cells to use, in order, and the evidence for each."""
     cells = np.flatnonzero(in_toxic)
@@ -178,11 +217,11 @@ def _telling_cells(
     evidence = seen * np.log(seen / expected) - (seen - expected)
     is_precise = prior * seen >= max(_MIN_PRECISION, prior) * expected
     telling = np.flatnonzero(is_precise & (evidence >= _MIN_EVIDENCE))
-    chosen = np.sort(telling[np.argsort(-evidence[telling], kind="stable")[:most]])
-    return cells[chosen], evidence[chosen]
+    return cells[telling], evidence[telling]
 
 
-def _sample(texts: DataFrame, cells: np.ndarray, most: int, count: int) -> Ragged:
+def _sample(texts: DataFrame, cells: np.ndarray, most: int, count: int, seed: int) -> Ragged:
+    texts = texts.withColumn("draw", draw("text", seed=seed))
     features = from_text(lambda batch: _examples(cells, batch).to_binary(), "binary", "text")
     drawn = texts.where(F.col("draw") < most / count).select("draw", features.alias("features"))
     sample = drawn.orderBy("draw", "features").limit(most).toArrow()
