@@ -42,6 +42,35 @@ def test_differencing_alone_removes_the_template_of_each_section(shuffling_spark
         assert (row["text"].split("\n"), row["template_lines"]) == (stories[row["page_id"]], 2)
 
 
+@pytest.mark.parametrize("section", ["news", "news " * 50], ids=["small", "large"])
+def test_partners_are_sought_beyond_any_number_of_copies_and_variants(shuffling_spark, section):
+    def story(name: object, *more: str) -> list[str]:
+        return [f"Title {name}", f"The long story of number {name}.", *more]
+
+    hosts = ("exact", "near", "paths")
+    stories = {f"{host}/{name}": story(name) for host in hosts for name in "ac"}
+    for number in range(12):
+        stories[f"exact/b?ref={number}"] = story("b")
+        stories[f"near/b?ref={number}"] = story("b", f"You came by link {number}")
+        stories[f"paths/b/{number}"] = story("b")
+        stories[f"queries/show?id={number}"] = story(number)
+        stories[f"both/show?id={number // 6}&ref={number}"] = story(number // 6)
+    rows = [(0, url, unmarked_page(section, lines)) for url, lines in stories.items()]
+    found = rows_of(extract_main_text(frame(shuffling_spark, rows, PAGES).repartition(3)))
+    assert len(found) == len(rows)
+    assert {row["url"]: row["text"].split("\n") for row in found} == stories
+
+
+def test_near_copies_alone_on_their_host_keep_their_article(spark):
+    story = ["The title", "A long story that every variant of the page tells."]
+    rows = [
+        (number, f"a.example/?ref={number}", unmarked_page("news", [*story, f"Visit {number}"]))
+        for number in range(7)
+    ]
+    found = rows_of(extract_main_text(frame(spark, rows, PAGES)))
+    assert ["\n".join(story) in row["text"] for row in found] == [True] * 7
+
+
 def test_copies_other_hosts_and_odd_rows_delete_nothing(spark):
     page, long = "<p>Same<p>words", "<p>" + "<p>".join(map(str, range(20_000)))
     rows = [

@@ -12,11 +12,12 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import boxed, from_text, unboxed, whole_text
 from tillhouse.llm.html_lines import Line, text_lines
+from tillhouse.operators.first_row import first_row_per_key
 from tillhouse.operators.lookup import Dimension
 from tillhouse.operators.ordering import with_row_number
 from tillhouse.storage.scratch import scratch_table
@@ -25,6 +26,13 @@ from tillhouse.storage.scratch import scratch_table
 _URL = r"(?s)^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)[^/?#]*([^#]*)"
 # Longer alignments are halved until their table has no more cells than this.
 _TABLE_CELLS = 2**24
+# A page with the same path is a near copy if it has this share of the text outside the template or,
+# where no other path shows the template, this share of all the text.
+_COPIED_OF_ARTICLE = 0.5
+_COPIED_OF_PAGE = 0.8
+
+# For each partner, the numbers of the lines that it has too.
+Shared = Sequence[Sequence[int]]
 
 
 def extract_main_text(pages: DataFrame, partners_each_way: int = 2) -> DataFrame:
@@ -33,6 +41,9 @@ def extract_main_text(pages: DataFrame, partners_each_way: int = 2) -> DataFrame
     Also adds ``template_lines``, the number of lines deleted because nearby pages share them. See
     ``article_lines`` for which shared lines stay, and for what is deleted besides.
 
+    Partners are the nearest different pages: copies, and variants of one path, count as one
+    neighbour however many there are. See ``different_pages`` for variants that are not copies.
+
     Null HTML gives an empty text. A page without a host, or alone on it, has no partners and is
     judged by its markup. Rows with the same URL and HTML count as one page and get the same text.
     """
@@ -41,18 +52,48 @@ def extract_main_text(pages: DataFrame, partners_each_way: int = 2) -> DataFrame
         "page",
         F.lower(F.regexp_extract("row.url", _URL, 1)).alias("host"),
         F.regexp_extract("row.url", _URL, 2).alias("path"),
-        from_text(_line_hashes, "array<long>", "row.html").alias("lines"),
-    )
+        from_text(_outlines, "lines array<long>, content long", "row.html").alias("outline"),
+    ).select("page", "host", "path", "outline.*")
     outlines = scratch_table(outlines.where("host <> ''").distinct()).where("size(lines) > 0")
     votes = Dimension.stored(scratch_table(_votes(outlines, partners_each_way)))
 
-    rows = votes.attach_to(rows, ["page"])
-    extract = F.arrow_udf(_articles, "text string, template_lines long")
-    rows = rows.select("row", extract(whole_text("row.html"), "shared").alias("article"))
+    @F.arrow_udf("text string, template_lines long")
+    def extract(html: pa.Array, variants: pa.Array, others: pa.Array) -> pa.Array:
+        return _articles(html, variants, others, 2 * partners_each_way)
+
+    article = extract(whole_text("row.html"), "variants", "others")
+    rows = votes.attach_to(rows, ["page"]).select("row", article.alias("article"))
     return unboxed(rows, text=F.col("article.text"), template_lines=F.col("article.template_lines"))
 
 
-def article_lines(lines: Sequence[Line], shared: Sequence[Sequence[int]]) -> tuple[list[Line], int]:
+def different_pages(lines: Sequence[Line], variants: Shared, others: Shared) -> Shared:
+    """The partners that are not copies: ``variants`` of the page's path, then ``others``.
+
+    A query may name another page (``?id=7``) or the same one again (``?ref=mail``), so the text
+    decides. What pages with other paths have too is template, and is left out of that comparison.
+    Without them a large template could hide the article, so a copy must also have a part of every
+    region with several lines of prose.
+    """
+
+    def size(numbers: set[int]) -> int:
+        return sum(len(lines[number].text) for number in numbers)
+
+    content = _content(lines)
+    others = [common for common in others if not content.issubset(common)]
+    own = content.difference(*others)
+
+    def is_copy(common: set[int]) -> bool:
+        if any(others):
+            return size(common) >= _COPIED_OF_ARTICLE * size(own)
+        met = {lines[number].region for number in common}
+        prose = Counter(lines[number].region for number in own if not lines[number].is_link)
+        lacks_region = any(count > 1 and region not in met for region, count in prose.items())
+        return size(common) >= _COPIED_OF_PAGE * size(own) and not lacks_region
+
+    return [common for common in variants if not is_copy(own.intersection(common))] + others
+
+
+def article_lines(lines: Sequence[Line], shared: Shared) -> tuple[list[Line], int]:
     """The article, given the lines ``shared`` with each partner, and how many went as template.
 
     A partner that has all of the page's text is a copy, which says nothing about the template. The
@@ -99,43 +140,93 @@ def common_subsequence(ones: Sequence[int], others: Sequence[int]) -> list[int]:
     return [positions[place] for place in _align([ones[at] for at in positions], others)]
 
 
+def _content(lines: Sequence[Line]) -> set[int]:
+    """The lines that a copy must have: the marked article or, without one, all but furniture."""
+    content = {number for number, line in enumerate(lines) if not line.is_furniture}
+    return {number for number in content if lines[number].in_article} or content
+
+
 def _votes(outlines: DataFrame, each_way: int) -> DataFrame:
-    """For each page and each of its partners, the numbers of the lines that are ``shared``."""
-    outlines = outlines.withColumn("tie", F.xxhash64("page"))
-    numbered = with_row_number(outlines, "place", ["host", "path"], ["tie"], keys_from=outlines)
+    """The lines that each page shares with ``variants`` of its path and with ``others``."""
+    keys = {
+        "id": F.xxhash64("page"),
+        "content": F.xxhash64("host", "content"),
+        "bare_path": F.xxhash64("host", F.substring_index("path", "?", 1)),
+    }
+    outlines = outlines.withColumns(keys)
+    partners = Dimension.stored(scratch_table(_partners(outlines.drop("page", "lines"), each_way)))
+    pairs = partners.attach_to(outlines, ["content"], "inner").select(
+        "page", "lines", "variants", F.posexplode(F.concat("variants", "others")).alias("at", "id")
+    )
+    pairs = pairs.withColumn("is_variant", F.col("at") < F.size("variants"))
+    theirs = Dimension.stored(outlines.select("id", F.col("lines").alias("theirs")))
+    pairs = theirs.attach_to(pairs, ["id"], "inner")
+    pairs = pairs.withColumn("shared", F.arrow_udf(_shared_lines, "array<int>")("lines", "theirs"))
+
+    def nearest_first(is_wanted: Column) -> Column:
+        return F.sort_array(F.collect_list(F.when(is_wanted, F.struct("at", "shared"))))["shared"]
+
+    return pairs.groupBy("page").agg(
+        nearest_first(F.col("is_variant")).alias("variants"),
+        nearest_first(~F.col("is_variant")).alias("others"),
+    )
+
+
+def _partners(pages: DataFrame, each_way: int) -> DataFrame:
+    """For each ``content``, the ids of the nearest ``variants`` of its path and of ``others``.
+
+    The first page by URL stands for all with its content, and the first of those for its path.
+    """
+    originals = scratch_table(first_row_per_key(pages, ["content"], ["path", "id"]))
+    paths = scratch_table(first_row_per_key(originals, ["bare_path"], ["path", "id"]))
+    variants = _nearest(originals, "bare_path", each_way).withColumnRenamed("ids", "variants")
+    others = _nearest(paths, "host", each_way).select("bare_path", F.col("ids").alias("others"))
+    others = Dimension.stored(scratch_table(others))
+    return others.attach_to(variants, ["bare_path"], keys_from=originals).drop("bare_path")
+
+
+def _nearest(pages: DataFrame, within: str, each_way: int) -> DataFrame:
+    """The ``ids`` of the pages around each one that agree with it in a column, nearest first."""
+    numbered = with_row_number(pages, "place", [within, "path"], ["id"], keys_from=pages)
     visits = numbered.withColumn("step", F.explode(F.sequence(F.lit(-each_way), F.lit(each_way))))
+    visitor = F.struct(F.abs("step").alias("distance"), "id", "content", "host", "bare_path")
     near = visits.groupBy(F.col("place") + F.col("step")).agg(
-        F.collect_list(F.struct("step", "page", "host", "lines")).alias("near")
+        F.sort_array(F.collect_list(visitor)).alias("near")
     )
-    near = near.select("near", F.inline(F.filter("near", lambda one: one["step"] == 0)))
-    partners = F.filter("near", lambda one: (one["step"] != 0) & (one["host"] == F.col("host")))
-    shared = F.arrow_udf(_shared_lines, "array<array<int>>")("lines", partners["lines"])
-    return near.select("page", shared.alias("shared"))
+    near = near.select("near", F.inline(F.filter("near", lambda one: one["distance"] == 0)))
+    partners = F.filter("near", lambda one: (one["distance"] > 0) & (one[within] == F.col(within)))
+    return near.select("content", "bare_path", partners["id"].alias("ids"))
+
 
+def _outlines(pages: pa.Array) -> pa.Array:
+    def digest(text: str) -> int:
+        return xxhash.xxh3_64_intdigest(text.encode()) >> 1
 
-def _line_hashes(pages: pa.Array) -> pa.Array:
-    def hashes(page: pa.Scalar) -> list[int]:
+    def outline(page: pa.Scalar) -> tuple[list[int], int]:
         lines = text_lines(page.as_py())
-        return [xxhash.xxh3_64_intdigest(line.text.encode()) >> 1 for line in lines]
+        content = "\n".join(lines[number].text for number in sorted(_content(lines)))
+        return [digest(line.text) for line in lines], digest(content)
 
-    return pa.array(map(hashes, pages), pa.list_(pa.int64()))
+    kind = pa.struct({"lines": pa.list_(pa.int64()), "content": pa.int64()})
+    return pa.array(map(outline, pages), kind)
 
 
 def _shared_lines(pages: pa.Array, partners: pa.Array) -> pa.Array:
-    def shared(page: pa.Scalar, others: pa.Scalar) -> list[list[int]]:
-        lines = page.values.to_numpy().tolist()
-        return [common_subsequence(lines, other.values.to_numpy().tolist()) for other in others]
+    def shared(page: pa.Scalar, other: pa.Scalar) -> list[int]:
+        return common_subsequence(page.values.to_numpy().tolist(), other.values.to_numpy().tolist())
 
-    return pa.array(map(shared, pages, partners), pa.list_(pa.list_(pa.int32())))
+    return pa.array(map(shared, pages, partners), pa.list_(pa.int32()))
 
 
-def _articles(pages: pa.Array, shared: pa.Array) -> pa.Array:
-    def article(page: pa.Scalar, common: pa.Scalar) -> tuple[str, int]:
-        lines, template_lines = article_lines(text_lines(page.as_py()), common.as_py() or [])
+def _articles(pages: pa.Array, variants: pa.Array, others: pa.Array, partners: int) -> pa.Array:
+    def article(page: pa.Scalar, *near: pa.Scalar) -> tuple[str, int]:
+        lines = text_lines(page.as_py())
+        shared = different_pages(lines, *(each.as_py() or [] for each in near))
+        lines, template_lines = article_lines(lines, shared[:partners])
         return "\n".join(line.text for line in lines), template_lines
 
     kind = pa.struct({"text": pa.string(), "template_lines": pa.int64()})
-    return pa.array(map(article, pages, shared), kind)
+    return pa.array(map(article, pages, variants, others), kind)
 
 
 def _align(ones: list[int], others: list[int]) -> list[int]:
