@@ -14,6 +14,7 @@ from tillhouse.llm.licenses import TemplateMatcher, scan_licenses
 
 FILES = "path string, text string"
 PROSE = " ".join(corpus.words(random.Random(9), 20_000))
+ENGLISH = "The tool reads the files of a folder and writes a copy of each to the archive. " * 20
 
 
 def header(*paragraphs: str) -> str:
@@ -48,6 +49,23 @@ def test_notices_are_found_anywhere_and_nothing_else_is(text, licences):
     assert stated(text) == [licences]
 
 
+@pytest.mark.parametrize("newline", ["\n", "\r\n"], ids=["lf", "crlf"])
+@pytest.mark.parametrize("prose", [PROSE[:5000], ENGLISH], ids=["no stops", "english"])
+@pytest.mark.parametrize("licence", PASSAGES)
+def test_a_wrapped_notice_needs_no_blank_line_around_it(licence, prose, newline):
+    notice = textwrap.indent(textwrap.fill(PASSAGES[licence][0], 60), "# ")
+    body = textwrap.fill(prose, 60)
+    texts = (f"{notice}\n{body}", f"{body}\n{notice}", f"{body}\n{notice}\n{body}")
+    found = stated(*(text.replace("\n", newline) for text in texts))
+    assert [names[:1] for names in found] == [[licence]] * 3
+
+
+def test_a_wrapped_sentence_may_start_and_end_within_a_line():
+    text = textwrap.fill(f"{PROSE[:500]}. {PASSAGES['ISC'][0]} {PROSE[:500]}", 200)
+    found = TemplateMatcher(standard_templates(), 0.8).match(pa.array([text]))
+    assert (found["stated"][0].as_py(), found["similarity"][0].as_py()) == ("ISC", 1)
+
+
 def test_files_inherit_from_the_nearest_licence_file(shuffling_spark):
     mit, apache = "Released under the MIT License.", "Apache License, Version 2.0"
     files = {

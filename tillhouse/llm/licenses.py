@@ -2,8 +2,9 @@
 
 Notices stand in headers and footers, and licence files are one long notice. So every sentence, line
 and paragraph of a text, and the text as a whole, is compared with the templates by the cosine of
-sparse TF-IDF vectors. A file that states nothing inherits from the nearest directory above it that
-has a licence file.
+sparse TF-IDF vectors. Notices are often wrapped, so sentences are also followed over line breaks,
+and so are runs of lines in the templates' words. A file that states nothing inherits from the
+nearest directory above it that has a licence file.
 """
 
 from collections.abc import Iterator, Sequence
@@ -28,6 +29,9 @@ LICENSE_FILE_NAME = r"(?i)^((un)?licen[cs]e|copying)(-[\w.-]+|\.(txt|md|rst|less
 
 _PASSAGES_AT_ONCE = 2048
 _SCREEN_SIZE = 2**16
+# A line may belong to a notice if more than such a share of its words are in the templates. The
+# lower allows for names and years, and the higher tells a notice from ordinary English beside it.
+_NOTICE_SHARES = (0.5, 0.8)
 
 
 def scan_licenses(
@@ -115,7 +119,7 @@ class TemplateMatcher:
         known, terms = (part[self.terms[terms] == hashes[known]] for part in (known, terms))
 
         best = np.zeros((len(texts), len(self.licenses)))
-        for bounds in _passage_bounds(words):
+        for bounds in _passage_bounds(words, known):
             passages = Ragged(terms, np.searchsorted(known, bounds))
             for some, cosines in self._cosines(passages, np.diff(bounds) - passages.sizes):
                 text = np.searchsorted(words.starts.bounds, bounds[some], "right") - 1
@@ -160,18 +164,31 @@ class TemplateMatcher:
         }
 
 
-def _passage_bounds(words: Words) -> Iterator[np.ndarray]:
-    """The words at which texts start; then paragraphs too, then lines, and then sentences."""
+def _passage_bounds(words: Words, known: np.ndarray) -> Iterator[np.ndarray]:
+    """The words at which passages start, for each way to cut the texts.
+
+    Not every notice ends in a full stop, nor does the text before it. So one way is to cut around
+    each run of lines in which most words are ``known`` from the templates.
+    """
     data, starts = np.frombuffer(words.data, np.uint8), words.starts.values
     after_break = np.searchsorted(starts, np.flatnonzero(data == ord("\n")))
     after_wordless_line = after_break[1:][after_break[1:] == after_break[:-1]]
     stops = np.flatnonzero(data == ord("."))
-    after_stop = np.searchsorted(starts, stops[data[stops + 1] == ord(" ")])
-
-    is_bound = np.zeros(len(starts) + 1, bool)
-    for more in (words.starts.bounds, after_wordless_line, after_break, after_stop):
-        is_bound[more] = True
-        yield np.flatnonzero(is_bound)
+    after_stop = np.searchsorted(starts, stops[np.isin(data[stops + 1], list(b" \t\r\n"))])
+
+    def cut(*places: np.ndarray) -> np.ndarray:
+        is_bound = np.zeros(len(starts) + 1, bool)
+        is_bound[np.concatenate(places)] = True
+        return np.flatnonzero(is_bound)
+
+    texts = cut(words.starts.bounds)
+    paragraphs, lines = cut(texts, after_wordless_line), cut(texts, after_break)
+    shares = np.diff(np.searchsorted(known, lines)) / np.diff(lines)
+    runs = [cut(paragraphs, lines[1:-1][np.diff(shares > least)]) for least in _NOTICE_SHARES]
+    yield texts
+    for bounds in (paragraphs, *runs, lines):
+        yield bounds
+        yield cut(bounds, after_stop)
 
 
 def _nearest_first(folder: Column) -> Column:
