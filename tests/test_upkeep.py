@@ -1,13 +1,15 @@
 """A built warehouse that grows, is corrected and is compacted, and still gives one answer."""
 
 from datetime import timedelta
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.comparing import assert_same_rows, in_file_order, rows_of, tuples
+from tests.support.comparing import assert_same_rows, in_file_order, physical_plan, rows_of, tuples
 from tests.support.rows import NEW_YEAR, csv_text, exports, message, sale
 from tillhouse.incremental import jobs, star
+from tillhouse.operators import ordering
 from tillhouse.plans import amendment, compaction, marts, staging, tables
 from tillhouse.plans.jobs import build_marts, read_stored_reports, withdraw_resent_files
 from tillhouse.plans.model import StoredModel
@@ -114,3 +116,37 @@ def test_only_the_latest_file_of_a_name_keeps_its_sales(spark, warehouse, tables
     assert releases(warehouse) == corrected
     jobs.append_fact_sales(*where)
     assert tuples(warehouse.read(tables.FACT_SALES).agg(F.count_distinct("sale_id"))) == [(5,)]
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_no_task_sorts_all_rows_of_a_large_file(spark, warehouse, monkeypatch, files):
+    monkeypatch.setattr(compaction, "STAR", [tables.FACT_SALES])
+    monkeypatch.setattr(ordering, "MAX_VALUES_PER_RANGE", 1500)
+    sales = spark.range(3000, numPartitions=4).selectExpr(
+        "id * 7 % 3000 AS sale_id",
+        "CAST(nullif(id % 5, 0) / 7 AS DECIMAL(18, 6)) AS total_price",
+        "get(array('', ' Éa 🐟'), CAST(id % 3 AS INT)) AS note",
+        "date_add(DATE '2020-01-01', CAST(id AS INT)) AS day",
+    )
+    stored = warehouse.replace(tables.FACT_SALES, sales)
+    size = (warehouse.root / warehouse.parts(tables.FACT_SALES)[0].folder).size()
+    monkeypatch.setattr(warehouse, "write", Mock(wraps=warehouse.write))
+
+    compaction.compact_star(warehouse, file_bytes=size // files + 1)
+    assert compaction.file_counts(warehouse) == {"fact_sales": files}
+    in_order = sorted(rows_of(stored), key=lambda row: row["sale_id"])
+    assert in_file_order(warehouse.read(tables.FACT_SALES)) == in_order
+    assert warehouse.read(tables.FACT_SALES).schema == stored.schema
+    assert "Sort [sale_id" not in physical_plan(warehouse.write.call_args.args[1])
+
+
+def test_a_long_file_is_checked_in_stretches_and_between_them(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(compaction, "STAR", [tables.FACT_SALES])
+    monkeypatch.setattr(compaction, "with_next", Mock(wraps=compaction.with_next))
+    two_files = spark.range(250_000, numPartitions=2)
+    sales = two_files.selectExpr("id % 25000 AS sale_id", "2 AS total_price")
+    warehouse.replace(tables.FACT_SALES, sales)
+
+    report = tuples(compaction.layout_report(warehouse))
+    assert report == [("fact_sales", 250_000, 10 * sum(range(25_000)), 500_000, 9)]
+    assert max(tuples(compaction.with_next.call_args.args[0], "rows")) == (50_000,)

@@ -16,7 +16,7 @@ columns of it are read, and the rows themselves are then computed just once.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
 from itertools import accumulate
@@ -132,6 +132,21 @@ def sorted_evenly(rows: DataFrame, order: Sequence[str], ties: Sequence[str]) ->
     return spread.sortWithinPartitions(*map(F.asc_nulls_last, (*order, *ties)))
 
 
+def sorted_into(rows: DataFrame, order: Sequence[str], partitions: int) -> DataFrame:
+    """Sort a scan of stored files into so many partitions, even ones too large for a task to sort.
+
+    Those are sorted in smaller ranges and put together from compressed blocks of sorted rows, so
+    a task holds about as much as the file that it writes.
+    """
+    if rows.count() * len(rows.columns) <= partitions * MAX_VALUES_PER_RANGE:
+        ascending = [F.asc_nulls_last(name) for name in order]
+        return rows.repartitionByRange(partitions, *ascending).sortWithinPartitions(*ascending)
+    blocks = sorted_evenly(rows, order, ()).mapInArrow(_as_blocks, "block binary")
+    numbered = checkpoint(blocks.withColumn("number", F.monotonically_increasing_id()))
+    gathered = numbered.repartitionByRange(partitions, "number").sortWithinPartitions("number")
+    return gathered.mapInArrow(_from_blocks, rows.schema)
+
+
 @dataclass(frozen=True)
 class _Ranges:
     """Range ``i`` holds the keys from ``cuts[i - 1]`` up to, but not including, ``cuts[i]``."""
@@ -193,6 +208,21 @@ class _Ranges:
         return rows.drop("_key")
 
 
+def _as_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    compressed = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    for batch in batches:
+        block = pa.BufferOutputStream()
+        with pa.ipc.new_stream(block, batch.schema, options=compressed) as writer:
+            writer.write_batch(batch)
+        yield pa.record_batch({"block": [block.getvalue().to_pybytes()]})
+
+
+def _from_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block in batch["block"]:
+            yield from pa.ipc.open_stream(block.as_py())
+
+
 def _evenly_spaced(sample: pa.Table, count: int) -> list[tuple]:
     """The first row of each of ``count`` equal stretches, or every row if there are fewer."""
     count = min(count, len(sample))

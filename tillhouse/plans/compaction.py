@@ -7,13 +7,16 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.ordering import with_next
+from tillhouse.operators.ordering import sorted_into, with_next
 from tillhouse.plans.tables import FACT_SALES, STAR
 from tillhouse.session import concurrently
 from tillhouse.storage.files import Folder
 from tillhouse.storage.warehouse import Part, Table, Warehouse
 
 FILE_BYTES = 2**28
+# A file's order is checked in stretches of this many rows, about ten of them to a task.
+STRETCH_ROWS = 50_000
+_STRETCHES_PER_TASK = 10
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +32,7 @@ def compact_star(warehouse: Warehouse, file_bytes: int = FILE_BYTES) -> list[str
         rows = warehouse.read(table)
         size = sum(Folder(warehouse.spark, path).size() for path in replaced[table])
         files, key = max(math.ceil(size / file_bytes), 1), rows.columns[0]
-        return warehouse.write(table, rows.repartitionByRange(files, key).sortWithinPartitions(key))
+        return warehouse.write(table, sorted_into(rows, [key], files))
 
     warehouse.publish(concurrently(warehouse.spark, *(partial(rewrite, table) for table in STAR)))
     folders = [path for paths in replaced.values() for path in paths]
@@ -56,9 +59,13 @@ def layout_report(warehouse: Warehouse) -> DataFrame:
             f"CAST({'total_price' if table == FACT_SALES else 'NULL'} AS DECIMAL(18, 6)) AS amount",
             "_metadata.file_path",
             "_metadata.row_index",
+            f"_metadata.row_index DIV {STRETCH_ROWS} AS stretch",
         )
-        before = F.lag("key").over(Window.partitionBy("file_path").orderBy("row_index"))
-        files = rows.withColumn("falls", F.col("key") <= before).groupBy("file_path").agg(
+        stretch = ["file_path", "stretch"]
+        tasks = max(math.ceil(stored.count() / (STRETCH_ROWS * _STRETCHES_PER_TASK)), 1)
+        before = F.lag("key").over(Window.partitionBy(stretch).orderBy("row_index"))
+        compared = rows.repartition(tasks, *stretch).withColumn("falls", F.col("key") <= before)
+        stretches = compared.groupBy(stretch).agg(
             F.count("*").alias("rows"),
             F.sum("key").alias("keys"),
             F.sum("amount").alias("revenue"),
@@ -67,7 +74,7 @@ def layout_report(warehouse: Warehouse) -> DataFrame:
             F.max_by("key", "row_index").alias("last"),
         )
         falls = F.sum("falls") + F.count_if(F.col("next") <= F.col("last"))
-        return with_next(files, "next", "first", ["file_path"]).select(
+        return with_next(stretches, "next", "first", stretch).select(
             F.lit(table.name).alias("table_name"),
             F.sum("rows").alias("row_count"),
             F.sum("keys").alias("key_sum"),
