@@ -1,15 +1,19 @@
 """The building blocks that several operators share."""
 
+import tracemalloc
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support.comparing import tuples
 from tillhouse.llm.grid import meet
+from tillhouse.llm.prefixes import ENTRY_FIELDS, Postings, Threshold
 from tillhouse.llm.ragged import Ragged
 from tillhouse.llm.tally import Sieve, cells_of, tally
 from tillhouse.llm.words import Words, scramble, stretches
@@ -41,6 +45,36 @@ def test_rows_become_sets_and_survive_a_trip_through_bytes(texts):
     assert as_lists(Ragged.from_binary(rows.to_binary())) == as_lists(rows)
 
 
+def test_bytes_are_read_in_place_and_from_any_slices():
+    rows = Ragged(np.arange(10, dtype=np.uint64), np.array([0, 3, 3, 4, 10]))
+    column, lists = rows.to_binary(), as_lists(rows)
+    assert np.shares_memory(Ragged.from_binary(column).values, rows.values)
+    for part in (slice(2, 4), slice(1, 2), slice(2, 2)):
+        assert as_lists(Ragged.from_binary(column[part])) == lists[part]
+        chunks = pa.chunked_array([column[part], column])
+        assert as_lists(Ragged.from_binary(chunks)) == lists[part] + lists
+    assert len(Ragged.from_binary(pa.chunked_array([], pa.binary()))) == 0
+
+
+@pytest.mark.parametrize("buckets", [2, 64, 100_000])
+def test_index_entries_are_made_only_for_the_tokens_that_are_sent(buckets):
+    entry = np.dtype([*ENTRY_FIELDS, ("doc", np.int64), ("ballast", np.uint8, 1000)])
+    prefixes = Ragged(scramble(np.arange(40_000)), np.arange(0, 40_001, 100))
+    sets = pa.table({"doc": range(400), "size": [495] * 400, "prefix": prefixes.to_binary()})
+    roles = {"probing": prefixes.positions == 0, "listed": prefixes.positions < 2}
+    tracemalloc.start()
+    try:
+        postings = replace(Postings.of(sets, Threshold(0.8), entry), **roles)
+        parcels = postings.parcels(buckets)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 40_000 * entry.itemsize / 4
+    sent = Ragged.from_binary(parcels["entries"], entry).values
+    assert sorted(sent["doc"]) == sorted([*range(400)] * 2)
+    assert postings.weights(buckets) == parcels.drop_columns("entries")
+
+
 def test_stretches_cover_every_text_once():
     texts = pa.array(["a" * size for size in (0, 500, 30, 30, 30, 0, 900)])
     runs = [texts[stretch].to_pylist() for stretch in stretches(texts, 100)]

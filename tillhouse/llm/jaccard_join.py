@@ -240,7 +240,7 @@ def _gatherings(sets: DataFrame, threshold: _ExtendedThreshold, entries_per_task
 def _postings(threshold: Threshold, sets: pa.Table) -> Postings:
     """Every entry searches, but a family needs only its best entries listed."""
     postings = Postings.of(sets, threshold, _ENTRY)
-    return replace(postings, listed=_best_of_family(postings.entries, postings.tokens))
+    return replace(postings, listed=_best_of_family(postings.entries(), postings.tokens))
 
 
 def _best_of_family(entries: np.ndarray, lists: np.ndarray) -> np.ndarray:

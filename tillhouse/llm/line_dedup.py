@@ -76,7 +76,7 @@ def remove_repeated_lines(
     lines = texts.mapInArrow(partial(_profiles, rarity, threshold), profile)
     firsts = scratch_table(first_row_per_key(lines, ["digest"], _LINE).drop("digest"))
     matched = _LineJoin(texts, firsts, rarity, threshold, entries_per_task).later_matches()
-    return _rewritten(rows, firsts.select(*_LINE).join(matched, _LINE, "anti"))
+    return _rewritten(rows, _kept_numbers(firsts, matched))
 
 
 @dataclass(frozen=True)
@@ -137,11 +137,20 @@ def _document_key() -> dict[str, Column]:
     }
 
 
-def _rewritten(rows: DataFrame, kept_lines: DataFrame) -> DataFrame:
+def _kept_numbers(firsts: DataFrame, matched: DataFrame) -> DataFrame:
+    """For each document, the numbers of its lines that are among the firsts and not matched."""
     number = F.col("place") % 2**_NUMBER_BITS
-    kept = kept_lines.groupBy("doc", (F.col("place") - number).alias("first_place")).agg(
-        F.sort_array(F.collect_list(number.cast("int"))).alias("kept")
+    document = ("doc", (F.col("place") - number).alias("first_place"))
+    lines = firsts.select(*document, number.cast("int").alias("first")).unionByName(
+        matched.select(*document, number.cast("int").alias("matched")), allowMissingColumns=True
     )
+    # A document's lines are scattered, so lists begun before the shuffle would save nothing.
+    by_document = lines.repartition("doc", "first_place").groupBy("doc", "first_place")
+    kept = F.array_except(F.collect_list("first"), F.collect_list("matched"))
+    return by_document.agg(F.sort_array(kept).alias("kept"))
+
+
+def _rewritten(rows: DataFrame, kept: DataFrame) -> DataFrame:
     kept = scratch_table(kept).hint("shuffle_hash")
     rows = rows.drop("text").join(kept, ["doc", "first_place"], "left")
     rows = rows.select(
@@ -164,7 +173,7 @@ def _lines(batches: Batches) -> Batches:
         yield from small_batches([rows])
 
 
-def _line_hashes(lines: pa.RecordBatch | np.ndarray) -> np.ndarray:
+def _line_hashes(lines: pa.RecordBatch | pa.Table) -> np.ndarray:
     doc, place = (np.asarray(lines[name]) for name in _LINE)
     return scramble(scramble(doc).view(np.int64) + place)
 
@@ -193,10 +202,11 @@ def _profiles(rarity: Rarity, threshold: Threshold, batches: Batches) -> Batches
 
 def _bitmaps(sets: Ragged) -> Ragged:
     """Each token flips one bit, so two sets differ in at least as many tokens as bits."""
-    bits = np.uint64(1) << (sets.values & np.uint64(63))
-    word = (sets.values >> np.uint64(6)).astype(np.uint8) % _BITMAP_WORDS
-    words = [sets.holding(bits * (word == i)).reduce(np.bitwise_xor) for i in range(_BITMAP_WORDS)]
-    return Ragged(np.column_stack(words).ravel(), np.arange(len(sets) + 1) * _BITMAP_WORDS)
+    width = 64 * _BITMAP_WORDS
+    flips = np.zeros(len(sets) * width, np.uint8)
+    np.add.at(flips, sets.owners * width + (sets.values.view(np.int64) & width - 1), np.uint8(1))
+    words = np.packbits(flips & 1, bitorder="little").view(np.uint64)
+    return Ragged(words, np.arange(len(sets) + 1) * _BITMAP_WORDS)
 
 
 def _postings_in_doubt(
@@ -204,7 +214,7 @@ def _postings_in_doubt(
 ) -> Postings:
     postings = Postings.of(lines, threshold, _ENTRY)
     listed = tokens.passes(postings.tokens)
-    probing = listed & doubted.passes(_line_hashes(postings.entries))
+    probing = listed & np.repeat(doubted.passes(_line_hashes(lines)), postings.prefixes.sizes)
     return replace(postings, probing=probing, listed=listed)
 
 

@@ -95,46 +95,61 @@ def digests(sets: Ragged) -> pa.Array:
 
 @dataclass(frozen=True)
 class Postings:
-    """Index entries, each with its token and with whether it searches and can be found."""
+    """The prefix tokens of some sets, each with whether it searches and whether it can be found.
 
-    tokens: np.ndarray
-    entries: np.ndarray
+    Their index entries are many times as large, so those are made only when they are asked for.
+    """
+
+    sets: pa.Table
+    threshold: Threshold
+    entry: np.dtype
+    prefixes: Ragged
     probing: np.ndarray
     listed: np.ndarray
 
     @classmethod
     def of(cls, sets: pa.Table, threshold: Threshold, entry: np.dtype) -> "Postings":
-        """An entry for each token of each ``prefix``. Fields named like columns are filled in."""
+        """Each token of each ``prefix``, in both roles."""
         prefixes = Ragged.from_binary(sets["prefix"])
-        of_set = np.zeros(len(sets), entry)
-        for name in set(entry.names) & set(sets.column_names):
-            field, column = entry[name], sets[name]
+        everyone = np.ones(len(prefixes.values), bool)
+        return cls(sets, threshold, entry, prefixes, everyone, everyone)
+
+    @property
+    def tokens(self) -> np.ndarray:
+        """All prefixes, end to end."""
+        return self.prefixes.values
+
+    def entries(self, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """The entries of some tokens, or of all. Fields named like columns are filled in."""
+        of_set = np.zeros(len(self.sets), self.entry)
+        for name in set(self.entry.names) & set(self.sets.column_names):
+            field, column = self.entry[name], self.sets[name]
             values = Ragged.from_binary(column, field.base).values if field.shape else column
             of_set[name] = np.reshape(values, (-1, *field.shape))
-        entries = np.repeat(of_set, prefixes.sizes)
-        sizes = np.repeat(sets["size"].to_numpy(), prefixes.sizes)
-        entries["slot"] = (prefixes.values.view(np.int64) & 2**32 - 1) << 31 | sizes
-        entries["reach"] = np.minimum(threshold.reach(sizes, prefixes.positions), SIZE_MASK)
-        everyone = np.ones(len(entries), bool)
-        return cls(prefixes.values, entries, everyone, everyone)
+        owners, positions = self.prefixes.owners[chosen], self.prefixes.positions[chosen]
+        entries, sizes = of_set.take(owners), self.sets["size"].to_numpy()[owners]
+        entries["slot"] = (self.tokens[chosen].view(np.int64) & 2**32 - 1) << 31 | sizes
+        entries["reach"] = np.minimum(self.threshold.reach(sizes, positions), SIZE_MASK)
+        return entries
+
+    def weights(self, buckets: int) -> pa.RecordBatch:
+        """The ``parcels`` without their entries."""
+        _, address = self._addresses(buckets)
+        return _weighed(address)
 
     def parcels(self, buckets: int) -> pa.RecordBatch:
         """One row for all entries that go to the same bucket in the same roles."""
+        used, address = self._addresses(buckets)
+        parcels, in_order = _weighed(address), used[np.argsort(address, kind="stable")]
+        entries = Ragged(self.entries(in_order), bounds_of(parcels["weight"].to_numpy()))
+        return parcels.append_column("entries", entries.to_binary())
+
+    def _addresses(self, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens with a role, and their bucket and roles as a number; narrow ones sort fast."""
         used = np.flatnonzero(self.probing | self.listed)
-        bucket = (scramble(self.tokens[used]) % np.uint64(buckets)).view(np.int64)
-        address = bucket * 4 + self.probing[used] * 2 + self.listed[used]
-        addresses, sizes = np.unique(address, return_counts=True)
-        in_order = used[np.argsort(address, kind="stable")]
-        entries = Ragged(self.entries.take(in_order), bounds_of(sizes))
-        return pa.record_batch(
-            {
-                "bucket": addresses // 4,
-                "probing": addresses & 2 > 0,
-                "listed": addresses & 1 > 0,
-                "weight": sizes,
-                "entries": entries.to_binary(),
-            }
-        )
+        narrow = np.min_scalar_type(4 * buckets)
+        bucket = (scramble(self.tokens[used]) % np.uint64(buckets)).astype(narrow)
+        return used, bucket * 4 + self.probing[used].astype(narrow) * 2 + self.listed[used]
 
 
 def partner_range(
@@ -167,7 +182,7 @@ def search_index(
         return (postings_of(table).parcels(buckets) for table in _gathered(batches))
 
     def weights(batches: Batches) -> Batches:
-        return (batch.drop_columns("entries") for batch in parcels(batches))
+        return (postings_of(table).weights(buckets) for table in _gathered(batches))
 
     address = "bucket long, probing boolean, listed boolean, weight long"
     rows = sets.mapInArrow(parcels, f"{address}, entries binary")
@@ -175,6 +190,19 @@ def search_index(
     return meet(rows, search, schema, entries_per_task, exhaustive, weights_from=weighed)
 
 
+def _weighed(address: np.ndarray) -> pa.RecordBatch:
+    counts = np.bincount(address)
+    addresses = np.flatnonzero(counts)
+    return pa.record_batch(
+        {
+            "bucket": addresses // 4,
+            "probing": addresses & 2 > 0,
+            "listed": addresses & 1 > 0,
+            "weight": counts[addresses],
+        }
+    )
+
+
 def _gathered(batches: Batches) -> Iterator[pa.Table]:
     """Tables of a few hundred thousand prefix tokens: the more at once, the fewer parcels."""
     held = []

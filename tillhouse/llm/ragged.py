@@ -27,10 +27,16 @@ class Ragged:
 
     @classmethod
     def from_binary(cls, column: pa.Array | pa.ChunkedArray, dtype=np.uint64) -> "Ragged":
-        """The rows that ``to_binary`` wrote."""
-        rows = column.to_pylist()
-        sizes = np.fromiter(map(len, rows), np.int64, len(rows)) // np.dtype(dtype).itemsize
-        return cls(np.frombuffer(b"".join(rows), dtype), bounds_of(sizes))
+        """The rows that ``to_binary`` wrote, read in place."""
+        rows = column.cast(pa.large_binary())
+        if isinstance(rows, pa.ChunkedArray):
+            rows = rows.chunk(0) if rows.num_chunks == 1 else rows.combine_chunks()
+        if not len(rows):
+            return cls(np.empty(0, dtype), np.zeros(1, np.int64))
+        _, offsets, data = rows.buffers()
+        ends = np.frombuffer(offsets, np.int64, len(rows) + 1, 8 * rows.offset)
+        values = np.frombuffer(memoryview(data).toreadonly()[ends[0] : ends[-1]], dtype)
+        return cls(values, (ends - ends[0]) // np.dtype(dtype).itemsize)
 
     def to_binary(self) -> pa.Array:
         """Each row as its bytes, which Spark moves far faster than an array of numbers."""
