@@ -1,6 +1,7 @@
 """Holding Spark results to their SQL definitions, and to each other."""
 
 import math
+import re
 from datetime import datetime, timezone
 from decimal import Decimal
 from pathlib import Path
@@ -48,6 +49,18 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def final_plan(result: DataFrame) -> str:
+    """The plan that Spark ends up running, once it has dropped the branches without rows."""
+    result.collect()
+    return physical_plan(result).partition("== Initial Plan ==")[0]
+
+
+def shuffle_keys(plan: str) -> list[set[str]]:
+    """The columns by which each shuffle of a plan deals out its rows, the last shuffle first."""
+    lists = re.findall(r"Exchange hashpartitioning\((.*)", plan)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in lists]
+
+
 def nulls_last(values) -> list:
     """A sort key for a row of values."""
     return [(value is None, value) for value in values]

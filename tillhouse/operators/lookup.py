key_dependency_profile: count a key's values in one task

Symptom: The profile shuffled about four times the size of its input.
Evidence: On 0.07 GB, row versions were split into single values and then shuffled twice more: 4.7 million rows (123 MB) by value and 1.7 million (30 MB) by key.
Fix: Versions go to a scratch table and are shuffled whole, by key; one sort then gives both counts. A key with more than a task's share of the versions is still spread by value.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 485 -> 523 s, shuffle 2.76 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.97 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 520 -> 75 MB; at 6 GB of input CPU 2030 -> 2082 s, shuffle 19.18 -> 9.32 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 5.67 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 520 -> 151 MB; with hot keys, at 1 GB of input CPU 519 -> 716 s, shuffle 3.15 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 1.01 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 520 -> 151 MB.

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
@@ -42,6 +42,15 @@ def join_calendar(rows: DataFrame, days: DataFrame, key: str) -> DataFrame:
     return Dimension.stored(days).attach_to(rows, [key])
 
 
+def has_hot_key(rows: DataFrame, key: Sequence[str]) -> Column:
+    """Whether a row's key holds more than a task's share of ``rows``.
+
+    It is an estimate from a pass over the key columns: use it to place work, not to decide results.
+    """
+    tasks = shuffle_partitions(rows.sparkSession)
+    return F.xxhash64(*key).isin(_hot_key_hashes(rows, list(key), tasks))
+
+
 @dataclass(frozen=True)
 class Dimension:
     """The small side of a ``lookup``, computed and measured, for use in several of them."""

@@ -1,16 +1,19 @@
 """Profiles of the raw columns, for judging the data before trusting the model built on it."""
 
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.analyses.estimates import DISTINCT_PRECISION
 from tillhouse.functions.literals import literal_table
 from tillhouse.functions.parsing import PARSERS, typed
 from tillhouse.functions.text import is_present
+from tillhouse.operators.lookup import has_hot_key
 from tillhouse.plans.entities import ENTITIES, Entity
 from tillhouse.schema import TEXT_COLUMNS
+from tillhouse.session import concurrently, shuffle_partitions
+from tillhouse.storage.scratch import scratch_table
 
 _DETAILS = [(entity.name, name) for entity in ENTITIES for name in entity.details]
 
@@ -64,10 +67,8 @@ def key_dependencies(staged: DataFrame) -> DataFrame:
 
     ``minority_rows`` is the fewest rows that would have to change for every key to have one value.
     """
-    values = reduce(DataFrame.union, (_detail_values(staged, entity) for entity in ENTITIES))
-    key = ["detail", "number", "name", "city"]
-    counted = values.groupBy(*key, "value").agg(F.sum("count").alias("rows"))
-    keys = counted.groupBy(key).agg((F.sum("rows") - F.max("rows")).alias("minority"))
+    steps = (partial(_minorities, staged, entity) for entity in ENTITIES)
+    keys = reduce(DataFrame.union, concurrently(staged.sparkSession, *steps))
     findings = keys.groupBy("detail").agg(
         F.count("*").alias("key_count"),
         F.count_if(F.col("minority") > 0).alias("conflicting_keys"),
@@ -78,12 +79,44 @@ def key_dependencies(staged: DataFrame) -> DataFrame:
     return names.join(findings, "detail", "left").drop("detail").fillna(0)
 
 
-def _detail_values(staged: DataFrame, entity: Entity) -> DataFrame:
-    """Most rows of an entity are alike, so they are merged before being split into columns."""
+def _minorities(staged: DataFrame, entity: Entity) -> DataFrame:
+    """For each key and ``detail``, the ``minority`` of rows that lack the commonest value.
+
+    Most rows of an entity are alike, so they are merged into versions. Those of a key meet in one
+    task before being split into columns, unless the key has too many versions for one task.
+    """
     mentions = entity.mentions(staged, *entity.details)
-    versions = mentions.groupBy(mentions.columns).count()
-    key = (*entity.key, "NULL", "NULL") if len(entity.key) == 1 else ("NULL", *entity.key)
-    cells = versions.selectExpr(*key, "count", f"posexplode(array({', '.join(entity.details)}))")
-    cells = cells.toDF("number", "name", "city", "count", "detail", "value")
+    versions = scratch_table(mentions.groupBy(mentions.columns).count())
+    hot = has_hot_key(versions, entity.key)
+    # Judged by their bytes before the split, the versions would be packed into too few tasks.
+    tasks = shuffle_partitions(staged.sparkSession)
+    gathered = versions.where(~hot).repartition(tasks, *entity.key)
+    ordinary = _gathered_minorities(_detail_values(gathered, entity), entity)
+    return ordinary.union(_spread_minorities(_detail_values(versions.where(hot), entity), entity))
+
+
+def _gathered_minorities(values: DataFrame, entity: Entity) -> DataFrame:
+    """One sort serves both counts, where two groupings in a task would hold four hash tables."""
+    of_key = Window.partitionBy(*entity.key, "detail")
+    by_value = of_key.orderBy("value")
+    alike = by_value.rangeBetween(Window.currentRow, Window.currentRow)
+    counted = values.withColumns(
+        {"rows": F.sum("count").over(alike), "place": F.row_number().over(by_value)}
+    )
+    keys = counted.withColumn("minority", F.sum("count").over(of_key) - F.max("rows").over(of_key))
+    return keys.where("place = 1").select("detail", "minority")
+
+
+def _spread_minorities(values: DataFrame, entity: Entity) -> DataFrame:
+    """Shuffling by value spreads a hot key over all tasks."""
+    key = [*entity.key, "detail"]
+    counted = values.groupBy(*key, "value").agg(F.sum("count").alias("rows"))
+    keys = counted.groupBy(key).agg((F.sum("rows") - F.max("rows")).alias("minority"))
+    return keys.select("detail", "minority")
+
+
+def _detail_values(versions: DataFrame, entity: Entity) -> DataFrame:
+    split = F.posexplode(F.array(*entity.details)).alias("detail", "value")
+    cells = versions.select(*entity.key, "count", split)
     first_detail = _DETAILS.index((entity.name, entity.details[0]))
     return cells.where(is_present("value")).withColumn("detail", F.col("detail") + first_detail)
