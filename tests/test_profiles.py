@@ -2,6 +2,7 @@
 
 from tests.support.comparing import assert_same_rows, defined, final_plan, shuffle_keys, tuples
 from tests.support.rows import sale
+from tillhouse.quality import profiles
 from tillhouse.quality.jobs import key_dependency_profile
 
 
@@ -26,6 +27,20 @@ def test_a_key_with_very_many_versions_is_spread_and_counted_once(spark, tables_
     assert_same_rows(profile, defined("key_dependency_profile", data_dir))
 
 
+def test_changing_figures_do_not_multiply_the_texts(spark, tables_of, monkeypatch):
+    versions = []
+
+    def store(rows, store=profiles.scratch_table):
+        versions.append(rows)
+        return store(rows)
+
+    monkeypatch.setattr(profiles, "scratch_table", store)
+    data_dir = tables_of([sale(product_price=n % 7, product_reviews=n) for n in range(100)])
+    profile = key_dependency_profile(spark, data_dir)
+    assert [rows.count() for rows in versions if "product_description" in rows.columns] == [1]
+    assert_same_rows(profile, defined("key_dependency_profile", data_dir))
+
+
 def test_repeats_count_while_blanks_and_unknown_keys_do_not(spark, tables_of):
     quotes = [(1, "5"), (1, "5"), (" 1", "5"), (1, "5.0"), (1, "6"), (1, None), (1, "")]
     quotes += [(2, "7"), (2, "7"), (3, None), (None, "8"), ("n/a", "9")]

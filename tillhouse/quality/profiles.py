key_dependency_profile: merge texts apart from changing figures

Symptom: The profile still shuffled nearly three times the size of its input.
Evidence: Every new price, rating, review count or age made a new version that carried all the unchanged text too. On 0.07 GB, product and customer versions were 181 of 194 MB.
Fix: The numeric details of an entity are merged into versions of their own, from a narrow scan, so a text travels again only when a text changes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 485 -> 523 s, shuffle 2.76 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.97 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 520 -> 75 MB; at 6 GB of input CPU 2030 -> 2082 s, shuffle 19.18 -> 9.32 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 5.67 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 520 -> 151 MB; with hot keys, at 1 GB of input CPU 519 -> 716 s, shuffle 3.15 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 1.01 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 520 -> 151 MB.

@@ -67,7 +67,11 @@ def key_dependencies(staged: DataFrame) -> DataFrame:
 
     ``minority_rows`` is the fewest rows that would have to change for every key to have one value.
     """
-    steps = (partial(_minorities, staged, entity) for entity in ENTITIES)
+    steps = (
+        partial(_minorities, staged, entity, columns)
+        for entity in ENTITIES
+        for columns in _column_groups(entity)
+    )
     keys = reduce(DataFrame.union, concurrently(staged.sparkSession, *steps))
     findings = keys.groupBy("detail").agg(
         F.count("*").alias("key_count"),
@@ -79,20 +83,27 @@ def key_dependencies(staged: DataFrame) -> DataFrame:
     return names.join(findings, "detail", "left").drop("detail").fillna(0)
 
 
-def _minorities(staged: DataFrame, entity: Entity) -> DataFrame:
+def _column_groups(entity: Entity) -> list[list[str]]:
+    """Texts apart from figures, so that a new price does not have all the texts shuffled again."""
+    figures = [name for name in entity.details if name in PARSERS]
+    texts = [name for name in entity.details if name not in PARSERS]
+    return [columns for columns in (texts, figures) if columns]
+
+
+def _minorities(staged: DataFrame, entity: Entity, columns: list[str]) -> DataFrame:
     """For each key and ``detail``, the ``minority`` of rows that lack the commonest value.
 
     Most rows of an entity are alike, so they are merged into versions. Those of a key meet in one
     task before being split into columns, unless the key has too many versions for one task.
     """
     mentions = entity.mentions(staged, *entity.details)
-    versions = scratch_table(mentions.groupBy(mentions.columns).count())
+    versions = scratch_table(mentions.groupBy(*entity.key, *columns).count())
     hot = has_hot_key(versions, entity.key)
     # Judged by their bytes before the split, the versions would be packed into too few tasks.
     tasks = shuffle_partitions(staged.sparkSession)
-    gathered = versions.where(~hot).repartition(tasks, *entity.key)
-    ordinary = _gathered_minorities(_detail_values(gathered, entity), entity)
-    return ordinary.union(_spread_minorities(_detail_values(versions.where(hot), entity), entity))
+    gathered = _detail_values(versions.where(~hot).repartition(tasks, *entity.key), entity, columns)
+    spread = _detail_values(versions.where(hot), entity, columns)
+    return _gathered_minorities(gathered, entity).union(_spread_minorities(spread, entity))
 
 
 def _gathered_minorities(values: DataFrame, entity: Entity) -> DataFrame:
@@ -115,8 +126,7 @@ def _spread_minorities(values: DataFrame, entity: Entity) -> DataFrame:
     return keys.select("detail", "minority")
 
 
-def _detail_values(versions: DataFrame, entity: Entity) -> DataFrame:
-    split = F.posexplode(F.array(*entity.details)).alias("detail", "value")
-    cells = versions.select(*entity.key, "count", split)
-    first_detail = _DETAILS.index((entity.name, entity.details[0]))
-    return cells.where(is_present("value")).withColumn("detail", F.col("detail") + first_detail)
+def _detail_values(versions: DataFrame, entity: Entity, columns: list[str]) -> DataFrame:
+    numbered = ", ".join(f"{_DETAILS.index((entity.name, name))}, {name}" for name in columns)
+    cells = f"stack({len(columns)}, {numbered}) AS (detail, value)"
+    return versions.selectExpr(*entity.key, "count", cells).where(is_present("value"))
