products_bought_together: gather each basket once

Symptom: Finding product pairs shuffled about twice the size of its input.
Evidence: On 0.07 GB, rows with the whole basket key crossed five shuffles of 24 to 31 MB: to drop repeats, count baskets, filter rare products, measure baskets and collect them.
Fix: One shuffle gathers the baskets; the counts and the pairs of small baskets come straight from it. Larger baskets are still filtered and cut into blocks, and those too large to gather are read again in full, spread over tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 478 -> 402 s, shuffle 1.60 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 169 -> 134 MB; at 6 GB of input CPU 1523 -> 923 s, shuffle 9.86 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 271 -> 168 MB; with hot keys, at 1 GB of input CPU 420 -> 378 s, shuffle 1.24 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 101 -> 134 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import sale_year
 from tillhouse.functions.money import mean_to_cents, ratio
 from tillhouse.functions.parsing import to_date
-from tillhouse.operators.cooccurrence import frequent_pairs
+from tillhouse.operators.cooccurrence import frequent_pairs, gather_groups
 from tillhouse.operators.lookup import Dimension
 from tillhouse.operators.ordering import with_rank, with_running_total
 from tillhouse.plans.entities import PRODUCT, STORE, SUPPLIER, is_known
@@ -97,14 +97,19 @@ def products_bought_together(model: SalesModel, min_baskets: int = 3) -> DataFra
     """
     basket = ["customer_id", *model.key(STORE), "sale_date"]
     known = model.sales.where(is_known("customer_id") & is_known("product_id"))
-    contents = checkpoint(known.select(*basket, "product_id").dropna().distinct())
+    baskets = gather_groups(known.select(*basket, "product_id").dropna(), basket, "product_id")
+    contents = baskets.others.select("product_id").union(baskets.small.select(F.explode("items")))
     popular = contents.groupBy("product_id").count().where(F.col("count") >= min_baskets)
     baskets_with = Dimension.of(popular)
-    pairable = baskets_with.attach_to(contents, ["product_id"], "inner").drop("count")
+    pairable = baskets_with.attach_to(baskets.others, ["product_id"], "inner").drop("count")
     pairs, all_baskets = concurrently(
         contents.sparkSession,
-        lambda: checkpoint(frequent_pairs(checkpoint(pairable), basket, "product_id", min_baskets)),
-        contents.select(basket).distinct().count,
+        lambda: checkpoint(
+            frequent_pairs(
+                checkpoint(pairable), basket, "product_id", min_baskets, small=baskets.small
+            )
+        ),
+        baskets.keys.count,
     )
     pairs = pairs.toDF("product_a", "product_b", "pair_baskets")
     rated = pairs

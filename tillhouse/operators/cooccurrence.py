@@ -10,40 +10,83 @@ one block. For larger groups there are two further steps, neither of which loses
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.first_row import first_rows_per_key
 from tillhouse.operators.lookup import lookup
 from tillhouse.session import shuffle_partitions
 from tillhouse.storage.scratch import checkpoint
 
 BLOCK = 128
+# A group of up to this many items has fewer than eight pairs an item. Shuffling those costs less
+# than shuffling its rows, key and all, three more times to filter, measure and regroup them.
+SMALL_GROUP = 16
 
 _PAIR = ["item_a", "item_b"]
 
 
+@dataclass(frozen=True)
+class Groups:
+    """All groups' ``keys``, the ``items`` of each ``small`` one, and the rows of the ``others``."""
+
+    keys: DataFrame
+    small: DataFrame
+    others: DataFrame
+
+
+def gather_groups(rows: DataFrame, group: Sequence[str], item: str) -> Groups:
+    """The distinct items of each group. ``rows`` may repeat, but must hold no nulls.
+
+    One shuffle gathers all groups of up to ``BLOCK`` rows. Of a larger group it takes just enough
+    to tell that it is larger; all its rows are then read again, and stay spread over the tasks.
+    """
+    rows, whole = rows.select(*group, item), Window.partitionBy(*group)
+    is_complete = F.max("place").over(whole) <= BLOCK
+    gathered = first_rows_per_key(rows, group, [item], BLOCK + 1).withColumn(
+        "items", F.when(is_complete, F.sort_array(F.collect_set(item).over(whole)))
+    )
+    groups = gathered.where("place = 1").select(*group, "items")
+    # No further shuffle: this sets the tasks of the one above, whose sorted rows weigh little.
+    groups = checkpoint(groups.repartition(shuffle_partitions(rows.sparkSession), *group))
+
+    is_small = F.array_size("items") <= SMALL_GROUP
+    others = groups.where(~is_small).select(*group, F.explode("items").alias(item))
+    incomplete = groups.where("items IS NULL").select(*group)
+    if not incomplete.isEmpty():
+        others = others.unionByName(lookup(rows, incomplete, group, "inner").distinct())
+    return Groups(groups.select(*group), groups.where(is_small).select("items"), checkpoint(others))
+
+
 def frequent_pairs(
-    memberships: DataFrame, group: Sequence[str], item: str, min_groups: int, block: int = BLOCK
+    memberships: DataFrame,
+    group: Sequence[str],
+    item: str,
+    min_groups: int,
+    block: int = BLOCK,
+    small: DataFrame | None = None,
 ) -> DataFrame:
     """``item_a``, a higher ``item_b`` and their ``shared_groups``, if at least ``min_groups``.
 
     ``memberships`` holds distinct rows and is read several times, so store or checkpoint it.
+    ``small`` holds further groups, each as one sorted array of distinct ``items``.
     """
     group = list(group)
     members = memberships.select(*group, F.col(item).alias("item"))
     sizes = members.groupBy(group).agg(F.count("*").alias("size"))
     large_sizes = checkpoint(sizes.where(F.col("size") > block))
     if large_sizes.isEmpty():
-        counts = _counted(_pairs_in_blocks(members, group))
+        counts = _counted(_pairs_in_blocks(members, group, small))
     else:
         sized = checkpoint(lookup(members, large_sizes, group))
-        counts = _counts_with_large_groups(sized, group, min_groups, block)
+        counts = _counts_with_large_groups(sized, group, min_groups, block, small)
     return counts.where(F.col("shared_groups") >= min_groups)
 
 
 def _counts_with_large_groups(
-    sized: DataFrame, group: list[str], min_groups: int, block: int
+    sized: DataFrame, group: list[str], min_groups: int, block: int, small: DataFrame | None
 ) -> DataFrame:
     ordinary, large = sized.where("size IS NULL"), sized.where("size IS NOT NULL")
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), *group)
@@ -53,7 +96,7 @@ def _counts_with_large_groups(
     remaining = large.join(set_aside, ["item", *group], "left_anti")
     blocks = F.ceil(F.col("size") / block)
     cut = remaining.withColumns({"blocks": blocks, "block": F.pmod(F.xxhash64("item"), blocks)})
-    seen = _pairs_in_blocks(ordinary, group).union(_pairs_in_blocks(cut, [*group, "block"]))
+    seen = _pairs_in_blocks(ordinary, group, small).union(_pairs_in_blocks(cut, [*group, "block"]))
     found = checkpoint(_counted(seen.union(_pairs_between_blocks(cut, group))))
 
     either_way = F.array(
@@ -67,8 +110,14 @@ def _counts_with_large_groups(
     return both.groupBy(_PAIR).agg(F.sum("shared_groups").alias("shared_groups"))
 
 
-def _pairs_in_blocks(members: DataFrame, block_key: list[str]) -> DataFrame:
-    blocks = members.groupBy(block_key).agg(F.sort_array(F.collect_list("item")).alias("items"))
+def _pairs_in_blocks(
+    members: DataFrame, block_key: list[str], gathered: DataFrame | None = None
+) -> DataFrame:
+    # Judged by their bytes rather than their pairs, the blocks would be packed into too few tasks.
+    spread = members.repartition(shuffle_partitions(members.sparkSession), *block_key)
+    blocks = spread.groupBy(block_key).agg(F.sort_array(F.collect_list("item")).alias("items"))
+    if gathered is not None:
+        blocks = blocks.select("items").union(gathered)
     firsts = blocks.select("items", F.posexplode("items").alias("index", "item_a"))
     higher = F.slice("items", F.col("index") + 2, F.size("items"))
     return firsts.select("item_a", F.explode(higher).alias("item_b"))
