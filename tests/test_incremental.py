@@ -5,8 +5,15 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.comparing import assert_same_rows, defined, physical_plan, tuples
-from tests.support.rows import NEW_YEAR, message, sale, write_rows
+from tests.support.comparing import (
+    assert_same_rows,
+    defined,
+    final_plan,
+    physical_plan,
+    shuffle_keys,
+    tuples,
+)
+from tests.support.rows import NEW_YEAR, frame, message, sale, write_rows
 from tillhouse.incremental import customers, jobs, periods, prices, products, star
 from tillhouse.plans import tables
 from tillhouse.plans.rebuild import rebuild_reports, rebuild_tables
@@ -114,6 +121,44 @@ def test_late_sales_can_join_price_versions(spark, tables_of):
     assert tuples(history) == [(1, 1, 5, date(2021, 1, 1), None)]
 
 
+def version_shuffles(spark, product_ids) -> list[set[str]]:
+    rows = [(key, date(2021, 1, 1 + n % 5), n, 1) for n, key in enumerate(product_ids)]
+    votes = frame(spark, rows, "product_id int, sale_date date, price int, votes long")
+    return shuffle_keys(final_plan(prices.price_versions(votes)))
+
+
+def test_ordinary_votes_become_versions_in_one_shuffle(spark):
+    assert version_shuffles(spark, [n // 2 for n in range(4_000)]) == [{"product_id"}]
+
+
+def test_the_votes_of_a_hot_product_are_tallied_over_all_tasks(spark):
+    shuffles = version_shuffles(spark, [n if n % 3 else 7 for n in range(4_000)])
+    assert {"product_id", "sale_date", "price"} in shuffles
+
+
+@pytest.mark.parametrize("session", ["spark", "shuffling_spark"])
+def test_hot_and_ordinary_products_get_their_defined_versions(request, tables_of, session):
+    def quote(n: int) -> dict:
+        day, product = f"1/{1 + n % 5}/2021", n % 400 if n % 3 else 7
+        return {"sale_product_id": product, "sale_date": day, "product_price": n * n % 499}
+
+    feed = [message(n, **quote(n)) for n in range(2_500, 4_000)]
+    data_dir = tables_of([sale(**quote(n)) for n in range(3_000)], feed=feed + feed[:200])
+    history = jobs.product_price_history(request.getfixturevalue(session), data_dir)
+    assert_same_rows(history, defined("product_price_history", data_dir))
+
+
+def test_repeated_sales_vote_but_resent_messages_and_unreadable_rows_do_not(spark, tables_of):
+    first, second = {"sale_date": "1/1/2021"}, {"sale_date": "1/2/2021"}
+    staged = [sale(**first, product_price=price) for price in (6, 6, 5, None, None, None, "n/a")]
+    staged += [sale(**second, product_price=7), sale(sale_date=None), sale(sale_product_id=None)]
+    feed = [message(1, **second, product_price=8)] * 2 + [message(2, product_price="")]
+    assert tuples(jobs.product_price_history(spark, tables_of(staged, feed=feed))) == [
+        (1, 1, 6, date(2021, 1, 1), date(2021, 1, 2)),
+        (1, 2, 7, date(2021, 1, 2), None),
+    ]
+
+
 def test_a_batch_of_prices_pushes_its_products_into_the_scan_of_the_votes(
     spark, warehouse, tables_of, monkeypatch
 ):

product_price_history: derive versions from one shuffle by product

Symptom: The price votes were shuffled again and again, both when storing the history and when merging a batch into it.
Evidence: On 0.08 GB, about 0.7 million votes were shuffled by price, by day and by product (9, 9 and 7 MB), and the first two steps removed under 1% of them.
Fix: Votes are gathered by product once, and the tally, the day's price and the versions follow in that task. A product with too many votes for one task is first reduced to one price a day over all tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 366 -> 371 s, shuffle 0.82 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.18 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 151 -> 101 MB; at 6 GB of input CPU 1327 -> 986 s, shuffle 5.40 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 1.10 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 810 -> 604 MB; with hot keys, at 1 GB of input CPU 413 -> 339 s, shuffle 0.74 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.19 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 151 -> 101 MB.

@@ -7,7 +7,7 @@ from tillhouse.functions.parsing import typed
 from tillhouse.functions.rows import once
 from tillhouse.incremental.messages import unseen
 from tillhouse.operators.first_row import first_row_per_key
-from tillhouse.operators.lookup import Dimension
+from tillhouse.operators.lookup import Dimension, has_hot_key
 from tillhouse.plans.entities import is_known, sales_in
 from tillhouse.storage.warehouse import Table, Warehouse
 
@@ -24,7 +24,8 @@ def store_price_history(warehouse: Warehouse, staged: DataFrame) -> None:
     """Start the history from the staged sales."""
     votes = _quoted_prices(staged).groupBy(*_VOTE).agg(F.count("*").alias("votes"))
     stored_votes = warehouse.write(PRICE_VOTES, votes.orderBy(*_VOTE))
-    history = warehouse.write(PRICE_HISTORY, price_versions(warehouse.scan(stored_votes)))
+    versions = price_versions(warehouse.scan(stored_votes), tallied=True)
+    history = warehouse.write(PRICE_HISTORY, versions)
     warehouse.publish(replace=[stored_votes, history])
 
 
@@ -36,17 +37,30 @@ def merge_prices(warehouse: Warehouse, feed: DataFrame) -> None:
     new_votes = warehouse.write(PRICE_VOTES, in_order)
     touched = Dimension.of(warehouse.scan(new_votes).select("product_id").distinct())
     votes = warehouse.scan(*warehouse.parts(PRICE_VOTES), new_votes)
-    versions = price_versions(touched.rows_among(votes, "product_id"))
+    nearby = touched.rows_near(votes, "product_id")
+    versions = price_versions(touched.rows_among(votes, "product_id"), keys_from=nearby)
     warehouse.add(new_votes, warehouse.write(PRICE_HISTORY, versions))
 
 
-def price_versions(votes: DataFrame) -> DataFrame:
+def price_versions(
+    votes: DataFrame, keys_from: DataFrame | None = None, tallied: bool = False
+) -> DataFrame:
     """A version for each run of days on which a product's commonest price stayed the same.
 
     A tied day goes to the lowest price. ``valid_to`` is the first day of the next version.
+    Votes that are already ``tallied`` have one row for each product, day and price.
+
+    One shuffle by product serves the tally, the days and the versions. A product with too many
+    votes for one task is first reduced to one price a day. Such products are looked for in
+    ``keys_from`` if it is given, as in ``lookup``.
     """
-    tallies = votes.groupBy(*_VOTE).agg((-F.sum("votes")).alias("unpopularity"))
-    days = first_row_per_key(tallies, ["product_id", "sale_date"], ["unpopularity", "price"])
+    hot = has_hot_key(votes if keys_from is None else keys_from, ["product_id"])
+    hot_days = _day_prices(votes.where(hot).groupBy(*_VOTE).agg(F.sum("votes").alias("votes")))
+    gathered = votes.where(~hot).select(hot_days.columns).union(hot_days).repartition("product_id")
+    if not tallied:
+        # The window takes one sort, where a grouping would hold two hash tables in the same task.
+        gathered = gathered.withColumn("votes", F.sum("votes").over(Window.partitionBy(*_VOTE)))
+    days = _day_prices(gathered)
     in_time = Window.partitionBy("product_id").orderBy("sale_date")
     compared = days.withColumn("price_before", F.lag("price").over(in_time))
     return compared.where(~F.col("price").eqNullSafe(F.col("price_before"))).select(
@@ -58,6 +72,12 @@ def price_versions(votes: DataFrame) -> DataFrame:
     )
 
 
+def _day_prices(tallies: DataFrame) -> DataFrame:
+    ranked = tallies.withColumn("unpopularity", -F.col("votes"))
+    days = first_row_per_key(ranked, ["product_id", "sale_date"], ["unpopularity", "price"])
+    return days.drop("unpopularity")
+
+
 def _quoted_prices(raw: DataFrame, *extra: str) -> DataFrame:
     sales = sales_in(raw, *extra, "product_price")
     quotes = sales.select(*extra, "product_id", "sale_date", once(typed("product_price"), "price"))

@@ -106,13 +106,17 @@ class Dimension:
         A few ranges that cover the members are pushed into the scan, so if the table is sorted by
         the key, the files and row groups between them are never read.
         """
+        return self.attach_to(self.rows_near(stored, key), [key], "inner").select(stored.columns)
+
+    def rows_near(self, stored: DataFrame, key: str) -> DataFrame:
+        """What ``rows_among`` reads before its join: the rows in the ranges around the members."""
         low, high = self.members.agg(F.min(key), F.max(key)).first()
         if low is None:
             return stored.where(F.lit(False))
         band = F.floor(F.col(key) / ((high - low + 1) / _PUSHED_RANGES))
         ranges = self.members.groupBy(band).agg(F.min(key), F.max(key)).collect()
         covered = " OR ".join(f"{key} BETWEEN {start} AND {end}" for _, start, end in ranges)
-        return self.attach_to(stored.where(covered), [key], "inner").select(stored.columns)
+        return stored.where(covered)
 
 
 def _size_in_bytes(rows: DataFrame) -> int:
